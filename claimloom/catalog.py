@@ -1,165 +1,146 @@
-"""All jobs that run on a data folder, by name."""
+"""All jobs that run on a data folder, by subject and by name."""
 
-from claimloom.models.allowed_amount import predict_allowed_amount
-from claimloom.models.billing_anomalies import score_billing_anomalies
-from claimloom.models.claim_refusal import predict_claim_refusal
-from claimloom.models.line_group import predict_line_group
-from claimloom.models.member_cost import predict_member_cost
-from claimloom.models.provider_peers import cluster_providers
-from claimloom.plans.answers.line_groups import (
-    latest_line_groups,
-    line_group_history,
-    upsert_line_groups,
-)
-from claimloom.plans.answers.unpacking import (
-    decode_grouper_records,
-    unpack_claim_items,
-    unpack_visits,
-)
-from claimloom.plans.answers.versions import diff_grouper_runs, version_shift
-from claimloom.plans.corrections.line_changes import apply_line_changes, restate_service_months
-from claimloom.plans.corrections.replacements import resolve_replacement_chains
-from claimloom.plans.corrections.reversals import match_reversals
-from claimloom.plans.grouping.failures import grouper_error_logs, isolate_failing_claims
-from claimloom.plans.grouping.ingest import ingest_grouper_records
-from claimloom.plans.grouping.own_claims import group_claim_lines
-from claimloom.plans.grouping.regroup import regroup_changed_claims
-from claimloom.plans.grouping.submitted import group_claims_custom_output, group_submitted_claims
-from claimloom.plans.integrity.duplicates import duplicate_lines, near_duplicate_claims
-from claimloom.plans.integrity.prices import price_outliers
-from claimloom.plans.integrity.sampling import audit_sample
-from claimloom.plans.integrity.stays import services_during_stays
-from claimloom.plans.members.episodes import care_episodes, returns_after_procedure
-from claimloom.plans.members.use import (
-    approx_members_per_group,
-    cost_concentration,
-    member_year_profile,
-    use_by_age_and_sex,
-)
-from claimloom.plans.patterns.combinations import (
-    frequent_diagnosis_procedures,
-    group_pairs,
-    procedure_bundles,
-)
-from claimloom.plans.preparation.batches import plan_grouper_batches, split_oversize_claims
-from claimloom.plans.preparation.diagnoses import aligned_diagnoses
-from claimloom.plans.preparation.requests import (
-    conform_to_schema,
-    export_request_files,
-    prepare_claims,
-    unpack_submitted_lines,
-)
-from claimloom.plans.providers.profiles import (
-    provider_case_mix,
-    provider_price_index,
-    top_groups_per_provider,
-)
-from claimloom.plans.providers.ties import provider_networks, providers_sharing_patients
-from claimloom.plans.quality.answers import (
-    edit_code_counts,
-    list_length_violations,
-    payment_balance,
-    reconcile_lines,
-)
-from claimloom.plans.quality.codes import lookup_misses, unassigned_procedures
-from claimloom.plans.quality.formats import layout_violations, parse_layouts, required_field_nulls
-from claimloom.plans.quality.lines import header_conflicts, poa_value_audit, validate_claim_lines
-from claimloom.plans.spend.benchmarks import (
-    approx_allowed_quantiles,
-    calibrate_group_weights,
-    trimmed_group_costs,
-)
-from claimloom.plans.spend.groups import reprice_claims, spend_by_group_rollup
-from claimloom.plans.spend.trends import claim_lag_triangle, price_volume_mix, service_line_trend
-from claimloom.streaming.answers import stream_group_totals, stream_refusal_alerts
-from claimloom.streaming.grouping import stream_group_claims
-from claimloom.streaming.latency import stream_answer_latency
-from claimloom.streaming.lines import (
-    stream_claim_assembly,
-    stream_line_changes,
-    stream_upload_sessions,
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from claimloom.models import (
+    allowed_amount,
+    billing_anomalies,
+    claim_refusal,
+    line_group,
+    member_cost,
+    provider_peers,
 )
+from claimloom.plans.answers import line_groups, unpacking, versions
+from claimloom.plans.corrections import final_lines, line_changes, replacements, reversals
+from claimloom.plans.grouping import failures, ingest, own_claims, regroup, resume, submitted
+from claimloom.plans.integrity import duplicates, prices, sampling, stays
+from claimloom.plans.members import episodes, use
+from claimloom.plans.patterns import combinations
+from claimloom.plans.preparation import batches, diagnoses, requests
+from claimloom.plans.providers import profiles, ties
+from claimloom.plans.quality import answers, codes, formats, lines
+from claimloom.plans.spend import benchmarks, groups, trends
+from claimloom.streaming import answers as answer_streams
+from claimloom.streaming import grouping, latency
+from claimloom.streaming import lines as line_streams
+
+Job = Callable[..., DataFrame]
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        group_claim_lines,
-        group_submitted_claims,
-        group_claims_custom_output,
-        grouper_error_logs,
-        isolate_failing_claims,
-        ingest_grouper_records,
-        regroup_changed_claims,
-        prepare_claims,
-        conform_to_schema,
-        export_request_files,
-        unpack_submitted_lines,
-        plan_grouper_batches,
-        split_oversize_claims,
-        aligned_diagnoses,
-        latest_line_groups,
-        line_group_history,
-        upsert_line_groups,
-        decode_grouper_records,
-        unpack_claim_items,
-        unpack_visits,
-        diff_grouper_runs,
-        version_shift,
-        list_length_violations,
-        payment_balance,
-        edit_code_counts,
-        reconcile_lines,
-        lookup_misses,
-        unassigned_procedures,
-        parse_layouts,
-        layout_violations,
-        required_field_nulls,
-        validate_claim_lines,
-        header_conflicts,
-        poa_value_audit,
-        apply_line_changes,
-        restate_service_months,
-        resolve_replacement_chains,
-        match_reversals,
-        duplicate_lines,
-        near_duplicate_claims,
-        price_outliers,
-        audit_sample,
-        services_during_stays,
-        approx_allowed_quantiles,
-        calibrate_group_weights,
-        trimmed_group_costs,
-        spend_by_group_rollup,
-        reprice_claims,
-        service_line_trend,
-        price_volume_mix,
-        claim_lag_triangle,
-        provider_case_mix,
-        provider_price_index,
-        top_groups_per_provider,
-        provider_networks,
-        providers_sharing_patients,
-        care_episodes,
-        returns_after_procedure,
-        use_by_age_and_sex,
-        member_year_profile,
-        cost_concentration,
-        approx_members_per_group,
-        group_pairs,
-        procedure_bundles,
-        frequent_diagnosis_procedures,
-        predict_allowed_amount,
-        score_billing_anomalies,
-        predict_claim_refusal,
-        predict_line_group,
-        predict_member_cost,
-        cluster_providers,
-        stream_group_totals,
-        stream_refusal_alerts,
-        stream_group_claims,
-        stream_answer_latency,
-        stream_claim_assembly,
-        stream_line_changes,
-        stream_upload_sessions,
-    )
+SUBJECTS: dict[str, tuple[Job, ...]] = {
+    "Grouping": (
+        own_claims.group_claim_lines,
+        own_claims.group_claims_licensed,
+        own_claims.group_claims_in_pieces,
+        submitted.group_submitted_claims,
+        submitted.group_claims_custom_output,
+        resume.group_in_batches,
+        regroup.regroup_changed_claims,
+        ingest.ingest_grouper_records,
+        failures.grouper_error_logs,
+        failures.isolate_failing_claims,
+    ),
+    "Preparation": (
+        requests.prepare_claims,
+        requests.conform_to_schema,
+        requests.export_request_files,
+        requests.unpack_submitted_lines,
+        batches.plan_grouper_batches,
+        batches.split_oversize_claims,
+        diagnoses.aligned_diagnoses,
+    ),
+    "Answers": (
+        unpacking.decode_grouper_records,
+        unpacking.unpack_claim_items,
+        unpacking.unpack_visits,
+        line_groups.latest_line_groups,
+        line_groups.line_group_history,
+        line_groups.upsert_line_groups,
+        versions.diff_grouper_runs,
+        versions.version_shift,
+    ),
+    "Quality": (
+        lines.validate_claim_lines,
+        lines.header_conflicts,
+        lines.poa_value_audit,
+        formats.parse_layouts,
+        formats.layout_violations,
+        formats.required_field_nulls,
+        answers.list_length_violations,
+        answers.payment_balance,
+        answers.edit_code_counts,
+        answers.reconcile_lines,
+        codes.lookup_misses,
+        codes.unassigned_procedures,
+    ),
+    "Corrections": (
+        line_changes.apply_line_changes,
+        line_changes.restate_service_months,
+        replacements.resolve_replacement_chains,
+        reversals.match_reversals,
+        final_lines.final_claim_lines,
+    ),
+    "Payment integrity": (
+        duplicates.duplicate_lines,
+        duplicates.near_duplicate_claims,
+        stays.services_during_stays,
+        prices.price_outliers,
+        sampling.audit_sample,
+    ),
+    "Spend": (
+        groups.spend_by_group_rollup,
+        groups.reprice_claims,
+        trends.service_line_trend,
+        trends.price_volume_mix,
+        trends.claim_lag_triangle,
+        trends.estimate_unreported_paid,
+        benchmarks.approx_allowed_quantiles,
+        benchmarks.calibrate_group_weights,
+        benchmarks.trimmed_group_costs,
+    ),
+    "Providers": (
+        profiles.provider_case_mix,
+        profiles.provider_price_index,
+        profiles.top_groups_per_provider,
+        ties.provider_networks,
+        ties.providers_sharing_patients,
+    ),
+    "Members": (
+        use.use_by_age_and_sex,
+        use.member_year_profile,
+        use.cost_concentration,
+        use.approx_members_per_group,
+        episodes.care_episodes,
+        episodes.returns_after_procedure,
+    ),
+    "Patterns": (
+        combinations.group_pairs,
+        combinations.procedure_bundles,
+        combinations.frequent_diagnosis_procedures,
+    ),
+    "Models": (
+        line_group.predict_line_group,
+        claim_refusal.predict_claim_refusal,
+        member_cost.predict_member_cost,
+        allowed_amount.predict_allowed_amount,
+        provider_peers.cluster_providers,
+        billing_anomalies.score_billing_anomalies,
+    ),
+    "Streams": (
+        grouping.stream_group_claims,
+        line_streams.stream_claim_assembly,
+        line_streams.stream_line_changes,
+        line_streams.stream_upload_sessions,
+        answer_streams.stream_group_totals,
+        answer_streams.stream_refusal_alerts,
+        latency.stream_answer_latency,
+    ),
 }
+
+JOBS: dict[str, Job] = {job.__name__: job for jobs in SUBJECTS.values() for job in jobs}
+
+
+def purpose(job: Job) -> str:
+    """What a job is for: the first line of its docstring."""
+    return job.__doc__.splitlines()[0]

@@ -9,16 +9,18 @@ from claimloom.functions.columns import ColumnOrName, as_column
 # Spark encodes Latin-1 but not Windows-1252. The two differ only in the bytes 0x80 to 0x9F.
 _WINDOWS_ONLY = bytes(range(0x80, 0xA0)).decode("cp1252", errors="ignore")
 _SAME_BYTES_IN_LATIN_1 = _WINDOWS_ONLY.encode("cp1252").decode("latin-1")
+_UNENCODABLE = rf"[^\x00-\x7F\xA0-\xFF{_WINDOWS_ONLY}]"
 
 
 def replace_unencodable(text: ColumnOrName) -> Column:
     """The text with one `?` for each code point that Windows-1252 lacks."""
-    return F.regexp_replace(text, rf"[^\x00-\x7F\xA0-\xFF{_WINDOWS_ONLY}]", "?")
+    return _unless_ascii(text, F.regexp_replace(text, _UNENCODABLE, "?"))
 
 
 def windows_1252_bytes(text: ColumnOrName) -> Column:
     """The Windows-1252 bytes of text that has been through `replace_unencodable`."""
-    return F.encode(F.translate(text, _WINDOWS_ONLY, _SAME_BYTES_IN_LATIN_1), "ISO-8859-1")
+    latin_1 = _unless_ascii(text, F.translate(text, _WINDOWS_ONLY, _SAME_BYTES_IN_LATIN_1))
+    return F.encode(latin_1, "ISO-8859-1")
 
 
 def escape_keys(keys: ColumnOrName) -> Column:
@@ -36,3 +38,8 @@ def unescape_keys(keys: ColumnOrName) -> Column:
     """Undo `escape_keys`, on a whole list or on one of its items."""
     keys = as_column(keys)
     return F.coalesce(F.when(keys.contains("%"), F.try_url_decode(keys)), keys)
+
+
+def _unless_ascii(text: ColumnOrName, converted: Column) -> Column:
+    """Nearly all text is ASCII, which is far quicker to recognize than to convert."""
+    return F.when(F.octet_length(text) > F.length(text), converted).otherwise(as_column(text))

@@ -13,6 +13,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_name(column: str) -> str:
+    """A column's name for use in SQL text.
+
+    Every `Column` operation is a call into the JVM. Formulas that are repeated over the many
+    fields of a record are therefore written as SQL text, which takes a single call.
+    """
+    return "`" + column.replace("`", "``") + "`"
+
+
 def or_else(value: ColumnOrName, default: object) -> Column:
     """The value, or a constant where it is null."""
     return F.coalesce(value, F.lit(default))

@@ -1,28 +1,36 @@
-"""One CSV record per row, written and split by the rules of RFC 4180.
-
-`to_csv` and `from_csv` do not fit: the first trims blanks and prints floats with exponents, and
-the second accepts broken quoting, so it cannot tell a damaged record from a sound one.
-"""
+"""One CSV record per row, written and split by the rules of RFC 4180."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimloom.functions.columns import ColumnOrName, as_column, whole_quotient
+from claimloom.functions.columns import ColumnOrName, as_column, sql_name
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+_WRITING = {
+    "escape": '"',
+    "emptyValue": "",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    # A record that starts with the comment character is quoted, so use one that is quoted anyway.
+    "comment": ",",
+}
+
 
 def record_text(schema: T.StructType) -> Column:
     """The columns named by `schema` as one record, without a line end. Null is an empty field."""
-    return F.array_join(F.array(*map(_field_text, schema)), ",", "")
+    fields = [two_decimals(f.name) if f.dataType == T.FloatType() else f.name for f in schema]
+    return F.to_csv(F.struct(*fields), _WRITING)
 
 
 def record_fields(record: ColumnOrName) -> Column:
     """The fields of a record, unquoted; null if the text is not exactly one record.
 
     One carriage return at the end is the rest of a Windows line end and is not data.
+    `from_csv` accepts broken quoting, so it could not tell a damaged record from a sound one.
     """
     record = as_column(record)
     text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
@@ -33,43 +41,31 @@ def record_fields(record: ColumnOrName) -> Column:
     )
 
 
-def two_decimals(number: Column) -> Column:
+def two_decimals(column: str) -> Column:
     """A 32-bit float's exact value as text with two decimals, rounded half away from zero.
 
     There is no exponent and no negative zero. NaN and the infinities give null.
     """
-    number = number.cast("double")
-    size = F.abs(number)
-    sign = F.when(number < 0, "-").otherwise("")
-    return (
-        F.when(size < 2.0**24, number.cast("decimal(18,2)").cast("string"))
-        .when(size < 2.0**128, F.concat(sign, _whole_digits(size), F.lit(".00")))
+    number = f"double({sql_name(column)})"
+    size = f"abs({number})"
+    return F.expr(
+        f"""CASE
+          WHEN {size} < pow(2, 24) THEN string(cast({number} AS DECIMAL(18, 2)))
+          WHEN {size} < pow(2, 128) THEN if({number} < 0, '-', '') || {_whole_digits(size)} || '.00'
+        END"""
     )
 
 
-def _whole_digits(size: Column) -> Column:
-    """All digits of a 32-bit float of at least 2**24; a cast would keep only the first 17.
+def _whole_digits(size: str) -> str:
+    """SQL for all digits of a 32-bit float of at least 2**24; a cast keeps only the first 17.
 
     Such a float is a whole number, which is added up from its four 32-bit words. The last digit
     is worked out apart, since the largest floats have one digit more than a decimal can hold.
     """
-    words = {2**bit: (size / 2.0**bit % 2.0**32).cast("long") for bit in (0, 32, 64, 96)}
-    tens = sum(word * F.expr(f"{place // 10}BD") for place, word in words.items())
-    ones = sum(word * (place % 10) for place, word in words.items())
-    return F.concat((tens + whole_quotient(ones, 10)).cast("string"), (ones % 10).cast("string"))
-
-
-def _field_text(field: T.StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, T.StringType):
-        return F.when(value.rlike('[",\r\n]'), _quoted(value)).otherwise(value)
-    if isinstance(field.dataType, T.FloatType):
-        return two_decimals(value)
-    return value.cast("string")
-
-
-def _quoted(text: Column) -> Column:
-    return F.format_string('"%s"', F.regexp_replace(text, '"', '""'))
+    words = {2**bit: f"bigint({size} / pow(2, {bit}) % pow(2, 32))" for bit in (0, 32, 64, 96)}
+    tens = " + ".join(f"{word} * {place // 10}BD" for place, word in words.items())
+    ones = " + ".join(f"{word} * {place % 10}" for place, word in words.items())
+    return f"string({tens} + ({ones}) div 10) || string(({ones}) % 10)"
 
 
 def _unquoted(field: Column) -> Column:

@@ -9,6 +9,7 @@ Besides the usual options it takes `-rules`, a CSV file of a procedure and its t
 
 import csv
 import sys
+from operator import itemgetter
 
 ENCODING = "cp1252"
 MAX_ANSWERED_LINES = 450
@@ -17,7 +18,14 @@ CHARGE_WIDTH = 10
 PROCESSED, REFUSED = "0", "5"
 NOT_PROCESSED = ("0", "0", "0")
 UNASSIGNED = ("999", "8", "99")
-CODE_LISTS = ("itemfinalgroup", "itemfinalgrouptype", "itemfinalgroupcategory")
+GROUPED_BY = ("medicalrecordnumber", "procedurehcpcs", "birthdate", "principaldiagnosis")
+FINDINGS = (
+    "grouperversionused",
+    "claimprocessedflag",
+    "itemfinalgroup",
+    "itemfinalgrouptype",
+    "itemfinalgroupcategory",
+)
 
 
 def field_names(layout_path):
@@ -27,32 +35,40 @@ def field_names(layout_path):
     return [name for name in names if name != "newline"]
 
 
-def overflows_layout(claim):
+def overflows_layout(keys, charges):
     """Whether a claim has more lines, or a wider charge, than a record has room for."""
-    too_long = claim["medicalrecordnumber"].count(";") >= LINE_SLOTS
-    return too_long or max(map(len, claim["itemcharges"].split(";"))) > CHARGE_WIDTH
+    return keys.count(";") >= LINE_SLOTS or max(map(len, charges.split(";"))) > CHARGE_WIDTH
 
 
-def group(claim, rules):
-    """Add the findings to a claim's fields, and return its problems as (problem, key) pairs."""
-    keys = claim["medicalrecordnumber"].split(";") if claim["medicalrecordnumber"] else []
-    answered = keys[:MAX_ANSWERED_LINES]
-    first_key = keys[0] if keys else ""
-    needed = {"no_birthdate": claim["birthdate"], "no_diagnosis": claim["principaldiagnosis"]}
-    problems = [(problem, first_key) for problem, value in needed.items() if not value]
-
-    claim["claimprocessedflag"] = REFUSED if problems else PROCESSED
-    if problems:
-        codes = [NOT_PROCESSED] * len(answered)
-    else:
-        found = [rules.get(code) for code in claim["procedurehcpcs"].split(";")[: len(answered)]]
+def group(rules, key_list, procedures, birthdate, diagnosis):
+    """A claim's flag and three code lists, and its problems as (problem, key) pairs."""
+    keys = key_list.split(";")
+    answered = keys[:MAX_ANSWERED_LINES] if key_list else []
+    if birthdate and diagnosis:
+        found = [rules.get(code) for code in procedures.split(";")[: len(answered)]]
         found += [None] * (len(answered) - len(found))
+        flag, codes = PROCESSED, [rule or UNASSIGNED for rule in found]
         problems = [("unknown_procedure", key) for key, rule in zip(answered, found) if not rule]
-        codes = [rule or UNASSIGNED for rule in found]
-    claim.update(zip(CODE_LISTS, map(";".join, zip(*codes))))
+    else:
+        flag, codes = REFUSED, [NOT_PROCESSED] * len(answered)
+        needed = {"no_birthdate": birthdate, "no_diagnosis": diagnosis}
+        problems = [(problem, keys[0]) for problem, value in needed.items() if not value]
     if len(keys) > MAX_ANSWERED_LINES:
-        problems.append(("over_cap", first_key))
-    return problems
+        problems.append(("over_cap", keys[0]))
+    code_lists = map(";".join, zip(*codes)) if codes else ("", "", "")
+    return [flag, *code_lists], problems
+
+
+def needs_quotes(text):
+    """Whether text cannot stand in a CSV record as it is."""
+    return "," in text or '"' in text or "\n" in text or "\r" in text
+
+
+def quoted(values):
+    """The values as fields of a CSV record."""
+    if not needs_quotes("".join(values)):
+        return values
+    return ['"' + v.replace('"', '""') + '"' if needs_quotes(v) else v for v in values]
 
 
 def main(arguments):
@@ -60,7 +76,10 @@ def main(arguments):
     options = {name[1:]: value for name, value in zip(arguments[::2], arguments[1::2])}
     csv.field_size_limit(2**31 - 1)
     request_fields = field_names(options["input_template"])
-    blank_answer = dict.fromkeys(field_names(options["upload_template"]), "")
+    place = {name: index for index, name in enumerate([*request_fields, *FINDINGS])}
+    grouped_by = itemgetter(*(place[name] for name in GROUPED_BY))
+    answer_fields = field_names(options["upload_template"])
+    answer = ",".join(f"{{{place[name]}}}" if name in place else "" for name in answer_fields)
     with open(options["rules"], encoding="utf-8", newline="") as table:
         rules = {procedure: codes for procedure, *codes in csv.reader(table)}
 
@@ -70,17 +89,20 @@ def main(arguments):
         if options["input_header"] == "on":
             next(records, None)
         for record in records:
-            claim = dict(zip(request_fields, record, strict=True))
-            if options.get("enforce_layout") == "on" and overflows_layout(claim):
-                return 1
-            claim["grouperversionused"] = options["grouper"]
-            log += group(claim, rules)
-            answers.append(list((blank_answer | claim).values())[: len(blank_answer)])
-
-    for option, rows in (("upload", answers), ("error_log", log)):
+            if len(record) != len(request_fields):
+                sys.exit(f"a record has {len(record)} fields, not {len(request_fields)}")
+            keys, *facts = grouped_by(record)
+            if options.get("enforce_layout") == "on":
+                if overflows_layout(keys, record[place["itemcharges"]]):
+                    return 1
+            findings, problems = group(rules, keys, *facts)
+            answers.append(answer.format(*quoted([*record, options["grouper"], *findings])))
+            log += [",".join(quoted(problem)) for problem in problems]
+
+    for option, lines in (("upload", answers), ("error_log", log)):
         if option in options:
             with open(options[option], "w", encoding=ENCODING, newline="") as output:
-                csv.writer(output).writerows(rows)
+                output.write("\r\n".join([*lines, ""]))
     return 0
 
 

@@ -17,13 +17,20 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     present = {field.name: field for field in rows.schema}
     if missing := [name for name in schema.names if name not in present]:
         raise ValueError(f"the input lacks the declared fields {', '.join(missing)}")
-    return rows.select(*(_conformed(present[field.name], field) for field in schema))
+    casts = {
+        field.name: _cast(present[field.name], field.dataType)
+        for field in schema
+        if present[field.name].dataType not in (field.dataType, T.NullType())
+    }
+    fields = [
+        T.StructField(f.name, f.dataType, True, f.metadata | present[f.name].metadata)
+        for f in schema
+    ]
+    return rows.withColumns(casts).to(T.StructType(fields))
 
 
-def _conformed(source: T.StructField, declared: T.StructField) -> Column:
+def _cast(source: T.StructField, data_type: T.DataType) -> Column:
     value = F.col(source.name)
-    if isinstance(source.dataType, T.StringType) and isinstance(declared.dataType, T.IntegralType):
-        value = padded_integer(value, declared.dataType)
-    elif source.dataType != declared.dataType:
-        value = value.try_cast(declared.dataType)
-    return value.alias(declared.name, metadata=declared.metadata | source.metadata)
+    if isinstance(source.dataType, T.StringType) and isinstance(data_type, T.IntegralType):
+        return padded_integer(value, data_type)
+    return value.try_cast(data_type)

@@ -32,7 +32,7 @@ def _steady(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.StringType):
         return or_else(value, "")
     if isinstance(field.dataType, T.FloatType):
-        return two_decimals(value).try_cast(MONEY)
+        return two_decimals(field.name).try_cast(MONEY)
     if isinstance(field.dataType, T.DoubleType):
         return value.try_cast(MONEY)
     return value

@@ -6,21 +6,22 @@ Here sets grow one item per level, and only sets that are frequent themselves ar
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.sizing import is_small
-from claimloom.operators.skew import hot_keys, salted_join
+from claimloom.operators.sizing import broadcast_if_few, spread
 from claimloom.sources.storage import materialize, materialize_and_measure
 
 
 def count_baskets(baskets: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """The distinct baskets as sorted `items` with a `weight`, and the number of all baskets.
+    """Each distinct `basket` with its sorted `items` and a `weight`, and the number of all baskets.
 
     `column` is an array without repeats. Equal baskets are merged so that each is expanded once.
     """
-    distinct = baskets.groupBy(F.sort_array(column).alias("items")).agg(
-        F.count("*").alias("weight")
+    distinct = (
+        baskets.groupBy(F.sort_array(column).alias("items"))
+        .agg(F.count("*").alias("weight"))
+        .withColumn("basket", F.monotonically_increasing_id())
     )
     stored, measured = materialize_and_measure(distinct, total=F.sum("weight"))
     return stored, measured["total"] or 0
@@ -29,48 +30,35 @@ def count_baskets(baskets: DataFrame, column: str) -> tuple[DataFrame, int]:
 def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """Each sorted `itemset` that at least `min_count` baskets contain, with its `basket_count`.
 
-    `baskets` comes from `count_baskets`. At each level, a row stands for the baskets that contain
-    a frequent `prefix` and have the same later items, the `tail`, that could extend it.
+    `baskets` comes from `count_baskets`. At each level, a row holds a basket, a frequent set in it
+    (a column per item) and the later `items` that could extend that set. The extended sets are
+    summed up in the task that forms them, so they are not shuffled one by one.
     """
-    small = is_small(baskets)
-    no_items = F.slice("items", 1, 0)
-    level = baskets.select(no_items.alias("prefix"), F.col("items").alias("tail"), "weight")
-    found = []
+    level, found = baskets, []
     for size in range(1, max_size + 1):
-        frequent = materialize(
-            level.select("prefix", F.explode("tail").alias("item"), "weight")
-            .groupBy("prefix", "item")
+        *prefix, last = itemset = [f"item_{place}" for place in range(size)]
+        candidates = level.withColumn(last, F.explode("items")).drop("items")
+        frequent, measured = materialize_and_measure(
+            candidates.groupBy(*itemset)
             .agg(F.sum("weight").alias("basket_count"))
-            .where(F.col("basket_count") >= min_count)
+            .where(F.col("basket_count") >= min_count),
+            sets=F.count("*"),
         )
-        found.append(frequent)
-        if size < max_size:
-            level = _extend(_prune(level, frequent, size, small))
-    return reduce(DataFrame.union, found).select(
-        F.array_append("prefix", F.col("item")).alias("itemset"), "basket_count"
-    )
-
-
-def _prune(level: DataFrame, frequent: DataFrame, size: int, small: bool) -> DataFrame:
-    """Keep in each tail only the items that are frequent together with its prefix."""
-    extensions = F.collect_list("item").alias("extensions")
-    if size == 1:
-        level = level.withColumn("extensions", frequent.agg(extensions).scalar())
-    else:
-        hot = None if small else hot_keys(level, ["prefix"])
-        level = salted_join(level, frequent.groupBy("prefix").agg(extensions), ["prefix"], hot)
-    return level.select("prefix", F.array_intersect("tail", "extensions").alias("tail"), "weight")
-
-
-def _extend(level: DataFrame) -> DataFrame:
-    """Move each tail item but the last into the prefix, with the items after it as new tail."""
-    chosen = level.select("*", F.posexplode("tail").alias("index", "item"))
-    return chosen.where(F.col("index") + 1 < F.array_size("tail")).select(
-        F.array_append("prefix", F.col("item")).alias("prefix"),
-        _after(F.col("tail"), F.col("index")).alias("tail"),
-        "weight",
-    )
+        found.append(frequent.select(F.array(*itemset).alias("itemset"), "basket_count"))
+        if size == max_size or not measured["sets"]:
+            break
+        extensible = (
+            candidates.join(broadcast_if_few(frequent, measured["sets"]), itemset, "left_semi")
+            .groupBy("basket", "weight", *prefix)
+            .agg(F.sort_array(F.collect_list(last)).alias("items"))
+            .where(F.array_size("items") > 1)
+        )
+        level = _choose_next(spread(materialize(extensible)), last)
+    return reduce(DataFrame.union, found)
 
 
-def _after(values: Column, index: Column) -> Column:
-    return F.slice(values, index + 2, F.array_size(values))
+def _choose_next(level: DataFrame, column: str) -> DataFrame:
+    """A row for each of the `items` in turn, with it in `column` and only the later ones left."""
+    later = F.slice("items", F.col("index") + 2, F.array_size("items"))
+    chosen = level.select("*", F.posexplode("items").alias("index", column))
+    return chosen.withColumn("items", later).drop("index")

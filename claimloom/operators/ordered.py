@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import ColumnOrName, or_else
+from claimloom.operators.sizing import shuffle_partitions
 from claimloom.operators.skew import hot_keys, null_safe_join
 from claimloom.sources.storage import materialize
 
@@ -100,9 +101,12 @@ def with_preceding_in_slices(
 def slice_in_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add the column `SLICE`, which numbers stretches of about equal size along `order`.
 
-    Range bounds come from a sample and differ between runs, so the numbers are stored.
+    Range bounds come from a sample and differ between runs, so the numbers are stored. Each slice
+    then gets a task of its own, which windows and aggregates by `SLICE` work in without a shuffle.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    slices = shuffle_partitions(rows)
+    numbered = rows.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id())
+    return materialize(numbered).repartitionById(slices, F.col(SLICE))
 
 
 def _windowed(

@@ -86,14 +86,18 @@ def prepare_requests(
     if fit_layout:
         claims = claims.where(~F.col("misaligned"))
 
+    claims = claims.withColumns(
+        {
+            "icdversionqualifier": F.substring("icdversion", 2, 1),
+            **diagnosis_fields(lines.columns, align_poa=align_poa),
+        }
+    )
     patients = members.select(
         "member_id", F.col("gender").alias("sex"), F.col("dob").alias("birthdate")
     ).distinct()
     requests = skew_join(claims, patients, ["member_id"], "left", hot_in=lines).withColumns(
         {
             "ageinyears": age_in_years("admitdate", "birthdate"),
-            "icdversionqualifier": F.substring("icdversion", 2, 1),
-            **diagnosis_fields(lines.columns, align_poa=align_poa),
             **{field: F.lit(value) for field, value in _PLACEHOLDERS.items()},
             **_inherited_metadata(lines.schema),
         }

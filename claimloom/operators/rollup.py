@@ -27,7 +27,7 @@ class Rollup(NamedTuple):
 
 def first_line(*columns: str) -> Column:
     """Aggregate: a struct of the lowest line key and that line's `columns`, nulls kept."""
-    return F.min(F.struct(LINE_KEY, *columns))
+    return F.min_by(F.struct(LINE_KEY, *columns), LINE_KEY)
 
 
 def roll_up_claims(lines: DataFrame, rollup: Rollup, slots: int | None = None) -> DataFrame:
@@ -42,15 +42,22 @@ def roll_up_claims(lines: DataFrame, rollup: Rollup, slots: int | None = None) -
     lines = lines.select(*CLAIM_KEY, LINE_KEY, *rollup.lists, *rollup.firsts, *rollup.totals)
     hot = hot_keys(lines, CLAIM_KEY)
     if hot is None:
-        return _roll_up(lines, CLAIM_KEY, rollup, slots)
+        return roll_up(lines, CLAIM_KEY, rollup, slots)
     sliced = slice_in_order(lines.where(hot), [*CLAIM_KEY, LINE_KEY])
-    pieces = _roll_up(sliced, [*CLAIM_KEY, SLICE], rollup, slots)
-    return _roll_up(lines.where(~hot), CLAIM_KEY, rollup, slots).unionByName(
-        _roll_up(pieces, CLAIM_KEY, rollup, slots)
+    pieces = roll_up(sliced, [*CLAIM_KEY, SLICE], rollup, slots)
+    return roll_up(lines.where(~hot), CLAIM_KEY, rollup, slots).unionByName(
+        roll_up(pieces, CLAIM_KEY, rollup, slots)
     )
 
 
-def _roll_up(rows: DataFrame, keys: Sequence[str], rollup: Rollup, slots: int | None) -> DataFrame:
+def roll_up(
+    rows: DataFrame, keys: Sequence[str], rollup: Rollup, slots: int | None = None
+) -> DataFrame:
+    """The plain aggregation behind `roll_up_claims`, for groups of bounded size.
+
+    It can be applied to its own results, which joins the lists of a claim's pieces.
+    """
+
     def listed(name: str) -> Column:
         text = join_items(F.col(f"_lines.{name}"))
         return text if slots is None else F.substring_index(text, ITEM_SEPARATOR, slots)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 SMALL_TABLE_SETTING = "spark.claimloom.smallTableBytes"
 _DEFAULT_SMALL_TABLE_BYTES = 8 * 2**20
+_MAX_BROADCAST_ROWS = 200_000
+# The usual size of a Parquet row group, which is the least that a task can read.
+_SPLIT_BYTES = 128 * 2**20
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -24,13 +27,24 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a table's rows out to all cores if its files are too few to occupy them.
+def broadcast_if_few(codes: DataFrame, counted_rows: int) -> DataFrame:
+    """Like `broadcast_if_small`, for a computed table of short rows that has been counted."""
+    return F.broadcast(codes) if counted_rows <= _MAX_BROADCAST_ROWS else codes
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session divides a shuffle among."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a table or a checkpoint out to all cores if it has too few pieces to occupy them.
 
     This pays before work that is heavy per row. A large table is returned as it is.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    split_bytes = table.sparkSession._jconf.filesMaxPartitionBytes()
-    if source_bytes(table) >= cores * split_bytes or len(table.inputFiles()) >= cores:
-        return table
-    return table.repartition(cores)
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if files := len(stored.inputFiles()):
+        pieces = max(files, source_bytes(stored) // _SPLIT_BYTES)
+    else:
+        pieces = stored.rdd.getNumPartitions()
+    return stored if pieces >= cores else stored.repartition(cores)

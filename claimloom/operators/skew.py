@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.sizing import is_small
+from claimloom.operators.sizing import is_small, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.claimloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
@@ -75,14 +75,17 @@ def salted_join(
     *,
     nulls_equal: bool = False,
 ) -> DataFrame:
-    """Join with the `hot` rows dealt out over all tasks and their partners copied to each.
+    """Join with the `hot` rows spread over many tasks and their partners copied to each.
 
     Adaptive execution splits a skewed partition only if both inputs come straight from a
     shuffle, which an aggregated side does not.
+
+    A row's salt is the partition that it comes from. Unlike a hash of its values, that spreads
+    exact copies too, and unlike a random number, it is the same when a lost task is run again.
     """
     if hot is not None:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        own_salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
+        salts = shuffle_partitions(rows)
+        own_salt = F.spark_partition_id() % salts
         last_salt = F.when(hot, salts - 1).otherwise(0)
         rows = rows.withColumn(_SALT, F.when(hot, own_salt).otherwise(0))
         side = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

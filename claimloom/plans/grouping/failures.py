@@ -64,7 +64,7 @@ def group_around_crashes(
 ) -> DataFrame:
     """Each submission as `answered`, with its groups, or as `failed`.
 
-    A crashing batch is halved until single claims are to blame. Their records and the program's
+    A crashing batch is narrowed until single claims are to blame. Their records and the program's
     last words go to `quarantine.parquet`.
     """
     answers = answer_submissions(submitted, program, isolate_crashes=True)

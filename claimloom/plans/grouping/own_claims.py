@@ -1,14 +1,18 @@
 """Grouping claims that are held as lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimloom.grouper.program import GrouperProgram
 from claimloom.grouper.stand_in import read_stand_in
 from claimloom.operators.describe import Lookups
 from claimloom.operators.requests import prepare_requests
 from claimloom.plans.grouping.run import GroupedTables, group_claims
+from claimloom.plans.preparation.batches import with_piece_no
 from claimloom.sources.lookups import read_lookup_tables
-from claimloom.sources.storage import output_folder
+from claimloom.sources.schema_files import full_answer_schema
+from claimloom.sources.storage import output_folder, write_table
 from claimloom.sources.tables import read_table, read_wide_lines
 
 
@@ -28,13 +32,58 @@ def group_claim_lines(
     ).line_level
 
 
+def group_claims_licensed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, program: GrouperProgram
+) -> DataFrame:
+    """Group claim lines with a licensed grouper, and store its full answer with edits and payments.
+
+    Such a program knows the fields by names of its own, so its options `input_template` and
+    `upload_template` must name the layout files that come with it. The answer is read by position.
+    The option `schedule` chooses a payment schedule.
+    """
+    return group_lines(
+        read_wide_lines(spark, data_dir),
+        read_table(spark, data_dir, "members"),
+        program,
+        output_folder(spark, output_dir, "group_claims_licensed"),
+        read_lookup_tables(spark, data_dir),
+        answer_schema=full_answer_schema(),
+    ).line_level
+
+
+def group_claims_in_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    program: GrouperProgram | None = None,
+) -> DataFrame:
+    """Group claim lines with oversize claims sent in pieces, so that no line goes unanswered.
+
+    Each piece is a claim of its own to the grouper. `pieces.parquet` tells each line's piece.
+    """
+    folder = output_folder(spark, output_dir, "group_claims_in_pieces")
+    lines = read_wide_lines(spark, data_dir)
+    pieces = write_table(with_piece_no(lines), f"{folder}/pieces.parquet")
+    return group_lines(
+        pieces.withColumn("claimid", F.concat_ws("/", "piece_no", "claimid")),
+        read_table(spark, data_dir, "members"),
+        program or read_stand_in(spark, data_dir),
+        folder,
+        read_lookup_tables(spark, data_dir),
+    ).line_level
+
+
 def group_lines(
     lines: DataFrame,
     members: DataFrame,
     program: GrouperProgram,
     output_dir: str,
     lookups: Lookups | None = None,
+    *,
+    answer_schema: T.StructType | None = None,
 ) -> GroupedTables:
-    """Prepare and group claims, and store the full answers and the coded lines."""
+    """Prepare and group claims, and store the answers and the coded lines; see `group_claims`."""
     claims, base_table = prepare_requests(lines, members, fit_layout=True)
-    return group_claims(claims, base_table, program, output_dir, lookups=lookups)
+    return group_claims(
+        claims, base_table, program, output_dir, lookups=lookups, answer_schema=answer_schema
+    )

@@ -2,19 +2,36 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import utc_date
 from claimloom.grouper.program import GrouperProgram
+from claimloom.grouper.stand_in import read_stand_in
 from claimloom.grouper.submissions import submission_lines
 from claimloom.operators.sizing import spread
 from claimloom.sources.files import Folder
+from claimloom.sources.storage import output_folder
 from claimloom.sources.stored_table import StoredTable
+from claimloom.sources.tables import read_table
 
 _LOG = logging.getLogger(__name__)
 
 
+def group_in_batches(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    program: GrouperProgram | None = None,
+) -> DataFrame:
+    """Group submitted claims a year at a time; run again after a stop, it skips finished years."""
+    return group_by_year(
+        read_table(spark, data_dir, "submitted_claims"),
+        program or read_stand_in(spark, data_dir),
+        output_folder(spark, output_dir, "group_in_batches"),
+    )
+
+
 def group_by_year(submitted: DataFrame, program: GrouperProgram, output_dir: str) -> DataFrame:
     """Group the batches that `output_dir` lacks, oldest first, and return all stored lines.
 

@@ -25,6 +25,7 @@ _SAME_SERVICE = (
     "paid",
 )
 _PARTIES = ("member_id", "providerid")
+_RANKED_PROCEDURES = 200
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,21 +110,7 @@ def _similar_patterns(patterns: DataFrame, threshold: Fraction, max_days: int) -
     Similar sets must share one of their few rarest procedures (prefix filtering), so patterns
     meet only on those, and only within neighbouring stretches of days.
     """
-    counts = patterns.select(F.explode("procedures").alias("code")).groupBy("code").count()
-    # One entry per procedure code, however many claims there are.
-    frequency = counts.agg(F.map_from_entries(F.collect_list(F.struct("code", "count")))).scalar()
-    size = F.array_size("procedures")
-
-    def rarity(code: Column) -> Column:
-        return F.struct(F.element_at("frequency", code).alias("count"), code.alias("code"))
-
-    rarest_first = F.sort_array(F.transform("procedures", rarity))["code"]
-    rarest = F.slice(rarest_first, 1, (size - least_overlap(size, threshold) + 1).cast("int"))
-    entries = materialize(
-        patterns.withColumn("frequency", frequency)
-        .withColumn("code", F.explode(rarest))
-        .drop("frequency")
-    )
+    entries = materialize(_by_rarest_procedures(patterns, threshold))
 
     def stretch(offset: int) -> Column:
         return F.floor((F.col("day") + offset) / (2 * max_days + 1))
@@ -136,7 +123,7 @@ def _similar_patterns(patterns: DataFrame, threshold: Fraction, max_days: int) -
         *keys, F.struct("pattern", "day", "procedures").alias("other")
     )
     shared = F.array_size(F.array_intersect("procedures", "other.procedures"))
-    other_size = F.array_size("other.procedures")
+    size, other_size = F.array_size("procedures"), F.array_size("other.procedures")
     similar = (
         skew_join(probes, index, keys)
         .where(F.col("pattern") < F.col("other.pattern"))
@@ -150,3 +137,23 @@ def _similar_patterns(patterns: DataFrame, threshold: Fraction, max_days: int) -
     ]
     similarity = jaccard(shared, size, other_size).alias("similarity")
     return similar.select(F.inline(F.array(*both_ways)), similarity).distinct()
+
+
+def _by_rarest_procedures(patterns: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pattern under so many of its rarest procedures, as `code`, that a similar one has one.
+
+    Any fixed order of procedures finds all similar patterns. It is enough to rank the commonest,
+    which would bring many dissimilar patterns together, and to put all others before them.
+    """
+    counts = patterns.select(F.explode("procedures").alias("code")).groupBy("code").count()
+    commonest = counts.orderBy(F.desc("count"), "code").limit(_RANKED_PROCEDURES)
+    ranking = commonest.agg(F.sort_array(F.collect_list(F.struct("count", "code")))["code"])
+
+    def ranked(code: Column) -> Column:
+        return F.struct(F.array_position("ranking", code).alias("rank"), code.alias("code"))
+
+    size = F.array_size("procedures")
+    rarest_first = F.sort_array(F.transform("procedures", ranked))["code"]
+    rarest = F.slice(rarest_first, 1, (size - least_overlap(size, threshold) + 1).cast("int"))
+    with_ranking = patterns.withColumn("ranking", ranking.scalar())
+    return with_ranking.select(*patterns.columns, F.explode(rarest).alias("code"))

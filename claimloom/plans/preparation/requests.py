@@ -51,7 +51,8 @@ def export_request_files(
 
 def write_request_files(requests: DataFrame, path: str) -> DataFrame:
     """Write header-less Windows-1252 CSV files, and return the requests with `record_text`."""
-    encoded = requests.withColumn("record_text", replace_unencodable(record_text(request_schema())))
+    records = requests.withColumn("record_text", record_text(request_schema()))
+    encoded = records.withColumn("record_text", replace_unencodable("record_text"))
     # The text writer copies a string's bytes unchanged, whatever their character set.
     encoded.select(windows_1252_bytes("record_text").cast("string")).write.text(path)
     return encoded

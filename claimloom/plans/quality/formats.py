@@ -1,14 +1,12 @@
 """Checks of layouts against schemas, and of requests against both."""
 
-import operator
-from collections.abc import Collection, Iterable
-from functools import reduce
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.domain import ITEM_SEPARATOR
-from claimloom.functions.columns import or_else
+from claimloom.functions.columns import or_else, sql_name
 from claimloom.functions.lists import item_count
 from claimloom.operators.checks import assert_no_nulls
 from claimloom.operators.ordered import row_count, with_preceding
@@ -65,7 +63,8 @@ def check_layout(rows: DataFrame, id_column: str, layout: DataFrame) -> DataFram
         .agg(F.min(F.struct("line_no", "width", "slots")).alias("first"))
         .select("field_name", "first.width", "first.slots")
     )
-    values = rows.unpivot(id_column, [F.col(n).alias(n.lower()) for n in texts], "field_name", "text")
+    values = rows.unpivot(id_column, texts, "column", "text")
+    values = values.withColumn("field_name", F.lower("column"))
     width, slots = F.col("width"), F.col("slots")
     # Text that is within the width as a whole need not be split to measure its items.
     longest_item = F.when(
@@ -108,21 +107,27 @@ def null_report(rows: DataFrame, required: Collection[str], *, strict: bool = Fa
         assert_no_nulls(rows, sorted(required))
     texts = _text_columns(rows)
     subjects = {name: [name] for name in rows.columns} | {_ANY_REQUIRED_FIELD: required}
-    counts = [
-        F.struct(
-            F.lit(subject).alias("field_name"),
-            F.lit(subject in (*required, _ANY_REQUIRED_FIELD)).alias("required"),
-            _count_any(F.isnull(name) for name in names).alias("null_rows"),
-            _count_any(F.col(name) == "" for name in names if name in texts).alias("empty_rows"),
-        )
-        for subject, names in subjects.items()
-    ]
-    report = rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-    return report.withColumn("passes", ~F.col("required") | (F.col("null_rows") == 0))
+    nulls = [[f"{sql_name(n)} IS NULL" for n in names] for names in subjects.values()]
+    empty = [[f"{sql_name(n)} = ''" for n in names if n in texts] for names in subjects.values()]
+    counts = rows.agg(
+        F.lit(list(subjects)).alias("field_name"),
+        _count_any(nulls).alias("null_rows"),
+        _count_any(empty).alias("empty_rows"),
+    )
+    is_required = F.col("field_name").isin(*required, _ANY_REQUIRED_FIELD)
+    return counts.select(F.inline(F.arrays_zip(*counts.columns))).select(
+        "field_name",
+        is_required.alias("required"),
+        "null_rows",
+        "empty_rows",
+        (~is_required | (F.col("null_rows") == 0)).alias("passes"),
+    )
 
 
-def _count_any(conditions: Iterable[Column]) -> Column:
-    return F.count_if(reduce(operator.or_, conditions, F.lit(False)))
+def _count_any(alternatives: Iterable[Sequence[str]]) -> Column:
+    """Aggregate: for each set of SQL conditions, the number of rows that meet any of them."""
+    counts = (f"count_if({' OR '.join(conditions) or 'false'})" for conditions in alternatives)
+    return F.expr(f"array({', '.join(counts)})")
 
 
 def _text_columns(rows: DataFrame) -> list[str]:

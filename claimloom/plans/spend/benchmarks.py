@@ -7,6 +7,7 @@ from claimloom.functions.columns import ratio
 from claimloom.functions.lines import has_real_group, is_professional
 from claimloom.functions.parsing import PAYMENT
 from claimloom.operators.listings import read_grouped_lines
+from claimloom.operators.sizing import broadcast_if_few
 from claimloom.operators.trimming import trim_outliers
 from claimloom.sources.storage import materialize, materialize_and_measure
 from claimloom.sources.tables import read_table
@@ -14,7 +15,6 @@ from claimloom.sources.tables import read_table
 _PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
 # Estimates are off by at most one part in this many of a procedure's lines.
 _QUANTILE_ACCURACY = 1000
-_MAX_BROADCAST_GROUPS = 200_000
 
 
 def approx_allowed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +46,11 @@ def relative_weights(grouped_lines: DataFrame, passes: int = 10) -> DataFrame:
     Each pass estimates price levels from the weights and then weights from the levels. It works
     on totals per provider and group, so the lines are read only once.
     """
-    cells = materialize(
+    cells, measured = materialize_and_measure(
         grouped_lines.where((F.col("billed") > 0) & F.isnotnull("providerid") & has_real_group())
         .groupBy("providerid", "finalgroup")
-        .agg(F.count("*").alias("lines"), F.sum("billed").cast("double").alias("billed"))
+        .agg(F.count("*").alias("lines"), F.sum("billed").cast("double").alias("billed")),
+        groups=F.count_distinct("finalgroup"),
     )
     provider = Window.partitionBy("providerid")
     level = F.sum("billed").over(provider) / F.sum(F.col("lines") * F.col("weight")).over(provider)
@@ -65,14 +66,15 @@ def relative_weights(grouped_lines: DataFrame, passes: int = 10) -> DataFrame:
             )
         )
 
-    weights, measured = materialize_and_measure(
-        estimate(cells.withColumn("weight", F.lit(1.0))), groups=F.count("*")
-    )
-    for _ in range(passes - 1):
-        current = weights.select("finalgroup", "weight")
-        if measured["groups"] <= _MAX_BROADCAST_GROUPS:
-            current = F.broadcast(current)
-        weights = materialize(estimate(cells.join(current, "finalgroup")))
+    # Cached by provider, the cells are shuffled once for all passes. A provider has one per group.
+    cells = cells.repartition("providerid").persist()
+    try:
+        weights = materialize(estimate(cells.withColumn("weight", F.lit(1.0))))
+        for _ in range(passes - 1):
+            current = broadcast_if_few(weights.select("finalgroup", "weight"), measured["groups"])
+            weights = materialize(estimate(cells.join(current, "finalgroup")))
+    finally:
+        cells.unpersist()
     return weights
 
 

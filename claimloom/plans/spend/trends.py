@@ -108,3 +108,29 @@ def lag_triangle(lines: DataFrame) -> DataFrame:
     developed = F.when(F.isnotnull("next"), F.col("paid_to_date"))
     factor = ratio(F.sum("next").over(same_lag), F.sum(developed).over(same_lag))
     return triangle.withColumn("development_factor", factor).drop("cells", "next")
+
+
+def estimate_unreported_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate what is still to be paid for each service month, from how earlier months ran off."""
+    return complete_months(lag_triangle(read_table(spark, data_dir, "claim_lines")))
+
+
+def complete_months(triangle: DataFrame) -> DataFrame:
+    """Each month of a `lag_triangle` with its `ultimate_paid` by the chain-ladder method.
+
+    That is its amount so far times the factors of all lags still ahead. An unknown factor is 1.
+    """
+    lag = F.struct("lag_months", or_else("development_factor", 1.0).alias("factor"))
+    # One entry per month of lag.
+    factors = triangle.agg(F.sort_array(F.collect_set(lag))["factor"]).scalar()
+    ahead = F.slice("factors", F.col("lag_months") + 1, F.array_size("factors"))
+    growth = F.aggregate(ahead, F.lit(1.0), lambda product, factor: product * factor)
+    months = triangle.groupBy("service_month").agg(
+        F.max("lag_months").alias("lag_months"),
+        F.max_by("paid_to_date", "lag_months").alias("paid_to_date"),
+    )
+    return months.withColumn("factors", factors).select(
+        *months.columns,
+        (F.col("paid_to_date") * growth).alias("ultimate_paid"),
+        (F.col("paid_to_date") * (growth - 1)).alias("unreported_paid"),
+    )

@@ -11,6 +11,8 @@ _RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile longer methods, so wide stages are faster when generated in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site per expression is slow for records of 56 and 186 fields.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,6 +5,21 @@ from pyspark.sql import types as T
 
 from claimloom.sources.schema_files import packaged_schema
 
+TABLES = (
+    "claim_lines",
+    "members",
+    "line_changes",
+    "claim_replacements",
+    "submitted_claims",
+    "grouped_claims",
+    "grouper_records",
+    "procedure_groups",
+    "group_codes",
+    "group_types",
+    "group_categories",
+    "spec_lines",
+)
+
 # Tables that are a few columns of their own, followed by the fields of another schema.
 _ENVELOPES = {
     "line_changes": "claim_lines",

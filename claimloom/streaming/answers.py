@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.domain import LINE_KEY, NOT_PROCESSED
+from claimloom.domain import KEY_LIST, LINE_KEY, NOT_PROCESSED
 from claimloom.functions.columns import money_sum, or_else, ratio
 from claimloom.functions.dates import utc_date
 from claimloom.functions.lines import is_processed
 from claimloom.functions.parsing import PAYMENT, readable
 from claimloom.operators.describe import with_group_facts
-from claimloom.operators.listings import GROUP_LIST, LISTING_ORDER, listings
+from claimloom.operators.listings import ANSWER_ORDER, GROUP_LIST, LISTING_ORDER, listings
 from claimloom.sources.storage import materialize, output_folder
 from claimloom.sources.tables import read_table
 from claimloom.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, replay, start_updates
 from claimloom.streaming.live_table import LiveTable
 
+_COUNTED_LISTS = {**GROUP_LIST, "payment": "itemtotalpayment"}
+_VERDICT = (*ANSWER_ORDER, "claimprocessedflag")
+
 _WINDOW_DAYS = 7
 _ALERT_MIN_ANSWERS = 20
 _ALERT_REFUSED_PERCENT = 15
@@ -26,7 +29,9 @@ def stream_group_totals(
 ) -> DataFrame:
     """Keep running line counts and payments per group as answers arrive and are replaced."""
     folder = output_folder(spark, output_dir, "stream_group_totals")
-    start_group_totals(replay(spark, data_dir, "grouped_claims", folder), folder).awaitTermination()
+    used = [*ANSWER_ORDER, KEY_LIST, *_COUNTED_LISTS.values()]
+    answers = replay(spark, data_dir, "grouped_claims", folder, used)
+    start_group_totals(answers, folder).awaitTermination()
     return read_group_totals(spark, folder, read_table(spark, data_dir, "group_codes"))
 
 
@@ -43,25 +48,19 @@ def start_group_totals(
 
     def on_delivery(arrived: DataFrame, delivery: int) -> None:
         incoming = materialize(arrived.groupBy(LINE_KEY).agg(F.max("listing").alias("listing")))
-        held = counted.before(delivery, lambda rows: rows.join(incoming, LINE_KEY, "left_semi"))
-        held = (held or incoming.limit(0)).select(LINE_KEY, F.col("listing").alias("replaced"))
+        held = counted.before(delivery, incoming)
+        held = held.select(LINE_KEY, F.col("listing").alias("replaced"))
         wins = or_else(F.col("listing") > F.col("replaced"), True)
-        winners = counted.upsert(incoming.join(held, LINE_KEY, "left").where(wins), delivery)
-
-        movements = _movement(winners, "listing", 1).union(_movement(winners, "replaced", -1))
-        if so_far := totals.before(delivery, lambda rows: rows):
-            movements = movements.unionByName(so_far)
-        new_totals = movements.groupBy("finalgroup").agg(
-            F.sum("line_count").alias("line_count"), money_sum("payment").alias("payment")
-        )
-        totals.upsert(new_totals, delivery)
+        winners = counted.write(incoming.join(held, LINE_KEY, "left").where(wins), delivery)
+        moved = _add_up(_movement(winners, "listing", 1).union(_movement(winners, "replaced", -1)))
+        totals.write(_add_up(moved.union(totals.before(delivery, moved))), delivery)
 
     listing = F.struct(
         *LISTING_ORDER,
         or_else("finalgroup", NOT_PROCESSED).alias("finalgroup"),
         readable("payment", PAYMENT).alias("payment"),
     )
-    arriving = listings(answers, {**GROUP_LIST, "payment": "itemtotalpayment"})
+    arriving = listings(answers, _COUNTED_LISTS)
     arriving = arriving.select(LINE_KEY, listing.alias("listing"))
     return start_updates(arriving, on_delivery, output_dir, trigger)
 
@@ -77,6 +76,12 @@ def _totals(spark: SparkSession, output_dir: str) -> LiveTable:
     return LiveTable(spark, f"{output_dir}/totals", ["finalgroup"])
 
 
+def _add_up(movements: DataFrame) -> DataFrame:
+    return movements.groupBy("finalgroup").agg(
+        F.sum("line_count").alias("line_count"), money_sum("payment").alias("payment")
+    )
+
+
 def _movement(winners: DataFrame, column: str, sign: int) -> DataFrame:
     return winners.where(F.isnotnull(column)).select(
         f"{column}.finalgroup",
@@ -90,7 +95,7 @@ def stream_refusal_alerts(
 ) -> DataFrame:
     """Watch the share of refused claims over a sliding week, and raise alerts."""
     folder = output_folder(spark, output_dir, "stream_refusal_alerts")
-    answers = replay(spark, data_dir, "grouped_claims", folder)
+    answers = replay(spark, data_dir, "grouped_claims", folder, _VERDICT)
     start_refusal_alerts(answers, folder).awaitTermination()
     return refusal_windows(spark, folder).read()
 
@@ -108,7 +113,7 @@ def start_refusal_alerts(
     answered, refused = F.count("*"), F.count_if(~is_processed())
     alert = (answered >= _ALERT_MIN_ANSWERS) & (100 * refused > _ALERT_REFUSED_PERCENT * answered)
     windows = (
-        answers.select("result_id", "grouped_at", "claimprocessedflag")
+        answers.select(*_VERDICT)
         .dropDuplicates(["result_id"])
         .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, _WINDOW_DAYS - 1), day)))
         .groupBy("window_start")
@@ -120,4 +125,4 @@ def start_refusal_alerts(
         )
     )
     table = refusal_windows(answers.sparkSession, output_dir)
-    return start_updates(windows, table.upsert, output_dir, trigger)
+    return start_updates(windows, table.write, output_dir, trigger)

@@ -1,7 +1,7 @@
 """Streams of arriving table files, and stored tables replayed as such streams."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,9 +35,14 @@ def arriving_files(
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, output_dir: str, deliveries: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    output_dir: str,
+    columns: Sequence[str] = ("*",),
+    deliveries: int = 3,
 ) -> DataFrame:
-    """A stored table as a stream of several deliveries, to fill a stream job with past data.
+    """Some `columns` of a stored table as a stream of several deliveries, to catch a job up.
 
     A table of enough files is read where it lies. One of fewer is first copied to `output_dir`
     in files by time of arrival; a restart finds and uses that copy.
@@ -45,13 +50,14 @@ def replay(
     rows = read_table(spark, data_dir, table)
     folder, files = table_path(data_dir, table), len(rows.inputFiles())
     if files < deliveries:
-        per_delivery = math.ceil(source_bytes(rows) / deliveries / _BYTES_PER_FILE)
-        files = deliveries * max(1, min(per_delivery, spark.sparkContext.defaultParallelism))
         copy = StoredTable(spark, f"{output_dir}/replayed_{table}")
         if not copy.exists:
-            copy.replace(rows.repartitionByRange(files, _ARRIVAL_TIME[table], rows.columns[0]))
-        (folder,) = copy.parts.values()
-    return arriving_files(spark, folder, table, math.ceil(files / deliveries))
+            per_delivery = math.ceil(source_bytes(rows) / deliveries / _BYTES_PER_FILE)
+            files = deliveries * max(1, min(per_delivery, spark.sparkContext.defaultParallelism))
+            in_order = rows.repartitionByRange(files, _ARRIVAL_TIME[table], rows.columns[0])
+            copy.replace(in_order.select(*columns))
+        (folder,), files = copy.parts.values(), len(copy.read().inputFiles())
+    return arriving_files(spark, folder, table, math.ceil(files / deliveries)).select(*columns)
 
 
 def start_stream(writer: DataStreamWriter, output_dir: str, trigger: Trigger) -> StreamingQuery:

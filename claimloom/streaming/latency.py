@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.domain import LINE_KEY
+from claimloom.domain import KEY_LIST, LINE_KEY
 from claimloom.functions.columns import whole_quotient
 from claimloom.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND
 from claimloom.operators.listings import ANSWER_ORDER, line_listings
 from claimloom.operators.skew import skew_join
-from claimloom.sources.storage import materialize, output_folder
+from claimloom.sources.storage import output_folder
 from claimloom.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, replay, start_updates
-from claimloom.streaming.live_table import LiveTable
+from claimloom.streaming.live_table import DeliveryLog
 
 _DEADLINE_MICROS = 7 * MICROS_PER_DAY
 _LINE = (LINE_KEY, "providerid", "received_at")
+_LISTING = (LINE_KEY, *ANSWER_ORDER)
 
 
 def stream_answer_latency(
@@ -22,8 +23,8 @@ def stream_answer_latency(
 ) -> DataFrame:
     """Match arriving lines with arriving answers, and report those not answered in seven days."""
     folder = output_folder(spark, output_dir, "stream_answer_latency")
-    lines = replay(spark, data_dir, "claim_lines", folder)
-    answers = replay(spark, data_dir, "grouped_claims", folder)
+    lines = replay(spark, data_dir, "claim_lines", folder, _LINE)
+    answers = replay(spark, data_dir, "grouped_claims", folder, [*ANSWER_ORDER, KEY_LIST])
     start_answer_latency(lines, answers, folder).awaitTermination()
     return read_answer_latency(spark, folder)
 
@@ -34,53 +35,53 @@ def start_answer_latency(
     """Keep every line with its first answer within the deadline, whichever of them arrives first.
 
     An outer join of two streams needs watermarks, drops late rows and holds the last lines back.
-    So both sides are kept in tables, and each delivery settles the lines that it touches.
+    So both sides are kept in a table, and each delivery is joined to itself and to that table.
     """
-    spark = lines.sparkSession
-    waits = _waits(spark, output_dir)
-    seen = LiveTable(spark, f"{output_dir}/listings", [LINE_KEY, "result_id"])
+    arrivals = DeliveryLog(lines.sparkSession, f"{output_dir}/arrivals")
+    matches = _matches(lines.sparkSession, output_dir)
 
     def on_delivery(arrived: DataFrame, delivery: int) -> None:
-        arrived = materialize(arrived)
-        touched_keys = arrived.select(LINE_KEY).distinct()
-
-        def touched(table: LiveTable, new_rows: DataFrame) -> DataFrame:
-            held = table.before(delivery, lambda rows: rows.join(touched_keys, LINE_KEY, "semi"))
-            return new_rows.union(held.select(*new_rows.columns)) if held else new_rows
-
-        new_lines = arrived.where(F.isnull("result_id")).select(*_LINE)
-        new_listings = arrived.where(F.isnotnull("result_id")).select(LINE_KEY, *ANSWER_ORDER)
-        seen.upsert(new_listings, delivery)
-        settled = _first_answers(touched(waits, new_lines), touched(seen, new_listings))
-        waits.upsert(settled, delivery)
+        arrived = arrivals.write(arrived, delivery)
+        new_lines, new_listings = _sides(arrived)
+        old_lines, old_listings = _sides(arrivals.before(delivery, arrived))
+        timely = _timely_answers(new_lines.union(old_lines), new_listings).union(
+            _timely_answers(new_lines, old_listings)
+        )
+        waiting = new_lines.withColumn("answer", F.lit(None))
+        matches.write(_first_answers(timely.union(waiting)), delivery)
 
-    listed = line_listings(answers, {}).select(LINE_KEY, *ANSWER_ORDER)
+    listed = line_listings(answers, {}).select(*_LISTING)
     both = lines.select(*_LINE).unionByName(listed, allowMissingColumns=True)
     return start_updates(both, on_delivery, output_dir, trigger)
 
 
 def read_answer_latency(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every line so far with its wait. It is `overdue` for as long as it has no timely answer."""
-    return _waits(spark, output_dir).read().withColumn("overdue", F.isnull("result_id"))
+    return _first_answers(_matches(spark, output_dir).read()).select(
+        *_LINE,
+        "answer.result_id",
+        whole_quotient("answer.wait", MICROS_PER_SECOND).alias("wait_seconds"),
+        F.isnull("answer").alias("overdue"),
+    )
+
+
+def _matches(spark: SparkSession, output_dir: str) -> DeliveryLog:
+    return DeliveryLog(spark, f"{output_dir}/matches")
 
 
-def _waits(spark: SparkSession, output_dir: str) -> LiveTable:
-    return LiveTable(spark, f"{output_dir}/waits", [LINE_KEY])
+def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_line = F.isnull("result_id")
+    return arrivals.where(is_line).select(*_LINE), arrivals.where(~is_line).select(*_LISTING)
 
 
-def _first_answers(lines: DataFrame, listings: DataFrame) -> DataFrame:
+def _timely_answers(lines: DataFrame, listings: DataFrame) -> DataFrame:
     wait = F.unix_micros("grouped_at") - F.unix_micros("received_at")
-    timely = (
+    return (
         skew_join(listings, lines, [LINE_KEY])
         .where(wait.between(0, _DEADLINE_MICROS))
         .select(*_LINE, F.struct(wait.alias("wait"), "result_id").alias("answer"))
     )
-    first = F.min("answer")
-    return (
-        timely.unionByName(lines, allowMissingColumns=True)
-        .groupBy(*_LINE)
-        .agg(
-            first["result_id"].alias("result_id"),
-            whole_quotient(first["wait"], MICROS_PER_SECOND).alias("wait_seconds"),
-        )
-    )
+
+
+def _first_answers(matches: DataFrame) -> DataFrame:
+    return matches.groupBy(*_LINE).agg(F.min("answer").alias("answer"))

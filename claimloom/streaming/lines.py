@@ -9,11 +9,25 @@ from claimloom.functions.columns import MONEY, money_sum, or_else
 from claimloom.functions.dates import MICROS_PER_SECOND, utc_date
 from claimloom.functions.lists import join_items
 from claimloom.operators.changes import CHANGE_ORDER, is_deletion
-from claimloom.operators.rollup import first_line
+from claimloom.operators.rollup import Rollup, roll_up
 from claimloom.sources.storage import output_folder
 from claimloom.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, replay, start_updates
 from claimloom.streaming.live_table import LiveTable
 
+_ASSEMBLED_FROM = (
+    *CLAIM_KEY,
+    LINE_KEY,
+    "hcpcs",
+    "icddiag1",
+    "claim_fromdate",
+    "claim_todate",
+    "mr_paid",
+    "received_at",
+)
+_TRACKED_VALUES = (*CLAIM_KEY, "hcpcs", "paid")
+
+# A segment of a claim covers 2**16 line keys.
+_SEGMENT_BITS = 16
 _SESSION_GAP_MICROS = 30 * 60 * MICROS_PER_SECOND
 _LATE_AFTER_DAYS = 90
 
@@ -23,33 +37,53 @@ def stream_claim_assembly(
 ) -> DataFrame:
     """Keep each claim's record up to date as its lines arrive, even months apart."""
     folder = output_folder(spark, output_dir, "stream_claim_assembly")
-    start_claim_assembly(replay(spark, data_dir, "claim_lines", folder), folder).awaitTermination()
-    return assembled_claims(spark, folder).read()
-
-
-def assembled_claims(spark: SparkSession, output_dir: str) -> LiveTable:
-    """The table that `start_claim_assembly` maintains."""
-    return LiveTable(spark, f"{output_dir}/claims", CLAIM_KEY)
+    lines = replay(spark, data_dir, "claim_lines", folder, _ASSEMBLED_FROM)
+    start_claim_assembly(lines, folder).awaitTermination()
+    return read_assembled_claims(spark, folder)
 
 
 def start_claim_assembly(
     lines: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """After each delivery, store the whole record of every claim that it touches."""
+    """After each delivery, update the stored record of every claim that it touches.
+
+    A claim is kept in a segment per range of line keys. Ordinary claims have one. A huge claim is
+    spread over many, so no entry of the state outgrows a task, and a new line rewrites only one.
+    """
     line = F.struct(LINE_KEY, or_else("hcpcs", NO_PROCEDURE).alias("hcpcs"))
     in_order = F.sort_array(F.collect_list(line))
-    claims = lines.groupBy(*CLAIM_KEY).agg(
+    segment = F.shiftright(LINE_KEY, _SEGMENT_BITS).alias("segment")
+    segments = lines.groupBy(*CLAIM_KEY, segment).agg(
+        F.min(LINE_KEY).alias(LINE_KEY),
         F.count("*").alias("line_count"),
         join_items(in_order[LINE_KEY]).alias(KEY_LIST),
         join_items(in_order["hcpcs"]).alias("procedurehcpcs"),
-        first_line("icddiag1")["icddiag1"].alias("principaldiagnosis"),
+        F.min_by("icddiag1", LINE_KEY).alias("principaldiagnosis"),
         F.min("claim_fromdate").alias("admitdate"),
         F.max("claim_todate").alias("dischargedate"),
-        F.sum("mr_paid").cast(MONEY).alias("totalcharges"),
+        F.sum("mr_paid").alias("totalcharges"),
         F.max("received_at").alias("last_received"),
     )
-    table = assembled_claims(lines.sparkSession, output_dir)
-    return start_updates(claims, table.upsert, output_dir, trigger)
+    table = _claim_segments(lines.sparkSession, output_dir)
+    return start_updates(segments, table.write, output_dir, trigger)
+
+
+def read_assembled_claims(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per claim as of the last delivery."""
+    totals = {
+        "admitdate": F.min,
+        "dischargedate": F.max,
+        "totalcharges": lambda amount: F.sum(amount).cast(MONEY),
+        "last_received": F.max,
+    }
+    lists, firsts = [KEY_LIST, "procedurehcpcs"], ["principaldiagnosis"]
+    rollup = Rollup(lists, firsts, {"line_count": F.sum, **totals})
+    claims = roll_up(_claim_segments(spark, output_dir).read(), CLAIM_KEY, rollup)
+    return claims.select(*CLAIM_KEY, "line_count", *lists, *firsts, *totals)
+
+
+def _claim_segments(spark: SparkSession, output_dir: str) -> LiveTable:
+    return LiveTable(spark, f"{output_dir}/claims", [*CLAIM_KEY, "segment"])
 
 
 def stream_line_changes(
@@ -57,7 +91,9 @@ def stream_line_changes(
 ) -> DataFrame:
     """Keep the newest correction of each line from a feed with repeats and late changes."""
     folder = output_folder(spark, output_dir, "stream_line_changes")
-    start_line_changes(replay(spark, data_dir, "line_changes", folder), folder).awaitTermination()
+    used = [LINE_KEY, *CHANGE_ORDER, "change_type", *_TRACKED_VALUES]
+    changes = replay(spark, data_dir, "line_changes", folder, used)
+    start_line_changes(changes, folder).awaitTermination()
     return current_changes(spark, folder).read()
 
 
@@ -70,9 +106,7 @@ def start_line_changes(
     changes: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Track each line's winning change. Deletions stay, so an older change cannot revive a line."""
-    values = [
-        F.when(~is_deletion(), F.col(name)).alias(name) for name in (*CLAIM_KEY, "hcpcs", "paid")
-    ]
+    values = [F.when(~is_deletion(), F.col(name)).alias(name) for name in _TRACKED_VALUES]
     change = F.struct("change_id", "changed_at", is_deletion().alias("deleted"), *values)
     current = (
         changes.select(LINE_KEY, *CHANGE_ORDER, change.alias("change"))
@@ -85,7 +119,7 @@ def start_line_changes(
         .select(LINE_KEY, "winner.*", "change_count")
     )
     table = current_changes(changes.sparkSession, output_dir)
-    return start_updates(current, table.upsert, output_dir, trigger)
+    return start_updates(current, table.write, output_dir, trigger)
 
 
 def stream_upload_sessions(
@@ -93,7 +127,9 @@ def stream_upload_sessions(
 ) -> DataFrame:
     """Detect each provider's upload sessions, so that grouping can start when an upload ends."""
     folder = output_folder(spark, output_dir, "stream_upload_sessions")
-    start_upload_sessions(replay(spark, data_dir, "claim_lines", folder), folder).awaitTermination()
+    used = ["providerid", "received_at", "fromdate", "paid"]
+    lines = replay(spark, data_dir, "claim_lines", folder, used)
+    start_upload_sessions(lines, folder).awaitTermination()
     return read_upload_sessions(spark, folder)
 
 
@@ -116,7 +152,7 @@ def start_upload_sessions(
         F.count_if(is_late).alias("late_lines"),
     )
     table = _half_hours(lines.sparkSession, output_dir)
-    return start_updates(totals, table.upsert, output_dir, trigger)
+    return start_updates(totals, table.write, output_dir, trigger)
 
 
 def read_upload_sessions(spark: SparkSession, output_dir: str) -> DataFrame:

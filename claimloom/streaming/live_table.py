@@ -1,60 +1,81 @@
-"""A table that a stream keeps up to date."""
+"""Tables that a stream writes to, exactly once per delivery."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.ordered import newest
+from claimloom.operators.skew import null_safe_join
 from claimloom.sources.stored_table import StoredTable
 
 _DELIVERY = "delivery"
 
 
-class LiveTable:
-    """Rows by key, of which each delivery writes only those that it changes.
+class DeliveryLog:
+    """The rows of all deliveries so far.
 
     A delivery's rows are one part of a `StoredTable`, named by the delivery's number. Spark
     repeats the last delivery after a stop, and that replaces the part, so nothing counts twice.
-    Readers take each key's newest row. Parts are merged once there are `max_parts` of them.
+    Earlier parts are merged into one once there are `max_parts` of them.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], max_parts: int = 32
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_parts: int = 32) -> None:
         self._spark = spark
         self._folder = folder
-        self._keys = list(keys)
         self._max_parts = max_parts
 
     def read(self) -> DataFrame:
         """The table as of the last finished delivery."""
-        return self._current_rows(self._open().read()).drop(_DELIVERY)
+        return self._merged(self._open().read()).drop(_DELIVERY)
 
-    def upsert(self, rows: DataFrame, delivery: int) -> DataFrame:
-        """Store a delivery's new and changed rows, and return them as read back."""
+    def write(self, rows: DataFrame, delivery: int) -> DataFrame:
+        """Store a delivery's rows, and return them as read back."""
         table = self._open()
         earlier = _parts_before(table, delivery)
         if len(earlier) >= self._max_parts:
-            table.put(max(earlier, key=int), self._current_rows(table.read(earlier)), earlier)
-        table.put(str(delivery), rows.withColumn(_DELIVERY, F.lit(delivery).cast("long")))
+            table.put(max(earlier, key=int), self._merged(table.read(earlier)), earlier)
+        table.put(str(delivery), _stamped(rows, delivery))
         return table.read([str(delivery)]).drop(_DELIVERY)
 
-    def before(self, delivery: int, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        """The rows as they were before a delivery, or None if it is the first.
+    def before(self, delivery: int, arriving: DataFrame) -> DataFrame:
+        """The rows of earlier deliveries. If there are none, `arriving` gives the columns."""
+        return self._stored_before(delivery, arriving).drop(_DELIVERY)
 
-        `wanted` picks rows by key. It is applied before the shuffle that finds the newest rows.
-        """
+    def _stored_before(self, delivery: int, arriving: DataFrame) -> DataFrame:
         table = self._open()
         earlier = _parts_before(table, delivery)
-        return self._current_rows(wanted(table.read(earlier))).drop(_DELIVERY) if earlier else None
+        return table.read(earlier) if earlier else _stamped(arriving.limit(0), delivery)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _open(self) -> StoredTable:
         return StoredTable(self._spark, self._folder)
 
-    def _current_rows(self, rows: DataFrame) -> DataFrame:
+
+class LiveTable(DeliveryLog):
+    """Rows by key. Each delivery writes only those that it changes, and readers get the newest."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], max_parts: int = 32
+    ) -> None:
+        super().__init__(spark, folder, max_parts)
+        self._keys = list(keys)
+
+    def before(self, delivery: int, arriving: DataFrame) -> DataFrame:
+        """The rows that the keys of `arriving` had before a delivery."""
+        stored = self._stored_before(delivery, arriving)
+        touched = null_safe_join(stored, arriving.select(*self._keys), self._keys, "left_semi")
+        return self._merged(touched).drop(_DELIVERY)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return newest(rows, self._keys, [_DELIVERY])
 
 
+def _stamped(rows: DataFrame, delivery: int) -> DataFrame:
+    return rows.withColumn(_DELIVERY, F.lit(delivery).cast("long"))
+
+
 def _parts_before(table: StoredTable, delivery: int) -> list[str]:
     return [name for name in table.parts if int(name) < delivery]
