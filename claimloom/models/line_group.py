@@ -72,7 +72,8 @@ def apply_group_rules(lines: DataFrame, rules: DataFrame) -> DataFrame:
         keyed, hot_in = (rows.withColumn("value", value) for rows in (matched, lines))
         matched = skew_join(keyed, own_rules, ["value"], "left", nulls_equal=True, hot_in=hot_in)
     procedure = F.col("procedure")
-    rule = F.when(procedure["confidence"] < _DECISIVE_SHARE, F.greatest(*bases)).otherwise(procedure)
+    undecided = procedure["confidence"] < _DECISIVE_SHARE
+    rule = F.when(undecided, F.greatest(*bases)).otherwise(procedure)
     commonest = rules.where(F.col("basis") == "any").select("finalgroup").scalar()
     predicted = F.coalesce(rule["finalgroup"], commonest, F.lit(UNASSIGNED_GROUP))
     return matched.select(

@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +14,12 @@ from claimloom.functions.lines import has_real_group
 from claimloom.models.metrics import rank_correlation
 from claimloom.models.reporting import report_quality, store_predictions
 from claimloom.operators.listings import GROUP_LIST, with_newest_listing
-from claimloom.sources.storage import materialize, output_folder
+from claimloom.sources.storage import materialize, materialize_and_measure, output_folder
 from claimloom.sources.tables import read_tables
 
 _GROUP_TYPES = ("1", "2", "3", "4", "5", "6", "7")
 _OLDEST_AGE = 100
+_PENALTY = 0.1
 
 
 def predict_member_cost(
@@ -59,12 +60,12 @@ def yearly_use(lines: DataFrame, answers: DataFrame) -> DataFrame:
 def member_features(members: DataFrame, use: DataFrame, year: int) -> DataFrame:
     """Every member with features from `year` alone, its `cost`, and the `next_cost` to learn."""
     this_year = use.where(F.col("year") == year)
-    next_year = use.where(F.col("year") == year + 1).select("member_id", F.col("cost").alias("next"))
+    next_year = use.where(F.col("year") == year + 1)
     age = age_in_years(F.lit(date(year, 12, 31)), "dob")
     return (
         members.distinct()
         .join(this_year, "member_id", "left")
-        .join(next_year, "member_id", "left")
+        .join(next_year.select("member_id", F.col("cost").alias("next")), "member_id", "left")
         .withColumn("age", F.when(age.between(0, _OLDEST_AGE), age / _OLDEST_AGE))
         .select(
             "member_id",
@@ -76,15 +77,35 @@ def member_features(members: DataFrame, use: DataFrame, year: int) -> DataFrame:
 
 
 def fit_cost_model(features: DataFrame) -> PipelineModel:
-    """A Poisson regression, whose predictions are positive and add up to the actual total."""
-    assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family="poisson", regParam=0.01, maxIter=8, tol=1e-3, predictionCol="predicted_cost"
+    """A ridge regression on the square root of cost, scaled back to match the actual total.
+
+    The root keeps a few very costly members from deciding the fit. It is solved in one pass, with
+    no iteration that could diverge. One member without features or cost is added, so that a fit
+    exists for any history.
+    """
+    label = F.col("label")
+    nobody = features.sparkSession.sql("SELECT 0D AS label")
+    training, measured = materialize_and_measure(
+        features.withColumn("label", _root("next_cost"))
+        .unionByName(nobody, allowMissingColumns=True)
+        .fillna(0.0),
+        deviation=F.stddev_pop(label),
     )
-    # Reversals can make a year's cost negative, and the log link needs it above 0.
-    label = F.greatest(F.col("next_cost").cast("double"), F.lit(1.0))
-    training = materialize(features.withColumn("label", label))
-    return Pipeline(stages=[assembler, regression]).fit(training)
+    assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
+    # Spark measures the penalty in the units of the label.
+    regression = LinearRegression(solver="normal", regParam=_PENALTY * measured["deviation"])
+    roots = Pipeline(stages=[assembler, regression]).fit(training)
+
+    squared = "pow(greatest(prediction, 0), 2)"
+    shortfall = or_else(ratio(F.sum(label * label), F.sum(F.expr(squared))), 1.0)
+    (scale,) = roots.transform(training).agg(shortfall).first()
+    in_money = f"SELECT *, {scale}D * {squared} AS predicted_cost FROM __THIS__"
+    return PipelineModel([*roots.stages, SQLTransformer(statement=in_money)])
+
+
+def _root(cost: str) -> Column:
+    """Reversals can make a year's cost negative, which counts as none."""
+    return F.sqrt(F.greatest(cost, F.lit(0)))
 
 
 def _use_measures() -> dict[str, Column]:
@@ -106,6 +127,7 @@ def _features() -> dict[str, Column]:
         "age_squared": age * age,
         "age_unknown": age.isNull(),
         "female": F.col("gender") == "F",
+        "root_cost": _root("cost"),
         "had_services": F.isnotnull("lines"),
         **{f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _use_measures()},
     }

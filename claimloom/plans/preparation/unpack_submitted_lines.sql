@@ -9,7 +9,7 @@ SELECT submission_id, item_no,
                                '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(9, 1)) AS units,
        try_cast(regexp_extract(string_split(itemcharges, ';')[item_no],
                                '^-?[0-9]+(\.[0-9]+)?$') AS DECIMAL(12, 2)) AS charge,
-       try_cast(regexp_extract(string_split(itemservicedate, ';')[item_no],
+       try_cast(regexp_extract(replace(string_split(itemservicedate, ';')[item_no], '0000-', 'none'),
                                '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE) AS fromdate,
        CASE string_split(itemprofessionalserviceflag, ';')[item_no]
          WHEN '1' THEN true WHEN '0' THEN false END AS professional

@@ -34,11 +34,14 @@ def spend_rollup(grouped_lines: DataFrame, group_codes: DataFrame) -> DataFrame:
 
     lines = with_group_facts(grouped_lines, group_codes, "finalgrouptype", "finalgroupcategory")
     levels = [[*CLAIM_KEY, *_HIERARCHY[:depth]] for depth in range(len(_GRAINS))]
+    # This row adds nothing, but gives the report its total even if there are no lines.
+    nothing = lines.sparkSession.sql("SELECT 0L AS line_count, 0L AS claim_count")
     report = (
         lines.groupingSets(levels, *CLAIM_KEY, *_HIERARCHY)
         .agg(F.count("*").alias("line_count"), *totals())
         .groupBy("member_id", *_HIERARCHY)
         .agg(F.count("*").alias("claim_count"), *totals("line_count"))
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy(*_HIERARCHY)
         .agg(F.count("member_id").alias("member_count"), *totals("line_count", "claim_count"))
     )

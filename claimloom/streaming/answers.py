@@ -97,12 +97,7 @@ def stream_refusal_alerts(
     folder = output_folder(spark, output_dir, "stream_refusal_alerts")
     answers = replay(spark, data_dir, "grouped_claims", folder, _VERDICT)
     start_refusal_alerts(answers, folder).awaitTermination()
-    return refusal_windows(spark, folder).read()
-
-
-def refusal_windows(spark: SparkSession, output_dir: str) -> LiveTable:
-    """The table that `start_refusal_alerts` maintains."""
-    return LiveTable(spark, f"{output_dir}/windows", ["window_start"])
+    return read_refusal_alerts(spark, folder)
 
 
 def start_refusal_alerts(
@@ -124,5 +119,14 @@ def start_refusal_alerts(
             alert.alias("alert"),
         )
     )
-    table = refusal_windows(answers.sparkSession, output_dir)
+    table = _windows(answers.sparkSession, output_dir)
     return start_updates(windows, table.write, output_dir, trigger)
+
+
+def read_refusal_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every week with answers as of the last delivery, and whether it calls for an `alert`."""
+    return _windows(spark, output_dir).read()
+
+
+def _windows(spark: SparkSession, output_dir: str) -> LiveTable:
+    return LiveTable(spark, f"{output_dir}/windows", ["window_start"])

@@ -94,12 +94,7 @@ def stream_line_changes(
     used = [LINE_KEY, *CHANGE_ORDER, "change_type", *_TRACKED_VALUES]
     changes = replay(spark, data_dir, "line_changes", folder, used)
     start_line_changes(changes, folder).awaitTermination()
-    return current_changes(spark, folder).read()
-
-
-def current_changes(spark: SparkSession, output_dir: str) -> LiveTable:
-    """The table that `start_line_changes` maintains."""
-    return LiveTable(spark, f"{output_dir}/changes", [LINE_KEY])
+    return read_line_changes(spark, folder)
 
 
 def start_line_changes(
@@ -118,10 +113,19 @@ def start_line_changes(
         )
         .select(LINE_KEY, "winner.*", "change_count")
     )
-    table = current_changes(changes.sparkSession, output_dir)
+    table = _current_changes(changes.sparkSession, output_dir)
     return start_updates(current, table.write, output_dir, trigger)
 
 
+def read_line_changes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each line's winning change as of the last delivery."""
+    return _current_changes(spark, output_dir).read()
+
+
+def _current_changes(spark: SparkSession, output_dir: str) -> LiveTable:
+    return LiveTable(spark, f"{output_dir}/changes", [LINE_KEY])
+
+
 def stream_upload_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

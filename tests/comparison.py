@@ -17,6 +17,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The result of `run_sql` as tuples."""
+    return _rows(run_sql(statement, data_dir))
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Both have the same columns, types and bag of rows. Doubles may differ in the last digits."""
     actual, expected = _plain(result.toArrow()), _plain(run_sql(statement, data_dir))
@@ -38,10 +43,13 @@ def _plain(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema([(field.name, plain_type(field.type)) for field in table.schema]))
 
 
+def _rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact = [n for n, field in enumerate(table.schema) if field.type != pa.float64()]
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: repr([row[n] for n in exact]))
+    return sorted(_rows(table), key=lambda row: repr([row[n] for n in exact]))
 
 
 def _same(got: object, wanted: object, is_double: bool) -> bool:
