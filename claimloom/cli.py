@@ -22,10 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
+    lines = []
     for subject, jobs in SUBJECTS.items():
-        print(subject)
-        for job in jobs:
-            print(f"  {job.__name__:<31}{purpose(job)}")
+        lines += [subject, *(f"  {job.__name__:<31}{purpose(job)}" for job in jobs)]
+    print("\n".join(lines))
 
 
 def _run_job(given: argparse.Namespace) -> None:

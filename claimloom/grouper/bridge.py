@@ -21,6 +21,7 @@ from claimloom.grouper.program import (
     GrouperProgram,
     answer_partition,
 )
+from claimloom.sources.files import Folder
 from claimloom.sources.layouts import render_layout
 from claimloom.sources.schema_files import full_answer_schema, request_schema
 from claimloom.sources.storage import shared_folder
@@ -57,6 +58,8 @@ def run_grouper(
         requests = requests.withColumn(KEY_LIST, escape_keys(KEY_LIST))
     records = requests.select(record_text(requests.schema).alias("record"))
     if program.error_log_dir:
+        logs = Folder(requests.sparkSession, program.error_log_dir)
+        program = replace(program, error_log_dir=logs.uri)
         # In a fixed order, a retried task forms the same runs, whose logs replace the old ones.
         records = records.sortWithinPartitions("record")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimloom.domain import LINE_KEY
 from claimloom.functions.columns import or_else, ratio
 from claimloom.models.reporting import report_quality, store_predictions
-from claimloom.operators.skew import skew_join
+from claimloom.operators.skew import join_summary, skew_join
 from claimloom.sources.storage import materialize, output_folder, write_table
 from claimloom.sources.tables import read_table
 
@@ -128,7 +128,7 @@ def _errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
     amount = F.col("allowed").cast("double")
     means = training.groupBy("hcpcs").agg(F.avg(amount).alias("mean"))
     baseline = F.coalesce("mean", training.agg(F.avg(amount)).scalar())
-    known = skew_join(predictions.where(amount > 0), means, ["hcpcs"], "left", nulls_equal=True)
+    known = join_summary(predictions.where(amount > 0), means, ["hcpcs"], "left")
     return known.withColumn("baseline", baseline).agg(
         F.count("*").alias("priced_lines"),
         F.avg(F.abs(F.log(ratio("expected_allowed", amount)))).alias("log_error"),

@@ -15,7 +15,7 @@ from claimloom.functions.lists import is_missing
 from claimloom.functions.parsing import WEIGHT, readable
 from claimloom.operators.describe import with_group_facts
 from claimloom.operators.listings import GROUP_LIST, with_newest_listing
-from claimloom.operators.skew import skew_join
+from claimloom.operators.skew import join_summary
 from claimloom.sources.storage import materialize
 from claimloom.sources.tables import read_tables
 
@@ -92,7 +92,7 @@ def _z_scores(cells: DataFrame, min_lines: int) -> DataFrame:
     variance = F.greatest(F.sum("squares") / F.sum(lines) - mean * mean, F.lit(1e-9))
     norms = cells.groupBy(*kind).agg(mean.alias("mean"), variance.alias("variance"))
     providers = materialize(
-        skew_join(cells, norms, kind)
+        join_summary(cells, norms, kind)
         .groupBy("providerid", "measure")
         .agg(
             F.sum(lines).alias("lines"),

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.sizing import broadcast_if_few, spread
+from claimloom.operators.sizing import broadcast_if_small, spread
 from claimloom.sources.storage import materialize, materialize_and_measure
 
 
@@ -48,7 +48,7 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> Data
         if size == max_size or not measured["sets"]:
             break
         extensible = (
-            candidates.join(broadcast_if_few(frequent, measured["sets"]), itemset, "left_semi")
+            candidates.join(broadcast_if_small(frequent, measured["sets"]), itemset, "left_semi")
             .groupBy("basket", "weight", *prefix)
             .agg(F.sort_array(F.collect_list(last)).alias("items"))
             .where(F.array_size("items") > 1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimloom.domain import KEY_LIST, LINE_KEY, NOT_PROCESSED
 from claimloom.functions.parsing import line_number
 from claimloom.operators.ordered import newest
+from claimloom.operators.sizing import merge_unless_small
 from claimloom.operators.unpack import ITEM_NO, explode_lists
 from claimloom.sources.tables import read_tables
 
@@ -63,7 +64,7 @@ def with_newest_listing(
 ) -> DataFrame:
     """Every line with its newest listing, whose columns are null if it has none."""
     winners = newest(line_listings(answers, lists, keep), [LINE_KEY], LISTING_ORDER)
-    return lines.join(winners, LINE_KEY, "left")
+    return lines.join(merge_unless_small(winners), LINE_KEY, "left")
 
 
 def with_final_group(lines: DataFrame, answers: DataFrame) -> DataFrame:

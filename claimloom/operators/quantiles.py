@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.ordered import sum_of, with_preceding
-from claimloom.operators.skew import skew_join
+from claimloom.operators.skew import join_summary
 from claimloom.sources.storage import materialize
 
 
@@ -26,5 +26,5 @@ def exact_quantiles(
         F.min(F.when(covered >= percent * F.col("row_count"), F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    placed = skew_join(running, totals, keys, nulls_equal=True, hot_in=histogram)
+    placed = join_summary(running, totals, keys, hot_in=histogram)
     return placed.groupBy(*keys, "row_count").agg(*quantiles)

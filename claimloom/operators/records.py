@@ -31,7 +31,7 @@ def decode_records(
     """
     schema = schema or short_answer_schema()
     fields = F.col("_fields")
-    texts = [null_if_empty(F.get(fields, index)) for index in range(len(schema))]
+    texts = [F.get(fields, index) for index in range(len(schema))]
     values = [readable(text, field.dataType) for text, field in zip(texts, schema)]
     unreadable = [
         text.isNotNull() & value.isNull()
@@ -43,13 +43,14 @@ def decode_records(
         .when(reduce(operator.or_, unreadable, F.lit(False)), BAD_VALUE)
         .otherwise(OK)
     )
-    split = records.withColumn("_fields", evaluated_once(record_fields(RECORD_TEXT)))
-    judged = split.withColumn("status", evaluated_once(status))
+    split = F.transform(record_fields(RECORD_TEXT), null_if_empty)
+    judged = records.withColumn("_fields", evaluated_once(split))
+    judged = judged.withColumn("status", evaluated_once(status))
     if strict:
         judged = fail_unless(judged, is_sound(), F.concat_ws(" record: ", "status", RECORD_TEXT))
-    sound = is_sound()
-    decoded = [F.when(sound, value).alias(name) for name, value in zip(schema.names, values)]
-    return judged.select(*records.columns, "status", *decoded)
+    blanked = judged.withColumn("_fields", F.when(is_sound(), fields))
+    decoded = [value.alias(name) for name, value in zip(schema.names, values)]
+    return blanked.select(*records.columns, "status", *decoded)
 
 
 def is_sound() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.domain import CLAIM_KEY, ITEM_SEPARATOR, LINE_KEY
-from claimloom.functions.lists import join_items
+from claimloom.functions.columns import sql_name
 from claimloom.operators.ordered import SLICE, slice_in_order
 from claimloom.operators.skew import hot_keys
 
@@ -58,13 +58,24 @@ def roll_up(
     It can be applied to its own results, which joins the lists of a claim's pieces.
     """
 
+    def item(name: str) -> Column:
+        return F.expr(f"coalesce(string({sql_name(name)}), '') AS {sql_name(name)}")
+
     def listed(name: str) -> Column:
-        text = join_items(F.col(f"_lines.{name}"))
+        text = F.concat_ws(ITEM_SEPARATOR, f"_lines.{sql_name(name)}")
         return text if slots is None else F.substring_index(text, ITEM_SEPARATOR, slots)
 
-    claims = rows.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(LINE_KEY, *rollup.lists))).alias("_lines"),
-        first_line(*rollup.firsts).alias("_first"),
+    # Structs built here come from generated code; inside the aggregate they would be interpreted.
+    packed = rows.select(
+        *keys,
+        *rollup.totals,
+        LINE_KEY,
+        F.struct(LINE_KEY, *map(item, rollup.lists)).alias("_items"),
+        F.struct(LINE_KEY, *rollup.firsts).alias("_header"),
+    )
+    claims = packed.groupBy(*keys).agg(
+        F.sort_array(F.collect_list("_items")).alias("_lines"),
+        F.min_by("_header", LINE_KEY).alias("_first"),
         *(total(name).alias(name) for name, total in rollup.totals.items()),
     )
     lists = [listed(name).alias(name) for name in rollup.lists]

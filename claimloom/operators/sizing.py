@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 SMALL_TABLE_SETTING = "spark.claimloom.smallTableBytes"
 _DEFAULT_SMALL_TABLE_BYTES = 8 * 2**20
-_MAX_BROADCAST_ROWS = 200_000
-# The usual size of a Parquet row group, which is the least that a task can read.
-_SPLIT_BYTES = 128 * 2**20
+
+# What a row of a few codes and numbers takes when stored.
+_SHORT_ROW_BYTES = 40
+# Spark gives a task no less of a file than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -16,20 +18,26 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` comes from so little data that a single task could take all of it."""
+def is_small(rows: DataFrame, counted: int | None = None) -> bool:
+    """Whether `rows` comes from so little data that a single task could take all of it.
+
+    A table of short rows that have been `counted` is judged by their number instead.
+    """
     limit = rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES))
-    return source_bytes(rows) <= int(limit)
+    return (source_bytes(rows) if counted is None else counted * _SHORT_ROW_BYTES) <= int(limit)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if its size allows; otherwise leave the join to shuffle."""
-    return F.broadcast(lookup) if is_small(lookup) else lookup
+def broadcast_if_small(lookup: DataFrame, counted: int | None = None) -> DataFrame:
+    """Mark a lookup for broadcast if it `is_small`; otherwise leave the join to shuffle."""
+    return F.broadcast(lookup) if is_small(lookup, counted) else lookup
 
 
-def broadcast_if_few(codes: DataFrame, counted_rows: int) -> DataFrame:
-    """Like `broadcast_if_small`, for a computed table of short rows that has been counted."""
-    return F.broadcast(codes) if counted_rows <= _MAX_BROADCAST_ROWS else codes
+def merge_unless_small(lines: DataFrame) -> DataFrame:
+    """Mark unpacked lines for a sort-merge join, unless they come from little data.
+
+    Spark counts a list as one row also after it is exploded, and would broadcast millions.
+    """
+    return lines if is_small(lines) else lines.hint("merge")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -44,7 +52,7 @@ def spread(stored: DataFrame) -> DataFrame:
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
     if files := len(stored.inputFiles()):
-        pieces = max(files, source_bytes(stored) // _SPLIT_BYTES)
+        pieces = max(files, source_bytes(stored) // _LEAST_SPLIT_BYTES)
     else:
         pieces = stored.rdd.getNumPartitions()
     return stored if pieces >= cores else stored.repartition(cores)

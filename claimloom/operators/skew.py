@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.sizing import is_small, shuffle_partitions
+from claimloom.sources.storage import materialize_and_measure
 
 HOT_KEY_SETTING = "spark.claimloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
@@ -60,12 +61,35 @@ def skew_join(
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to a `side` of any size that has few rows per key.
 
-    Hot keys are looked for in `rows`, or in `hot_in` if that shows them at less cost.
+    A small side is broadcast. Otherwise hot keys are salted; they are looked for in `rows`, or in
+    `hot_in` if that shows them at less cost.
     """
+    if is_small(side):
+        return _join(rows, F.broadcast(side), keys, how, nulls_equal)
     hot = hot_keys(rows if hot_in is None else hot_in, keys)
     return salted_join(rows, side, keys, hot, how, nulls_equal=nulls_equal)
 
 
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    hot_in: DataFrame | None = None,
+) -> DataFrame:
+    """`skew_join` to a computed table of short rows, such as totals by code. Nulls are equal.
+
+    Such a summary is often tiny however large its source, but nothing guarantees that. So it is
+    computed and counted first, and `rows` are shuffled only if it turns out too large to broadcast.
+    """
+    if not is_small(summary):
+        summary, measured = materialize_and_measure(summary, rows=F.count("*"))
+        if is_small(summary, measured["rows"]):
+            return null_safe_join(rows, F.broadcast(summary), keys, how)
+    return skew_join(rows, summary, keys, how, nulls_equal=True, hot_in=hot_in)
+
+
 def salted_join(
     rows: DataFrame,
     side: DataFrame,
@@ -90,6 +114,12 @@ def salted_join(
         rows = rows.withColumn(_SALT, F.when(hot, own_salt).otherwise(0))
         side = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
         keys = [*keys, _SALT]
+    return _join(rows, side, keys, how, nulls_equal).drop(_SALT)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_equal: bool
+) -> DataFrame:
     if nulls_equal:
-        return null_safe_join(rows, side, keys, how).drop(_SALT)
-    return rows.join(side, list(keys), how).drop(_SALT)
+        return null_safe_join(left, right, keys, how)
+    return left.join(right, list(keys), how)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimloom.operators.ordered import row_count, with_preceding
-from claimloom.operators.skew import skew_join
+from claimloom.operators.skew import join_summary
 from claimloom.sources.storage import materialize, materialize_and_measure
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,7 +66,7 @@ def trim_outliers(
         limits = progress.where(~F.col("finished")).select(key, "lowest", "highest")
         is_cut = ~F.col("value").between(F.col("lowest"), F.col("highest"))
         remaining = materialize(
-            skew_join(remaining.where(~F.col("is_cut")), limits, [key], nulls_equal=True)
+            join_summary(remaining.where(~F.col("is_cut")), limits, [key])
             .withColumn("is_cut", is_cut)
             .drop("lowest", "highest")
         )
@@ -91,7 +91,7 @@ def _cells(histogram: DataFrame, key: str, tail_values: int) -> DataFrame:
     outer = ~F.col("is_cut") & ((rank < tail_values) | (rank >= F.col("values") - tail_values))
     exact = F.col("value").cast("decimal(19,0)")
     return (
-        skew_join(ranked, sizes, keys, nulls_equal=True, hot_in=histogram)
+        join_summary(ranked, sizes, keys, hot_in=histogram)
         .groupBy(*keys, F.when(outer, rank).alias("cell"))
         .agg(
             F.min("value").alias("low"),

@@ -10,6 +10,7 @@ from claimloom.domain import CODE_LISTS, KEY_LIST, LINE_KEY, MAX_ANSWERED_LINES,
 from claimloom.functions.columns import ColumnOrName
 from claimloom.functions.lists import item_count, items
 from claimloom.operators.checks import fail_on_nulls, fail_unless
+from claimloom.operators.sizing import merge_unless_small
 from claimloom.operators.skew import hot_keys, salted_join
 
 ITEM_NO = "item_no"
@@ -75,11 +76,12 @@ def attach_codes(base_table: DataFrame, coded: DataFrame) -> DataFrame:
     """
     hot = hot_keys(coded.where(F.isnotnull(LINE_KEY)), [LINE_KEY])
     if hot is None:
-        joined = base_table.join(coded, LINE_KEY, "left")
+        joined = base_table.join(merge_unless_small(coded), LINE_KEY, "left")
     else:
         # The optional side of an outer join cannot be salted, so its two halves are joined apart.
-        unanswered = base_table.join(coded.select(LINE_KEY).distinct(), LINE_KEY, "left_anti")
-        answered = salted_join(coded, base_table, [LINE_KEY], hot)
+        coded_keys = merge_unless_small(coded.select(LINE_KEY).distinct())
+        unanswered = base_table.join(coded_keys, LINE_KEY, "left_anti")
+        answered = salted_join(merge_unless_small(coded), base_table, [LINE_KEY], hot)
         joined = unanswered.unionByName(answered, allowMissingColumns=True)
     codes = [name for name in coded.columns if name != LINE_KEY]
     return fail_on_nulls(joined.fillna(NOT_PROCESSED, codes), [LINE_KEY, *codes])

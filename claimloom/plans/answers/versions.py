@@ -10,6 +10,7 @@ from claimloom.functions.parsing import PAYMENT, readable
 from claimloom.operators.diff import diff, without_noise
 from claimloom.operators.listings import ANSWER_ORDER, RECORD_ORDER, newest_listings
 from claimloom.operators.records import valid_records
+from claimloom.operators.sizing import merge_unless_small
 from claimloom.sources.tables import read_tables
 
 _COMPARED = (KEY_LIST, "claimprocessedflag", "claimedits", "itemfinalgroup", "totalpayment")
@@ -33,7 +34,8 @@ def group_moves(answers: DataFrame, decoded_records: DataFrame) -> DataFrame:
     old = _newest_group_and_payment(answers, ANSWER_ORDER, "old")
     new = _newest_group_and_payment(decoded_records, RECORD_ORDER, "new")
     moves = (
-        old.join(new, LINE_KEY)
+        merge_unless_small(old)
+        .join(new, LINE_KEY)
         .groupBy("old_group", "new_group")
         .agg(
             F.count("*").alias("line_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.domain import CLAIM_KEY
 from claimloom.operators.changes import apply_changes, winning_changes
-from claimloom.operators.skew import skew_join
+from claimloom.operators.skew import join_summary
 from claimloom.plans.corrections.replacements import replacement_chains
 from claimloom.plans.corrections.reversals import net_lines, pair_reversals
 from claimloom.sources.storage import output_folder, write_table
@@ -19,7 +19,7 @@ def final_claim_lines(
     folder = output_folder(spark, output_dir, "final_claim_lines")
     tables = read_tables(spark, data_dir, "claim_lines", "line_changes", "claim_replacements")
     current = write_table(current_lines(*tables), f"{folder}/current_lines.parquet")
-    return net_lines(current, pair_reversals(current))
+    return net_lines(current, write_table(pair_reversals(current), f"{folder}/reversals.parquet"))
 
 
 def current_lines(lines: DataFrame, changes: DataFrame, notices: DataFrame) -> DataFrame:
@@ -29,5 +29,5 @@ def current_lines(lines: DataFrame, changes: DataFrame, notices: DataFrame) -> D
     """
     replaced = replacement_chains(notices).where(~F.col("is_final") & F.isnotnull("depth"))
     corrected = apply_changes(lines, winning_changes(changes))
-    kept = skew_join(corrected, replaced, CLAIM_KEY, "left_anti", hot_in=lines)
-    return kept.select(*lines.columns)
+    claims = replaced.select(*CLAIM_KEY)
+    return join_summary(corrected, claims, CLAIM_KEY, "left_anti", hot_in=lines)

@@ -9,7 +9,7 @@ from claimloom.grouper.program import GrouperProgram
 from claimloom.grouper.stand_in import read_stand_in
 from claimloom.operators.changes import apply_changes, is_deletion, winning_changes
 from claimloom.operators.requests import prepare_requests
-from claimloom.operators.skew import skew_join
+from claimloom.operators.skew import join_summary
 from claimloom.operators.unpack import LINE_LISTS
 from claimloom.plans.grouping.run import coded_lines
 from claimloom.sources.layouts import render_layout
@@ -62,9 +62,7 @@ def regroup(
     claims_joined = winners.where(~is_deletion()).select(*CLAIM_KEY)
     touched = claims_left.union(claims_joined).distinct()
     current = apply_changes(lines, winners)
-    resent = materialize(
-        skew_join(current, touched, CLAIM_KEY, "left_semi", nulls_equal=True, hot_in=lines)
-    )
+    resent = materialize(join_summary(current, touched, CLAIM_KEY, "left_semi", hot_in=lines))
     outdated = resent.select(LINE_KEY).union(winners.select(LINE_KEY))
     new_codes = line_codes(resent, members, program).withColumn("regrouped", F.lit(True))
     table.replace(table.read().join(outdated, LINE_KEY, "left_anti").unionByName(new_codes))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.domain import LINE_KEY
 from claimloom.functions.columns import MONEY
 from claimloom.operators.quantiles import exact_quantiles
-from claimloom.operators.skew import skew_join
+from claimloom.operators.skew import join_summary
 from claimloom.sources.tables import read_table
 
 _QUARTILES = {"lower_quartile": 25, "median_price": 50, "upper_quartile": 75}
@@ -25,7 +25,7 @@ def overpriced_lines(lines: DataFrame, min_lines: int = 20, spreads: int = 3) ->
     usual = exact_quantiles(priced, ["hcpcs"], "unit_price", _QUARTILES)
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     return (
-        skew_join(priced, usual.where(F.col("row_count") >= min_lines), ["hcpcs"])
+        join_summary(priced, usual.where(F.col("row_count") >= min_lines), ["hcpcs"])
         .where(F.col("unit_price") > upper + spreads * (upper - lower))
         .select(*priced.columns, *_QUARTILES)
     )

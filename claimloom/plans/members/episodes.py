@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.domain import LINE_KEY
 from claimloom.functions.columns import money_sum, ratio
 from claimloom.functions.lines import has_real_member, is_inpatient, is_outpatient
 from claimloom.operators.describe import with_group_facts
@@ -26,25 +25,25 @@ def episodes_of_care(lines: DataFrame, max_gap_days: int = 30) -> DataFrame:
     Gaps are found among a course's distinct days, of which even the busiest has few.
     """
     course = ["member_id", "diagnosis_family"]
-    services = (
-        lines.where(has_real_member() & F.isnotnull("fromdate") & (F.col("icddiag1") != ""))
-        .withColumn("diagnosis_family", F.substring("icddiag1", 1, 3))
-        .select(*course, "fromdate", "claimid", "providerid", "paid", LINE_KEY)
+    used = lines.where(has_real_member() & F.isnotnull("fromdate") & (F.col("icddiag1") != ""))
+    used = used.withColumn("diagnosis_family", F.substring("icddiag1", 1, 3))
+    visits = used.groupBy(*course, "fromdate", "claimid", "providerid").agg(
+        F.count("*").alias("lines"), F.sum("paid").alias("paid")
     )
     in_time = Window.partitionBy(*course).orderBy("fromdate")
     gap = F.datediff("fromdate", F.lag("fromdate").over(in_time))
     days = (
-        services.select(*course, "fromdate")
+        used.select(*course, "fromdate")
         .distinct()
         .withColumn("episode_no", (F.count_if(gap > max_gap_days).over(in_time) + 1).cast("int"))
     )
     return (
-        skew_join(services, days, [*course, "fromdate"])
+        skew_join(visits, days, [*course, "fromdate"], hot_in=used)
         .groupBy(*course, "episode_no")
         .agg(
             F.min("fromdate").alias("first_day"),
             F.max("fromdate").alias("last_day"),
-            F.count("*").alias("line_count"),
+            F.sum("lines").alias("line_count"),
             F.count_distinct("claimid").alias("claim_count"),
             F.count_distinct("providerid").alias("provider_count"),
             money_sum("paid").alias("paid"),

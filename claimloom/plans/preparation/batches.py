@@ -7,7 +7,7 @@ from claimloom.domain import CLAIM_KEY, KEY_LIST, LINE_KEY, MAX_ANSWERED_LINES
 from claimloom.functions.columns import whole_quotient
 from claimloom.functions.lists import join_items
 from claimloom.operators.ordered import row_count, sum_of, with_preceding, with_preceding_in_slices
-from claimloom.operators.skew import hot_keys, salted_join
+from claimloom.operators.skew import join_summary
 from claimloom.sources.storage import materialize
 from claimloom.sources.tables import read_table
 
@@ -59,9 +59,8 @@ def with_piece_no(lines: DataFrame, limit: int = MAX_ANSWERED_LINES) -> DataFram
     a day is only divided, in key order, if it is over the limit by itself.
     """
     days = materialize(_days_of_oversize_claims(lines, limit))
-    hot = hot_keys(lines, _CLAIM_DAY)
-    whole = salted_join(lines, days, _CLAIM_DAY, hot, "left_anti", nulls_equal=True)
-    divided = salted_join(lines, days, _CLAIM_DAY, hot, nulls_equal=True)
+    whole = join_summary(lines, days, _CLAIM_DAY, "left_anti")
+    divided = join_summary(lines, days, _CLAIM_DAY)
     ranked = with_preceding(divided, _CLAIM_DAY, [LINE_KEY], {"rank": row_count()}, hot_in=lines)
     piece_no = (F.col("first_piece") + whole_quotient("rank", limit)).cast("int")
     return whole.withColumn("piece_no", F.lit(1)).unionByName(

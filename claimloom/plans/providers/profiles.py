@@ -9,7 +9,7 @@ from claimloom.functions.lines import has_real_group, is_processed
 from claimloom.functions.parsing import WEIGHT, readable
 from claimloom.operators.describe import with_group_facts
 from claimloom.operators.listings import newest_listings, read_grouped_lines
-from claimloom.operators.skew import skew_join
+from claimloom.operators.skew import join_summary
 from claimloom.sources.storage import materialize
 from claimloom.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def case_mix(answers: DataFrame) -> DataFrame:
         ratio(F.sum("total_weight"), F.sum("visit_count")).alias("overall")
     )
     mix = ratio("total_weight", "visit_count")
-    return skew_join(providers, years, ["service_year"], nulls_equal=True).select(
+    return join_summary(providers, years, ["service_year"]).select(
         *providers.columns, mix.alias("case_mix"), ratio(mix, "overall").alias("case_mix_index")
     )
 
@@ -63,7 +63,7 @@ def price_index(grouped_lines: DataFrame) -> DataFrame:
     means = cells.groupBy(*peers).agg(ratio(F.sum("allowed"), F.sum("lines")).alias("mean"))
     expected = F.sum(F.col("lines") * F.col("mean"))
     return (
-        skew_join(cells, means, peers)
+        join_summary(cells, means, peers)
         .groupBy("providerid")
         .agg(
             F.sum("lines").alias("line_count"),

@@ -5,9 +5,8 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.domain import ITEM_SEPARATOR
 from claimloom.functions.columns import or_else, sql_name
-from claimloom.functions.lists import item_count
+from claimloom.functions.lists import item_count, items
 from claimloom.operators.checks import assert_no_nulls
 from claimloom.operators.ordered import row_count, with_preceding
 from claimloom.sources.layouts import declared_fields, layout_fields
@@ -56,24 +55,24 @@ def layout_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_layout(rows: DataFrame, id_column: str, layout: DataFrame) -> DataFrame:
     """One row per id, text column and limit of `layout` (see `layout_fields`) that it exceeds."""
-    texts = _text_columns(rows)
+    texts = {name.lower(): name for name in _text_columns(rows)}
     limits = (
-        layout.where(F.col("name").isin([name.lower() for name in texts]))
+        layout.where(F.col("name").isin(*texts))
         .groupBy(F.col("name").alias("field_name"))
         .agg(F.min(F.struct("line_no", "width", "slots")).alias("first"))
         .select("field_name", "first.width", "first.slots")
     )
-    values = rows.unpivot(id_column, texts, "column", "text")
-    values = values.withColumn("field_name", F.lower("column"))
+    values = (
+        rows.select(id_column, *texts.values())
+        .toDF(id_column, *texts)
+        .unpivot(id_column, None, "field_name", "text")
+    )
     width, slots = F.col("width"), F.col("slots")
-    # Text that is within the width as a whole need not be split to measure its items.
-    longest_item = F.when(
-        (slots > 1) & (F.length("text") > width),
-        F.array_max(F.transform(F.split("text", ITEM_SEPARATOR), lambda item: F.length(item))),
-    ).otherwise(F.length("text"))
+    pieces = F.when(slots > 1, items("text")).otherwise(F.array("text"))
+    lengths = F.transform(pieces, lambda item: F.length(item))
     measures = {
-        "too_many_items": (F.when(slots > 1, item_count("text")).otherwise(1), slots),
-        "too_wide": (longest_item, width),
+        "too_many_items": (F.array_size("lengths"), slots),
+        "too_wide": (F.array_max("lengths"), width),
     }
     findings = [
         F.struct(F.lit(name).alias("problem"), seen.alias("observed"), limit.alias("maximum"))
@@ -83,6 +82,8 @@ def check_layout(rows: DataFrame, id_column: str, layout: DataFrame) -> DataFram
     return (
         values.where(F.isnotnull("text"))
         .join(F.broadcast(limits), "field_name")
+        .where((F.octet_length("text") > width) | (item_count("text") > slots))
+        .withColumn("lengths", lengths)
         .select(id_column, "field_name", F.inline(F.array(*findings)))
         .where(F.col("observed") > F.col("maximum"))
     )

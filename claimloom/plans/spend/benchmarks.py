@@ -7,7 +7,7 @@ from claimloom.functions.columns import ratio
 from claimloom.functions.lines import has_real_group, is_professional
 from claimloom.functions.parsing import PAYMENT
 from claimloom.operators.listings import read_grouped_lines
-from claimloom.operators.sizing import broadcast_if_few
+from claimloom.operators.sizing import broadcast_if_small
 from claimloom.operators.trimming import trim_outliers
 from claimloom.sources.storage import materialize, materialize_and_measure
 from claimloom.sources.tables import read_table
@@ -71,7 +71,7 @@ def relative_weights(grouped_lines: DataFrame, passes: int = 10) -> DataFrame:
     try:
         weights = materialize(estimate(cells.withColumn("weight", F.lit(1.0))))
         for _ in range(passes - 1):
-            current = broadcast_if_few(weights.select("finalgroup", "weight"), measured["groups"])
+            current = broadcast_if_small(weights.select("finalgroup", "weight"), measured["groups"])
             weights = materialize(estimate(cells.join(current, "finalgroup")))
     finally:
         cells.unpersist()

@@ -10,9 +10,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_type(path)
+        self._path = self._path_type(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same to code that knows no Spark settings."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of what is in the folder, without hidden entries."""
         if not self._files.exists(self._path):

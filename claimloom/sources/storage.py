@@ -63,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Row]:
     """`materialize`, and one row of aggregates over what was stored."""
     stored = materialize(rows)
     return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first()

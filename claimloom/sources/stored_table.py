@@ -24,6 +24,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = str(folder)
+        self._data = f"{folder}/data"
         self._versions = Folder(spark, f"{folder}/versions")
         names = self._versions.names()
         self._current = (
@@ -52,15 +53,15 @@ class StoredTable:
 
     def adopt(self, path: str, schema: T.StructType) -> None:
         """Make an existing Parquet table the next version, without copying or changing it."""
-        self.publish({_WHOLE_TABLE: path}, schema, retire=self.parts)
+        self._publish({_WHOLE_TABLE: path}, schema, retire=self.parts)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self.adopt(self.stage(rows), rows.schema)
+        self.adopt(self._stage(rows), rows.schema)
 
     def put(self, name: str, rows: DataFrame, retire: Collection[str] = ()) -> None:
         """Add or replace one part, and take the parts in `retire` out in the same step."""
-        self.publish({name: self.stage(rows)}, rows.schema, retire)
+        self._publish({name: self._stage(rows)}, rows.schema, retire)
 
     def put_by(self, part_name: Column, rows: DataFrame, retire: Collection[str] = ()) -> None:
         """Like `put`, with a part for each value of `part_name`, which must suit a file name."""
@@ -72,15 +73,24 @@ class StoredTable:
             folder.removeprefix(f"{_PART_COLUMN}="): f"{path}/{folder}"
             for folder in Folder(self._spark, path).names()
         }
-        self.publish(written, rows.schema, retire)
+        self._publish(written, rows.schema, retire)
 
-    def stage(self, rows: DataFrame) -> str:
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and of failed writes.
+
+        They may be removed while no job is writing the table or reading an earlier version.
+        """
+        used = {name for path in self.parts.values() for name in path.split("/")}
+        names = Folder(self._spark, self._data).names()
+        return [f"{self._data}/{name}" for name in names if name not in used]
+
+    def _stage(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees before it is published."""
         path = self._new_path()
         rows.write.parquet(path)
         return path
 
-    def publish(
+    def _publish(
         self, staged: Mapping[str, str], schema: T.StructType, retire: Collection[str] = ()
     ) -> None:
         """Switch readers to a version with the `staged` parts and without those in `retire`."""
@@ -91,4 +101,4 @@ class StoredTable:
         self._current = version
 
     def _new_path(self) -> str:
-        return f"{self._folder}/data/{uuid.uuid4().hex}"
+        return f"{self._data}/{uuid.uuid4().hex}"

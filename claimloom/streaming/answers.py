@@ -14,7 +14,7 @@ from claimloom.operators.listings import ANSWER_ORDER, GROUP_LIST, LISTING_ORDER
 from claimloom.sources.storage import materialize, output_folder
 from claimloom.sources.tables import read_table
 from claimloom.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, replay, start_updates
-from claimloom.streaming.live_table import LiveTable
+from claimloom.streaming.live_table import DeliveryLog, LiveTable
 
 _COUNTED_LISTS = {**GROUP_LIST, "payment": "itemtotalpayment"}
 _VERDICT = (*ANSWER_ORDER, "claimprocessedflag")
@@ -52,8 +52,8 @@ def start_group_totals(
         held = held.select(LINE_KEY, F.col("listing").alias("replaced"))
         wins = or_else(F.col("listing") > F.col("replaced"), True)
         winners = counted.write(incoming.join(held, LINE_KEY, "left").where(wins), delivery)
-        moved = _add_up(_movement(winners, "listing", 1).union(_movement(winners, "replaced", -1)))
-        totals.write(_add_up(moved.union(totals.before(delivery, moved))), delivery)
+        movements = _movement(winners, "listing", 1).union(_movement(winners, "replaced", -1))
+        totals.write(_add_up(movements), delivery)
 
     listing = F.struct(
         *LISTING_ORDER,
@@ -72,8 +72,8 @@ def read_group_totals(spark: SparkSession, output_dir: str, group_codes: DataFra
     return described.select("finalgroup", "group_description", "line_count", "payment")
 
 
-def _totals(spark: SparkSession, output_dir: str) -> LiveTable:
-    return LiveTable(spark, f"{output_dir}/totals", ["finalgroup"])
+def _totals(spark: SparkSession, output_dir: str) -> DeliveryLog:
+    return DeliveryLog(spark, f"{output_dir}/totals", _add_up)
 
 
 def _add_up(movements: DataFrame) -> DataFrame:

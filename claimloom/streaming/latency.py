@@ -57,7 +57,8 @@ def start_answer_latency(
 
 def read_answer_latency(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every line so far with its wait. It is `overdue` for as long as it has no timely answer."""
-    return _first_answers(_matches(spark, output_dir).read()).select(
+    matches = _matches(spark, output_dir).read()
+    return matches.select(
         *_LINE,
         "answer.result_id",
         whole_quotient("answer.wait", MICROS_PER_SECOND).alias("wait_seconds"),
@@ -66,7 +67,7 @@ def read_answer_latency(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _matches(spark: SparkSession, output_dir: str) -> DeliveryLog:
-    return DeliveryLog(spark, f"{output_dir}/matches")
+    return DeliveryLog(spark, f"{output_dir}/matches", _first_answers)
 
 
 def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """Tables that a stream writes to, exactly once per delivery."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,69 +13,79 @@ _DELIVERY = "delivery"
 
 
 class DeliveryLog:
-    """The rows of all deliveries so far.
+    """The rows of all deliveries so far, which `combine` may boil down, for instance to sums.
 
     A delivery's rows are one part of a `StoredTable`, named by the delivery's number. Spark
     repeats the last delivery after a stop, and that replaces the part, so nothing counts twice.
-    Earlier parts are merged into one once there are `max_parts` of them.
+
+    Every `fan_in` parts are combined into one, every `fan_in` of those again, and so on. That
+    keeps the parts few, while each row is rewritten only a logarithmic number of times.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_parts: int = 32) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._max_parts = max_parts
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fan_in: int = 16,
+    ) -> None:
+        self._table = StoredTable(spark, folder)
+        self._combine = combine
+        self._fan_in = fan_in
 
     def read(self) -> DataFrame:
-        """The table as of the last finished delivery."""
-        return self._merged(self._open().read()).drop(_DELIVERY)
+        """The combined rows. Later deliveries of another writer show once the log is reopened."""
+        return self._combine(self._table.read())
 
     def write(self, rows: DataFrame, delivery: int) -> DataFrame:
         """Store a delivery's rows, and return them as read back."""
-        table = self._open()
-        earlier = _parts_before(table, delivery)
-        if len(earlier) >= self._max_parts:
-            table.put(max(earlier, key=int), self._merged(table.read(earlier)), earlier)
-        table.put(str(delivery), _stamped(rows, delivery))
-        return table.read([str(delivery)]).drop(_DELIVERY)
+        self._combine_parts_before(delivery)
+        self._table.put(str(delivery), rows)
+        return self._table.read([str(delivery)])
 
     def before(self, delivery: int, arriving: DataFrame) -> DataFrame:
-        """The rows of earlier deliveries. If there are none, `arriving` gives the columns."""
-        return self._stored_before(delivery, arriving).drop(_DELIVERY)
+        """The stored rows of earlier deliveries; if there are none, `arriving` without rows."""
+        earlier = self._parts(range(delivery))
+        return self._table.read(earlier) if earlier else arriving.limit(0)
 
-    def _stored_before(self, delivery: int, arriving: DataFrame) -> DataFrame:
-        table = self._open()
-        earlier = _parts_before(table, delivery)
-        return table.read(earlier) if earlier else _stamped(arriving.limit(0), delivery)
+    def _combine_parts_before(self, delivery: int) -> None:
+        span = 1
+        while delivery and delivery % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        due = self._parts(range(delivery - span, delivery))
+        if len(due) > 1:
+            self._table.put(str(delivery - 1), self._combine(self._table.read(due)), retire=due)
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _parts(self, deliveries: range) -> list[str]:
+        return [name for name in self._table.parts if int(name) in deliveries]
 
-    def _open(self) -> StoredTable:
-        return StoredTable(self._spark, self._folder)
 
-
-class LiveTable(DeliveryLog):
+class LiveTable:
     """Rows by key. Each delivery writes only those that it changes, and readers get the newest."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], max_parts: int = 32
+        self, spark: SparkSession, folder: str, keys: Sequence[str], fan_in: int = 16
     ) -> None:
-        super().__init__(spark, folder, max_parts)
         self._keys = list(keys)
+        self._log = DeliveryLog(spark, folder, self._newest, fan_in)
+
+    def read(self) -> DataFrame:
+        """The newest row of every key."""
+        return self._log.read().drop(_DELIVERY)
+
+    def write(self, rows: DataFrame, delivery: int) -> DataFrame:
+        """Store a delivery's new and changed rows, and return them as read back."""
+        return self._log.write(_stamped(rows, delivery), delivery).drop(_DELIVERY)
 
     def before(self, delivery: int, arriving: DataFrame) -> DataFrame:
         """The rows that the keys of `arriving` had before a delivery."""
-        stored = self._stored_before(delivery, arriving)
+        stored = self._log.before(delivery, _stamped(arriving, delivery))
         touched = null_safe_join(stored, arriving.select(*self._keys), self._keys, "left_semi")
-        return self._merged(touched).drop(_DELIVERY)
+        return self._newest(touched).drop(_DELIVERY)
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame) -> DataFrame:
         return newest(rows, self._keys, [_DELIVERY])
 
 
 def _stamped(rows: DataFrame, delivery: int) -> DataFrame:
     return rows.withColumn(_DELIVERY, F.lit(delivery).cast("long"))
-
-
-def _parts_before(table: StoredTable, delivery: int) -> list[str]:
-    return [name for name in table.parts if int(name) < delivery]

@@ -13,7 +13,8 @@ from claimloom.operators.ordered import (
     with_preceding,
     with_preceding_in_slices,
 )
-from claimloom.operators.skew import hot_keys, null_safe_join, skew_join
+from claimloom.operators.sizing import SMALL_TABLE_SETTING
+from claimloom.operators.skew import hot_keys, join_summary, null_safe_join, skew_join
 from tests.rows import values
 
 
@@ -69,6 +70,18 @@ def test_salted_join_equals_the_plain_one(large_spark, how):
     assert values(with_nulls) == values(null_safe_join(rows, side, ["key"], how))
 
 
+@pytest.mark.parametrize(("groups", "broadcast"), [(3, True), (300, False)])
+def test_summary_is_broadcast_only_if_it_has_few_rows(spark, capsys, groups, broadcast):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "1000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(900).selectExpr(f"nullif(id % {groups}, 0) AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert values(joined, "count") == [(900 // groups,)] * 900
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
 @pytest.mark.parametrize("scan", [with_preceding, with_preceding_in_slices])
 def test_folds_over_earlier_rows_equal_brute_force(any_spark, scan):
     random = Random(0)

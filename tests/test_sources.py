@@ -115,6 +115,16 @@ def test_reader_keeps_its_version_while_the_table_changes(spark, tmp_path):
     assert (values(earlier), values(stored.read())) == ([(0,)], [(5,), (6,)])
 
 
+def test_folder_is_unused_once_none_of_its_parts_is_current(spark, tmp_path):
+    stored = StoredTable(spark, tmp_path)
+    stored.put_by(F.col("id").cast("string"), spark.range(2))
+    (first,) = (tmp_path / "data").iterdir()
+    stored.put("0", spark.range(1))
+    assert stored.unused_folders() == []
+    stored.put("1", spark.range(1))
+    assert stored.unused_folders() == [str(first)]
+
+
 def test_second_writer_is_refused(spark, tmp_path):
     first, second = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
     first.replace(spark.range(1))

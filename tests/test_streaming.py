@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimloom.plain_sql import statement
+from claimloom.sources.stored_table import StoredTable
 from claimloom.sources.tables import read_table
 from claimloom.streaming import answers, grouping, latency, lines
 from claimloom.streaming.feeds import arriving_files
@@ -61,7 +62,7 @@ def deliver(folder, name, rows, deliveries):
     """Let some of three deliveries arrive. Rows are dealt out at random, so many come late."""
     shuffled = Random(0).sample(rows, len(rows))
     for number in deliveries:
-        write_rows(folder / name / f"{number}.parquet", name, shuffled[number::3])
+        write_rows(folder / f"{name}.parquet/{number}.parquet", name, shuffled[number::3])
 
 
 @pytest.mark.parametrize("job", STATEFUL_JOBS)
@@ -78,7 +79,7 @@ def test_stop_between_write_and_commit(spark, tables, data_dir, tmp_path, monkey
     def run(deliveries):
         for name in inputs:
             deliver(tmp_path, name, tables[name], deliveries)
-        streams = [arriving_files(spark, f"{tmp_path}/{name}", name, 1) for name in inputs]
+        streams = [arriving_files(spark, f"{tmp_path}/{name}.parquet", name, 1) for name in inputs]
         start(*streams, f"{tmp_path}/out").awaitTermination()
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
@@ -93,7 +94,7 @@ def test_grouping_continues_after_the_program_failed(spark, grouper, tables, dat
 
     def run(deliveries, program):
         deliver(tmp_path, name, tables[name], deliveries)
-        stream = arriving_files(spark, f"{tmp_path}/{name}", name, 1)
+        stream = arriving_files(spark, f"{tmp_path}/{name}.parquet", name, 1)
         group_codes = read_table(spark, data_dir, "group_codes")
         grouping.start_grouping(stream, program, group_codes, f"{tmp_path}/out").awaitTermination()
 
@@ -126,13 +127,21 @@ def test_replay_takes_several_deliveries_and_can_be_run_again(spark, data_dir, t
         assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == 3
 
 
-def test_merging_parts_keeps_the_rows(spark, tmp_path):
-    live = LiveTable(spark, f"{tmp_path}/live", ["key"], max_parts=2)
-    log = DeliveryLog(spark, f"{tmp_path}/log", max_parts=2)
-    for delivery, key in enumerate([None, "a", None, "b"]):
+def test_table_of_several_files_is_replayed_where_it_lies(spark, tables, data_dir, tmp_path):
+    deliver(tmp_path, "line_changes", tables["line_changes"], range(3))
+    current = lines.stream_line_changes(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_matches_sql(current, statement("stream_line_changes"), data_dir)
+    assert {folder.name for folder in (tmp_path / "out").iterdir()} == {"changes", "progress"}
+
+
+def test_merging_parts_and_repeating_deliveries_keep_the_rows(spark, tmp_path):
+    live = LiveTable(spark, f"{tmp_path}/live", ["key"], fan_in=2)
+    log = DeliveryLog(spark, f"{tmp_path}/log", fan_in=2)
+    for delivery, key in enumerate([None, "a", None, "b", "a"]):
         rows = spark.createDataFrame([(key, delivery)], "key string, value int")
         for stored in (live, live, log, log):
             stored.write(rows, delivery)
-    assert values(live.read()) == [(None, 2), ("a", 1), ("b", 3)]
-    assert values(live.before(3, live.read())) == [(None, 2), ("a", 1)]
-    assert values(log.read()) == [(None, 0), (None, 2), ("a", 1), ("b", 3)]
+    assert values(live.read()) == [(None, 2), ("a", 4), ("b", 3)]
+    assert values(live.before(4, rows)) == [("a", 1)]
+    assert values(log.read()) == [(None, 0), (None, 2), ("a", 1), ("a", 4), ("b", 3)]
+    assert set(StoredTable(spark, f"{tmp_path}/log").parts) == {"3", "4"}
