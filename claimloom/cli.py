@@ -10,6 +10,7 @@ from claimloom.catalog import JOBS, SUBJECTS, purpose
 from claimloom.grouper.program import GrouperProgram
 from claimloom.session import build_session
 from claimloom.sources.csv_files import load_csv_files
+from claimloom.sources.schema_files import read_schema
 from claimloom.sources.tables import TABLES, table_schema
 
 
@@ -29,15 +30,15 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(given: argparse.Namespace) -> None:
-    job, settings = JOBS[given.job], {}
-    if given.output_dir:
-        settings["output_dir"] = given.output_dir
-    if given.grouper:
-        settings["program"] = GrouperProgram(
-            shlex.split(given.grouper), dict(given.option), error_log_dir=given.error_log_dir
-        )
-    elif given.option or given.error_log_dir:
-        raise SystemExit("--option and --error-log-dir need a --grouper")
+    job = JOBS[given.job]
+    chosen = {
+        "output_dir": given.output_dir,
+        "program": _program(given),
+        "schema": given.schema,
+        "strict": given.strict,
+        "descriptions": given.descriptions,
+    }
+    settings = {name: value for name, value in chosen.items() if value is not None}
     try:
         inspect.signature(job).bind(None, given.data_dir, **settings)
     except TypeError as mismatch:
@@ -50,6 +51,20 @@ def _run_job(given: argparse.Namespace) -> None:
         result.show()
 
 
+def _program(given: argparse.Namespace) -> GrouperProgram | None:
+    if given.grouper is None:
+        if given.option or given.error_log_dir or given.exchange_dir or given.keep_copies:
+            raise SystemExit("the options of the grouper program need a --grouper")
+        return None
+    return GrouperProgram(
+        shlex.split(given.grouper),
+        dict(given.option),
+        error_log_dir=given.error_log_dir,
+        exchange_dir=given.exchange_dir,
+        keep_copies=given.keep_copies,
+    )
+
+
 def _load_files(given: argparse.Namespace) -> None:
     spark, schema = build_session(given.master), table_schema(given.table)
     loaded = load_csv_files(spark, given.csv_path, schema, given.output_dir, strict=given.strict)
@@ -75,11 +90,21 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that `list` shows")
     run.add_argument("data_dir", help="folder with a <table>.parquet for each input table")
-    run.add_argument("--output-dir", help="folder for the tables that the job stores")
     run.add_argument("--result", help="write the result to this new folder instead of showing it")
-    run.add_argument("--grouper", help="command of the grouper program; by default the stand-in")
-    run.add_argument("--error-log-dir", help="shared folder for the grouper's error logs")
-    run.add_argument(
+
+    some = run.add_argument_group("options that only some jobs take")
+    switch = argparse.BooleanOptionalAction
+    some.add_argument("--output-dir", help="folder for the tables that the job stores")
+    some.add_argument("--schema", type=read_schema, help="schema file to replace the standard one")
+    some.add_argument("--strict", action=switch, help="fail on bad data instead of reporting it")
+    some.add_argument("--descriptions", action=switch, help="add descriptions to the codes")
+
+    program = run.add_argument_group("the grouper program")
+    program.add_argument("--grouper", help="its command; by default the stand-in is used")
+    program.add_argument("--error-log-dir", help="shared folder for its error logs")
+    program.add_argument("--exchange-dir", help="folder on all executors for its files")
+    program.add_argument("--keep-copies", action="store_true", help="leave those files there")
+    program.add_argument(
         "--option",
         type=_option,
         action="append",

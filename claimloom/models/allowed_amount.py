@@ -5,7 +5,9 @@ inflation. Its logarithm is therefore a sum of effects, which are fitted by medi
 are not pulled away by the few wild amounts, and they minimize the absolute error.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,12 @@ from claimloom.domain import LINE_KEY
 from claimloom.functions.columns import or_else, ratio
 from claimloom.models.reporting import report_quality, store_predictions
 from claimloom.operators.skew import join_summary, skew_join
-from claimloom.sources.storage import materialize, output_folder, write_table
+from claimloom.sources.storage import (
+    materialize_and_measure,
+    materialize_as_table,
+    output_folder,
+    write_table,
+)
 from claimloom.sources.tables import read_table
 
 _HOLD_OUT_FROM = date(2017, 1, 1)
@@ -66,41 +73,32 @@ def predict_allowed_amount(
 def fit_prices(lines: DataFrame) -> PriceModel:
     """Fit the model to lines with a positive allowed amount. They are read once."""
     log_price = F.log(ratio("allowed", _units()))
-    cells = materialize(
-        lines.groupBy(*_FACTORS, F.year("fromdate").alias("year")).agg(
-            _median(log_price).alias("price")
-        )
+    year = F.year("fromdate").alias("year")
+    cells, overall = materialize_and_measure(
+        lines.groupBy(*_FACTORS, year).agg(F.avg(log_price).alias("price")),
+        first_year=or_else(F.min("year"), 0),
+        last_year=or_else(F.max("year"), 0),
+        base=or_else(_median(F.col("price")), 0.0),
     )
-    first_year, last_year, base = cells.agg(
-        F.min("year"), F.max("year"), or_else(_median(F.col("price")), 0.0)
-    ).first()
-    effect_of = {factor: f"{factor}_effect" for factor in _FACTORS}
-    fitted = cells.withColumns(dict.fromkeys(effect_of.values(), F.lit(0.0)))
-    unexplained = F.col("price") - base - sum(map(F.col, effect_of.values()))
-    years = or_else(F.col("year") - last_year, 0)
-
-    trend = 0.0
+    unexplained = F.col("price") - overall.base - F.col("effects")
+    years = or_else(F.col("year") - overall.last_year, 0)
+
+    effects, trend = {}, 0.0
     for _ in range(_SWEEPS):
         for factor, shrinkage in _FACTORS.items():
-            own = unexplained - trend * years + F.col(effect_of[factor])
-            effect = _median(own) * F.count("*") / (F.count("*") + shrinkage)
-            effects = fitted.groupBy(factor).agg(effect.alias(effect_of[factor]))
-            others = fitted.drop(effect_of[factor])
-            fitted = materialize(
-                skew_join(others, effects, [factor], nulls_equal=True, hot_in=cells)
+            effects.pop(factor, None)
+            trust = F.count("*") / (F.count("*") + shrinkage)
+            effects[factor] = materialize_as_table(
+                _with_effects(cells, effects)
+                .groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level"))
+                .agg((trust * _median(unexplained - trend * years)).alias("effect"))
             )
-        yearly = fitted.groupBy("year").agg(_median(unexplained).alias("level"))
-        (trend,) = yearly.agg(or_else(F.regr_slope("level", "year"), 0.0)).first()
-
-    levels = [F.struct(F.lit(factor), factor, effect) for factor, effect in effect_of.items()]
-    typed = [level.cast("struct<factor:string,level:string,effect:double>") for level in levels]
-    constants = lines.sparkSession.range(1).select(
-        F.lit(base).alias("base"),
-        F.lit(trend).alias("trend"),
-        F.lit(first_year or 0).alias("first_year"),
-        F.lit(last_year or 0).alias("last_year"),
-    )
-    return PriceModel(fitted.select(F.inline(F.array(*typed))).distinct(), constants)
+        yearly = _with_effects(cells, effects).groupBy("year").agg(_median(unexplained).alias("y"))
+        (trend,) = yearly.agg(or_else(F.regr_slope("y", "year"), 0.0)).first()
+
+    constants = {name: F.lit(value) for name, value in {**overall.asDict(), "trend": trend}.items()}
+    one_row = lines.sparkSession.range(0, 1, numPartitions=1).select()
+    return PriceModel(reduce(DataFrame.union, effects.values()), one_row.withColumns(constants))
 
 
 def expected_prices(lines: DataFrame, model: PriceModel) -> DataFrame:
@@ -113,14 +111,21 @@ def expected_prices(lines: DataFrame, model: PriceModel) -> DataFrame:
         ),
         F.lit(constants.first_year - _TREND_HORIZON),
     )
-    log_price = constants.base + constants.trend * (year - constants.last_year)
-    scored = lines
-    for factor in _FACTORS:
-        effects = model.effects.where(F.col("factor") == factor).select("level", "effect")
-        effects = effects.toDF(factor, f"{factor}_effect")
-        scored = skew_join(scored, effects, [factor], "left", nulls_equal=True, hot_in=lines)
-        log_price += or_else(f"{factor}_effect", 0.0)
-    return scored.select(*lines.columns, (F.exp(log_price) * _units()).alias("expected_allowed"))
+    log_price = constants.base + constants.trend * (year - constants.last_year) + F.col("effects")
+    effects = {factor: model.effects.where(F.col("factor") == factor) for factor in _FACTORS}
+    expected = (F.exp(log_price) * _units()).alias("expected_allowed")
+    return _with_effects(lines, effects).select(*lines.columns, expected)
+
+
+def _with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the sum of the `effects` that the given factors have on each row."""
+    summed = rows.withColumn("effects", F.lit(0.0))
+    for factor, levels in effects.items():
+        own = levels.select(F.col("level").alias(factor), "effect")
+        joined = skew_join(summed, own, [factor], "left", nulls_equal=True, hot_in=rows)
+        total = F.col("effects") + or_else("effect", 0.0)
+        summed = joined.withColumn("effects", total).drop("effect")
+    return summed
 
 
 def _errors(predictions: DataFrame, training: DataFrame) -> DataFrame:

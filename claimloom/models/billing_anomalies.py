@@ -65,24 +65,29 @@ def _measures() -> dict[str, tuple[Column, str]]:
 
 
 def _measure_cells(lines: DataFrame, answers: DataFrame, group_codes: DataFrame) -> DataFrame:
-    """The count, sum and sum of squares of each measure, per provider and set of peer lines."""
+    """The count, sum and sum of squares of each measure, per provider, group and setting."""
     lists = {**GROUP_LIST, "weight": "itemadjustedgroupweight", "packaged": "itempackagingflag"}
     billed = lines.where(F.isnotnull("providerid") & (or_else("paid", 0) >= 0))
     grouped = with_newest_listing(billed, answers, lists, ["claimprocessedflag"])
     grouped = grouped.where(is_processed() & has_real_group())
-    observations = [
-        F.struct(
-            F.lit(name).alias("measure"), F.col(peers).alias("peers"), x.cast("double").alias("x")
+    measures = _measures()
+    cells = materialize(
+        grouped.groupBy("providerid", "finalgroup", is_professional().alias("setting")).agg(
+            *(_moments(value).alias(name) for name, (value, _) in measures.items())
         )
-        for name, (x, peers) in _measures().items()
-    ]
-    x = F.col("x")
-    return materialize(
-        with_group_facts(grouped, group_codes, "service_line")
-        .select("providerid", is_professional().alias("setting"), F.inline(F.array(*observations)))
-        .groupBy("providerid", "measure", "peers", "setting")
-        .agg(F.count("*").alias("lines"), F.sum(x).alias("sum"), F.sum(x * x).alias("squares"))
     )
+    by_measure = [
+        F.struct(F.lit(name).alias("measure"), F.col(peers).alias("peers"), f"{name}.*")
+        for name, (_, peers) in measures.items()
+    ]
+    described = with_group_facts(cells, group_codes, "service_line")
+    return described.select("providerid", "setting", F.inline(F.array(*by_measure)))
+
+
+def _moments(value: Column) -> Column:
+    x = value.cast("double")
+    moments = {"lines": F.count("*"), "sum": F.sum(x), "squares": F.sum(x * x)}
+    return F.struct(*(moment.alias(name) for name, moment in moments.items()))
 
 
 def _z_scores(cells: DataFrame, min_lines: int) -> DataFrame:

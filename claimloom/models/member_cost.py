@@ -19,7 +19,7 @@ from claimloom.sources.tables import read_tables
 
 _GROUP_TYPES = ("1", "2", "3", "4", "5", "6", "7")
 _OLDEST_AGE = 100
-_PENALTY = 0.1
+_RIDGE = 0.1
 
 
 def predict_member_cost(
@@ -79,21 +79,25 @@ def member_features(members: DataFrame, use: DataFrame, year: int) -> DataFrame:
 def fit_cost_model(features: DataFrame) -> PipelineModel:
     """A ridge regression on the square root of cost, scaled back to match the actual total.
 
-    The root keeps a few very costly members from deciding the fit. It is solved in one pass, with
-    no iteration that could diverge. One member without features or cost is added, so that a fit
-    exists for any history.
+    Costly members vary most, and the root and a lower weight keep them from deciding the fit. It
+    is solved in one pass, with no iteration that could diverge. One member without features or
+    cost is added, so that a fit exists for any history.
     """
-    label = F.col("label")
+    label, weight, cost = F.col("label"), F.col("weight"), F.pow("root_cost", 2)
     nobody = features.sparkSession.sql("SELECT 0D AS label")
-    training, measured = materialize_and_measure(
+    labelled, measured = materialize_and_measure(
         features.withColumn("label", _root("next_cost"))
         .unionByName(nobody, allowMissingColumns=True)
         .fillna(0.0),
-        deviation=F.stddev_pop(label),
+        mean_cost=F.avg(cost),
     )
+    training = labelled.withColumn("weight", 1 / (1 + cost / (measured.mean_cost or 1)))
+    mean, mean_square = (F.sum(weight * x) / F.sum(weight) for x in (label, label * label))
+    (deviation,) = training.agg(F.sqrt(F.abs(mean_square - mean * mean))).first()
+
     assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
     # Spark measures the penalty in the units of the label.
-    regression = LinearRegression(solver="normal", regParam=_PENALTY * measured["deviation"])
+    regression = LinearRegression(solver="normal", weightCol="weight", regParam=_RIDGE * deviation)
     roots = Pipeline(stages=[assembler, regression]).fit(training)
 
     squared = "pow(greatest(prediction, 0), 2)"

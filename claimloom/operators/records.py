@@ -44,11 +44,11 @@ def decode_records(
         .otherwise(OK)
     )
     split = F.transform(record_fields(RECORD_TEXT), null_if_empty)
-    judged = records.withColumn("_fields", evaluated_once(split))
-    judged = judged.withColumn("status", evaluated_once(status))
+    marked = records.withColumn("_fields", evaluated_once(split))
+    marked = marked.withColumn("status", evaluated_once(status))
     if strict:
-        judged = fail_unless(judged, is_sound(), F.concat_ws(" record: ", "status", RECORD_TEXT))
-    blanked = judged.withColumn("_fields", F.when(is_sound(), fields))
+        marked = fail_unless(marked, is_sound(), F.concat_ws(" record: ", "status", RECORD_TEXT))
+    blanked = marked.withColumn("_fields", F.when(is_sound(), fields))
     decoded = [value.alias(name) for name, value in zip(schema.names, values)]
     return blanked.select(*records.columns, "status", *decoded)
 

@@ -21,7 +21,7 @@ def source_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame, counted: int | None = None) -> bool:
     """Whether `rows` comes from so little data that a single task could take all of it.
 
-    A table of short rows that have been `counted` is judged by their number instead.
+    A table of short rows that have been `counted` is sized by their number instead.
     """
     limit = rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES))
     return (source_bytes(rows) if counted is None else counted * _SHORT_ROW_BYTES) <= int(limit)

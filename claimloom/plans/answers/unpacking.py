@@ -1,7 +1,10 @@
 """Answers as typed columns, as lines and as visits."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimloom.domain import KEY_LIST
 from claimloom.functions.lines import is_processed
@@ -21,21 +24,32 @@ _ITEM_LISTS = {
 }
 
 
-def decode_grouper_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_grouper_records(
+    spark: SparkSession, data_dir: str, *, schema: T.StructType | None = None, strict: bool = False
+) -> DataFrame:
     """Decode the grouper's raw output lines into typed columns, and mark the damaged ones."""
     records = read_table(spark, data_dir, "grouper_records")
-    return decode_records(records).drop("written_at", RECORD_TEXT)
+    return decode_records(records, schema, strict=strict).drop("written_at", RECORD_TEXT)
 
 
 def unpack_claim_items(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    lists: Mapping[str, str] = _ITEM_LISTS,
+    strict: bool = False,
 ) -> DataFrame:
-    """Unpack each answer's codes, visits and flags into lines; set uneven answers aside."""
-    folder = output_folder(spark, output_dir, "unpack_claim_items")
+    """Unpack each answer's codes, visits and flags into lines; set uneven answers aside.
+
+    `lists` maps output columns to answer lists. If `strict`, an uneven answer fails the query.
+    """
     answers = read_table(spark, data_dir, "grouped_claims")
-    uneven = unpack_answers(answers, _ITEM_LISTS).set_aside
-    write_table(distinct_answers(uneven), f"{folder}/set_aside.parquet")
-    return unpack_answers(distinct_answers(answers), _ITEM_LISTS, ["result_id"]).lines
+    if not strict:
+        folder = output_folder(spark, output_dir, "unpack_claim_items")
+        uneven = unpack_answers(answers, lists).set_aside
+        write_table(distinct_answers(uneven), f"{folder}/set_aside.parquet")
+    return unpack_answers(distinct_answers(answers), lists, ["result_id"], strict=strict).lines
 
 
 def unpack_visits(spark: SparkSession, data_dir: str) -> DataFrame:

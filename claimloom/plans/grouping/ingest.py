@@ -16,7 +16,12 @@ from claimloom.sources.tables import read_table
 
 
 def ingest_grouper_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    schema: T.StructType | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Store raw grouper output as typed answers, and return every claim line with its codes."""
     return ingest_records(
@@ -24,6 +29,8 @@ def ingest_grouper_records(
         read_table(spark, data_dir, "claim_lines").select(LINE_KEY),
         output_folder(spark, output_dir, "ingest_grouper_records"),
         lookups=read_lookup_tables(spark, data_dir),
+        schema=schema,
+        strict=strict,
     ).line_level
 
 
@@ -44,13 +51,13 @@ def ingest_records(
     reason = F.when(~is_sound(), F.col("status")).when(
         ~lengths_agree(LINE_LISTS.values()), "list_lengths"
     )
-    judged = decode_records(records, schema).withColumn("reason", reason)
+    marked = decode_records(records, schema).withColumn("reason", reason)
     usable = F.isnull("reason")
     if strict:
-        answers = fail_unless(judged, usable, F.concat_ws(" in record: ", "reason", RECORD_TEXT))
+        answers = fail_unless(marked, usable, F.concat_ws(" in record: ", "reason", RECORD_TEXT))
     else:
-        quarantined = judged.where(~usable).select(*records.columns, "reason")
+        quarantined = marked.where(~usable).select(*records.columns, "reason")
         write_table(quarantined, f"{output_dir}/quarantine.parquet")
-        answers = judged.where(usable)
+        answers = marked.where(usable)
     answers = answers.drop(RECORD_TEXT, "status", "reason")
     return store_answers(answers, base_table, output_dir, lookups)

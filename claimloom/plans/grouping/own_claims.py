@@ -21,6 +21,8 @@ def group_claim_lines(
     data_dir: str,
     output_dir: str | None = None,
     program: GrouperProgram | None = None,
+    *,
+    descriptions: bool = True,
 ) -> DataFrame:
     """Roll lines up to claims, group them, and return every line with codes and descriptions."""
     return group_lines(
@@ -28,7 +30,7 @@ def group_claim_lines(
         read_table(spark, data_dir, "members"),
         program or read_stand_in(spark, data_dir),
         output_folder(spark, output_dir, "group_claim_lines"),
-        read_lookup_tables(spark, data_dir),
+        read_lookup_tables(spark, data_dir) if descriptions else None,
     ).line_level
 
 

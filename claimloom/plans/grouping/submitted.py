@@ -31,6 +31,8 @@ def group_submitted_claims(
     data_dir: str,
     output_dir: str | None = None,
     program: GrouperProgram | None = None,
+    *,
+    descriptions: bool = True,
 ) -> DataFrame:
     """Group submitted claims, and return a described line for each key that they list."""
     requests = read_requests(spark, data_dir)
@@ -39,7 +41,7 @@ def group_submitted_claims(
         listed_keys(requests),
         program or read_stand_in(spark, data_dir),
         output_folder(spark, output_dir, "group_submitted_claims"),
-        lookups=read_lookup_tables(spark, data_dir),
+        lookups=read_lookup_tables(spark, data_dir) if descriptions else None,
     ).line_level
 
 

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.domain import CLAIM_KEY, LINE_KEY
@@ -66,7 +66,9 @@ def nearly_repeated_claims(
     *pattern*, and only patterns are compared. Each claim is then filed under every pattern like
     its own, and a running count and maximum per pattern give its candidates and the best of them.
     """
-    claims = materialize(_claim_patterns(lines))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*_PARTIES, "day", "procedures")), 256))
+    close = _close_to_another(materialize(_comparable_claims(lines)), max_days)
+    claims = materialize(close.withColumn("pattern", digest))
     patterns = claims.select("pattern", *_PARTIES, "day", "procedures").dropDuplicates(["pattern"])
     links = _similar_patterns(patterns, min_similarity, max_days).union(
         patterns.select("pattern", "pattern", F.lit(1.0))
@@ -88,8 +90,8 @@ def nearly_repeated_claims(
     )
 
 
-def _claim_patterns(lines: DataFrame) -> DataFrame:
-    claims = (
+def _comparable_claims(lines: DataFrame) -> DataFrame:
+    return (
         lines.where(has_real_member() & F.isnotnull("claimid"))
         .groupBy(*CLAIM_KEY)
         .agg(
@@ -100,8 +102,18 @@ def _claim_patterns(lines: DataFrame) -> DataFrame:
         .select(*CLAIM_KEY, "first.*", "day", "procedures")
         .where(F.isnotnull("providerid") & F.isnotnull("day") & (F.array_size("procedures") > 0))
     )
-    pattern = F.unhex(F.sha2(F.to_json(F.struct(*_PARTIES, "day", "procedures")), 256))
-    return claims.withColumn("pattern", pattern)
+
+
+def _close_to_another(claims: DataFrame, max_days: int) -> DataFrame:
+    """The few claims whose parties have another one within `max_days`, found from daily counts."""
+    nearby = Window.partitionBy(*_PARTIES).orderBy("day").rangeBetween(-max_days, max_days)
+    busy_days = (
+        claims.groupBy(*_PARTIES, "day")
+        .count()
+        .withColumn("nearby", F.sum("count").over(nearby))
+        .where(F.col("nearby") > 1)
+    )
+    return skew_join(claims, busy_days, [*_PARTIES, "day"], "left_semi")
 
 
 def _similar_patterns(patterns: DataFrame, threshold: Fraction, max_days: int) -> DataFrame:

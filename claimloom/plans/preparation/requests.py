@@ -13,7 +13,7 @@ from claimloom.operators.conform import conform
 from claimloom.operators.requests import prepare_requests
 from claimloom.operators.unpack import ITEM_NO, explode_lists
 from claimloom.sources.schema_files import packaged_schema, request_schema
-from claimloom.sources.storage import output_folder
+from claimloom.sources.storage import output_folder, write_table
 from claimloom.sources.tables import read_table, read_wide_lines
 
 _TEXT_LISTS = {
@@ -29,15 +29,31 @@ _TYPED_LISTS = {
 }
 
 
-def prepare_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn claim lines and members into the grouper's 56-field request records."""
+def prepare_claims(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Turn claim lines and members into the grouper's 56-field request records.
+
+    Given an `output_dir`, it stores them and the base table of all line keys for a later run.
+    """
     members = read_table(spark, data_dir, "members")
-    return prepare_requests(read_wide_lines(spark, data_dir), members).claims
+    claims, base_table = prepare_requests(read_wide_lines(spark, data_dir), members, schema)
+    if output_dir is None:
+        return claims
+    write_table(base_table, f"{output_dir}/base_table.parquet")
+    return write_table(claims, f"{output_dir}/claims.parquet")
 
 
-def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_to_schema(
+    spark: SparkSession, data_dir: str, *, schema: T.StructType | None = None
+) -> DataFrame:
     """Cast claim lines to the declared extract schema, with null for values that do not fit."""
-    return conform(read_table(spark, data_dir, "claim_lines"), packaged_schema("line_extract"))
+    lines = read_table(spark, data_dir, "claim_lines")
+    return conform(lines, schema or packaged_schema("line_extract"))
 
 
 def export_request_files(

@@ -89,14 +89,14 @@ def check_layout(rows: DataFrame, id_column: str, layout: DataFrame) -> DataFram
     )
 
 
-def required_field_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def required_field_nulls(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Count nulls per request field, and test the fields that the schema declares not null."""
     submitted, spec_lines = read_tables(spark, data_dir, "submitted_claims", "spec_lines")
     fields = request_schema().names
     declared = declared_fields(spec_lines).where(F.col("stem") == _REQUEST_STEM)
     required = declared.where(F.col("required") & F.col("name").isin(fields))
     (names,) = required.agg(F.collect_set("name")).first()
-    return null_report(submitted.select(*fields), names)
+    return null_report(submitted.select(*fields), names, strict=strict)
 
 
 def null_report(rows: DataFrame, required: Collection[str], *, strict: bool = False) -> DataFrame:

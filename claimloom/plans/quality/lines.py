@@ -47,9 +47,9 @@ def screen_lines(lines: DataFrame, members: DataFrame, output_dir: str) -> Scree
     """Store the `line_problems`, and store each claim whole as accepted or as quarantined."""
     problems = write_table(line_problems(lines, members), f"{output_dir}/problems.parquet")
     troubled = problems.select(*CLAIM_KEY, F.lit("quarantined").alias("verdict")).distinct()
-    judged = skew_join(lines, troubled, CLAIM_KEY, "left", nulls_equal=True)
+    marked = skew_join(lines, troubled, CLAIM_KEY, "left", nulls_equal=True)
     accepted, quarantined = write_split(
-        judged.fillna("accepted", ["verdict"]),
+        marked.fillna("accepted", ["verdict"]),
         f"{output_dir}/lines",
         "verdict",
         ["accepted", "quarantined"],

@@ -67,11 +67,11 @@ def load_csv_files(
         spark, path, with_text, mode="PERMISSIVE", columnNameOfCorruptRecord=_ROW_TEXT
     )
     damaged = F.isnotnull(_ROW_TEXT)
-    judged = rows.withColumns(
+    marked = rows.withColumns(
         {
             _FILE_NAME: F.when(damaged, F.col("_metadata.file_name")),
             "outcome": F.when(damaged, "quarantined").otherwise("loaded"),
         }
     )
-    loaded, quarantined = write_split(judged, target, "outcome", ["loaded", "quarantined"])
+    loaded, quarantined = write_split(marked, target, "outcome", ["loaded", "quarantined"])
     return LoadedFiles(loaded.select(*schema.names), quarantined.select(_FILE_NAME, _ROW_TEXT))

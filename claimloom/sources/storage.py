@@ -63,6 +63,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that the true size is known to later joins."""
+    return write_table(rows, f"{shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}")
+
+
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Row]:
     """`materialize`, and one row of aggregates over what was stored."""
     stored = materialize(rows)

@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Far from UTC, so that a result which depends on the session's zone shows up.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Queries on so few rows end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -8,7 +8,7 @@ import pytest
 from claimloom import cli
 from claimloom.catalog import JOBS
 from claimloom.grouper import stand_in_program
-from tests.rows import line, member, values, write_data_folder
+from tests.rows import line, member, submission, values, write_data_folder
 
 
 @pytest.fixture(autouse=True)
@@ -31,6 +31,37 @@ def test_run_with_a_program_of_the_callers_own(spark, tmp_path):
     assert values(result, "sequencenumber", "finalgroup") == [(1, "77")]
 
 
+def test_run_with_another_schema_stores_claims_and_base_table(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path / "data", claim_lines=[line(1), line(2)])
+    (tmp_path / "keys.csv").write_text("name,datatype,nullable\nmedicalrecordnumber,string,true")
+    options = ["--schema", f"{tmp_path}/keys.csv", "--output-dir", str(tmp_path)]
+    cli.main(["run", "prepare_claims", data_dir, *options])
+    assert values(spark.read.parquet(f"{tmp_path}/claims.parquet")) == [("1;2",)]
+    assert values(spark.read.parquet(f"{tmp_path}/base_table.parquet")) == [(1,), (2,)]
+
+
+def test_descriptions_can_be_switched_off(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path / "data", submitted_claims=[submission(1)])
+    options = ["--no-descriptions", "--result", f"{tmp_path}/result"]
+    cli.main(["run", "group_submitted_claims", data_dir, *options])
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert values(result) == [("1a", "10", "2", "02"), ("1b", "20", "3", "03")]
+
+
+@pytest.mark.parametrize(
+    ("job", "complaint"),
+    [
+        ("decode_grouper_records", "(malformed|bad_value) record"),
+        ("ingest_grouper_records", "in record"),
+        ("unpack_claim_items", "lists differ in length"),
+        ("required_field_nulls", "nulls in admitdate"),
+    ],
+)
+def test_strict_job_fails_on_bad_data(awkward_dir, tmp_path, job, complaint):
+    with pytest.raises(Exception, match=complaint):
+        cli.main(["run", job, awkward_dir, "--strict", "--result", f"{tmp_path}/result"])
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -7,12 +7,18 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from claimloom.models.allowed_amount import PriceModel, expected_prices, predict_allowed_amount
 from claimloom.models.billing_anomalies import anomaly_scores, score_billing_anomalies
 from claimloom.models.claim_refusal import claim_features, predict_claim_refusal, score_refusal
 from claimloom.models.line_group import apply_group_rules, predict_line_group
-from claimloom.models.member_cost import predict_member_cost
+from claimloom.models.member_cost import (
+    fit_cost_model,
+    member_features,
+    predict_member_cost,
+    yearly_use,
+)
 from claimloom.models.provider_peers import cluster_providers
 from claimloom.plain_sql import statement
 from claimloom.sources.tables import read_table, read_tables
@@ -122,6 +128,17 @@ def test_member_costs_have_the_right_order_and_total(spark, request, tmp_path, f
     assert tuple(quality(spark, tmp_path)) == pytest.approx((correlation, total))
 
 
+def test_one_dominant_member_does_not_spoil_the_order_of_the_others(spark, sample_dir):
+    tables = ("claim_lines", "grouped_claims", "members")
+    lines, answers, members = read_tables(spark, sample_dir, *tables)
+    dominant = F.when(F.pmod(F.xxhash64("claimid"), F.lit(3)) == 0, members.first().member_id)
+    use = yearly_use(lines.withColumn("member_id", F.coalesce(dominant, "member_id")), answers)
+    model = fit_cost_model(member_features(members, use, 2015))
+    scored = model.transform(member_features(members, use, 2016))
+    costs = scored.select("predicted_cost", "next_cost").toPandas().astype(float).rank()
+    assert costs.predicted_cost.corr(costs.next_cost) >= 0.3
+
+
 def test_member_costs_do_not_depend_on_the_predicted_year(spark, awkward_dir, tmp_path):
     tables = awkward_tables(seed=1)
     past = [row for row in tables["claim_lines"] if (row["fromdate"] or date.min).year < 2017]
