@@ -40,6 +40,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         ingest.ingest_grouper_records,
         failures.grouper_error_logs,
         failures.isolate_failing_claims,
+        failures.check_echoed_fields,
     ),
     "Preparation": (
         requests.prepare_claims,

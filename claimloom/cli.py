@@ -67,7 +67,8 @@ def _program(given: argparse.Namespace) -> GrouperProgram | None:
 
 def _load_files(given: argparse.Namespace) -> None:
     spark, schema = build_session(given.master), table_schema(given.table)
-    loaded = load_csv_files(spark, given.csv_path, schema, given.output_dir, strict=given.strict)
+    settings = {"strict": given.strict, "line_breaks": not given.no_line_breaks}
+    loaded = load_csv_files(spark, given.csv_path, schema, given.output_dir, **settings)
     damaged = 0 if loaded.quarantine is None else loaded.quarantine.count()
     print(f"{loaded.table.count()} rows loaded, {damaged} quarantined")
 
@@ -119,4 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("csv_path", help="a CSV file with a header, or a folder of them")
     load.add_argument("output_dir", help="folder for the loaded and the quarantined rows")
     load.add_argument("--strict", action="store_true", help="fail on a damaged row")
+    load.add_argument(
+        "--no-line-breaks", action="store_true", help="values have none, so files may be split"
+    )
     return parser

@@ -46,7 +46,9 @@ def run_grouper(
     A crash of the program fails the task. With `isolate_crashes`, the claims that cause it are
     searched for instead, and each gives a row with only `failed_request` and `failure` filled.
     """
-    has_layout = answer_layout is not None or ANSWER_LAYOUT in {**program.files, **program.options}
+    if requests.columns != request_schema().names and not program.is_given(REQUEST_LAYOUT):
+        raise ValueError("records are read by position, so these columns need a request layout")
+    has_layout = answer_layout is not None or program.is_given(ANSWER_LAYOUT)
     if has_layout != (answer_schema is not None):
         raise ValueError("an answer schema and an answer layout must be given together")
     schema = answer_schema or full_answer_schema()
@@ -61,7 +63,8 @@ def run_grouper(
         logs = Folder(requests.sparkSession, program.error_log_dir)
         program = replace(program, error_log_dir=logs.uri)
         # In a fixed order, a retried task forms the same runs, whose logs replace the old ones.
-        records = records.sortWithinPartitions("record")
+        # A stream cannot be sorted, but its source repeats a delivery in the same order.
+        records = records if records.isStreaming else records.sortWithinPartitions("record")
 
     fields = [T.StructField(f.name, f.dataType, True, f.metadata) for f in schema]
     task = partial(

@@ -5,6 +5,8 @@ submission id travels in the account number, which the grouper echoes and does n
 spares a join between requests and answers.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,16 @@ _CARRIER = "accountnumber"
 
 
 def answer_submissions(
-    submitted: DataFrame, program: GrouperProgram, *, isolate_crashes: bool = False
+    submitted: DataFrame,
+    program: GrouperProgram,
+    wanted: Sequence[str] = tuple(LINE_LISTS.values()),
+    *,
+    isolate_crashes: bool = False,
 ) -> DataFrame:
-    """The `submission_id`, key list and three code lists of each submission; see `run_grouper`."""
+    """The `submission_id` and the `wanted` answer fields of each submission; see `run_grouper`."""
     fields = request_schema().names
     requests = submitted.withColumn(_CARRIER, F.col("submission_id")).select(*fields)
-    schema = answer_schema_of(_CARRIER, *LINE_LISTS.values())
+    schema = answer_schema_of(_CARRIER, *wanted)
     answers = run_grouper(
         requests, program, schema, render_layout(schema), isolate_crashes=isolate_crashes
     )
@@ -35,6 +41,12 @@ def answer_submissions(
     return answers.select(echoed.cast("long").alias("submission_id"), "*").drop(_CARRIER)
 
 
+def echoed_submissions(submitted: DataFrame, program: GrouperProgram) -> DataFrame:
+    """Each submission's request fields, but for the account number, as the program returns them."""
+    echoed = [name for name in request_schema().names if name != _CARRIER]
+    return answer_submissions(submitted, program, echoed)
+
+
 def submission_lines(submitted: DataFrame, program: GrouperProgram) -> DataFrame:
     """The three codes of each submission's lines, by `item_no`, without any shuffle."""
     answers = answer_submissions(submitted, program)

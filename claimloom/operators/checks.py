@@ -29,6 +29,15 @@ def fail_on_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def fail_on_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, except that a `key` on more than one of them fails the query."""
+    counted = rows.groupBy(key).agg(
+        F.first(F.struct(*rows.columns)).alias("row"), F.count("*").alias("rows")
+    )
+    message = F.concat_ws(" ", F.lit(f"repeated {key}"), key)
+    return fail_unless(counted, F.col("rows") == 1, message).select("row.*")
+
+
 def fail_unless(rows: DataFrame, condition: Column, message: Column) -> DataFrame:
     """The same rows, except that one that does not meet `condition` fails the query."""
     return rows.where(F.assert_true(condition, message).isNull())

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimloom.functions.columns import sql_name
 from claimloom.functions.parsing import padded_integer
 
 
@@ -30,7 +31,7 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _cast(source: T.StructField, data_type: T.DataType) -> Column:
-    value = F.col(source.name)
+    value = F.col(sql_name(source.name))
     if isinstance(source.dataType, T.StringType) and isinstance(data_type, T.IntegralType):
         return padded_integer(value, data_type)
     return value.try_cast(data_type)

@@ -1,10 +1,10 @@
-"""Comparing two tables as bags of rows."""
+"""Comparing two tables, as bags of rows or field by field."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimloom.functions.columns import MONEY, or_else
+from claimloom.functions.columns import MONEY, or_else, sql_name
 from claimloom.functions.csv_text import two_decimals
 
 
@@ -22,6 +22,17 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return counted.where(F.col("old_count") != F.col("new_count"))
 
 
+def changed_fields(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """One row per shared `key` and `field_name` whose `old_value` and `new_value` differ."""
+    fields = [name for name in old.columns if name != key]
+    texts = F.expr(f"array({', '.join(f'string({sql_name(name)})' for name in fields)})")
+    before = old.select(key, texts.alias("old_value"))
+    after = new.select(key, texts.alias("new_value"))
+    differ = ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    by_field = F.arrays_zip(F.lit(fields).alias("field_name"), "old_value", "new_value")
+    return before.join(after, key).where(differ).select(key, F.inline(by_field)).where(differ)
+
+
 def without_noise(rows: DataFrame) -> DataFrame:
     """Remove what a trip through text changes: floats become cents, and null text is empty."""
     return rows.select(*(_steady(field).alias(field.name) for field in rows.schema))

@@ -16,17 +16,11 @@ from claimloom.domain import (
 )
 from claimloom.functions.columns import or_else
 from claimloom.functions.dates import age_in_years
-from claimloom.functions.diagnoses import (
-    DIAGNOSIS_PREFIX,
-    POA_PREFIX,
-    diagnosis_fields,
-    numbered_columns,
-)
+from claimloom.functions.diagnoses import diagnosis_fields
 from claimloom.functions.lines import is_professional
 from claimloom.functions.lists import items, null_if_empty
 from claimloom.operators.conform import conform
-from claimloom.operators.rollup import Rollup, roll_up_claims
-from claimloom.operators.skew import skew_join
+from claimloom.operators.rollup import Rollup, roll_up_with_members
 from claimloom.sources.schema_files import request_schema
 
 # Request fields that are made from one column of the lines, whose metadata they inherit.
@@ -82,20 +76,16 @@ def prepare_requests(
     procedure code is withheld, because its procedures would be paired with the wrong keys. The
     base table always has every line, so such lines are reported as not processed.
     """
-    claims = _roll_up(lines, REQUEST_LINE_SLOTS if fit_layout else None)
-    if fit_layout:
-        claims = claims.where(~F.col("misaligned"))
-
-    claims = claims.withColumns(
-        {
-            "icdversionqualifier": F.substring("icdversion", 2, 1),
-            **diagnosis_fields(lines.columns, align_poa=align_poa),
-        }
-    )
     patients = members.select(
         "member_id", F.col("gender").alias("sex"), F.col("dob").alias("birthdate")
     ).distinct()
-    requests = skew_join(claims, patients, ["member_id"], "left", hot_in=lines).withColumns(
+    fields, rollup = _fields_of_lines(lines, align_poa)
+    slots = REQUEST_LINE_SLOTS if fit_layout else None
+    claims = roll_up_with_members(fields, patients, rollup, slots)
+    if fit_layout:
+        claims = claims.where(~F.col("misaligned"))
+
+    requests = claims.withColumns(
         {
             "ageinyears": age_in_years("admitdate", "birthdate"),
             **{field: F.lit(value) for field, value in _PLACEHOLDERS.items()},
@@ -125,29 +115,24 @@ def line_measures() -> dict[str, Column]:
     }
 
 
-def _roll_up(lines: DataFrame, slots: int | None) -> DataFrame:
+def _fields_of_lines(lines: DataFrame, align_poa: bool) -> tuple[DataFrame, Rollup]:
+    """What each line adds to the fields of its request, and how that is rolled up."""
     measures = line_measures()
-    numbered = [
-        name
-        for prefix in (DIAGNOSIS_PREFIX, POA_PREFIX)
-        for name in numbered_columns(lines.columns, prefix).values()
-    ]
+    diagnoses = diagnosis_fields(lines.columns, align_poa=align_poa)
+    diagnoses["icdversionqualifier"] = F.substring("icdversion", 2, 1)
     fields = lines.select(
         *CLAIM_KEY,
         LINE_KEY,
-        "icdversion",
-        *numbered,
         *(F.col(column).alias(field) for field, column in _SOURCE_COLUMNS.items()),
-        *(value.alias(field) for field, value in measures.items()),
+        *(value.alias(field) for field, value in (measures | diagnoses).items()),
         measures["procedurehcpcs"].contains(ITEM_SEPARATOR).alias("misaligned"),
     )
     totals = {field: total for field, (total, _) in _OF_ALL_LINES.items()}
-    rollup = Rollup(
+    return fields, Rollup(
         lists=[*_LISTED, *measures],
-        firsts=[*_OF_FIRST_LINE, "icdversion", *numbered],
+        firsts=[*_OF_FIRST_LINE, *diagnoses],
         totals={**totals, "misaligned": F.bool_or},
     )
-    return roll_up_claims(fields, rollup, slots)
 
 
 def _inherited_metadata(line_schema: T.StructType) -> dict[str, Column]:

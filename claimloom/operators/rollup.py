@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from claimloom.domain import CLAIM_KEY, ITEM_SEPARATOR, LINE_KEY
 from claimloom.functions.columns import sql_name
 from claimloom.operators.ordered import SLICE, slice_in_order
+from claimloom.operators.sizing import is_small
 from claimloom.operators.skew import hot_keys
+from claimloom.sources.storage import materialize
 
 
 class Rollup(NamedTuple):
@@ -50,6 +52,34 @@ def roll_up_claims(lines: DataFrame, rollup: Rollup, slots: int | None = None) -
     )
 
 
+def roll_up_with_members(
+    lines: DataFrame, members: DataFrame, rollup: Rollup, slots: int | None = None
+) -> DataFrame:
+    """`roll_up_claims`, with the columns of `members`, which has one row per `member_id`.
+
+    Finished claims are too wide to shuffle again for the join. If there are too many members to
+    broadcast, lines are shuffled by member instead, which serves both the roll-up and the join.
+    Hot members are taken out first. They are few, so they can be broadcast.
+    """
+
+    def by_claim(some_lines: DataFrame, few_members: DataFrame) -> DataFrame:
+        claims = roll_up_claims(some_lines, rollup, slots)
+        return claims.join(F.broadcast(few_members), "member_id", "left")
+
+    def by_member(some_lines: DataFrame) -> DataFrame:
+        claims = roll_up(some_lines.repartition("member_id"), CLAIM_KEY, rollup, slots)
+        return claims.join(members, "member_id", "left")
+
+    if is_small(members):
+        return by_claim(lines, members)
+    hot = hot_keys(lines, ["member_id"])
+    if hot is None:
+        return by_member(lines)
+    return by_member(lines.where(~hot)).unionByName(
+        by_claim(materialize(lines.where(hot)), members.where(hot))
+    )
+
+
 def roll_up(
     rows: DataFrame, keys: Sequence[str], rollup: Rollup, slots: int | None = None
 ) -> DataFrame:

@@ -29,7 +29,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
-    digest = F.xxhash64(*keys)
+    # As text, a key has the same digest in a table that holds it in a wider type.
+    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     hottest = (
         rows.sample(fraction=fraction, seed=0)
         .groupBy(digest.alias("digest"))

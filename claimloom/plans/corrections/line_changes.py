@@ -31,7 +31,11 @@ def apply_line_changes(
 
 
 def merge_changes(table: StoredTable, changes: DataFrame) -> None:
-    """Publish a corrected version of a line table. Until then, readers see the earlier one."""
+    """Publish a corrected version of a line table. Until then, readers see the earlier one.
+
+    The table does not remember when a line was changed. So that a late change cannot undo a newer
+    one, `changes` must hold all changes of the lines that it names.
+    """
     table.replace(apply_changes(table.read(), winning_changes(changes)))
 
 

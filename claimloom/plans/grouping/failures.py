@@ -1,4 +1,4 @@
-"""Learning what went wrong in a grouping run: the program's logs, and claims that crash it."""
+"""Learning what went wrong in a grouping run: logged problems, crashes and altered values."""
 
 from dataclasses import replace
 
@@ -9,7 +9,8 @@ from claimloom.domain import LINE_KEY
 from claimloom.functions.charsets import unescape_keys
 from claimloom.grouper.program import FAILURE_COLUMNS, GrouperProgram
 from claimloom.grouper.stand_in import read_stand_in
-from claimloom.grouper.submissions import answer_submissions
+from claimloom.grouper.submissions import answer_submissions, echoed_submissions
+from claimloom.operators.diff import changed_fields, without_noise
 from claimloom.operators.sizing import spread
 from claimloom.plans.grouping.run import CLAIM_LEVEL
 from claimloom.sources.files import Folder
@@ -74,3 +75,21 @@ def group_around_crashes(
     write_table(quarantined, f"{output_dir}/quarantine.parquet")
     status = F.when(failed, "failed").otherwise("answered")
     return outcomes.select("submission_id", status.alias("status"), "itemfinalgroup")
+
+
+def check_echoed_fields(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    program: GrouperProgram | None = None,
+) -> DataFrame:
+    """Find request values that come back from the grouper changed, such as cut or garbled ones.
+
+    The program groups what it has read, so such a change may explain a surprising group.
+    """
+    folder = output_folder(spark, output_dir, "check_echoed_fields")
+    submitted = read_table(spark, data_dir, "submitted_claims")
+    echoed = echoed_submissions(spread(submitted), program or read_stand_in(spark, data_dir))
+    returned = write_table(echoed, f"{folder}/{CLAIM_LEVEL}")
+    sent = submitted.select(*returned.columns)
+    return changed_fields(without_noise(sent), without_noise(returned), "submission_id")

@@ -67,7 +67,7 @@ def relative_weights(grouped_lines: DataFrame, passes: int = 10) -> DataFrame:
         )
 
     # Cached by provider, the cells are shuffled once for all passes. A provider has one per group.
-    cells = cells.repartition("providerid").persist()
+    cells = cells.repartition(max(1, cells.rdd.getNumPartitions()), "providerid").persist()
     try:
         weights = materialize(estimate(cells.withColumn("weight", F.lit(1.0))))
         for _ in range(passes - 1):

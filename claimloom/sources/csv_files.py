@@ -52,20 +52,27 @@ def read_csv_files(
 
 
 def load_csv_files(
-    spark: SparkSession, path: str, schema: T.StructType, output_dir: str, *, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    output_dir: str,
+    *,
+    strict: bool = False,
+    line_breaks: bool = True,
 ) -> LoadedFiles:
     """Load CSV files into a Parquet table, and their damaged rows into another, in one pass.
 
-    If `strict`, a damaged row fails the load and there is no quarantine.
+    If `strict`, a damaged row fails the load and there is no quarantine. If no value holds
+    `line_breaks`, say so: a large file can then be divided among tasks.
     """
     target = f"{output_dir}/rows"
     if strict:
-        return LoadedFiles(write_table(read_csv_files(spark, path, schema), target), None)
+        rows = read_csv_files(spark, path, schema, multiLine=line_breaks)
+        return LoadedFiles(write_table(rows, target), None)
 
     with_text = T.StructType([*schema, T.StructField(_ROW_TEXT, T.StringType())])
-    rows = read_csv_files(
-        spark, path, with_text, mode="PERMISSIVE", columnNameOfCorruptRecord=_ROW_TEXT
-    )
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _ROW_TEXT}
+    rows = read_csv_files(spark, path, with_text, multiLine=line_breaks, **lenient)
     damaged = F.isnotnull(_ROW_TEXT)
     marked = rows.withColumns(
         {

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators.checks import fail_on_nulls
+from claimloom.operators.checks import fail_on_nulls, fail_on_repeats
 from claimloom.operators.describe import Lookups
 from claimloom.sources.csv_files import read_csv_files
 from claimloom.sources.schema_files import packaged_schema
@@ -18,13 +18,15 @@ def read_lookup_tables(spark: SparkSession, data_dir: str) -> Lookups:
 def load_lookup_files(spark: SparkSession, folder: str) -> Lookups:
     """Load `group_codes.csv`, `group_types.csv` and `group_categories.csv` by their schemas.
 
-    The files are read at once, so a malformed row or a missing value fails here and not at the
-    end of a long grouping run.
+    The files are read at once, so a malformed row, a missing value or a repeated code, which
+    would multiply lines, fails here and not at the end of a long grouping run.
     """
 
     def load(name: str) -> DataFrame:
         schema = packaged_schema(name)
-        rows = read_csv_files(spark, f"{folder}/{name}.csv", schema)
-        return materialize(fail_on_nulls(rows, [f.name for f in schema if not f.nullable]))
+        # With another marker for null, quoted empty text stays text; an empty field is still null.
+        rows = read_csv_files(spark, f"{folder}/{name}.csv", schema, nullValue="\0")
+        filled = fail_on_nulls(rows, [field.name for field in schema if not field.nullable])
+        return materialize(fail_on_repeats(filled, schema.names[0]))
 
     return Lookups(*map(load, Lookups._fields))

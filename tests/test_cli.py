@@ -2,11 +2,12 @@
 
 import shlex
 import sys
+from pathlib import Path
 
 import pytest
 
 from claimloom import cli
-from claimloom.catalog import JOBS
+from claimloom.catalog import JOBS, purpose
 from claimloom.grouper import stand_in_program
 from tests.rows import line, member, submission, values, write_data_folder
 
@@ -21,6 +22,11 @@ def test_list_names_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, job in JOBS.items() if f"`{name}` | {purpose(job)}" not in readme] == []
+
+
 def test_run_with_a_program_of_the_callers_own(spark, tmp_path):
     data_dir = write_data_folder(tmp_path / "data", claim_lines=[line(1)], members=[member()])
     (tmp_path / "rules.csv").write_text("P1,77,1,01\n")

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from claimloom import group_claims, group_lines
+from claimloom.plans.grouping.failures import read_error_logs
 from claimloom.plans.grouping.ingest import ingest_records
 from claimloom.plans.grouping.own_claims import group_claims_in_pieces, group_claims_licensed
 from claimloom.plans.grouping.regroup import regroup, store_line_codes
@@ -139,3 +140,12 @@ def test_stopped_run_is_resumed_without_resending_finished_batches(
     group_by_year(submitted, watched, str(tmp_path))
     assert set(tmp_path.rglob("*")) == files
     assert len(sent_claims(watched)) == 3
+
+
+def test_batches_do_not_overwrite_each_others_error_logs(spark, grouper, tmp_path):
+    times = {year: datetime(year, 1, 1, tzinfo=UTC) for year in (2016, 2017)}
+    rows = [submission(year, submitted_at=at, birthdate=None) for year, at in times.items()]
+    program = replace(grouper, error_log_dir=f"{tmp_path}/logs")
+    group_by_year(table(spark, "submitted_claims", rows).coalesce(1), program, str(tmp_path))
+    logged = read_error_logs(spark, f"{tmp_path}/logs")
+    assert values(logged, "sequencenumber") == [("2016a",), ("2017a",)]

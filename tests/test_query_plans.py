@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from claimloom import prepare_requests
 from claimloom.catalog import JOBS
 from claimloom.operators.describe import describe
 from claimloom.sources.lookups import read_lookup_tables
 from claimloom.sources.tables import read_table
+from tests.rows import line, member, table, values
 
 
 @pytest.fixture
@@ -41,6 +43,16 @@ def test_job_stays_in_the_jvm_and_shuffles_little(spark, sample_dir, plan_of, jo
     assert not [name for name in found if re.search("Python|Arrow|Cartesian|NestedLoop", name)]
 
 
+def test_claims_are_not_shuffled_again_to_meet_many_members(large_spark, plan_of):
+    lines = table(large_spark, "claim_lines", [line(1), line(2, member_id="M2")])
+    claims = prepare_requests(lines, table(large_spark, "members", [member()])).claims
+    plan = plan_of(claims)
+    assert "SortMergeJoin" in operators(plan)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert sum("admitdate" in columns for columns in shuffled) == 1
+    assert values(claims, "medicalrecordnumber", "sex") == [("1", "F"), ("2", None)]
+
+
 def test_report_reads_only_its_columns_and_filters_in_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["price_volume_mix"](spark, sample_dir))
     assert "struct<sequencenumber:bigint,allowed:decimal(12,2),fromdate:date>" in plan

@@ -70,6 +70,11 @@ def test_salted_join_equals_the_plain_one(large_spark, how):
     assert values(with_nulls) == values(null_safe_join(rows, side, ["key"], how))
 
 
+def test_hot_key_finds_its_partner_in_a_column_of_another_width(large_spark):
+    rows = large_spark.range(0, 80, numPartitions=4).selectExpr("7 AS key")
+    assert skew_join(rows, large_spark.range(9).toDF("key"), ["key"]).count() == 80
+
+
 @pytest.mark.parametrize(("groups", "broadcast"), [(3, True), (300, False)])
 def test_summary_is_broadcast_only_if_it_has_few_rows(spark, capsys, groups, broadcast):
     session = spark.newSession()

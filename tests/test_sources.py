@@ -23,7 +23,7 @@ LOOKUP_FILES = {
         "finalgroup,group_description,finalgrouptype,finalgroupcategory,service_line\n"
         '010," Level ""I"", léger ",1,01,Surgery\n020,Other,1,1,Surgery\n'
     ),
-    "group_types": "finalgrouptype,type_description\n1,Used\n2,Unused\n",
+    "group_types": 'finalgrouptype,type_description\n1,Used\n2,""\n',
     "group_categories": "finalgroupcategory,category_description\n01,Used\n",
 }
 
@@ -39,14 +39,24 @@ def test_every_value_survives_csv_files(spark, tmp_path):
     assert loaded.quarantine.isEmpty()
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_damaged_rows_are_quarantined_with_their_text(spark, tmp_path, line_end):
+def test_damaged_rows_are_quarantined_with_their_text(spark, tmp_path, line_end, line_breaks):
     (tmp_path / "m.csv").write_text(MEMBERS_FILE, newline=line_end)
-    loaded = load_csv_files(spark, f"{tmp_path}/m.csv", table_schema("members"), str(tmp_path))
+    path, schema = f"{tmp_path}/m.csv", table_schema("members")
+    loaded = load_csv_files(spark, path, schema, str(tmp_path), line_breaks=line_breaks)
     assert values(loaded.table, "member_id") == [("007",), ("M1",)]
     assert values(loaded.quarantine) == [("m.csv", "M2,M,someday"), ("m.csv", "M3,U")]
 
 
+def test_long_damaged_row_is_quarantined_whole(spark, tmp_path):
+    # Made up for the test, and damaged on purpose.
+    row = '"' + "a long line\n" * 2000 + '",F,someday'
+    (tmp_path / "m.csv").write_text(f"member_id,gender,dob\n{row}\nM1,F,\n")
+    loaded = load_csv_files(spark, f"{tmp_path}/m.csv", table_schema("members"), str(tmp_path))
+    assert values(loaded.quarantine, "row_text") == [(row,)]
+
+
 @pytest.mark.parametrize("text", [MEMBERS_FILE, "gender,member_id,dob\nF,M1,\n"])
 def test_strict_load_fails_on_a_damaged_row_or_header(spark, tmp_path, text):
     (tmp_path / "m.csv").write_text(text)
@@ -68,13 +78,13 @@ def test_lookups_load_unchanged_and_are_linked_by_exact_codes(spark, tmp_path):
         ("group_codes", "010", ' Level "I", léger ', True),
         ("group_codes", "020", "Other", False),
         ("group_types", "1", "Used", True),
-        ("group_types", "2", "Unused", False),
+        ("group_types", "2", "", False),
     ]
 
 
-@pytest.mark.parametrize("row", ["3,Too,many\n", "3\n", ",No code\n"])
+@pytest.mark.parametrize("row", ["3,Too,many\n", "3\n", ",No code\n", "1,Again\n"])
 def test_malformed_lookup_row_fails_the_load(spark, tmp_path, row):
-    with pytest.raises(Exception, match="MALFORMED_RECORD|null in finalgrouptype"):
+    with pytest.raises(Exception, match="MALFORMED_RECORD|(null in|repeated) finalgrouptype"):
         load_lookup_files(spark, write_lookups(tmp_path, group_types=row))
 
 

@@ -1,11 +1,14 @@
 """Stream jobs that are stopped and restarted lose and repeat nothing."""
 
+from dataclasses import replace
+from datetime import timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimloom.plain_sql import statement
+from claimloom.plans.grouping.failures import read_error_logs
 from claimloom.sources.stored_table import StoredTable
 from claimloom.sources.tables import read_table
 from claimloom.streaming import answers, grouping, latency, lines
@@ -13,7 +16,16 @@ from claimloom.streaming.feeds import arriving_files
 from claimloom.streaming.live_table import DeliveryLog, LiveTable
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_matches_sql
-from tests.rows import FIXED_TABLES, answer, table, values, write_data_folder, write_rows
+from tests.rows import (
+    FIXED_TABLES,
+    NOON,
+    answer,
+    line,
+    table,
+    values,
+    write_data_folder,
+    write_rows,
+)
 
 
 def read_totals(spark, folder):
@@ -106,6 +118,13 @@ def test_grouping_continues_after_the_program_failed(spark, grouper, tables, dat
     assert_matches_sql(stored, statement("stream_group_claims"), data_dir)
 
 
+def test_every_delivery_keeps_its_error_log(spark, grouper, data_dir, tmp_path):
+    program = replace(grouper, error_log_dir=f"{tmp_path}/logs")
+    grouping.stream_group_claims(spark, data_dir, str(tmp_path), program)
+    logged = read_error_logs(spark, f"{tmp_path}/logs")
+    assert_matches_sql(logged, statement("grouper_error_logs"), data_dir)
+
+
 def test_totals_follow_each_delivery_and_take_replaced_lines_back(spark, tmp_path):
     name = "grouped_claims"
     steps = [
@@ -120,6 +139,17 @@ def test_totals_follow_each_delivery_and_take_replaced_lines_back(spark, tmp_pat
         assert values(read_totals(spark, f"{tmp_path}/out").drop("group_description")) == expected
 
 
+def test_late_line_joins_two_sessions_at_exactly_thirty_minutes(spark, tmp_path):
+    name = "claim_lines"
+    for number, (seconds, sizes) in enumerate([((0, 3600, 5401), [1, 1, 1]), ((1800,), [1, 3])]):
+        rows = [line(second, received_at=NOON + timedelta(seconds=second)) for second in seconds]
+        write_rows(tmp_path / name / f"{number}.parquet", name, rows)
+        stream = arriving_files(spark, f"{tmp_path}/{name}", name)
+        lines.start_upload_sessions(stream, f"{tmp_path}/out").awaitTermination()
+        sessions = lines.read_upload_sessions(spark, f"{tmp_path}/out")
+        assert [size for (size,) in values(sessions, "line_count")] == sizes
+
+
 def test_replay_takes_several_deliveries_and_can_be_run_again(spark, data_dir, tmp_path):
     for _ in range(2):
         current = lines.stream_line_changes(spark, data_dir, str(tmp_path))
