@@ -18,28 +18,36 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A key of the hot size shows up this often in the sample.
 _SAMPLED_PER_HOT_KEY = 100
-# Beyond this many hot keys, each further one holds under a thousandth of the rows.
-_HOTTEST_KEYS = 1000
+# A key is not hot if this many of its size make no more than a task's even share of the rows.
+_KEYS_PER_TASK = 4
 _SALT = "_salt"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on the `keys` columns that holds for the hot keys; None if there are none."""
+    """A condition on the `keys` columns that holds for the hot keys; None if there are none.
+
+    A key is hot if it has the configured number of rows and a quarter of a task's share of all
+    rows. So there are at most four hot keys per task, and all of them are found.
+    """
     if is_small(rows):
         return None
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
     # As text, a key has the same digest in a table that holds it in a wider type.
     digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    hottest = (
+    most_keys = _KEYS_PER_TASK * shuffle_partitions(rows)
+    # The roll-up adds the count of all sampled rows, which sorts first.
+    counts = (
         rows.sample(fraction=fraction, seed=0)
-        .groupBy(digest.alias("digest"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(_HOTTEST_KEYS)
+        .select(digest.alias("digest"))
+        .rollup("digest")
+        .agg(F.count("*").alias("sampled"))
+        .where(F.col("sampled") >= hot_rows * fraction)
+        .orderBy(F.desc("sampled"), "digest")
+        .take(1 + most_keys)
     )
-    return digest.isin([row.digest for row in hottest]) if hottest else None
+    hot = [row.digest for row in counts[1:] if row.sampled * most_keys >= counts[0].sampled]
+    return digest.isin(hot) if hot else None
 
 
 def null_safe_join(

@@ -1,6 +1,8 @@
 """Small file operations on whatever file system Spark reads: local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,15 @@ class Folder:
         target = self._path_type(self._path, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by someone else")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name below `parent`, and remove it with its files afterwards."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    folder = Folder(spark, path)
+    folder.create()
+    try:
+        yield path
+    finally:
+        folder._files.delete(folder._path, True)

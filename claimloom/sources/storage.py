@@ -3,15 +3,18 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from claimloom.sources.files import Folder
+from claimloom.sources.files import Folder, temporary_folder
 
 _LOG = logging.getLogger(__name__)
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_FOLDER: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,18 +60,39 @@ def write_split(rows: DataFrame, path: str, column: str, values: Sequence[str])
     return [spark.read.schema(schema).parquet(folder) for folder in folders]
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Put all that a block materializes into a new shared folder, and remove that afterwards.
+
+    The block gets a function that stores a result outside this folder, so that it stays readable.
+    """
+    outside = _SCRATCH_FOLDER.get() or shared_folder(spark)
+    with temporary_folder(spark, outside) as folder:
+        token = _SCRATCH_FOLDER.set(folder)
+        try:
+            yield lambda result: _write_below(result, outside)
+        finally:
+            _SCRATCH_FOLDER.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, cutting their lineage."""
+    if _SCRATCH_FOLDER.get():
+        return materialize_as_table(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, so that the true size is known to later joins."""
-    return write_table(rows, f"{shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}")
+    return _write_below(rows, _SCRATCH_FOLDER.get() or shared_folder(rows.sparkSession))
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Row]:
     """`materialize`, and one row of aggregates over what was stored."""
     stored = materialize(rows)
     return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first()
+
+
+def _write_below(rows: DataFrame, folder: str) -> DataFrame:
+    return write_table(rows, f"{folder}/table-{uuid.uuid4().hex}")
