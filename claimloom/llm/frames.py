@@ -27,6 +27,12 @@ def row_key(*columns: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *columns).alias("content")).alias("row_key")
 
 
+def declare(rows: DataFrame, *columns: str) -> str:
+    """The names and types of columns, for the schema of a task function that hands them on."""
+    types = dict(rows.dtypes)
+    return ", ".join(f"{name} {types[name]}" for name in columns or rows.columns)
+
+
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random and depends only on its arguments."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) / 2.0**52

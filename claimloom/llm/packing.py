@@ -2,17 +2,19 @@
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from claimloom.llm.frames import running_total, store
+from claimloom.llm.frames import declare, running_total, store
 from claimloom.llm.texts import word_count
 
+# A cluster is large if it has more pieces than this, and needs one in this many of the bins.
+_FEW_COPIES = 8
 _IDENTITY = ("doc_id", "source", "cluster", "size")
 _PIECE_ORDER = (*_IDENTITY, "copy", "start")
 
@@ -33,7 +35,7 @@ def pack_documents(
     the number of words. Only documents longer than a bin are cut: into full bins and a rest.
 
     Pieces are dealt by a hash into lots of about `lot_pieces`, whatever their source or cluster.
-    Each lot is packed in one task, longest piece first, ties by id.
+    Each lot is packed in one task: large clusters first, then by falling length, ties by id.
 
     Returns a row per piece: `doc_id`, `copy` (numbers repeated rows from 0), `source`, `size`,
     its `start` in the document, its `length`, its `bin` (gapless from 0) and its `bin_offset`.
@@ -55,15 +57,11 @@ def pack_documents(
     filled = pieces.where("length > 0")
     lots = max(1, math.ceil(filled.count() / lot_pieces))
     dealt = filled.withColumn("lot", F.pmod(F.xxhash64(*_PIECE_ORDER), F.lit(lots)))
-
-    def pack_lot(lot: pa.Table) -> pa.Table:
-        lot = lot.sort_by([("length", "descending"), *((by, "ascending") for by in _PIECE_ORDER)])
-        items = zip(*(lot[name].to_pylist() for name in ("length", "source", "cluster")))
-        bins, offsets = zip(*best_fit(items, capacity, max_sources))
-        return lot.append_column("bin", [list(bins)]).append_column("bin_offset", [list(offsets)])
-
-    schema = T.StructType(list(dealt.schema)).add("bin", "long").add("bin_offset", "long")
-    placed = _number_bins(store(dealt.groupBy("lot").applyInArrow(pack_lot, schema)), lots)
+    packed = dealt.groupBy("lot").applyInArrow(
+        lambda lot: _pack(lot, capacity, max_sources),
+        f"{declare(dealt)}, bin long, bin_offset long",
+    )
+    placed = _number_bins(store(packed), lots)
     return placed.unionByName(pieces.where("length = 0"), allowMissingColumns=True).select(
         "doc_id", "copy", "source", "size", "start", "length", "bin", "bin_offset"
     )
@@ -108,6 +106,20 @@ def best_fit(
         yield number, capacity - room
 
 
+def _pack(lot: pa.Table, capacity: int, max_sources: int) -> pa.Table:
+    """A large cluster needs many bins. Placed last, it would open bins that nothing fills."""
+    clusters = lot["cluster"].to_pylist()
+    members, least_bins = Counter(clusters), sum(lot["length"].to_pylist()) / capacity
+    many = max(_FEW_COPIES, least_bins / _FEW_COPIES)
+    large = [cluster is not None and members[cluster] > many for cluster in clusters]
+    order = [("large", "descending"), ("length", "descending")]
+    order += [(name, "ascending") for name in _PIECE_ORDER]
+    lot = lot.append_column("large", [large]).sort_by(order).drop_columns("large")
+    items = zip(*(lot[name].to_pylist() for name in ("length", "source", "cluster")))
+    bins, offsets = zip(*best_fit(items, capacity, max_sources))
+    return lot.append_column("bin", [list(bins)]).append_column("bin_offset", [list(offsets)])
+
+
 def _number_bins(placed: DataFrame, lots: int) -> DataFrame:
     """Turn the numbers that bins have in their lots into one gapless series."""
     used = placed.groupBy("lot").agg((F.max("bin") + 1).alias("bins"))
