@@ -1,12 +1,17 @@
 """The corpus jobs: each operator with its production settings, over a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm.exact_dedup import find_copies
+from claimloom.llm.jaccard_join import JaccardJoin
 from claimloom.llm.mixing import plan_mixture
 from claimloom.llm.packing import pack_documents
+from claimloom.llm.quality_rules import train_quality_rules
+from claimloom.llm.rule_ensemble import train_rule_ensemble
 from claimloom.llm.sharding import assign_shards
+from claimloom.llm.substring_dedup import SubstringDedup
+from claimloom.llm.toxicity import train_toxicity
 from claimloom.llm.url_filter import judge_urls, rule_table
 from claimloom.sources.tables import table_path
 
@@ -25,11 +30,56 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Each labelled `doc_id` with its `label` of one kind, `quality` or `toxic`."""
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(kind).alias("label"))
+
+
 def cycled_weights(sources: list[str | None]) -> list[int]:
     """The weights 1, 2, 3, 1, 2, 3 and so on."""
     return [1 + place % 3 for place in range(len(sources))]
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; a quarter of the labels is held out of the training."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(2, of=4)
+    model = train_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    return _with_prediction(model.score(docs), held_out, threshold=0.3)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality; a third of the labels is held out of the training."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1, of=3)
+    model = train_rule_ensemble(docs, read_labels(spark, data_dir, "quality").where(~held_out))
+    return _with_prediction(model.score(docs), held_out, threshold=0.5)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words, symbols and repetitions, and keep or reject it."""
+    docs = read_corpus_table(spark, data_dir)
+    report = train_quality_rules(docs, read_labels(spark, data_dir, "quality")).report(docs)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return report.select("doc_id", *counts, "base_failed", "kept", "probability")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that a Jaccard similarity of 0.75 on five-word shingles connects."""
+    groups = JaccardJoin().groups(read_corpus_table(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every occurrence of each repeated 400-byte string, and sum up what is left."""
+    report = SubstringDedup(keep_first=False).report(read_corpus_table(spark, data_dir))
+    return report.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mixture as large as the corpus, with at most three copies of a document."""
     plan = plan_mixture(read_corpus_table(spark, data_dir), cycled_weights)
@@ -45,7 +95,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, for every document, the one that stays of those equal to it but for white space."""
-    return find_copies(read_corpus_table(spark, data_dir)).drop("row_key")
+    return find_copies(read_corpus_table(spark, data_dir)).drop("n_chunks", "row_key")
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +122,12 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into sequences of 2,048 words, with no copies side by side."""
     return pack_documents(read_corpus_table(spark, data_dir))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _with_prediction(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -1,9 +1,11 @@
 """Lists of unequal length in two NumPy arrays, so that a task handles many texts at once."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,18 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
         return cls(values, offsets - offsets[0])
 
+    @classmethod
+    def from_lists(cls, lists: pa.Array | pa.ChunkedArray) -> "Ragged":
+        """The numbers in each Arrow list; null has none."""
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return cls.from_sizes(pc.list_flatten(lists).to_numpy(), sizes)
+
+    @classmethod
+    def concat(cls, parts: Iterable["Ragged"]) -> "Ragged":
+        """The lists of one or more parts, in their order."""
+        values, sizes = zip(*((part.values, part.sizes) for part in parts))
+        return cls.from_sizes(np.concatenate(values), np.concatenate(sizes))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -54,6 +68,10 @@ class Ragged:
         """For each value, the number of its list."""
         return self.spread(np.arange(len(self), dtype=np.int32))
 
+    def cells(self) -> np.ndarray:
+        """Each value, a 32-bit number, below the number of its list: a key that sorts by both."""
+        return self.owners().astype(np.int64) << 32 | self.values
+
     def positions(self) -> np.ndarray:
         """For each value, its place in its list."""
         return np.arange(len(self.values)) - self.spread(self.offsets[:-1])
@@ -92,3 +110,8 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     for column in columns:
         starts[1:] |= column[1:] != column[:-1]
     return starts
+
+
+def run_ends(starts: np.ndarray) -> np.ndarray:
+    """Flag the last row of each run, given the flags of `run_starts`."""
+    return np.roll(starts, -1)

@@ -17,10 +17,10 @@ from claimloom.llm.ragged import Ragged, run_starts
 BLOCK_BYTES = 2**18
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
-    """The rows and the bytes of each block of texts."""
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[slice, Ragged]]:
+    """The rows and the bytes of each block of texts, which has about `size` bytes."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
-    firsts = np.flatnonzero(run_starts(ends // BLOCK_BYTES)).tolist() or [0]
+    firsts = np.flatnonzero(run_starts(ends // size)).tolist() or [0]
     for first, stop in zip(firsts, [*firsts[1:], len(texts)]):
         yield slice(first, stop), Ragged.from_strings(texts[first:stop])
 
