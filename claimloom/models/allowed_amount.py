@@ -5,9 +5,9 @@ inflation. Its logarithm is therefore a sum of effects, which are fitted by medi
 are not pulled away by the few wild amounts, and they minimize the absolute error.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +16,9 @@ from pyspark.sql import functions as F
 from claimloom.domain import LINE_KEY
 from claimloom.functions.columns import or_else, ratio
 from claimloom.models.reporting import report_quality, store_predictions
-from claimloom.operators.skew import join_summary, skew_join
-from claimloom.sources.storage import (
-    materialize_and_measure,
-    materialize_as_table,
-    output_folder,
-    write_table,
-)
+from claimloom.operators.sizing import is_small
+from claimloom.operators.skew import hot_keys, join_summary, salted_join
+from claimloom.sources.storage import materialize_as_table, output_folder, write_table
 from claimloom.sources.tables import read_table
 
 _HOLD_OUT_FROM = date(2017, 1, 1)
@@ -72,14 +68,15 @@ def predict_allowed_amount(
 
 def fit_prices(lines: DataFrame) -> PriceModel:
     """Fit the model to lines with a positive allowed amount. They are read once."""
-    log_price = F.log(ratio("allowed", _units()))
+    price = F.avg(F.log(ratio("allowed", _units()))).alias("price")
     year = F.year("fromdate").alias("year")
-    cells, overall = materialize_and_measure(
-        lines.groupBy(*_FACTORS, year).agg(F.avg(log_price).alias("price")),
-        first_year=or_else(F.min("year"), 0),
-        last_year=or_else(F.max("year"), 0),
-        base=or_else(_median(F.col("price")), 0.0),
-    )
+    cells = materialize_as_table(lines.groupBy(*_FACTORS, year).agg(price))
+    overall = cells.agg(
+        or_else(F.min("year"), 0).alias("first_year"),
+        or_else(F.max("year"), 0).alias("last_year"),
+        or_else(_median(F.col("price")), 0.0).alias("base"),
+    ).first()
+    hot = _hot_levels(cells)
     unexplained = F.col("price") - overall.base - F.col("effects")
     years = or_else(F.col("year") - overall.last_year, 0)
 
@@ -89,11 +86,12 @@ def fit_prices(lines: DataFrame) -> PriceModel:
             effects.pop(factor, None)
             trust = F.count("*") / (F.count("*") + shrinkage)
             effects[factor] = materialize_as_table(
-                _with_effects(cells, effects)
+                _with_effects(cells, effects, hot)
                 .groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level"))
                 .agg((trust * _median(unexplained - trend * years)).alias("effect"))
             )
-        yearly = _with_effects(cells, effects).groupBy("year").agg(_median(unexplained).alias("y"))
+        by_year = _with_effects(cells, effects, hot).groupBy("year")
+        yearly = by_year.agg(_median(unexplained).alias("y"))
         (trend,) = yearly.agg(or_else(F.regr_slope("y", "year"), 0.0)).first()
 
     constants = {name: F.lit(value) for name, value in {**overall.asDict(), "trend": trend}.items()}
@@ -114,15 +112,23 @@ def expected_prices(lines: DataFrame, model: PriceModel) -> DataFrame:
     log_price = constants.base + constants.trend * (year - constants.last_year) + F.col("effects")
     effects = {factor: model.effects.where(F.col("factor") == factor) for factor in _FACTORS}
     expected = (F.exp(log_price) * _units()).alias("expected_allowed")
-    return _with_effects(lines, effects).select(*lines.columns, expected)
+    return _with_effects(lines, effects, _hot_levels(lines)).select(*lines.columns, expected)
+
 
+def _hot_levels(rows: DataFrame) -> Callable[[str], Column | None]:
+    """The `hot_keys` of a factor, which are looked for once, when they are first needed."""
+    return cache(lambda factor: hot_keys(rows, [factor]))
 
-def _with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+
+def _with_effects(
+    rows: DataFrame, effects: Mapping[str, DataFrame], hot: Callable[[str], Column | None]
+) -> DataFrame:
     """Add the sum of the `effects` that the given factors have on each row."""
     summed = rows.withColumn("effects", F.lit(0.0))
     for factor, levels in effects.items():
         own = levels.select(F.col("level").alias(factor), "effect")
-        joined = skew_join(summed, own, [factor], "left", nulls_equal=True, hot_in=rows)
+        own, salted = (F.broadcast(own), None) if is_small(own) else (own, hot(factor))
+        joined = salted_join(summed, own, [factor], salted, "left", nulls_equal=True)
         total = F.col("effects") + or_else("effect", 0.0)
         summed = joined.withColumn("effects", total).drop("effect")
     return summed

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.columns import whole_quotient
 from claimloom.operators.ordered import row_count, with_preceding
-from claimloom.operators.skew import hot_keys, salted_join, skew_join
+from claimloom.operators.skew import hot_keys, pair_join, salted_join, skew_join
 from claimloom.sources.storage import materialize
 
 
@@ -93,7 +93,7 @@ def _candidates(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFr
         & (room >= least_overlap(size + min_size, of_both_sizes))
     ).withColumnsRenamed({"set": "other", "size": "other_size", "commoner": "other_commoner"})
     matched = (
-        skew_join(as_smaller, as_larger, ["element"])
+        pair_join(as_smaller, as_larger, ["element"])
         .where((size < other_size) | ((size == other_size) & (F.col("set") < F.col("other"))))
         .where(reaches(size, size, other_size, threshold))
         .groupBy("set", "other", size, other_size)

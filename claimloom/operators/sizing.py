@@ -1,5 +1,7 @@
 """Checks of how large a DataFrame is, from Catalyst's statistics and without running a job."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,16 @@ _LEAST_SPLIT_BYTES = 4 * 2**20
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that `rows` is computed from; huge if it is not known."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    """The stored size of the tables that `rows` is computed from; huge if it is not known."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(str(source.stats().sizeInBytes())) for source in sources.values())
+
+
+def may_outgrow_sources(rows: DataFrame) -> bool:
+    """Whether `rows` comes through a step that can multiply rows, such as a join."""
+    plan = rows._jdf.queryExecution().analyzed().treeString()
+    return bool(re.search(r"(?m)^[ :+-]*(Generate|Join (?!LeftSemi|LeftAnti))", plan))
 
 
 def is_small(rows: DataFrame, counted: int | None = None) -> bool:

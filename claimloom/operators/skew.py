@@ -5,13 +5,14 @@ a large share of a table. Hot keys are found on a sample. Which keys count as ho
 rows are divided among tasks, never what the result is.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.sizing import is_small, shuffle_partitions
-from claimloom.sources.storage import materialize_and_measure
+from claimloom.operators.sizing import is_small, may_outgrow_sources, shuffle_partitions
+from claimloom.sources.storage import materialize_and_measure, materialize_as_table
 
 HOT_KEY_SETTING = "spark.claimloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
@@ -20,7 +21,10 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_PER_HOT_KEY = 100
 # A key is not hot if this many of its size make no more than a task's even share of the rows.
 _KEYS_PER_TASK = 4
+# Forming a pair costs far less than shuffling a row, so this many pairs count as one row.
+_PAIRS_PER_ROW = 2.5
 _SALT = "_salt"
+_TILE = ("_tile_row", "_tile_column")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -31,11 +35,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     if is_small(rows):
         return None
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
     # As text, a key has the same digest in a table that holds it in a wider type.
     digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    most_keys = _KEYS_PER_TASK * shuffle_partitions(rows)
+    hot_rows, most_keys = _hot_rows(rows), _KEYS_PER_TASK * shuffle_partitions(rows)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
     # The roll-up adds the count of all sampled rows, which sorts first.
     counts = (
         rows.sample(fraction=fraction, seed=0)
@@ -70,9 +73,12 @@ def skew_join(
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to a `side` of any size that has few rows per key.
 
-    A small side is broadcast. Otherwise hot keys are salted; they are looked for in `rows`, or in
-    `hot_in` if that shows them at less cost.
+    A small side is broadcast; if its sources do not bound its size, it is stored and measured.
+    Otherwise hot keys are salted. They are looked for in `rows`, or in `hot_in` if that shows them
+    at less cost.
     """
+    if is_small(side) and may_outgrow_sources(side):
+        side = materialize_as_table(side)
     if is_small(side):
         return _join(rows, F.broadcast(side), keys, how, nulls_equal)
     hot = hot_keys(rows if hot_in is None else hot_in, keys)
@@ -99,6 +105,37 @@ def join_summary(
     return skew_join(rows, summary, keys, how, nulls_equal=True, hot_in=hot_in)
 
 
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of stored, distinct rows in which both sides may have many rows per key.
+
+    A key is hot by the number of pairs that it forms. Its pairs are divided into a grid of tiles:
+    a left row goes to the tiles of one row of the grid, and a right row to those of one column.
+    """
+    edge = math.isqrt(int(_PAIRS_PER_ROW * _hot_rows(left)))
+    grids, measured = materialize_and_measure(
+        left.groupBy(*keys)
+        .agg(F.count("*").alias("_l"))
+        .join(right.groupBy(*keys).agg(F.count("*").alias("_r")), list(keys))
+        .where(F.col("_l").cast("double") * F.col("_r") > edge**2)
+        .select(*keys, F.array(*(F.ceil(F.col(n) / edge) for n in ("_l", "_r"))).alias("_grid")),
+        keys=F.count("*"),
+    )
+    if not measured["keys"]:
+        return left.join(right, list(keys))
+
+    def tiled(side: DataFrame, own_axis: int) -> DataFrame:
+        placed = join_summary(side, grids, keys, "left")
+        for axis, name in enumerate(_TILE):
+            count = F.coalesce(F.col("_grid")[axis], F.lit(1))
+            one = F.array(F.pmod(F.xxhash64(*side.columns), count))
+            every = F.sequence(F.lit(0), count - 1)
+            placed = placed.withColumn(name, F.explode(one if axis == own_axis else every))
+        # A tile is little input for much work, so adaptive execution must not merge the tasks.
+        return placed.drop("_grid").repartition(shuffle_partitions(side), *keys, *_TILE)
+
+    return tiled(left, 0).join(tiled(right, 1), [*keys, *_TILE]).drop(*_TILE)
+
+
 def salted_join(
     rows: DataFrame,
     side: DataFrame,
@@ -126,6 +163,10 @@ def salted_join(
     return _join(rows, side, keys, how, nulls_equal).drop(_SALT)
 
 
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_equal: bool
 ) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from claimloom.domain import CLAIM_KEY, LINE_KEY
 from claimloom.functions.lines import has_real_member
-from claimloom.operators.ordered import greatest_of, least_of, row_count, with_preceding
+from claimloom.operators.ordered import least_of, row_count, sum_of, with_preceding
 from claimloom.operators.rollup import first_line
 from claimloom.operators.similarity import jaccard, least_overlap, reaches
-from claimloom.operators.skew import skew_join
+from claimloom.operators.skew import join_summary, pair_join, skew_join
 from claimloom.sources.storage import materialize
 from claimloom.sources.tables import read_table
 
@@ -25,6 +25,8 @@ _SAME_SERVICE = (
     "paid",
 )
 _PARTIES = ("member_id", "providerid")
+_PATTERN = (*_PARTIES, "day", "procedures")
+_LARGE_UNIT = 64
 _RANKED_PROCEDURES = 200
 
 
@@ -62,31 +64,35 @@ def nearly_repeated_claims(
 ) -> DataFrame:
     """Each claim that resembles earlier ones of its member and provider, with the closest.
 
-    Claims are never compared in pairs. Those with equal parties, day and procedures share a
-    *pattern*, and only patterns are compared. Each claim is then filed under every pattern like
-    its own, and a running count and maximum per pattern give its candidates and the best of them.
+    Claims are compared as *units*: a single claim, or all of the many that have equal parties, day
+    and procedures. A pair of units is formed once and summed up where it is formed. Only if the
+    claims of two units alternate in time, which takes a large one, is the pair kept; their claims
+    are then counted off against each other by a running total.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*_PARTIES, "day", "procedures")), 256))
-    close = _close_to_another(materialize(_comparable_claims(lines)), max_days)
-    claims = materialize(close.withColumn("pattern", digest))
-    patterns = claims.select("pattern", *_PARTIES, "day", "procedures").dropDuplicates(["pattern"])
-    links = _similar_patterns(patterns, min_similarity, max_days).union(
-        patterns.select("pattern", "pattern", F.lit(1.0))
+    close = materialize(_close_to_another(materialize(_comparable_claims(lines)), max_days))
+    claims = materialize(_with_units(close))
+    units = claims.groupBy("unit").agg(
+        F.count("*").alias("claims"),
+        F.max(LINE_KEY).alias("last"),
+        F.min_by(F.struct("claimid", *_PATTERN), LINE_KEY).alias("first"),
     )
-    filed = materialize(
-        skew_join(claims.select("pattern", *CLAIM_KEY, LINE_KEY), links, ["pattern"])
+    units = materialize(units.select("unit", "claims", "last", "first.*"))
+    alternating = F.when(F.col("other.last") > F.col("unit"), F.col("other.unit"))
+    links = materialize(
+        _similar_units(units, min_similarity, max_days)
+        .groupBy("unit", alternating.alias("like"))
+        .agg(F.sum("other.claims").alias("count"), F.max("closeness").alias("closeness"))
+        .union(units.select("unit", "unit", "claims", _closeness(F.lit(1.0), F.struct("*"))))
     )
-    closeness = F.struct("similarity", F.bitwise_not(LINE_KEY), "claimid")
-    earlier = {"candidate_count": row_count(), "closest": greatest_of(closeness)}
+    linked = materialize(skew_join(claims.select("unit", *CLAIM_KEY, LINE_KEY), links, ["unit"]))
+    of_that_unit = {"count": sum_of((F.col("unit") == F.col("like")).cast("long"))}
+    counted = with_preceding(linked.dropna(subset="like"), ["like"], [LINE_KEY], of_that_unit)
     return (
-        with_preceding(filed, ["like"], [LINE_KEY], earlier)
-        .where((F.col("like") == F.col("pattern")) & (F.col("candidate_count") > 0))
-        .select(
-            *CLAIM_KEY,
-            F.col("closest.claimid").alias("earlier_claimid"),
-            "closest.similarity",
-            "candidate_count",
-        )
+        counted.unionByName(linked.where(F.isnull("like")))
+        .where(F.col("count") > 0)
+        .groupBy(*CLAIM_KEY)
+        .agg(F.max("closeness").alias("closest"), F.sum("count").alias("candidate_count"))
+        .select(*CLAIM_KEY, "closest.earlier_claimid", "closest.similarity", "candidate_count")
     )
 
 
@@ -116,13 +122,33 @@ def _close_to_another(claims: DataFrame, max_days: int) -> DataFrame:
     return skew_join(claims, busy_days, [*_PARTIES, "day"], "left_semi")
 
 
-def _similar_patterns(patterns: DataFrame, threshold: Fraction, max_days: int) -> DataFrame:
-    """Each `pattern` with every other one that it is `like`, and their `similarity`.
+def _with_units(claims: DataFrame) -> DataFrame:
+    """Add each claim's `unit`, which is named by its lowest line key."""
+    large = (
+        claims.groupBy(*_PATTERN)
+        .agg(F.min(LINE_KEY).alias("unit"), F.count("*").alias("claims"))
+        .where(F.col("claims") >= _LARGE_UNIT)
+    )
+    joined = join_summary(claims, large.drop("claims"), _PATTERN, "left")
+    return joined.withColumn("unit", F.coalesce("unit", LINE_KEY))
+
+
+def _closeness(similarity: Column, unit: Column) -> Column:
+    """Greater for a more similar unit, and then for an earlier one."""
+    return F.struct(
+        similarity.alias("similarity"),
+        F.bitwise_not(unit["unit"]).alias("age"),
+        unit["claimid"].alias("earlier_claimid"),
+    )
+
+
+def _similar_units(units: DataFrame, threshold: Fraction, max_days: int) -> DataFrame:
+    """Each `unit` with every similar `other` one that starts before its last claim, once.
 
-    Similar sets must share one of their few rarest procedures (prefix filtering), so patterns
-    meet only on those, and only within neighbouring stretches of days.
+    Similar sets must share one of their few rarest procedures (prefix filtering), so units meet
+    only on the first of those that they share, and only within neighbouring stretches of days.
     """
-    entries = materialize(_by_rarest_procedures(patterns, threshold))
+    entries = materialize(_by_rarest_procedures(units, threshold))
 
     def stretch(offset: int) -> Column:
         return F.floor((F.col("day") + offset) / (2 * max_days + 1))
@@ -131,33 +157,28 @@ def _similar_patterns(patterns: DataFrame, threshold: Fraction, max_days: int) -
     probes = entries.withColumn(
         "stretch", F.explode(F.sequence(stretch(-max_days), stretch(max_days)))
     )
-    index = entries.withColumn("stretch", stretch(0)).select(
-        *keys, F.struct("pattern", "day", "procedures").alias("other")
-    )
+    other = F.struct("unit", "claims", "last", "claimid", "day", "procedures").alias("other")
+    index = entries.withColumn("stretch", stretch(0)).select(*keys, other)
     shared = F.array_size(F.array_intersect("procedures", "other.procedures"))
     size, other_size = F.array_size("procedures"), F.array_size("other.procedures")
-    similar = (
-        skew_join(probes, index, keys)
-        .where(F.col("pattern") < F.col("other.pattern"))
+    return (
+        pair_join(probes, index, keys)
+        .where((F.col("other.unit") != F.col("unit")) & (F.col("other.unit") < F.col("last")))
         .where(F.abs(F.col("day") - F.col("other.day")) <= max_days)
         .where(reaches(F.least(size, other_size), size, other_size, threshold))
+        .where(~F.arrays_overlap("rarer", "other.procedures"))
         .where(reaches(shared, size, other_size, threshold))
+        .withColumn("closeness", _closeness(jaccard(shared, size, other_size), F.col("other")))
     )
-    both_ways = [
-        F.struct(F.col(one).alias("pattern"), F.col(other).alias("like"))
-        for one, other in (("pattern", "other.pattern"), ("other.pattern", "pattern"))
-    ]
-    similarity = jaccard(shared, size, other_size).alias("similarity")
-    return similar.select(F.inline(F.array(*both_ways)), similarity).distinct()
 
 
-def _by_rarest_procedures(patterns: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pattern under so many of its rarest procedures, as `code`, that a similar one has one.
+def _by_rarest_procedures(units: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each unit under so many of its rarest procedures, as `code`, that a similar one has one.
 
-    Any fixed order of procedures finds all similar patterns. It is enough to rank the commonest,
-    which would bring many dissimilar patterns together, and to put all others before them.
+    Any fixed order of procedures finds all similar units. It is enough to rank the commonest,
+    which would bring many dissimilar units together, and to put all others before them.
     """
-    counts = patterns.select(F.explode("procedures").alias("code")).groupBy("code").count()
+    counts = units.select(F.explode("procedures").alias("code")).groupBy("code").count()
     commonest = counts.orderBy(F.desc("count"), "code").limit(_RANKED_PROCEDURES)
     ranking = commonest.agg(F.sort_array(F.collect_list(F.struct("count", "code")))["code"])
 
@@ -167,5 +188,7 @@ def _by_rarest_procedures(patterns: DataFrame, threshold: Fraction) -> DataFrame
     size = F.array_size("procedures")
     rarest_first = F.sort_array(F.transform("procedures", ranked))["code"]
     rarest = F.slice(rarest_first, 1, (size - least_overlap(size, threshold) + 1).cast("int"))
-    with_ranking = patterns.withColumn("ranking", ranking.scalar())
-    return with_ranking.select(*patterns.columns, F.explode(rarest).alias("code"))
+    with_ranking = units.withColumn("ranking", ranking.scalar())
+    listed = with_ranking.select(*units.columns, rarest.alias("rarer"))
+    entries = listed.select("*", F.posexplode("rarer").alias("place", "code"))
+    return entries.withColumn("rarer", F.slice("rarer", 1, F.col("place"))).drop("place")

@@ -3,7 +3,10 @@
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from claimloom.plans.quality.answers import line_outcomes
 from claimloom.plans.spend.benchmarks import relative_weights
 from claimloom.plans.spend.groups import repriced_claims
 from claimloom.plans.spend.trends import complete_months, cost_change_factors, lag_triangle
+from claimloom.sources.storage import scratch_space, shared_folder
 from tests.rows import DAY, FIXED_TABLES, NOON, answer, line, table, values
 
 _KEYS = count()
@@ -59,6 +63,28 @@ def test_near_duplicates_need_seven_tenths_within_three_days(spark):
     assert values(found) == [("copy", "original", 1.0, 2), ("just enough", "original", 0.7, 1)]
 
 
+def test_alternating_copies_of_similar_claims_are_counted_like_single_ones(any_spark):
+    kinds = Random(0).choices(["abcd", "abc", "abcde", "abcdf", "xyz"], [9, 9, 1, 1, 1], k=200)
+    rows = [service(claimid=f"{n:03}", hcpcs=code) for n, kind in enumerate(kinds) for code in kind]
+    expected = []
+    for n, kind in enumerate(map(set, kinds)):
+        earlier = [(len(kind & set(k)) / len(kind | set(k)), -m) for m, k in enumerate(kinds[:n])]
+        if similar := [candidate for candidate in earlier if candidate[0] >= 0.7]:
+            expected.append((f"{n:03}", f"{-max(similar)[1]:03}", max(similar)[0], len(similar)))
+    assert values(nearly_repeated_claims(lines_of(any_spark, rows)).drop("member_id")) == expected
+
+
+def test_a_thousand_similar_claims_store_no_pairs(spark):
+    claims = map(str, range(1000))
+    rows = [service(claimid=own, hcpcs=code) for own in claims for code in (*"abcdefghi", own)]
+    shared = Path(shared_folder(spark))
+    with scratch_space(spark):
+        counts = values(nearly_repeated_claims(lines_of(spark, rows)), "candidate_count")
+        stored = [pq.read_table(folder).num_rows for folder in shared.glob("scratch-*/table-*")]
+    assert counts == [(n,) for n in range(1, 1000)]
+    assert max(stored) <= 4 * 1000
+
+
 def test_days_of_admission_and_discharge_are_outside_a_stay(spark):
     def stay(claimid, first, last):
         dates = {"claim_fromdate": DAY + timedelta(first), "claim_todate": DAY + timedelta(last)}

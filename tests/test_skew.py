@@ -14,7 +14,8 @@ from claimloom.operators.ordered import (
     with_preceding_in_slices,
 )
 from claimloom.operators.sizing import SMALL_TABLE_SETTING
-from claimloom.operators.skew import hot_keys, join_summary, null_safe_join, skew_join
+from claimloom.operators.skew import hot_keys, join_summary, null_safe_join, pair_join, skew_join
+from claimloom.session import with_settings
 from tests.rows import values
 
 
@@ -53,6 +54,30 @@ def test_join_spreads_a_hot_key(unmerged):
     assert largest_task(joined) < 1000
 
 
+def test_more_than_a_thousand_hot_keys_are_all_found(unmerged):
+    rows = unmerged.range(0, 1100 * 25, numPartitions=4).selectExpr("id % 1100 AS key")
+    with with_settings(unmerged, {"spark.sql.shuffle.partitions": "300"}):
+        assert rows.where(~hot_keys(rows, ["key"])).isEmpty()
+
+
+def test_pairs_of_one_key_are_spread_and_formed_once(unmerged):
+    left = unmerged.range(130).selectExpr("if(id < 100, 0, id) AS key", "id AS a")
+    right = left.withColumnRenamed("a", "b")
+    pairs = pair_join(left, right, ["key"])
+    assert values(pairs) == values(left.join(right, "key"))
+    assert largest_task(pairs) < 1000
+
+
+def test_side_that_outgrows_its_small_source_is_not_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "20000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(100).toDF("key")
+    side = rows.selectExpr("key", "explode(sequence(1, 200)) AS n")
+    skew_join(rows, side.withColumn("value", F.xxhash64("key", "n")), ["key"]).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_running_totals_spread_a_hot_key(unmerged):
     rows = third_is_hot(unmerged).withColumn("place", F.monotonically_increasing_id())
     ranked = with_preceding(rows, ["key"], ["place"], {"rank": row_count()})
