@@ -1,8 +1,10 @@
 """Stream jobs on arriving answers of the grouper."""
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from claimloom.domain import KEY_LIST, LINE_KEY, NOT_PROCESSED
 from claimloom.functions.columns import money_sum, or_else, ratio
@@ -10,12 +12,16 @@ from claimloom.functions.dates import utc_date
 from claimloom.functions.lines import is_processed
 from claimloom.functions.parsing import PAYMENT, readable
 from claimloom.operators.describe import with_group_facts
-from claimloom.operators.listings import ANSWER_ORDER, GROUP_LIST, LISTING_ORDER, listings
-from claimloom.sources.storage import materialize, output_folder
+from claimloom.operators.listings import ANSWER_ORDER, GROUP_LIST, listings
+from claimloom.operators.unpack import ITEM_NO
+from claimloom.sources.storage import output_folder
 from claimloom.sources.tables import read_table
+from claimloom.streaming import counted_listings
 from claimloom.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, replay, start_updates
 from claimloom.streaming.live_table import DeliveryLog, LiveTable
 
+cloudpickle.register_pickle_by_value(counted_listings)
+
 _COUNTED_LISTS = {**GROUP_LIST, "payment": "itemtotalpayment"}
 _VERDICT = (*ANSWER_ORDER, "claimprocessedflag")
 
@@ -40,29 +46,37 @@ def start_group_totals(
 ) -> StreamingQuery:
     """Count every key with its newest listing, and take back the listing that it replaces.
 
-    A streaming aggregate cannot take rows back, so the counted listings are kept in a table.
+    The counted listings are Spark's state, and a delivery emits only what it moves between groups.
+    Keys that differ in no more than two final digits share an entry of the state. That is at most
+    111 keys, and usually all those of a claim.
     """
-    spark = answers.sparkSession
-    counted = LiveTable(spark, f"{output_dir}/listings", [LINE_KEY])
-    totals = _totals(spark, output_dir)
-
-    def on_delivery(arrived: DataFrame, delivery: int) -> None:
-        incoming = materialize(arrived.groupBy(LINE_KEY).agg(F.max("listing").alias("listing")))
-        held = counted.before(delivery, incoming)
-        held = held.select(LINE_KEY, F.col("listing").alias("replaced"))
-        wins = or_else(F.col("listing") > F.col("replaced"), True)
-        winners = counted.write(incoming.join(held, LINE_KEY, "left").where(wins), delivery)
-        movements = _movement(winners, "listing", 1).union(_movement(winners, "replaced", -1))
-        totals.write(_add_up(movements), delivery)
-
-    listing = F.struct(
-        *LISTING_ORDER,
+    arriving = listings(answers, _COUNTED_LISTS).select(
+        F.col(LINE_KEY).alias("key"),
+        F.unix_micros("grouped_at").alias("micros"),
+        "result_id",
+        ITEM_NO,
         or_else("finalgroup", NOT_PROCESSED).alias("finalgroup"),
-        readable("payment", PAYMENT).alias("payment"),
+        (or_else(readable("payment", PAYMENT), 0) * 100).cast("long").alias("cents"),
+    )
+    movements = (
+        arriving.mapInPandas(counted_listings.newest_of_batches, arriving.schema)
+        .withColumn("entry", F.regexp_replace("key", r"[0-9]{1,2}\z", ""))
+        .groupBy("entry")
+        .applyInPandasWithState(
+            counted_listings.move_totals,
+            counted_listings.MOVEMENT_SCHEMA,
+            counted_listings.STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+        .withColumn("payment", F.col("cents").cast("decimal(20,0)") / 100)
     )
-    arriving = listings(answers, _COUNTED_LISTS)
-    arriving = arriving.select(LINE_KEY, listing.alias("listing"))
-    return start_updates(arriving, on_delivery, output_dir, trigger)
+    totals = _totals(answers.sparkSession, output_dir)
+
+    def on_delivery(moved: DataFrame, delivery: int) -> None:
+        totals.write(_add_up(moved), delivery)
+
+    return start_updates(movements, on_delivery, output_dir, trigger, "append")
 
 
 def read_group_totals(spark: SparkSession, output_dir: str, group_codes: DataFrame) -> DataFrame:
@@ -82,14 +96,6 @@ def _add_up(movements: DataFrame) -> DataFrame:
     )
 
 
-def _movement(winners: DataFrame, column: str, sign: int) -> DataFrame:
-    return winners.where(F.isnotnull(column)).select(
-        f"{column}.finalgroup",
-        F.lit(sign).alias("line_count"),
-        (sign * F.col(f"{column}.payment")).alias("payment"),
-    )
-
-
 def stream_refusal_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimloom.operators.sizing import source_bytes
+from claimloom.session import with_settings
 from claimloom.sources.stored_table import StoredTable
 from claimloom.sources.tables import read_table, table_path, table_schema
 
@@ -22,16 +24,31 @@ _ARRIVAL_TIME = {
     "grouped_claims": "grouped_at",
 }
 _BYTES_PER_FILE = 2**20
+_DELIVERY_BYTES_PER_CORE = 256 * 2**20
+
+# State is never dropped, so it is kept on disk, and only its changes are uploaded per delivery.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+# A query copies the settings as it starts, so another start must not put them back meanwhile.
+_STARTING = Lock()
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, table: str, files_per_delivery: int | None = None
+    spark: SparkSession, folder: str, table: str, delivery_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, read by the declared schema of `table`."""
+    """The Parquet files that arrive in a folder, read by the declared schema of `table`.
+
+    A delivery is one file, or several within `delivery_bytes`, by default 256 MiB for each core.
+    That bounds the work that a stop loses, however large the backlog is.
+    """
+    limit = delivery_bytes or _delivery_bytes(spark)
     reader = spark.readStream.schema(table_schema(table))
-    if files_per_delivery is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    return reader.parquet(folder)
+    return reader.option("maxBytesPerTrigger", limit).parquet(folder)
 
 
 def replay(
@@ -42,10 +59,11 @@ def replay(
     columns: Sequence[str] = ("*",),
     deliveries: int = 3,
 ) -> DataFrame:
-    """Some `columns` of a stored table as a stream of several deliveries, to catch a job up.
+    """Some `columns` of a stored table as a stream, to catch a job up.
 
-    A table of enough files is read where it lies. One of fewer is first copied to `output_dir`
-    in files by time of arrival; a restart finds and uses that copy.
+    A small table comes in about that many `deliveries`, and a large one in as many as the bound of
+    `arriving_files` takes. A table of enough files is read where it lies. One of fewer is first
+    copied to `output_dir` in files by time of arrival; a restart finds and uses that copy.
     """
     rows = read_table(spark, data_dir, table)
     folder, files = table_path(data_dir, table), len(rows.inputFiles())
@@ -56,8 +74,10 @@ def replay(
             files = deliveries * max(1, min(per_delivery, spark.sparkContext.defaultParallelism))
             in_order = rows.repartitionByRange(files, _ARRIVAL_TIME[table], rows.columns[0])
             copy.replace(in_order.select(*columns))
-        (folder,), files = copy.parts.values(), len(copy.read().inputFiles())
-    return arriving_files(spark, folder, table, math.ceil(files / deliveries)).select(*columns)
+        (folder,), rows = copy.parts.values(), copy.read()
+    # Half a file of slack keeps files of unequal size from making one delivery more.
+    share = math.ceil(source_bytes(rows) * (1 / deliveries + 0.5 / max(1, len(rows.inputFiles()))))
+    return arriving_files(spark, folder, table, min(share, _delivery_bytes(spark))).select(*columns)
 
 
 def start_stream(writer: DataStreamWriter, output_dir: str, trigger: Trigger) -> StreamingQuery:
@@ -70,7 +90,13 @@ def start_updates(
     on_delivery: Callable[[DataFrame, int], None],
     output_dir: str,
     trigger: Trigger,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Start a query that hands the rows changed by each delivery, and its number, to a function."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(on_delivery)
-    return start_stream(writer, output_dir, trigger)
+    writer = updates.writeStream.outputMode(mode).foreachBatch(on_delivery)
+    with _STARTING, with_settings(updates.sparkSession, _STATE_ON_DISK):
+        return start_stream(writer, output_dir, trigger)
+
+
+def _delivery_bytes(spark: SparkSession) -> int:
+    return _DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -7,15 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.domain import KEY_LIST, LINE_KEY
 from claimloom.functions.columns import whole_quotient
 from claimloom.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND
-from claimloom.operators.listings import ANSWER_ORDER, line_listings
-from claimloom.operators.skew import skew_join
+from claimloom.operators.listings import ANSWER_ORDER, distinct_answers, line_listings
 from claimloom.sources.storage import output_folder
 from claimloom.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, replay, start_updates
 from claimloom.streaming.live_table import DeliveryLog
 
 _DEADLINE_MICROS = 7 * MICROS_PER_DAY
 _LINE = (LINE_KEY, "providerid", "received_at")
-_LISTING = (LINE_KEY, *ANSWER_ORDER)
+_ANSWER = (*ANSWER_ORDER, KEY_LIST)
 
 
 def stream_answer_latency(
@@ -24,7 +23,7 @@ def stream_answer_latency(
     """Match arriving lines with arriving answers, and report those not answered in seven days."""
     folder = output_folder(spark, output_dir, "stream_answer_latency")
     lines = replay(spark, data_dir, "claim_lines", folder, _LINE)
-    answers = replay(spark, data_dir, "grouped_claims", folder, [*ANSWER_ORDER, KEY_LIST])
+    answers = replay(spark, data_dir, "grouped_claims", folder, _ANSWER)
     start_answer_latency(lines, answers, folder).awaitTermination()
     return read_answer_latency(spark, folder)
 
@@ -35,24 +34,19 @@ def start_answer_latency(
     """Keep every line with its first answer within the deadline, whichever of them arrives first.
 
     An outer join of two streams needs watermarks, drops late rows and holds the last lines back.
-    So both sides are kept in a table, and each delivery is joined to itself and to that table.
+    An inner join needs none. So each line is stored once as it arrives and again with each timely
+    answer, and readers take the first answer that it has.
     """
-    arrivals = DeliveryLog(lines.sparkSession, f"{output_dir}/arrivals")
+    wait = F.unix_micros("grouped_at") - F.unix_micros("received_at")
+    lines = lines.select(*_LINE)
+    timely = (
+        lines.join(line_listings(distinct_answers(answers.select(*_ANSWER)), {}), LINE_KEY)
+        .where(wait.between(0, _DEADLINE_MICROS))
+        .select(*_LINE, F.struct(wait.alias("wait"), "result_id").alias("answer"))
+    )
+    both = timely.unionByName(lines, allowMissingColumns=True)
     matches = _matches(lines.sparkSession, output_dir)
-
-    def on_delivery(arrived: DataFrame, delivery: int) -> None:
-        arrived = arrivals.write(arrived, delivery)
-        new_lines, new_listings = _sides(arrived)
-        old_lines, old_listings = _sides(arrivals.before(delivery, arrived))
-        timely = _timely_answers(new_lines.union(old_lines), new_listings).union(
-            _timely_answers(new_lines, old_listings)
-        )
-        waiting = new_lines.withColumn("answer", F.lit(None))
-        matches.write(_first_answers(timely.union(waiting)), delivery)
-
-    listed = line_listings(answers, {}).select(*_LISTING)
-    both = lines.select(*_LINE).unionByName(listed, allowMissingColumns=True)
-    return start_updates(both, on_delivery, output_dir, trigger)
+    return start_updates(both, matches.write, output_dir, trigger, "append")
 
 
 def read_answer_latency(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -70,19 +64,5 @@ def _matches(spark: SparkSession, output_dir: str) -> DeliveryLog:
     return DeliveryLog(spark, f"{output_dir}/matches", _first_answers)
 
 
-def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_line = F.isnull("result_id")
-    return arrivals.where(is_line).select(*_LINE), arrivals.where(~is_line).select(*_LISTING)
-
-
-def _timely_answers(lines: DataFrame, listings: DataFrame) -> DataFrame:
-    wait = F.unix_micros("grouped_at") - F.unix_micros("received_at")
-    return (
-        skew_join(listings, lines, [LINE_KEY])
-        .where(wait.between(0, _DEADLINE_MICROS))
-        .select(*_LINE, F.struct(wait.alias("wait"), "result_id").alias("answer"))
-    )
-
-
 def _first_answers(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*_LINE).agg(F.min("answer").alias("answer"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.ordered import newest
-from claimloom.operators.skew import null_safe_join
 from claimloom.sources.stored_table import StoredTable
 
 _DELIVERY = "delivery"
@@ -37,16 +36,10 @@ class DeliveryLog:
         """The combined rows. Later deliveries of another writer show once the log is reopened."""
         return self._combine(self._table.read())
 
-    def write(self, rows: DataFrame, delivery: int) -> DataFrame:
-        """Store a delivery's rows, and return them as read back."""
+    def write(self, rows: DataFrame, delivery: int) -> None:
+        """Store a delivery's rows."""
         self._combine_parts_before(delivery)
         self._table.put(str(delivery), rows)
-        return self._table.read([str(delivery)])
-
-    def before(self, delivery: int, arriving: DataFrame) -> DataFrame:
-        """The stored rows of earlier deliveries; if there are none, `arriving` without rows."""
-        earlier = self._parts(range(delivery))
-        return self._table.read(earlier) if earlier else arriving.limit(0)
 
     def _combine_parts_before(self, delivery: int) -> None:
         span = 1
@@ -73,19 +66,9 @@ class LiveTable:
         """The newest row of every key."""
         return self._log.read().drop(_DELIVERY)
 
-    def write(self, rows: DataFrame, delivery: int) -> DataFrame:
-        """Store a delivery's new and changed rows, and return them as read back."""
-        return self._log.write(_stamped(rows, delivery), delivery).drop(_DELIVERY)
-
-    def before(self, delivery: int, arriving: DataFrame) -> DataFrame:
-        """The rows that the keys of `arriving` had before a delivery."""
-        stored = self._log.before(delivery, _stamped(arriving, delivery))
-        touched = null_safe_join(stored, arriving.select(*self._keys), self._keys, "left_semi")
-        return self._newest(touched).drop(_DELIVERY)
+    def write(self, rows: DataFrame, delivery: int) -> None:
+        """Store a delivery's new and changed rows."""
+        self._log.write(rows.withColumn(_DELIVERY, F.lit(delivery).cast("long")), delivery)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return newest(rows, self._keys, [_DELIVERY])
-
-
-def _stamped(rows: DataFrame, delivery: int) -> DataFrame:
-    return rows.withColumn(_DELIVERY, F.lit(delivery).cast("long"))

@@ -83,10 +83,9 @@ def test_stop_between_write_and_commit(spark, tables, data_dir, tmp_path, monkey
     write = DeliveryLog.write
 
     def write_and_stop(log, rows, delivery):
-        written = write(log, rows, delivery)
+        write(log, rows, delivery)
         if delivery == 1:
             raise RuntimeError("stopped on purpose")
-        return written
 
     def run(deliveries):
         for name in inputs:
@@ -157,6 +156,21 @@ def test_replay_takes_several_deliveries_and_can_be_run_again(spark, data_dir, t
         assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == 3
 
 
+def test_state_is_on_disk_and_the_callers_settings_stay(spark, data_dir, tmp_path):
+    lines.stream_line_changes(spark, data_dir, str(tmp_path))
+    assert list(tmp_path.glob("progress/state/*/*/*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_delivery_is_bounded_by_bytes(spark, tmp_path):
+    for key in range(8):
+        write_rows(tmp_path / f"in/{key}.parquet", "claim_lines", [line(key)])
+    two_files = int(2.5 * (tmp_path / "in/0.parquet").stat().st_size)
+    stream = arriving_files(spark, f"{tmp_path}/in", "claim_lines", two_files)
+    lines.start_upload_sessions(stream, f"{tmp_path}/out").awaitTermination()
+    assert len(list(tmp_path.glob("out/progress/commits/[0-9]*"))) == 4
+
+
 def test_table_of_several_files_is_replayed_where_it_lies(spark, tables, data_dir, tmp_path):
     deliver(tmp_path, "line_changes", tables["line_changes"], range(3))
     current = lines.stream_line_changes(spark, str(tmp_path), f"{tmp_path}/out")
@@ -172,6 +186,5 @@ def test_merging_parts_and_repeating_deliveries_keep_the_rows(spark, tmp_path):
         for stored in (live, live, log, log):
             stored.write(rows, delivery)
     assert values(live.read()) == [(None, 2), ("a", 4), ("b", 3)]
-    assert values(live.before(4, rows)) == [("a", 1)]
     assert values(log.read()) == [(None, 0), (None, 2), ("a", 1), ("a", 4), ("b", 3)]
     assert set(StoredTable(spark, f"{tmp_path}/log").parts) == {"3", "4"}
