@@ -21,7 +21,7 @@ from claimloom.plans.patterns import combinations
 from claimloom.plans.preparation import batches, diagnoses, requests
 from claimloom.plans.providers import profiles, ties
 from claimloom.plans.quality import answers, codes, formats, lines
-from claimloom.plans.spend import benchmarks, groups, trends
+from claimloom.plans.spend import benchmarks, groups, rates, trends
 from claimloom.streaming import answers as answer_streams
 from claimloom.streaming import grouping, latency
 from claimloom.streaming import lines as line_streams
@@ -92,6 +92,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Spend": (
         groups.spend_by_group_rollup,
         groups.reprice_claims,
+        rates.budget_neutral_rates,
+        rates.site_of_service_costs,
         trends.service_line_trend,
         trends.price_volume_mix,
         trends.claim_lag_triangle,

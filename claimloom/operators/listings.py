@@ -23,6 +23,7 @@ RECORD_ORDER = ("written_at", "record_id")
 LISTING_ORDER = (*ANSWER_ORDER, ITEM_NO)
 
 GROUP_LIST = {"finalgroup": "itemfinalgroup"}
+LINE_CODES_SETTING = "spark.claimloom.lineCodes"
 
 
 def distinct_answers(answers: DataFrame) -> DataFrame:
@@ -74,5 +75,14 @@ def with_final_group(lines: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def read_grouped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`with_final_group` on the tables of a data folder: the input of most reports."""
-    return with_final_group(*read_tables(spark, data_dir, "claim_lines", "grouped_claims"))
+    """`with_final_group` on the tables of a data folder: the input of most reports.
+
+    If the session names a table that `latest_line_groups` has stored, the groups are taken from
+    there, so that a series of reports unpacks the answers only once.
+    """
+    lines, answers = read_tables(spark, data_dir, "claim_lines", "grouped_claims")
+    stored = spark.conf.get(LINE_CODES_SETTING, None)
+    if stored is None:
+        return with_final_group(lines, answers)
+    groups = spark.read.parquet(stored).select(LINE_KEY, "finalgroup")
+    return lines.join(groups, LINE_KEY, "left").fillna(NOT_PROCESSED, ["finalgroup"])
