@@ -5,6 +5,7 @@ import inspect
 import logging
 import shlex
 from collections.abc import Sequence
+from pathlib import Path
 
 from claimloom.catalog import JOBS, SUBJECTS, purpose
 from claimloom.grouper.program import GrouperProgram
@@ -35,6 +36,11 @@ def _run_job(given: argparse.Namespace) -> None:
         "output_dir": given.output_dir,
         "program": _program(given),
         "schema": given.schema,
+        "layout": given.layout,
+        "request_schema": given.request_schema,
+        "request_layout": given.request_layout,
+        "claim_fields": given.claim_field,
+        "lookup_dir": given.lookup_dir,
         "strict": given.strict,
         "descriptions": given.descriptions,
     }
@@ -73,6 +79,10 @@ def _load_files(given: argparse.Namespace) -> None:
     print(f"{loaded.table.count()} rows loaded, {damaged} quarantined")
 
 
+def _file_text(path: str) -> str:
+    return Path(path).read_text(encoding="utf-8-sig")
+
+
 def _option(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not (name and equals):
@@ -97,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     switch = argparse.BooleanOptionalAction
     some.add_argument("--output-dir", help="folder for the tables that the job stores")
     some.add_argument("--schema", type=read_schema, help="schema file to replace the standard one")
+    some.add_argument("--layout", type=_file_text, help="answer layout that goes with the schema")
+    some.add_argument("--request-schema", type=read_schema, help="schema file of the requests")
+    some.add_argument("--request-layout", type=_file_text, help="layout file of the requests")
+    some.add_argument("--claim-field", action="append", help="answer field to repeat on its lines")
+    some.add_argument("--lookup-dir", help="folder with the descriptions as CSV files")
     some.add_argument("--strict", action=switch, help="fail on bad data instead of reporting it")
     some.add_argument("--descriptions", action=switch, help="add descriptions to the codes")
 

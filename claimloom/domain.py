@@ -17,7 +17,6 @@ CODE_COLUMNS = tuple(CODE_LISTS)
 
 # Limits of the grouper and of its request layout.
 MAX_ANSWERED_LINES = 450
-REQUEST_LINE_SLOTS = 999
 MAX_DIAGNOSES = 24
 
 # Values that the grouper's formats and the reports give a fixed meaning.

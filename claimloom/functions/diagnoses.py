@@ -1,5 +1,6 @@
 """Diagnoses and their present-on-admission (POA) flags, held in numbered columns."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -25,6 +26,12 @@ def numbered_columns(
     return {number: name for number, name in wanted.items() if name in columns}
 
 
+def diagnosis_columns(columns: Collection[str]) -> list[str]:
+    """All numbered diagnosis and flag columns, also those beyond what a request has room for."""
+    numbered = re.compile(rf"({DIAGNOSIS_PREFIX}|{POA_PREFIX})\d+")
+    return [name for name in columns if numbered.fullmatch(name)]
+
+
 def recognized_poa(raw: ColumnOrName) -> Column:
     """The flag that a raw value stands for; null if it stands for none."""
     raw = as_column(raw).cast("string")

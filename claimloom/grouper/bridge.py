@@ -1,11 +1,13 @@
 """The step from a DataFrame of requests to a DataFrame of the grouper's answers."""
 
-import os
+import json
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from functools import partial
-from urllib.parse import urlparse
+from hashlib import sha256
+from pathlib import Path
 
-from pyspark import cloudpickle
+import pyarrow as pa
+from pyspark import Accumulator, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,11 +22,11 @@ from claimloom.grouper.program import (
     REQUEST_LAYOUT,
     GrouperProgram,
     answer_partition,
+    fingerprint_records,
 )
 from claimloom.sources.files import Folder
-from claimloom.sources.layouts import render_layout
+from claimloom.sources.layouts import check_layout, render_layout
 from claimloom.sources.schema_files import full_answer_schema, request_schema
-from claimloom.sources.storage import shared_folder
 
 cloudpickle.register_pickle_by_value(task_code)
 
@@ -36,29 +38,33 @@ def run_grouper(
     answer_layout: str | None = None,
     *,
     isolate_crashes: bool = False,
+    sent: Accumulator | None = None,
 ) -> DataFrame:
     """Send all columns of `requests` through the program, a partition at a time.
 
     The answers have the full layout, unless both the text of another layout and the schema to
-    read it by are given. Every action on the result runs the program again, so store it first.
-    Streams are accepted too.
+    read it by are given. A layout that does not match its schema is refused at once. Every action
+    on the result runs the program again, so store it first. Streams are accepted too.
 
-    A crash of the program fails the task. With `isolate_crashes`, the claims that cause it are
-    searched for instead, and each gives a row with only `failed_request` and `failure` filled.
+    A run that crashes or does not answer each claim fails the task. With `isolate_crashes`, the
+    claims that cause it are searched for instead, and each gives a row with only `failed_request`
+    and `failure` filled. Storing the result adds the `requests_fingerprint` to `sent`.
     """
     if requests.columns != request_schema().names and not program.is_given(REQUEST_LAYOUT):
         raise ValueError("records are read by position, so these columns need a request layout")
-    has_layout = answer_layout is not None or program.is_given(ANSWER_LAYOUT)
-    if has_layout != (answer_schema is not None):
+    if answer_layout is not None:
+        program = program.with_file(ANSWER_LAYOUT, answer_layout)
+    if program.is_given(ANSWER_LAYOUT) != (answer_schema is not None):
         raise ValueError("an answer schema and an answer layout must be given together")
     schema = answer_schema or full_answer_schema()
-    program = _with_layouts(program, answer_layout if has_layout else render_layout(schema))
-    if program.exchange_dir is None and not hasattr(os, "memfd_create"):
-        program = replace(program, exchange_dir=_mounted_shared_folder(requests))
+    for option, declared in ((REQUEST_LAYOUT, requests.schema), (ANSWER_LAYOUT, schema)):
+        if not program.is_given(option):
+            layout = render_layout(declared, for_input=option == REQUEST_LAYOUT)
+            program = program.with_file(option, layout)
+        elif (layout := _layout_text(program, option)) is not None:
+            check_layout(layout, declared)
 
-    if KEY_LIST in requests.columns:
-        requests = requests.withColumn(KEY_LIST, escape_keys(KEY_LIST))
-    records = requests.select(record_text(requests.schema).alias("record"))
+    records = _records(requests)
     if program.error_log_dir:
         logs = Folder(requests.sparkSession, program.error_log_dir)
         program = replace(program, error_log_dir=logs.uri)
@@ -67,30 +73,49 @@ def run_grouper(
         records = records if records.isStreaming else records.sortWithinPartitions("record")
 
     fields = [T.StructField(f.name, f.dataType, True, f.metadata) for f in schema]
-    task = partial(
-        answer_partition,
-        program=program,
-        schema=to_arrow_schema(T.StructType(fields)),
-        isolate=isolate_crashes,
-    )
+    arrow_schema = to_arrow_schema(T.StructType(fields))
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = batches if sent is None else fingerprint_records(batches, sent)
+        return answer_partition(batches, program, arrow_schema, isolate_crashes)
+
     if isolate_crashes:
         fields += [T.StructField(name, T.StringType()) for name in FAILURE_COLUMNS]
-    answers = records.mapInArrow(task, T.StructType(fields))
-    if KEY_LIST in schema.names:
-        keys = unescape_keys(KEY_LIST).alias(KEY_LIST, metadata=schema[KEY_LIST].metadata)
-        answers = answers.withColumn(KEY_LIST, keys)
-    return answers
+    restored = {
+        field.name: unescape_keys(field.name).alias(field.name, metadata=field.metadata)
+        for field in schema
+        if field.name.lower() == KEY_LIST
+    }
+    return records.mapInArrow(task, T.StructType(fields)).withColumns(restored)
 
 
-def _with_layouts(program: GrouperProgram, answer_layout: str | None) -> GrouperProgram:
-    files = {REQUEST_LAYOUT: render_layout(request_schema(), for_input=True), **program.files}
-    if answer_layout is not None:
-        files[ANSWER_LAYOUT] = answer_layout
-    return replace(program, files=files)
+def requests_fingerprint(requests: DataFrame) -> int:
+    """A number that changes with the content of any request. Nothing is sent to find it."""
+    total = requests.sparkSession.sparkContext.accumulator(0)
+    records = _records(requests)
+    hashed = records.mapInArrow(lambda batches: fingerprint_records(batches, total), records.schema)
+    hashed.write.format("noop").mode("append").save()
+    return total.value
+
+
+def settings_fingerprint(
+    program: GrouperProgram, answer_schema: T.StructType, answer_layout: str | None
+) -> str:
+    """A digest of all that decides the answers apart from the requests."""
+    layouts = [_layout_text(program, option) for option in (REQUEST_LAYOUT, ANSWER_LAYOUT)]
+    settings = [program.command, dict(program.options), dict(program.files), layouts]
+    described = [*settings, answer_schema.simpleString(), answer_layout]
+    return sha256(json.dumps(described, default=str, sort_keys=True).encode()).hexdigest()
+
+
+def _records(requests: DataFrame) -> DataFrame:
+    escaped = {name: escape_keys(name) for name in requests.columns if name.lower() == KEY_LIST}
+    return requests.withColumns(escaped).select(record_text(requests.schema).alias("record"))
 
 
-def _mounted_shared_folder(rows: DataFrame) -> str:
-    folder = urlparse(shared_folder(rows.sparkSession))
-    if folder.scheme not in ("", "file"):
-        raise ValueError("this system has no files in memory, so the program needs an exchange_dir")
-    return folder.path
+def _layout_text(program: GrouperProgram, option: str) -> str | None:
+    """The layout that the program will get; None if it is a file that only the executors have."""
+    if option not in program.options:
+        return program.files.get(option)
+    path = Path(str(program.options[option]))
+    return path.read_text(encoding="utf-8-sig", errors="replace") if path.is_file() else None

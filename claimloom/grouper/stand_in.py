@@ -23,7 +23,7 @@ def stand_in_grouper(procedure_groups: DataFrame, **settings: object) -> Grouper
     if len(rules) > MAX_RULES:
         raise ValueError(f"the stand-in grouper takes at most {MAX_RULES} rules")
     rule_file = io.StringIO()
-    csv.writer(rule_file).writerows(rules)
+    csv.writer(rule_file).writerows(sorted(rules))
     python = procedure_groups.sparkSession.sparkContext.pythonExec
     script = (resources.files(__package__) / "stand_in_program.py").read_text(encoding="utf-8")
     return GrouperProgram(

@@ -1,8 +1,8 @@
 """Grouping submitted claims so that each answer can be traced to its submission.
 
 A resent claim has the same keys as the first one, so keys cannot tell submissions apart. The
-submission id travels in the account number, which the grouper echoes and does not use. That
-spares a join between requests and answers.
+submission id travels in front of the account number, which the grouper echoes and does not use.
+That spares a join between requests and answers.
 """
 
 from collections.abc import Sequence
@@ -30,21 +30,20 @@ def answer_submissions(
 ) -> DataFrame:
     """The `submission_id` and the `wanted` answer fields of each submission; see `run_grouper`."""
     fields = request_schema().names
-    requests = submitted.withColumn(_CARRIER, F.col("submission_id")).select(*fields)
-    schema = answer_schema_of(_CARRIER, *wanted)
+    tagged = F.concat_ws(" ", "submission_id", _CARRIER)
+    requests = submitted.withColumn(_CARRIER, tagged).select(*fields)
+    schema = answer_schema_of(*dict.fromkeys([*wanted, _CARRIER]))
     answers = run_grouper(
         requests, program, schema, render_layout(schema), isolate_crashes=isolate_crashes
     )
     echoed = F.col(_CARRIER)
     if isolate_crashes:
         echoed = F.coalesce(echoed, F.get(record_fields("failed_request"), fields.index(_CARRIER)))
-    return answers.select(echoed.cast("long").alias("submission_id"), "*").drop(_CARRIER)
-
-
-def echoed_submissions(submitted: DataFrame, program: GrouperProgram) -> DataFrame:
-    """Each submission's request fields, but for the account number, as the program returns them."""
-    echoed = [name for name in request_schema().names if name != _CARRIER]
-    return answer_submissions(submitted, program, echoed)
+    parts = F.split(echoed, " ", 2)
+    traced = answers.select(parts[0].cast("long").alias("submission_id"), "*")
+    if _CARRIER not in wanted:
+        return traced.drop(_CARRIER)
+    return traced.withColumn(_CARRIER, F.get(parts, 1))
 
 
 def submission_lines(submitted: DataFrame, program: GrouperProgram) -> DataFrame:

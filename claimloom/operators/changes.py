@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.domain import LINE_KEY
+from claimloom.functions.diagnoses import diagnosis_columns
 from claimloom.operators.ordered import newest
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -20,7 +21,11 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """The lines after `winning_changes`. Applying the same changes again changes nothing."""
+    """The lines after `winning_changes`. Applying the same changes again changes nothing.
+
+    If one side has more diagnoses than the other, all are kept.
+    """
     untouched = lines.join(winners.select(LINE_KEY), LINE_KEY, "left_anti")
-    new_lines = winners.where(~is_deletion()).select(*lines.columns)
-    return untouched.select(*lines.columns).unionByName(new_lines)
+    further = [name for name in diagnosis_columns(winners.columns) if name not in lines.columns]
+    both = untouched.unionByName(winners.where(~is_deletion()), allowMissingColumns=True)
+    return both.select(*lines.columns, *further)

@@ -23,14 +23,18 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def changed_fields(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """One row per shared `key` and `field_name` whose `old_value` and `new_value` differ."""
+    """One row per `key` and `field_name` whose `old_value` and `new_value` differ.
+
+    A key that only one side has gives a single row in which these three are null.
+    """
     fields = [name for name in old.columns if name != key]
     texts = F.expr(f"array({', '.join(f'string({sql_name(name)})' for name in fields)})")
     before = old.select(key, texts.alias("old_value"))
     after = new.select(key, texts.alias("new_value"))
     differ = ~F.col("old_value").eqNullSafe(F.col("new_value"))
     by_field = F.arrays_zip(F.lit(fields).alias("field_name"), "old_value", "new_value")
-    return before.join(after, key).where(differ).select(key, F.inline(by_field)).where(differ)
+    changed = before.join(after, key, "full").where(differ).select(key, F.inline_outer(by_field))
+    return changed.where(differ | F.isnull("field_name"))
 
 
 def without_noise(rows: DataFrame) -> DataFrame:

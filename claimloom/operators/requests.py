@@ -6,23 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimloom.domain import (
-    CLAIM_KEY,
-    ITEM_SEPARATOR,
-    KEY_LIST,
-    LINE_KEY,
-    NO_PROCEDURE,
-    REQUEST_LINE_SLOTS,
-)
+from claimloom.domain import CLAIM_KEY, ITEM_SEPARATOR, KEY_LIST, LINE_KEY, NO_PROCEDURE
 from claimloom.functions.columns import or_else
 from claimloom.functions.dates import age_in_years
-from claimloom.functions.diagnoses import diagnosis_fields
+from claimloom.functions.diagnoses import diagnosis_columns, diagnosis_fields
 from claimloom.functions.lines import is_professional
 from claimloom.functions.lists import items, null_if_empty
 from claimloom.operators.conform import conform
 from claimloom.operators.rollup import Rollup, roll_up_with_members
+from claimloom.operators.skew import join_summary
 from claimloom.sources.schema_files import request_schema
 
+MISALIGNED = "misaligned"
+
 # Request fields that are made from one column of the lines, whose metadata they inherit.
 _LISTED = {
     KEY_LIST: LINE_KEY,
@@ -65,25 +61,16 @@ def prepare_requests(
     schema: T.StructType | None = None,
     *,
     align_poa: bool = False,
-    fit_layout: bool = False,
 ) -> PreparedClaims:
-    """One request per claim, in the fields of `schema` (by default the standard 56).
+    """One request per claim, with all its lines, in the fields of `schema` (by default all 56).
 
     `align_poa` is explained at `functions.diagnoses.diagnosis_fields`.
-
-    `fit_layout` makes the requests safe to send. Lists end at the layout's 999 slots, which
-    changes no line's codes since the grouper answers only 450. A claim with a `;` inside a
-    procedure code is withheld, because its procedures would be paired with the wrong keys. The
-    base table always has every line, so such lines are reported as not processed.
     """
     patients = members.select(
         "member_id", F.col("gender").alias("sex"), F.col("dob").alias("birthdate")
     ).distinct()
     fields, rollup = _fields_of_lines(lines, align_poa)
-    slots = REQUEST_LINE_SLOTS if fit_layout else None
-    claims = roll_up_with_members(fields, patients, rollup, slots)
-    if fit_layout:
-        claims = claims.where(~F.col("misaligned"))
+    claims = roll_up_with_members(fields, patients, rollup)
 
     requests = claims.withColumns(
         {
@@ -98,6 +85,24 @@ def prepare_requests(
     return PreparedClaims(conform(requests, schema or standard), lines.select(LINE_KEY))
 
 
+def marked_base_table(lines: DataFrame, *keep: str) -> DataFrame:
+    """The keys and `keep` columns of all lines, and whether their claim is `misaligned`.
+
+    A `;` inside a procedure code shifts the procedures against the keys. The grouper cannot notice
+    that, so none of the codes that it gives such a claim may be used.
+    """
+    shifted = lines.where(F.col("hcpcs").contains(ITEM_SEPARATOR))
+    claims = shifted.select(*CLAIM_KEY, F.lit(True).alias(MISALIGNED)).distinct()
+    marked = join_summary(lines.drop(MISALIGNED), claims, CLAIM_KEY, "left")
+    return marked.select(LINE_KEY, *keep, or_else(MISALIGNED, False).alias(MISALIGNED))
+
+
+def header_columns(lines: DataFrame) -> list[str]:
+    """The columns, apart from the claim key, that a request takes from its first line only."""
+    named = [name for name in _OF_FIRST_LINE.values() if name not in CLAIM_KEY]
+    return [*named, "icdversion", *diagnosis_columns(lines.columns)]
+
+
 def listed_keys(requests: DataFrame) -> DataFrame:
     """The base table for claims that arrive as requests: each key of their key lists, once."""
     return requests.select(F.explode(items(null_if_empty(KEY_LIST))).alias(LINE_KEY)).distinct()
@@ -125,13 +130,12 @@ def _fields_of_lines(lines: DataFrame, align_poa: bool) -> tuple[DataFrame, Roll
         LINE_KEY,
         *(F.col(column).alias(field) for field, column in _SOURCE_COLUMNS.items()),
         *(value.alias(field) for field, value in (measures | diagnoses).items()),
-        measures["procedurehcpcs"].contains(ITEM_SEPARATOR).alias("misaligned"),
     )
     totals = {field: total for field, (total, _) in _OF_ALL_LINES.items()}
     return fields, Rollup(
         lists=[*_LISTED, *measures],
         firsts=[*_OF_FIRST_LINE, *diagnoses],
-        totals={**totals, "misaligned": F.bool_or},
+        totals=totals,
     )
 
 

@@ -32,29 +32,26 @@ def first_line(*columns: str) -> Column:
     return F.min_by(F.struct(LINE_KEY, *columns), LINE_KEY)
 
 
-def roll_up_claims(lines: DataFrame, rollup: Rollup, slots: int | None = None) -> DataFrame:
+def roll_up_claims(lines: DataFrame, rollup: Rollup) -> DataFrame:
     """One row per claim, with the lowest line key as `sequencenumber`.
 
-    All lists come from one sorted array, so they line up and do not depend on row order. With
-    `slots`, they end after that many items, while `totals` still cover all lines.
+    All lists come from one sorted array, so they line up and do not depend on row order.
 
     A hot claim is rolled up in slices first, and only the finished text of its slices meets in
-    one task. That is the size of the result row, which `slots` bounds.
+    one task. That is the size of the result row.
     """
     lines = lines.select(*CLAIM_KEY, LINE_KEY, *rollup.lists, *rollup.firsts, *rollup.totals)
     hot = hot_keys(lines, CLAIM_KEY)
     if hot is None:
-        return roll_up(lines, CLAIM_KEY, rollup, slots)
+        return roll_up(lines, CLAIM_KEY, rollup)
     sliced = slice_in_order(lines.where(hot), [*CLAIM_KEY, LINE_KEY])
-    pieces = roll_up(sliced, [*CLAIM_KEY, SLICE], rollup, slots)
-    return roll_up(lines.where(~hot), CLAIM_KEY, rollup, slots).unionByName(
-        roll_up(pieces, CLAIM_KEY, rollup, slots)
+    pieces = roll_up(sliced, [*CLAIM_KEY, SLICE], rollup)
+    return roll_up(lines.where(~hot), CLAIM_KEY, rollup).unionByName(
+        roll_up(pieces, CLAIM_KEY, rollup)
     )
 
 
-def roll_up_with_members(
-    lines: DataFrame, members: DataFrame, rollup: Rollup, slots: int | None = None
-) -> DataFrame:
+def roll_up_with_members(lines: DataFrame, members: DataFrame, rollup: Rollup) -> DataFrame:
     """`roll_up_claims`, with the columns of `members`, which has one row per `member_id`.
 
     Finished claims are too wide to shuffle again for the join. If there are too many members to
@@ -63,11 +60,11 @@ def roll_up_with_members(
     """
 
     def by_claim(some_lines: DataFrame, few_members: DataFrame) -> DataFrame:
-        claims = roll_up_claims(some_lines, rollup, slots)
+        claims = roll_up_claims(some_lines, rollup)
         return claims.join(F.broadcast(few_members), "member_id", "left")
 
     def by_member(some_lines: DataFrame) -> DataFrame:
-        claims = roll_up(some_lines.repartition("member_id"), CLAIM_KEY, rollup, slots)
+        claims = roll_up(some_lines.repartition("member_id"), CLAIM_KEY, rollup)
         return claims.join(members, "member_id", "left")
 
     if is_small(members):
@@ -80,9 +77,7 @@ def roll_up_with_members(
     )
 
 
-def roll_up(
-    rows: DataFrame, keys: Sequence[str], rollup: Rollup, slots: int | None = None
-) -> DataFrame:
+def roll_up(rows: DataFrame, keys: Sequence[str], rollup: Rollup) -> DataFrame:
     """The plain aggregation behind `roll_up_claims`, for groups of bounded size.
 
     It can be applied to its own results, which joins the lists of a claim's pieces.
@@ -92,8 +87,7 @@ def roll_up(
         return F.expr(f"coalesce(string({sql_name(name)}), '') AS {sql_name(name)}")
 
     def listed(name: str) -> Column:
-        text = F.concat_ws(ITEM_SEPARATOR, f"_lines.{sql_name(name)}")
-        return text if slots is None else F.substring_index(text, ITEM_SEPARATOR, slots)
+        return F.concat_ws(ITEM_SEPARATOR, f"_lines.{sql_name(name)}")
 
     # Structs built here come from generated code; inside the aggregate they would be interpreted.
     packed = rows.select(

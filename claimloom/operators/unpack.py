@@ -68,13 +68,16 @@ def unpack_answers(
     return Unpacked(explode_lists(sound, lists, keep), answers.where(~agree))
 
 
-def attach_codes(base_table: DataFrame, coded: DataFrame) -> DataFrame:
+def attach_codes(
+    base_table: DataFrame, coded: DataFrame, *, keep: Sequence[str] = (), unique_keys: bool = False
+) -> DataFrame:
     """Every row of the base table with the codes of each row of `coded` that has its key.
 
     Lines that were not answered, and absent codes, get `0`. Keys that the base table lacks are
-    ignored. A null key fails the query.
+    ignored. A null key fails the query. The `keep` columns of `coded` are no codes and may be null.
+    If each key is known to be listed once, `unique_keys` spares the search for hot ones.
     """
-    hot = hot_keys(coded.where(F.isnotnull(LINE_KEY)), [LINE_KEY])
+    hot = None if unique_keys else hot_keys(coded.where(F.isnotnull(LINE_KEY)), [LINE_KEY])
     if hot is None:
         joined = base_table.join(merge_unless_small(coded), LINE_KEY, "left")
     else:
@@ -83,5 +86,5 @@ def attach_codes(base_table: DataFrame, coded: DataFrame) -> DataFrame:
         unanswered = base_table.join(coded_keys, LINE_KEY, "left_anti")
         answered = salted_join(merge_unless_small(coded), base_table, [LINE_KEY], hot)
         joined = unanswered.unionByName(answered, allowMissingColumns=True)
-    codes = [name for name in coded.columns if name != LINE_KEY]
+    codes = [name for name in coded.columns if name not in (LINE_KEY, *keep)]
     return fail_on_nulls(joined.fillna(NOT_PROCESSED, codes), [LINE_KEY, *codes])

@@ -19,7 +19,9 @@ from claimloom.operators.listings import (
 )
 from claimloom.operators.ordered import greatest_of, newest, sum_of, with_preceding
 from claimloom.operators.records import valid_records
-from claimloom.sources.storage import output_folder, write_table
+from claimloom.operators.sizing import merge_unless_small
+from claimloom.sources.key_ranges import revise_keys, store_by_key
+from claimloom.sources.storage import materialize, output_folder, scratch_space, write_table
 from claimloom.sources.stored_table import StoredTable
 from claimloom.sources.tables import read_table, read_tables
 
@@ -39,7 +41,7 @@ def latest_codes(lines: DataFrame, answers: DataFrame) -> DataFrame:
     winners = newest(listed, [LINE_KEY], LISTING_ORDER, F.count("*").alias("listings"))
     codes = (
         lines.select(LINE_KEY)
-        .join(winners, LINE_KEY, "left")
+        .join(merge_unless_small(winners), LINE_KEY, "left")
         .fillna({**dict.fromkeys(CODE_COLUMNS, NOT_PROCESSED), "listings": 0})
         .select(LINE_KEY, *CODE_COLUMNS, "result_id", "grouped_at", "listings")
     )
@@ -94,9 +96,18 @@ def upsert_line_groups(
     answers, records = read_tables(spark, data_dir, "grouped_claims", "grouper_records")
     table = StoredTable(spark, output_folder(spark, output_dir, "upsert_line_groups"))
     if not table.exists:
-        table.replace(newest_groups(answers, ANSWER_ORDER))
-    table.replace(merge_groups(table.read(), newest_groups(valid_records(records), RECORD_ORDER)))
-    return table.read()
+        store_by_key(table, newest_groups(answers, ANSWER_ORDER))
+    return upsert_groups(table, newest_groups(valid_records(records), RECORD_ORDER))
+
+
+def upsert_groups(table: StoredTable, incoming: DataFrame) -> DataFrame:
+    """Merge into the key ranges that `incoming` touches, and report on every line of the table."""
+    with scratch_space(incoming.sparkSession):
+        incoming = materialize(incoming)
+        untouched = revise_keys(table, incoming, lambda stored: merge_groups(stored, incoming))
+    as_before = {"previous_group": F.col("finalgroup"), "merge_action": F.lit("kept")}
+    merged = table.read(table.parts.keys() - untouched)
+    return merged.unionByName(table.read(untouched).withColumns(as_before))
 
 
 def newest_groups(answers: DataFrame, order: tuple[str, ...]) -> DataFrame:

@@ -1,12 +1,11 @@
 """The lines that stand once all kinds of correction are taken into account."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimloom.domain import CLAIM_KEY
 from claimloom.operators.changes import apply_changes, winning_changes
 from claimloom.operators.skew import join_summary
-from claimloom.plans.corrections.replacements import replacement_chains
+from claimloom.plans.corrections.replacements import superseded_claims
 from claimloom.plans.corrections.reversals import net_lines, pair_reversals
 from claimloom.sources.storage import output_folder, write_table
 from claimloom.sources.tables import read_tables
@@ -23,11 +22,6 @@ def final_claim_lines(
 
 
 def current_lines(lines: DataFrame, changes: DataFrame, notices: DataFrame) -> DataFrame:
-    """The corrected lines of the claims that no other claim replaces.
-
-    Claims whose notices run into a loop all stay, since none can be told to be the last.
-    """
-    replaced = replacement_chains(notices).where(~F.col("is_final") & F.isnotnull("depth"))
+    """The corrected lines of all but the `superseded_claims`."""
     corrected = apply_changes(lines, winning_changes(changes))
-    claims = replaced.select(*CLAIM_KEY)
-    return join_summary(corrected, claims, CLAIM_KEY, "left_anti", hot_in=lines)
+    return join_summary(corrected, superseded_claims(notices), CLAIM_KEY, "left_anti", hot_in=lines)

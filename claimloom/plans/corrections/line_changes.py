@@ -9,9 +9,10 @@ from claimloom.domain import LINE_KEY
 from claimloom.functions.columns import money_sum, or_else
 from claimloom.functions.dates import month_start
 from claimloom.operators.changes import apply_changes, is_deletion, winning_changes
+from claimloom.sources.key_ranges import revise_keys
 from claimloom.sources.storage import materialize, output_folder
 from claimloom.sources.stored_table import StoredTable
-from claimloom.sources.tables import read_table, read_tables, table_path, table_schema
+from claimloom.sources.tables import read_table, read_tables, table_path
 
 _NEW_DELIVERY_FROM = datetime(2018, 1, 1, tzinfo=UTC)
 
@@ -25,7 +26,8 @@ def apply_line_changes(
     """
     table = StoredTable(spark, output_folder(spark, output_dir, "apply_line_changes"))
     if not table.exists:
-        table.adopt(table_path(data_dir, "claim_lines"), table_schema("claim_lines"))
+        schema = read_table(spark, data_dir, "claim_lines").schema
+        table.adopt(table_path(data_dir, "claim_lines"), schema)
     merge_changes(table, read_table(spark, data_dir, "line_changes"))
     return table.read()
 
@@ -33,10 +35,11 @@ def apply_line_changes(
 def merge_changes(table: StoredTable, changes: DataFrame) -> None:
     """Publish a corrected version of a line table. Until then, readers see the earlier one.
 
-    The table does not remember when a line was changed. So that a late change cannot undo a newer
-    one, `changes` must hold all changes of the lines that it names.
+    Only the key ranges with changes are rewritten. The table does not remember when a line was
+    changed. So that a late change cannot undo a newer one, `changes` must hold all changes of the
+    lines that it names.
     """
-    table.replace(apply_changes(table.read(), winning_changes(changes)))
+    revise_keys(table, changes, lambda lines: apply_changes(lines, winning_changes(changes)))
 
 
 def restate_service_months(

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.domain import CLAIM_KEY
-from claimloom.operators.graphs import follow_to_roots
+from claimloom.operators.graphs import connected_components, follow_to_roots
 from claimloom.operators.ordered import newest
+from claimloom.sources.storage import materialize
 from claimloom.sources.tables import read_table
 
+_NOTICE_ORDER = ("noticed_at", "notice_id")
+
 
 def resolve_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow replacement notices back to each claim's original, and mark the final versions."""
@@ -16,7 +19,7 @@ def resolve_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replacement_chains(notices: DataFrame) -> DataFrame:
     """Each claim in a chain with its original and the steps to it; both null in a loop."""
-    priors = current_priors(notices)
+    priors = _current_notices(notices).select(*CLAIM_KEY, "prior_claimid")
     replacing = priors.withColumn("is_final", F.lit(True))
     replaced = priors.select("member_id", "prior_claimid", F.lit(None), F.lit(False))
     claims = (
@@ -28,8 +31,30 @@ def replacement_chains(notices: DataFrame) -> DataFrame:
     return chains.select(*CLAIM_KEY, F.col("root").alias("original_claimid"), "depth", "is_final")
 
 
-def current_priors(notices: DataFrame) -> DataFrame:
-    """The claim that each claim replaces, according to its newest complete notice."""
-    complete = notices.dropna(subset=[*CLAIM_KEY, "prior_claimid"])
-    current = newest(complete, CLAIM_KEY, ["noticed_at", "notice_id"])
-    return current.select(*CLAIM_KEY, "prior_claimid")
+def superseded_claims(notices: DataFrame) -> DataFrame:
+    """The claims that another one replaces. A notice that names its own claim is ignored.
+
+    In a closed loop, which no claim from outside replaces, that would leave nothing. There the
+    claim with the newest notice stays.
+    """
+    current = materialize(_current_notices(notices.where("claimid != prior_claimid")))
+    claim = F.struct(*CLAIM_KEY).alias("node")
+    prior = F.struct("member_id", F.col("prior_claimid").alias("claimid")).alias("prior")
+    links = current.select(claim, prior, F.struct(*_NOTICE_ORDER).alias("noticed"))
+    replaced = links.select(F.col("prior").alias("node"), F.lit(True).alias("replaced")).distinct()
+    survivors = (
+        links.join(connected_components(links.drop("noticed")), "node")
+        .join(replaced, "node", "left")
+        .groupBy("component")
+        .agg(
+            F.max_by("node", "noticed").alias("node"),
+            F.every(F.isnotnull("replaced")).alias("closed"),
+        )
+        .where("closed")
+    )
+    return replaced.join(survivors, "node", "left_anti").select("node.*")
+
+
+def _current_notices(notices: DataFrame) -> DataFrame:
+    """The newest complete notice of each claim."""
+    return newest(notices.dropna(subset=[*CLAIM_KEY, "prior_claimid"]), CLAIM_KEY, _NOTICE_ORDER)

@@ -9,11 +9,12 @@ from claimloom.domain import LINE_KEY
 from claimloom.functions.charsets import unescape_keys
 from claimloom.grouper.program import FAILURE_COLUMNS, GrouperProgram
 from claimloom.grouper.stand_in import read_stand_in
-from claimloom.grouper.submissions import answer_submissions, echoed_submissions
+from claimloom.grouper.submissions import answer_submissions
 from claimloom.operators.diff import changed_fields, without_noise
 from claimloom.operators.sizing import spread
 from claimloom.plans.grouping.run import CLAIM_LEVEL
 from claimloom.sources.files import Folder
+from claimloom.sources.schema_files import request_schema
 from claimloom.sources.storage import output_folder, write_table
 from claimloom.sources.tables import read_table
 
@@ -85,11 +86,13 @@ def check_echoed_fields(
 ) -> DataFrame:
     """Find request values that come back from the grouper changed, such as cut or garbled ones.
 
-    The program groups what it has read, so such a change may explain a surprising group.
+    The program groups what it has read, so such a change may explain a surprising group. A claim
+    that does not come back at all has one row without a `field_name`.
     """
     folder = output_folder(spark, output_dir, "check_echoed_fields")
     submitted = read_table(spark, data_dir, "submitted_claims")
-    echoed = echoed_submissions(spread(submitted), program or read_stand_in(spark, data_dir))
-    returned = write_table(echoed, f"{folder}/{CLAIM_LEVEL}")
-    sent = submitted.select(*returned.columns)
-    return changed_fields(without_noise(sent), without_noise(returned), "submission_id")
+    program, fields = program or read_stand_in(spark, data_dir), request_schema().names
+    echoed = answer_submissions(spread(submitted), program, fields, isolate_crashes=True)
+    returned = write_table(echoed, f"{folder}/{CLAIM_LEVEL}").where(F.isnull("failure"))
+    compared = (without_noise(t.select("submission_id", *fields)) for t in (submitted, returned))
+    return changed_fields(*compared, "submission_id")

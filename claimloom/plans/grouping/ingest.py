@@ -6,14 +6,17 @@ from pyspark.sql import types as T
 
 from claimloom.domain import LINE_KEY
 from claimloom.operators.checks import fail_unless
-from claimloom.operators.describe import Lookups
+from claimloom.operators.describe import Lookups, describe
 from claimloom.operators.records import RECORD_TEXT, decode_records, is_sound
 from claimloom.operators.unpack import LINE_LISTS, lengths_agree
-from claimloom.plans.grouping.run import GroupedTables, store_answers
-from claimloom.sources.lookups import read_lookup_tables
-from claimloom.sources.storage import output_folder, write_table
+from claimloom.plans.grouping.run import CLAIM_LEVEL, LINE_LEVEL, GroupedTables, coded_lines
+from claimloom.sources.lookups import read_lookups
+from claimloom.sources.run_folder import RunFolder
+from claimloom.sources.storage import output_folder
 from claimloom.sources.tables import read_table
 
+_QUARANTINE = "quarantine.parquet"
+
 
 def ingest_grouper_records(
     spark: SparkSession,
@@ -22,13 +25,14 @@ def ingest_grouper_records(
     *,
     schema: T.StructType | None = None,
     strict: bool = False,
+    lookup_dir: str | None = None,
 ) -> DataFrame:
     """Store raw grouper output as typed answers, and return every claim line with its codes."""
     return ingest_records(
         read_table(spark, data_dir, "grouper_records"),
         read_table(spark, data_dir, "claim_lines").select(LINE_KEY),
         output_folder(spark, output_dir, "ingest_grouper_records"),
-        lookups=read_lookup_tables(spark, data_dir),
+        lookups=read_lookups(spark, data_dir, lookup_dir),
         schema=schema,
         strict=strict,
     ).line_level
@@ -43,7 +47,7 @@ def ingest_records(
     schema: T.StructType | None = None,
     strict: bool = False,
 ) -> GroupedTables:
-    """Decode records and store them as a grouping run would.
+    """Decode records, each once, and store them as a grouping run would.
 
     Damaged records, and those that break the length rule, go to `quarantine.parquet` with a
     `reason`. If `strict`, they fail the job instead.
@@ -54,10 +58,16 @@ def ingest_records(
     marked = decode_records(records, schema).withColumn("reason", reason)
     usable = F.isnull("reason")
     if strict:
-        answers = fail_unless(marked, usable, F.concat_ws(" in record: ", "reason", RECORD_TEXT))
-    else:
-        quarantined = marked.where(~usable).select(*records.columns, "reason")
-        write_table(quarantined, f"{output_dir}/quarantine.parquet")
-        answers = marked.where(usable)
-    answers = answers.drop(RECORD_TEXT, "status", "reason")
-    return store_answers(answers, base_table, output_dir, lookups)
+        marked = fail_unless(marked, usable, F.concat_ws(" in record: ", "reason", RECORD_TEXT))
+    sorted_out = marked.drop("status").withColumns(
+        {
+            RECORD_TEXT: F.when(~usable, F.col(RECORD_TEXT)),
+            "table": F.when(usable, CLAIM_LEVEL).otherwise(_QUARANTINE),
+        }
+    )
+    folder = RunFolder(records.sparkSession, output_dir)
+    folder.retire(LINE_LEVEL)
+    folder.write_split(sorted_out, "table", [CLAIM_LEVEL, _QUARANTINE])
+    answers = folder.read(CLAIM_LEVEL, marked.drop(RECORD_TEXT, "status", "reason"))
+    lines = describe(coded_lines(answers, base_table), lookups)
+    return GroupedTables(answers, folder.write(LINE_LEVEL, lines))

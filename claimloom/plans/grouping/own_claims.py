@@ -1,19 +1,25 @@
 """Grouping claims that are held as lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimloom.grouper.program import GrouperProgram
+from claimloom.domain import CLAIM_KEY
+from claimloom.grouper.program import REQUEST_LAYOUT, GrouperProgram
 from claimloom.grouper.stand_in import read_stand_in
 from claimloom.operators.describe import Lookups
-from claimloom.operators.requests import prepare_requests
-from claimloom.plans.grouping.run import GroupedTables, group_claims
+from claimloom.operators.requests import header_columns, marked_base_table, prepare_requests
+from claimloom.operators.rollup import first_line
+from claimloom.operators.skew import join_summary
+from claimloom.plans.grouping.run import GroupedTables, LineForm, group_claims
 from claimloom.plans.preparation.batches import with_piece_no
-from claimloom.sources.lookups import read_lookup_tables
+from claimloom.sources.lookups import read_lookups
+from claimloom.sources.run_folder import RunFolder
 from claimloom.sources.schema_files import full_answer_schema
-from claimloom.sources.storage import output_folder, write_table
-from claimloom.sources.tables import read_table, read_wide_lines
+from claimloom.sources.storage import output_folder, scratch_space
+from claimloom.sources.tables import read_tables
 
 
 def group_claim_lines(
@@ -22,20 +28,43 @@ def group_claim_lines(
     output_dir: str | None = None,
     program: GrouperProgram | None = None,
     *,
+    schema: T.StructType | None = None,
+    layout: str | None = None,
+    request_schema: T.StructType | None = None,
+    request_layout: str | None = None,
+    claim_fields: Sequence[str] = (),
     descriptions: bool = True,
+    lookup_dir: str | None = None,
 ) -> DataFrame:
-    """Roll lines up to claims, group them, and return every line with codes and descriptions."""
+    """Roll lines up to claims, group them, and return every line with codes and descriptions.
+
+    Answers and requests may each have a schema and a layout text of the caller's own.
+    `claim_fields` of the answer are repeated on its lines, and `lookup_dir` holds descriptions as
+    CSV files. All of these are checked before a claim is sent.
+    """
+    program = program or read_stand_in(spark, data_dir)
+    if request_layout is not None:
+        program = program.with_file(REQUEST_LAYOUT, request_layout)
     return group_lines(
-        read_wide_lines(spark, data_dir),
-        read_table(spark, data_dir, "members"),
-        program or read_stand_in(spark, data_dir),
+        *read_tables(spark, data_dir, "claim_lines", "members"),
+        program,
         output_folder(spark, output_dir, "group_claim_lines"),
-        read_lookup_tables(spark, data_dir) if descriptions else None,
+        read_lookups(spark, data_dir, lookup_dir) if descriptions else None,
+        request_schema=request_schema,
+        answer_schema=schema,
+        answer_layout=layout,
+        claim_fields=claim_fields,
     ).line_level
 
 
 def group_claims_licensed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, program: GrouperProgram
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    program: GrouperProgram,
+    schema: T.StructType | None = None,
+    lookup_dir: str | None = None,
 ) -> DataFrame:
     """Group claim lines with a licensed grouper, and store its full answer with edits and payments.
 
@@ -43,14 +72,8 @@ def group_claims_licensed(
     `upload_template` must name the layout files that come with it. The answer is read by position.
     The option `schedule` chooses a payment schedule.
     """
-    return group_lines(
-        read_wide_lines(spark, data_dir),
-        read_table(spark, data_dir, "members"),
-        program,
-        output_folder(spark, output_dir, "group_claims_licensed"),
-        read_lookup_tables(spark, data_dir),
-        answer_schema=full_answer_schema(),
-    ).line_level
+    settings = {"schema": schema or full_answer_schema(), "lookup_dir": lookup_dir}
+    return group_claim_lines(spark, data_dir, output_dir, program, **settings)
 
 
 def group_claims_in_pieces(
@@ -58,21 +81,21 @@ def group_claims_in_pieces(
     data_dir: str,
     output_dir: str | None = None,
     program: GrouperProgram | None = None,
+    *,
+    lookup_dir: str | None = None,
 ) -> DataFrame:
     """Group claim lines with oversize claims sent in pieces, so that no line goes unanswered.
 
-    Each piece is a claim of its own to the grouper. `pieces.parquet` tells each line's piece.
+    Each piece is a claim of its own to the grouper, with the diagnoses and the provider of the
+    whole claim's first line. `pieces.parquet` tells each line's piece.
     """
     folder = output_folder(spark, output_dir, "group_claims_in_pieces")
-    lines = read_wide_lines(spark, data_dir)
-    pieces = write_table(with_piece_no(lines), f"{folder}/pieces.parquet")
-    return group_lines(
-        pieces.withColumn("claimid", F.concat_ws("/", "piece_no", "claimid")),
-        read_table(spark, data_dir, "members"),
-        program or read_stand_in(spark, data_dir),
-        folder,
-        read_lookup_tables(spark, data_dir),
-    ).line_level
+    lines, members = read_tables(spark, data_dir, "claim_lines", "members")
+    lookups = read_lookups(spark, data_dir, lookup_dir)
+    program = program or read_stand_in(spark, data_dir)
+    with scratch_space(spark):
+        pieces = RunFolder(spark, folder).write("pieces.parquet", with_piece_no(lines))
+        return group_lines(_pieces_as_claims(pieces), members, program, folder, lookups).line_level
 
 
 def group_lines(
@@ -82,10 +105,35 @@ def group_lines(
     output_dir: str,
     lookups: Lookups | None = None,
     *,
+    request_schema: T.StructType | None = None,
     answer_schema: T.StructType | None = None,
+    answer_layout: str | None = None,
+    claim_fields: Sequence[str] = (),
 ) -> GroupedTables:
-    """Prepare and group claims, and store the answers and the coded lines; see `group_claims`."""
-    claims, base_table = prepare_requests(lines, members, fit_layout=True)
-    return group_claims(
-        claims, base_table, program, output_dir, lookups=lookups, answer_schema=answer_schema
+    """Send every claim whole, and store the answers and the coded lines; see `group_claims`.
+
+    Lines that have to be staged on the way are removed again, also after a failure.
+    """
+    with scratch_space(lines.sparkSession):
+        return group_claims(
+            prepare_requests(lines, members, request_schema).claims,
+            marked_base_table(lines),
+            program,
+            output_dir,
+            lookups=lookups,
+            answer_schema=answer_schema,
+            answer_layout=answer_layout,
+            form=LineForm(claim_fields=claim_fields, unique_keys=True),
+        )
+
+
+def _pieces_as_claims(pieces: DataFrame) -> DataFrame:
+    names = header_columns(pieces)
+    divided = pieces.where(F.col("piece_no") > 1).select(*CLAIM_KEY).distinct()
+    of_divided = join_summary(pieces, divided, CLAIM_KEY, "left_semi")
+    headers = of_divided.groupBy(*CLAIM_KEY).agg(first_line(*names).alias("header"))
+    header = F.col("header")
+    shared = {name: F.when(header.isNull(), F.col(name)).otherwise(header[name]) for name in names}
+    return join_summary(pieces, headers, CLAIM_KEY, "left").withColumns(
+        {**shared, "claimid": F.concat_ws("/", "piece_no", "claimid")}
     )

@@ -8,13 +8,14 @@ from claimloom.grouper.bridge import run_grouper
 from claimloom.grouper.program import GrouperProgram
 from claimloom.grouper.stand_in import read_stand_in
 from claimloom.operators.changes import apply_changes, is_deletion, winning_changes
-from claimloom.operators.requests import prepare_requests
+from claimloom.operators.requests import marked_base_table, prepare_requests
 from claimloom.operators.skew import join_summary
 from claimloom.operators.unpack import LINE_LISTS
-from claimloom.plans.grouping.run import coded_lines
+from claimloom.plans.grouping.run import LineForm, coded_lines
+from claimloom.sources.key_ranges import revise_keys, store_by_key
 from claimloom.sources.layouts import render_layout
 from claimloom.sources.schema_files import answer_schema_of
-from claimloom.sources.storage import materialize, output_folder
+from claimloom.sources.storage import materialize, output_folder, scratch_space
 from claimloom.sources.stored_table import StoredTable
 from claimloom.sources.tables import read_tables
 
@@ -42,7 +43,9 @@ def store_line_codes(
     table: StoredTable, lines: DataFrame, members: DataFrame, program: GrouperProgram
 ) -> None:
     """Group all lines, and make their codes the content of `table`."""
-    table.replace(line_codes(lines, members, program).withColumn("regrouped", F.lit(False)))
+    with scratch_space(lines.sparkSession):
+        codes = line_codes(lines, members, program)
+        store_by_key(table, codes.withColumn("regrouped", F.lit(False)))
 
 
 def regroup(
@@ -55,22 +58,26 @@ def regroup(
     """Bring `table`, which holds the codes of `lines`, up to date with `changes`.
 
     A line's codes depend on the rest of its claim. So both the claim that a changed line leaves
-    and the one that it joins are sent again, whole. Repeating the call gives the same rows.
+    and the one that it joins are sent again, whole. Only the key ranges with their lines are
+    rewritten. Repeating the call gives the same rows.
     """
-    winners = materialize(winning_changes(changes))
-    claims_left = lines.join(winners, LINE_KEY, "left_semi").select(*CLAIM_KEY)
-    claims_joined = winners.where(~is_deletion()).select(*CLAIM_KEY)
-    touched = claims_left.union(claims_joined).distinct()
-    current = apply_changes(lines, winners)
-    resent = materialize(join_summary(current, touched, CLAIM_KEY, "left_semi", hot_in=lines))
-    outdated = resent.select(LINE_KEY).union(winners.select(LINE_KEY))
-    new_codes = line_codes(resent, members, program).withColumn("regrouped", F.lit(True))
-    table.replace(table.read().join(outdated, LINE_KEY, "left_anti").unionByName(new_codes))
+    with scratch_space(lines.sparkSession):
+        winners = materialize(winning_changes(changes))
+        claims_left = lines.join(winners, LINE_KEY, "left_semi").select(*CLAIM_KEY)
+        claims_joined = winners.where(~is_deletion()).select(*CLAIM_KEY)
+        touched = claims_left.union(claims_joined).distinct()
+        current = apply_changes(lines, winners)
+        resent = materialize(join_summary(current, touched, CLAIM_KEY, "left_semi", hot_in=lines))
+        outdated = resent.select(LINE_KEY).union(winners.select(LINE_KEY))
+        codes = line_codes(resent, members, program).withColumn("regrouped", F.lit(True))
+        revise_keys(
+            table, outdated, lambda old: old.join(outdated, LINE_KEY, "anti").unionByName(codes)
+        )
 
 
 def line_codes(lines: DataFrame, members: DataFrame, program: GrouperProgram) -> DataFrame:
     """The claim and the three codes of each line. The grouper is asked for nothing more."""
-    requests = prepare_requests(lines, members, fit_layout=True).claims
+    requests = prepare_requests(lines, members).claims
     schema = answer_schema_of(*LINE_LISTS.values())
     answers = materialize(run_grouper(requests, program, schema, render_layout(schema)))
-    return coded_lines(answers, lines.select(LINE_KEY, *CLAIM_KEY))
+    return coded_lines(answers, marked_base_table(lines, *CLAIM_KEY), LineForm(unique_keys=True))

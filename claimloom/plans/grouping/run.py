@@ -1,20 +1,21 @@
 """The steps that all grouping jobs share: from requests to stored answers and coded lines."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimloom.domain import LINE_KEY
+from claimloom.domain import LINE_KEY, NOT_PROCESSED
 from claimloom.functions.parsing import line_number
-from claimloom.grouper.bridge import run_grouper
+from claimloom.grouper.bridge import requests_fingerprint, run_grouper, settings_fingerprint
 from claimloom.grouper.program import GrouperProgram
 from claimloom.operators.describe import Lookups, describe
+from claimloom.operators.requests import MISALIGNED
 from claimloom.operators.unpack import ITEM_NO, LINE_LISTS, attach_codes, unpack_answers
-from claimloom.sources.storage import write_table
+from claimloom.sources.run_folder import RunFolder
 
 _LOG = logging.getLogger(__name__)
 
@@ -29,6 +30,20 @@ class GroupedTables(NamedTuple):
     line_level: DataFrame
 
 
+class LineForm(NamedTuple):
+    """How answers become lines.
+
+    Attributes:
+        lists: The columns of a line and the answer lists that they come from, key first.
+        claim_fields: Fields of the answer that are repeated on each of its lines.
+        unique_keys: No key is listed twice, so there are no hot ones to look for.
+    """
+
+    lists: Mapping[str, str] = LINE_LISTS
+    claim_fields: Sequence[str] = ()
+    unique_keys: bool = False
+
+
 def group_claims(
     claims: DataFrame,
     base_table: DataFrame,
@@ -38,52 +53,72 @@ def group_claims(
     lookups: Lookups | None = None,
     answer_schema: T.StructType | None = None,
     answer_layout: str | None = None,
-    line_lists: Mapping[str, str] = LINE_LISTS,
+    form: LineForm = LineForm(),
 ) -> GroupedTables:
     """Group requests, and write `claim_level.parquet` and `line_level.parquet` to `output_dir`.
 
-    The lines are derived from the stored answers, so each claim is sent only once.
+    The lines are derived from the stored answers, so each claim is sent only once. If the folder
+    holds the answers to the very same requests and settings, as after a failure, none is sent at
+    all. Otherwise both tables are replaced.
 
     Args:
         claims: The requests, with their columns in record order.
-        base_table: The lines to report on, by `sequencenumber`. Other columns are kept.
+        base_table: The lines to report on, by `sequencenumber`; see `coded_lines`.
         program: The grouper and its options.
-        output_dir: A folder that does not hold these tables yet.
+        output_dir: The folder of the two tables.
         lookups: Where descriptions come from. Without them, lines have only codes.
         answer_schema: Together with `answer_layout`, replaces the full answer.
         answer_layout: The text of the layout that the program is to answer in.
-        line_lists: The columns of a line and the answer lists they come from, key first.
+        form: Which parts of the answers the lines get.
     """
     if claims is None or base_table is None:
         raise ValueError("grouping needs both the claims and a base table")
-    answers = run_grouper(claims, program, answer_schema, answer_layout)
-    return store_answers(answers, base_table, output_dir, lookups, line_lists)
-
-
-def store_answers(
-    answers: DataFrame,
-    base_table: DataFrame,
-    output_dir: str,
-    lookups: Lookups | None = None,
-    line_lists: Mapping[str, str] = LINE_LISTS,
-) -> GroupedTables:
-    """Write answers as the claim-level table, and derive and write the line-level table."""
-    if missing := [name for name in line_lists.values() if name not in answers.columns]:
-        raise ValueError(f"the answers lack the lists {', '.join(missing)}")
-    if LINE_KEY not in base_table.columns:
-        raise ValueError(f"the base table lacks the column {LINE_KEY}")
-    _LOG.info("writing the claim-level table")
-    claim_level = write_table(answers, f"{output_dir}/{CLAIM_LEVEL}")
+    spark = claims.sparkSession
+    sent = spark.sparkContext.accumulator(0)
+    answers = run_grouper(claims, program, answer_schema, answer_layout, sent=sent)
+    _check_columns(answers, base_table, form)
+
+    folder = RunFolder(spark, output_dir)
+    folder.retire(LINE_LEVEL)
+    settings = settings_fingerprint(program, answers.schema, answer_layout)
+    note = folder.note(CLAIM_LEVEL) or ""
+    if note.startswith(settings) and note == f"{settings} {requests_fingerprint(claims):x}":
+        _LOG.info("going on from the stored answers")
+        claim_level = folder.read(CLAIM_LEVEL, answers)
+    else:
+        _LOG.info("writing the claim-level table")
+        claim_level = folder.write(CLAIM_LEVEL, answers, lambda: f"{settings} {sent.value:x}")
     _LOG.info("writing the line-level table")
-    lines = describe(coded_lines(claim_level, base_table, line_lists), lookups)
-    return GroupedTables(claim_level, write_table(lines, f"{output_dir}/{LINE_LEVEL}"))
+    lines = describe(coded_lines(claim_level, base_table, form), lookups)
+    return GroupedTables(claim_level, folder.write(LINE_LEVEL, lines))
 
 
 def coded_lines(
-    stored_answers: DataFrame, base_table: DataFrame, line_lists: Mapping[str, str] = LINE_LISTS
+    stored_answers: DataFrame, base_table: DataFrame, form: LineForm = LineForm()
 ) -> DataFrame:
-    """The base table with its codes. An answer that breaks the length rule fails the query."""
+    """The base table with its codes. An answer that breaks the length rule fails the query.
+
+    Lines that the base table marks as `misaligned` get the codes `0`. Its other columns are kept.
+    """
     key_type = base_table.schema[LINE_KEY].dataType
     key = line_number(LINE_KEY) if isinstance(key_type, T.IntegralType) else F.col(LINE_KEY)
-    unpacked = unpack_answers(stored_answers, line_lists, strict=True).lines.drop(ITEM_NO)
-    return attach_codes(base_table, unpacked.withColumn(LINE_KEY, key.try_cast(key_type)))
+    unpacked = unpack_answers(stored_answers, form.lists, form.claim_fields, strict=True).lines
+    coded = unpacked.drop(ITEM_NO).withColumn(LINE_KEY, key.try_cast(key_type))
+    lines = attach_codes(base_table, coded, keep=form.claim_fields, unique_keys=form.unique_keys)
+    if MISALIGNED not in base_table.columns:
+        return lines
+    voided = {
+        name: F.when(F.col(MISALIGNED), NOT_PROCESSED).otherwise(F.col(name))
+        for name in form.lists
+        if name != LINE_KEY
+    }
+    return lines.withColumns(voided).drop(MISALIGNED)
+
+
+def _check_columns(answers: DataFrame, base_table: DataFrame, form: LineForm) -> None:
+    present = {name.lower() for name in answers.columns}
+    needed = [*form.lists.values(), *form.claim_fields]
+    if missing := [name for name in needed if name.lower() not in present]:
+        raise ValueError(f"the answers lack the fields {', '.join(missing)}")
+    if LINE_KEY not in base_table.columns:
+        raise ValueError(f"the base table lacks the column {LINE_KEY}")

@@ -1,6 +1,7 @@
 """Grouping claims that other payers submit as finished requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from claimloom.domain import CODE_LISTS, KEY_LIST
 from claimloom.functions.charsets import replace_unencodable
@@ -10,7 +11,7 @@ from claimloom.operators.requests import listed_keys
 from claimloom.operators.sizing import spread
 from claimloom.plans.grouping.run import group_claims
 from claimloom.sources.layouts import render_layout
-from claimloom.sources.lookups import read_lookup_tables
+from claimloom.sources.lookups import read_lookups
 from claimloom.sources.schema_files import answer_schema_of, request_schema
 from claimloom.sources.storage import output_folder
 from claimloom.sources.tables import read_table
@@ -32,7 +33,10 @@ def group_submitted_claims(
     output_dir: str | None = None,
     program: GrouperProgram | None = None,
     *,
+    schema: T.StructType | None = None,
+    layout: str | None = None,
     descriptions: bool = True,
+    lookup_dir: str | None = None,
 ) -> DataFrame:
     """Group submitted claims, and return a described line for each key that they list."""
     requests = read_requests(spark, data_dir)
@@ -41,7 +45,9 @@ def group_submitted_claims(
         listed_keys(requests),
         program or read_stand_in(spark, data_dir),
         output_folder(spark, output_dir, "group_submitted_claims"),
-        lookups=read_lookup_tables(spark, data_dir) if descriptions else None,
+        lookups=read_lookups(spark, data_dir, lookup_dir) if descriptions else None,
+        answer_schema=schema,
+        answer_layout=layout,
     ).line_level
 
 
@@ -50,18 +56,30 @@ def group_claims_custom_output(
     data_dir: str,
     output_dir: str | None = None,
     program: GrouperProgram | None = None,
+    *,
+    schema: T.StructType | None = None,
+    layout: str | None = None,
 ) -> DataFrame:
-    """Try a newer grouper version on submitted claims, asking for an answer of eight fields."""
+    """Try another grouper version on submitted claims, and return answers of the chosen fields.
+
+    Unless the program's options, or a `schema` and its `layout`, say otherwise, that is the next
+    version and an answer of eight fields.
+    """
+    program = program or read_stand_in(spark, data_dir)
+    if not program.is_given("grouper"):
+        program = program.with_options(grouper=_TRIAL_VERSION)
+    if schema is None and layout is None:
+        schema = answer_schema_of(*_TRIAL_FIELDS)
+        layout = render_layout(schema)
     # A trial shows all text as the program saw it, so keys get no protection from the charset.
     requests = read_requests(spark, data_dir).withColumn(KEY_LIST, replace_unencodable(KEY_LIST))
-    schema = answer_schema_of(*_TRIAL_FIELDS)
     return group_claims(
         spread(requests),
         listed_keys(requests),
-        (program or read_stand_in(spark, data_dir)).with_options(grouper=_TRIAL_VERSION),
+        program,
         output_folder(spark, output_dir, "group_claims_custom_output"),
         answer_schema=schema,
-        answer_layout=render_layout(schema),
+        answer_layout=layout,
     ).claim_level
 
 

@@ -13,8 +13,8 @@ from claimloom.operators.conform import conform
 from claimloom.operators.requests import prepare_requests
 from claimloom.operators.unpack import ITEM_NO, explode_lists
 from claimloom.sources.schema_files import packaged_schema, request_schema
-from claimloom.sources.storage import output_folder, write_table
-from claimloom.sources.tables import read_table, read_wide_lines
+from claimloom.sources.storage import output_folder, scratch_space, write_table
+from claimloom.sources.tables import read_table, read_tables
 
 _TEXT_LISTS = {
     "modifier": "itemmodifier1",
@@ -38,14 +38,14 @@ def prepare_claims(
 ) -> DataFrame:
     """Turn claim lines and members into the grouper's 56-field request records.
 
-    Given an `output_dir`, it stores them and the base table of all line keys for a later run.
+    They are stored for a later run as `claims.parquet`, and all line keys as `base_table.parquet`.
     """
-    members = read_table(spark, data_dir, "members")
-    claims, base_table = prepare_requests(read_wide_lines(spark, data_dir), members, schema)
-    if output_dir is None:
-        return claims
-    write_table(base_table, f"{output_dir}/base_table.parquet")
-    return write_table(claims, f"{output_dir}/claims.parquet")
+    folder = output_folder(spark, output_dir, "prepare_claims")
+    lines, members = read_tables(spark, data_dir, "claim_lines", "members")
+    with scratch_space(spark):
+        claims, base_table = prepare_requests(lines, members, schema)
+        write_table(base_table, f"{folder}/base_table.parquet")
+        return write_table(claims, f"{folder}/claims.parquet")
 
 
 def conform_to_schema(

@@ -18,8 +18,15 @@ from claimloom.operators.checks import DataCheckError
 from claimloom.operators.diff import diff
 from claimloom.operators.ordered import row_count, with_preceding
 from claimloom.operators.rollup import first_line
-from claimloom.operators.skew import skew_join
-from claimloom.sources.storage import output_folder, write_split, write_table
+from claimloom.operators.sizing import is_small
+from claimloom.operators.skew import join_summary, skew_join
+from claimloom.sources.storage import (
+    materialize,
+    output_folder,
+    scratch_space,
+    write_split,
+    write_table,
+)
 from claimloom.sources.tables import read_table, read_tables
 
 _LISTED_CODES = ("hcpcs", "modifier", "modifier2", "revcode", "pos")
@@ -45,15 +52,15 @@ def validate_claim_lines(
 
 def screen_lines(lines: DataFrame, members: DataFrame, output_dir: str) -> ScreenedLines:
     """Store the `line_problems`, and store each claim whole as accepted or as quarantined."""
-    problems = write_table(line_problems(lines, members), f"{output_dir}/problems.parquet")
-    troubled = problems.select(*CLAIM_KEY, F.lit("quarantined").alias("verdict")).distinct()
-    marked = skew_join(lines, troubled, CLAIM_KEY, "left", nulls_equal=True)
-    accepted, quarantined = write_split(
-        marked.fillna("accepted", ["verdict"]),
-        f"{output_dir}/lines",
-        "verdict",
-        ["accepted", "quarantined"],
-    )
+    with scratch_space(lines.sparkSession):
+        problems = write_table(line_problems(lines, members), f"{output_dir}/problems.parquet")
+        troubled = problems.select(*CLAIM_KEY, F.lit("quarantined").alias("verdict")).distinct()
+        accepted, quarantined = write_split(
+            join_summary(lines, troubled, CLAIM_KEY, "left").fillna("accepted", ["verdict"]),
+            f"{output_dir}/lines",
+            "verdict",
+            ["accepted", "quarantined"],
+        )
     stored = accepted.union(quarantined)
     if wrong := diff(lines.select(LINE_KEY), stored.select(LINE_KEY)).count():
         raise DataCheckError(f"{wrong} lines were not stored exactly once")
@@ -72,22 +79,31 @@ def line_problems(lines: DataFrame, members: DataFrame) -> DataFrame:
         delimiter=F.concat_ws("", *_LISTED_CODES, *diagnoses).contains(ITEM_SEPARATOR),
     )
     narrow = lines.select(LINE_KEY, *CLAIM_KEY, first_day, own_problems.alias("own_problems"))
-    ranked = with_preceding(narrow, CLAIM_KEY, [LINE_KEY], {"lines_before": row_count()})
     people = members.select("member_id", "dob", F.lit(True).alias("known")).distinct()
     other_problems = _names_where(
         unknown_member=F.isnotnull("member_id") & F.isnull("known"),
         no_birthdate=F.col("known") & F.isnull("dob"),
         before_birth=first_day < F.col("dob"),
-        over_cap=F.col("lines_before") >= MAX_ANSWERED_LINES,
     )
     problem = F.explode(F.concat("own_problems", other_problems)).alias("problem")
     return (
-        skew_join(ranked, people, ["member_id"], "left", hot_in=lines)
+        skew_join(narrow, people, ["member_id"], "left", hot_in=lines)
         .select(LINE_KEY, problem, *CLAIM_KEY)
         .where(F.isnotnull("problem"))
+        .union(_lines_over_cap(lines).select(LINE_KEY, F.lit("over_cap"), *CLAIM_KEY))
     )
 
 
+def _lines_over_cap(lines: DataFrame) -> DataFrame:
+    """Lines are counted first, so that only those of oversize claims have to be ranked."""
+    keys = lines.select(*CLAIM_KEY, LINE_KEY)
+    oversize = keys.groupBy(*CLAIM_KEY).count().where(F.col("count") > MAX_ANSWERED_LINES)
+    to_rank = join_summary(keys, oversize, CLAIM_KEY, "left_semi")
+    to_rank = to_rank if is_small(lines) else materialize(to_rank)
+    ranked = with_preceding(to_rank, CLAIM_KEY, [LINE_KEY], {"lines_before": row_count()})
+    return ranked.where(F.col("lines_before") >= MAX_ANSWERED_LINES)
+
+
 def _names_where(**conditions: Column) -> Column:
     return F.array(*(F.when(holds, name) for name, holds in conditions.items()))
 

@@ -27,6 +27,17 @@ class Folder:
         found = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder, or an entry in it, is there."""
+        return self._files.exists(self._path_type(self._path, name))
+
+    def move_to(self, path: str) -> None:
+        """Give the folder another path, which must be free, on the same file system."""
+        target = self._path_type(str(path))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(f"{path} is in the way")
+
     def create(self) -> None:
         """Make the folder unless it is there."""
         self._files.mkdirs(self._path)

@@ -5,10 +5,15 @@ alias, 4 and 5 the input and output flags, 15 the start, 16 the width of an item
 of item slots. The closing field `newline` holds no data.
 """
 
+from itertools import zip_longest
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimloom.sources.schema_files import full_answer_schema
+
+_ANY_TEXT = {"width": 255, "slots": 1}
 _PIECES = 27
 _NAME, _ALIAS, _INPUT, _OUTPUT, _START, _WIDTH, _SLOTS = 0, 1, 3, 4, 14, 15, 16
 _CLOSING_FIELD = "newline"
@@ -16,8 +21,16 @@ _OPENING_LINE = 'MAIN\t"house layout"\tBEGIN'
 
 
 def render_layout(schema: T.StructType, *, for_input: bool = False) -> str:
-    """The layout text for a schema whose fields have `width` and `slots` in their metadata."""
-    sizes = [(f.name, int(f.metadata["width"]), int(f.metadata["slots"])) for f in schema]
+    """The layout text for a schema.
+
+    A field's `width` and `slots` are those in its metadata, else those of the standard field of its
+    name, else those of a single long text.
+    """
+    standard = {field.name: field.metadata for field in full_answer_schema()}
+    sizes = []
+    for field in schema:
+        size = _ANY_TEXT | standard.get(field.name.lower(), {}) | field.metadata
+        sizes.append((field.name, int(size["width"]), int(size["slots"])))
     lines, start = [], 1
     for name, width, slots in [*sizes, (_CLOSING_FIELD, 2, 1)]:
         pieces = {_NAME: name, _ALIAS: name, _INPUT: int(for_input), _OUTPUT: int(not for_input)}
@@ -27,6 +40,20 @@ def render_layout(schema: T.StructType, *, for_input: bool = False) -> str:
     return "\n".join([_OPENING_LINE, "", *lines, "", "END", ""])
 
 
+def check_layout(layout: str, schema: T.StructType) -> None:
+    """Refuse a layout whose fields, case aside, are not those of the schema in their order.
+
+    Where the standard full answer says `group`, a licensed program's layout may use its own word.
+    """
+    lines = [line.split(":") for line in layout.splitlines()]
+    names = [pieces[_NAME].strip().lower() for pieces in lines if len(pieces) == _PIECES]
+    listed = [name for name in names if name != _CLOSING_FIELD]
+    is_standard = schema == full_answer_schema()
+    for place, (found, declared) in enumerate(zip_longest(listed, schema.names, fillvalue=""), 1):
+        if found != declared.lower() and not (is_standard and found and "group" in declared):
+            raise ValueError(f"field {place} of the layout is {found!r}, not {declared!r}")
+
+
 def read_spec_files(spark: SparkSession, path: str) -> DataFrame:
     """Layout and schema files as rows of `file_name`, `line_no` and `line_text`."""
     files = spark.read.text(path, wholetext=True)

@@ -15,18 +15,30 @@ def read_lookup_tables(spark: SparkSession, data_dir: str) -> Lookups:
     return Lookups(*read_tables(spark, data_dir, *Lookups._fields))
 
 
-def load_lookup_files(spark: SparkSession, folder: str) -> Lookups:
+def read_lookups(spark: SparkSession, data_dir: str, lookup_dir: str | None) -> Lookups:
+    """The lookups of a run: the CSV files in `lookup_dir` if there is one, or else the tables."""
+    if lookup_dir is None:
+        return read_lookup_tables(spark, data_dir)
+    return load_lookup_files(spark, lookup_dir, allow_empty=True)
+
+
+def load_lookup_files(spark: SparkSession, folder: str, *, allow_empty: bool = False) -> Lookups:
     """Load `group_codes.csv`, `group_types.csv` and `group_categories.csv` by their schemas.
 
     The files are read at once, so a malformed row, a missing value or a repeated code, which
-    would multiply lines, fails here and not at the end of a long grouping run.
+    would multiply lines, fails here and not at the end of a long grouping run. With `allow_empty`,
+    empty text is null and no error.
     """
 
     def load(name: str) -> DataFrame:
         schema = packaged_schema(name)
-        # With another marker for null, quoted empty text stays text; an empty field is still null.
-        rows = read_csv_files(spark, f"{folder}/{name}.csv", schema, nullValue="\0")
-        filled = fail_on_nulls(rows, [field.name for field in schema if not field.nullable])
-        return materialize(fail_on_repeats(filled, schema.names[0]))
+        path = f"{folder}/{name}.csv"
+        if allow_empty:
+            rows = read_csv_files(spark, path, schema)
+        else:
+            # With another marker for null, quoted empty text stays text; an empty field is null.
+            rows = read_csv_files(spark, path, schema, nullValue="\0")
+            rows = fail_on_nulls(rows, [field.name for field in schema if not field.nullable])
+        return materialize(fail_on_repeats(rows, schema.names[0]))
 
     return Lookups(*map(load, Lookups._fields))

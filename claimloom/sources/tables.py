@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from claimloom.functions.diagnoses import diagnosis_columns
 from claimloom.sources.schema_files import packaged_schema
 
 TABLES = (
@@ -40,15 +41,15 @@ def table_schema(name: str) -> T.StructType:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table by its declared schema."""
-    return spark.read.schema(table_schema(name)).parquet(table_path(data_dir, name))
+    """An input table by its declared schema. Lines also keep every further diagnosis they have."""
+    path, schema = table_path(data_dir, name), table_schema(name)
+    if diagnosis_columns(schema.names):
+        for column in diagnosis_columns(spark.read.parquet(path).columns):
+            if column not in schema.names:
+                schema.add(column, T.StringType())
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def read_wide_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`claim_lines` with every column it was stored with, such as diagnoses beyond the fifth."""
-    return spark.read.parquet(table_path(data_dir, "claim_lines"))

@@ -3,14 +3,20 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
+from claimloom.plans.answers.line_groups import upsert_groups
 from claimloom.plans.corrections.final_lines import final_claim_lines
 from claimloom.plans.corrections.line_changes import (
     apply_line_changes,
+    merge_changes,
     restate_months,
     store_by_month,
 )
 from claimloom.plans.corrections.reversals import match_reversals
+from claimloom.plans.grouping.regroup import regroup, store_line_codes
 from claimloom.plans.quality.lines import screen_lines
+from claimloom.sources.key_ranges import KEYS_PER_RANGE, store_by_key
 from claimloom.sources.stored_table import StoredTable
 from tests.rows import NOON, change, line, member, table, values, write_data_folder
 
@@ -54,7 +60,7 @@ def test_no_charge_is_cancelled_twice(spark, tmp_path):
     assert values(net, "sequencenumber") == [(4,), (5,), (6,)]
 
 
-def test_final_lines_leave_out_replaced_claims_but_not_loops(spark, tmp_path):
+def test_final_lines_leave_out_replaced_claims_and_ignore_self_references(spark, tmp_path):
     claims = ["first", "second", "third", "third", "loop", "other"]
     links = [("second", "first"), ("third", "second"), ("loop", "loop")]
     notices = [
@@ -70,6 +76,48 @@ def test_final_lines_leave_out_replaced_claims_but_not_loops(spark, tmp_path):
     assert values(final_claim_lines(spark, data_dir), "sequencenumber") == [(3,), (4,), (5,)]
 
 
+def test_one_claim_stays_of_every_loop_of_replacements(spark, tmp_path):
+    # Later notices come later in the list. Each pair is a claim and the one that it replaces.
+    links = ["AA", "BA", "CB", "DE", "FD", "EF", "GH", "HG", "IG"]
+    notices = [
+        {"notice_id": n, "member_id": "M1", "claimid": c, "prior_claimid": p, "noticed_at": NOON}
+        for n, (c, p) in enumerate(links)
+    ]
+    lines = [line(key, claimid=claim) for key, claim in enumerate("ABCDEFGHI")]
+    data_dir = write_data_folder(tmp_path, claim_lines=lines, claim_replacements=notices)
+    assert values(final_claim_lines(spark, data_dir), "claimid") == [("C",), ("E",), ("I",)]
+
+
+@pytest.mark.parametrize("merge", ["lines", "groups", "codes"])
+def test_merge_leaves_the_files_of_other_key_ranges_alone(spark, grouper, tmp_path, merge):
+    keys = [1, KEYS_PER_RANGE + 1, 2 * KEYS_PER_RANGE + 1]
+    lines = table(spark, "claim_lines", [line(key, claimid=str(key)) for key in keys])
+    members = table(spark, "members", [member()])
+    changes = table(spark, "line_changes", [change(1, "U", 1, claimid="1", hcpcs="P2")])
+    groups = lines.selectExpr("string(sequencenumber)", "'10' AS finalgroup")
+    stored = StoredTable(spark, tmp_path)
+    if merge == "codes":
+        store_line_codes(stored, lines, members, grouper)
+    else:
+        store_by_key(stored, lines if merge == "lines" else groups)
+    before = stored.parts
+    files = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+
+    if merge == "lines":
+        merge_changes(stored, changes)
+        assert values(stored.read(), "hcpcs") == [("P1",), ("P1",), ("P2",)]
+    elif merge == "groups":
+        report = upsert_groups(stored, spark.createDataFrame([("1", "20")], groups.schema))
+        actions = [("10", "10", "kept"), ("10", "10", "kept"), ("20", "10", "updated")]
+        assert values(report.drop("sequencenumber")) == actions
+    else:
+        regroup(stored, lines, changes, members, grouper)
+        assert values(stored.read(), "finalgroup") == [("10",), ("10",), ("20",)]
+    assert len(before) == 3
+    assert {name for name, path in stored.parts.items() if path != before[name]} == {"keys_0"}
+    assert all(file.stat().st_mtime_ns == written for file, written in files.items())
+
+
 def test_claim_with_any_problem_is_quarantined_whole(spark, tmp_path):
     rows = [line(1), line(2, modifier="a;b"), line(3, claimid="C2"), line(4, claimid=None)]
     lines, members = table(spark, "claim_lines", rows), table(spark, "members", [member()] * 2)

@@ -5,17 +5,33 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
-from claimloom import group_claims, group_lines
+from claimloom import Lookups, group_claims, group_lines, prepare_requests
+from claimloom.catalog import JOBS
+from claimloom.domain import CODE_LISTS
 from claimloom.plans.grouping.failures import read_error_logs
 from claimloom.plans.grouping.ingest import ingest_records
-from claimloom.plans.grouping.own_claims import group_claims_in_pieces, group_claims_licensed
+from claimloom.plans.grouping.own_claims import (
+    group_claim_lines,
+    group_claims_in_pieces,
+    group_claims_licensed,
+)
 from claimloom.plans.grouping.regroup import regroup, store_line_codes
 from claimloom.plans.grouping.resume import group_by_year
+from claimloom.plans.grouping.submitted import group_claims_custom_output
 from claimloom.sources.layouts import render_layout
-from claimloom.sources.schema_files import full_answer_schema, request_schema, short_answer_schema
+from claimloom.sources.schema_files import (
+    full_answer_schema,
+    parse_schema,
+    request_schema,
+    short_answer_schema,
+)
+from claimloom.sources.storage import shared_folder
 from claimloom.sources.stored_table import StoredTable
+from claimloom.sources.tables import table_schema
 from tests.rows import answer, change, line, member, submission, table, values, write_data_folder
 
 CODES = ("sequencenumber", "finalgroup")
@@ -47,11 +63,11 @@ def test_each_claim_is_sent_once_and_both_tables_are_stored(spark, watched, tmp_
     claim_level, line_level = group_lines(lines, members, watched, str(tmp_path))
 
     assert values(line_level, *CODES) == [(1, "10"), (2, "999"), (3, "0"), (4, "0"), (5, "0")]
-    assert values(claim_level, "claimprocessedflag") == [(0,), (5,), (5,)]
+    assert values(claim_level, "claimprocessedflag") == [(0,), (0,), (5,), (5,)]
     assert (len(claim_level.columns), len(line_level.columns)) == (186, 4)
     assert values(spark.read.parquet(f"{tmp_path}/line_level.parquet")) == values(line_level)
-    assert spark.read.parquet(f"{tmp_path}/claim_level.parquet").count() == 3
-    assert sent_claims(watched) == ["1;2", "3", "4"]
+    assert spark.read.parquet(f"{tmp_path}/claim_level.parquet").count() == 4
+    assert sent_claims(watched) == ["1;2", "3", "4", "5"]
 
 
 def test_lines_after_the_450th_are_not_processed(any_spark, grouper, tmp_path):
@@ -67,6 +83,159 @@ def test_claim_sent_in_pieces_is_answered_whole(spark, tmp_path):
     assert values(coded, *CODES) == [(key, "10") for key in range(1100)]
 
 
+def test_every_piece_has_the_header_of_the_whole_claim(spark, tmp_path):
+    sound = [line(key, icddiag1=None if key == 450 else "D100") for key in range(900)]
+    refused = [line(key, claimid="C2", icddiag1="D1" * (key > 900)) for key in range(900, 1400)]
+    data_dir = write_data_folder(tmp_path, claim_lines=sound + refused, members=[member()])
+    coded = group_claims_in_pieces(spark, data_dir)
+    assert values(coded, *CODES) == [(key, "10" if key < 900 else "0") for key in range(1400)]
+
+
+def test_huge_and_misaligned_claims_reach_the_program_whole(any_spark, watched, tmp_path):
+    rows = [*map(line, range(1200)), line(1200, claimid="C2", hcpcs=";"), line(1201, claimid="C2")]
+    lines, members = table(any_spark, "claim_lines", rows), table(any_spark, "members", [member()])
+    whole = [";".join(map(str, range(1200))), "1200;1201"]
+    expected = [(key, "10" if key < 450 else "0") for key in range(1202)]
+
+    claim_level, line_level = group_lines(lines, members, watched, f"{tmp_path}/run")
+    assert values(claim_level, "medicalrecordnumber") == [(keys,) for keys in whole]
+    assert (sent_claims(watched), values(line_level, *CODES)) == (whole, expected)
+
+    stored = StoredTable(any_spark, f"{tmp_path}/codes")
+    store_line_codes(stored, lines, members, watched)
+    changes = [change(1, "U", 5), change(2, "U", 1201, claimid="C2")]
+    regroup(stored, lines, table(any_spark, "line_changes", changes), members, watched)
+    assert (sent_claims(watched), values(stored.read(), *CODES)) == (sorted(whole * 3), expected)
+
+
+def test_no_claim_is_left_outside_the_output_tables(large_spark, grouper, tmp_path):
+    shared = Path(shared_folder(large_spark))
+    before = set(shared.rglob("*"))
+    lines = table(large_spark, "claim_lines", map(line, range(100)))
+    group_lines(lines, table(large_spark, "members", [member()]), grouper, str(tmp_path))
+    assert set(shared.rglob("*")) <= before
+    assert {path.stem for path in tmp_path.iterdir()} == {"claim_level", "line_level"}
+
+
+def test_rerun_goes_on_from_stored_answers_unless_anything_changed(spark, watched, tmp_path):
+    def run(rows, program=watched, base_table=None):
+        members = table(spark, "members", [member()])
+        claims, keys = prepare_requests(table(spark, "claim_lines", rows), members)
+        tables = group_claims(claims, base_table or keys, program, str(tmp_path))
+        return values(tables.line_level, *CODES), len(sent_claims(watched))
+
+    rows = [line(1), line(2, claimid="C2")]
+    with pytest.raises(Exception, match="null in sequencenumber"):
+        run(rows, base_table=spark.sql("SELECT bigint(NULL) AS sequencenumber"))
+    assert [path.name for path in tmp_path.iterdir()] == ["claim_level.parquet"]
+    assert run(rows[::-1]) == ([(1, "10"), (2, "10")], 2)
+
+    rows[1]["hcpcs"] = "P2"
+    assert run(rows) == ([(1, "10"), (2, "20")], 4)
+    assert run(rows, watched.with_options(grouper="18020")) == ([(1, "10"), (2, "20")], 6)
+    answers = spark.read.parquet(f"{tmp_path}/claim_level.parquet")
+    assert values(answers, "grouperversionused") == [("18020",)] * 2
+
+
+def test_table_of_someone_else_is_not_replaced(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, claim_lines=[line(1)], members=[member()])
+    spark.range(3).write.parquet(f"{tmp_path}/out/claim_level.parquet")
+    with pytest.raises(FileExistsError):
+        group_claim_lines(spark, data_dir, f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/claim_level.parquet").count() == 3
+
+
+def test_callers_schema_layout_and_description_files(spark, watched, tmp_path):
+    data_dir = write_data_folder(tmp_path, claim_lines=[line(1)], members=[member()])
+    names = ["GrouperVersionUsed", *CODE_LISTS.values(), "MedicalRecordNumber"]
+    schema = parse_schema("name,datatype,nullable\n" + "".join(f"{n},string,true\n" for n in names))
+    for name, row in zip(Lookups._fields, ['10,"",2,02,Surgery', "2,Visit", "02,"]):
+        (tmp_path / f"{name}.csv").write_text(f"{','.join(table_schema(name).names)}\n{row}\n")
+
+    def run(layout):
+        own = {"schema": schema, "claim_fields": ["grouperversionused"], "lookup_dir": data_dir}
+        program = watched.with_options(grouper="18020")
+        return group_claim_lines(spark, data_dir, None, program, layout=layout, **own)
+
+    for fields in (schema.fields[::-1], schema.fields[:-1]):
+        with pytest.raises(ValueError, match="of the layout"):
+            run(render_layout(T.StructType(fields)))
+    assert not sent_claims(watched)
+    missing = "Claim could not be processed"
+    described = (1, "18020", "10", "2", "02", missing, "Surgery", "Visit", missing)
+    assert values(run(render_layout(schema).upper())) == [described]
+
+    (tmp_path / "group_types.csv").write_text("finalgrouptype,type_description\n2,Visit,more\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        run(render_layout(schema))
+    assert sent_claims(watched) == ["1"]
+
+
+def test_trial_keeps_the_callers_version(spark, grouper, tmp_path):
+    data_dir = write_data_folder(tmp_path, submitted_claims=[submission(1)])
+    answers = group_claims_custom_output(spark, data_dir, program=grouper.with_options(grouper=7))
+    assert values(answers, "grouperversionused") == [("7",)]
+
+
+@pytest.fixture
+def forgetful(grouper):
+    """The stand-in, made to skip every claim of a patient called Lost and still to exit with 0."""
+    script = grouper.command[-1].replace("in records:", "in (r for r in records if r[0]!='Lost'):")
+    return replace(grouper, command=[*grouper.command[:-1], script])
+
+
+@pytest.mark.parametrize(
+    "job", ["group_submitted_claims", "group_in_batches", "stream_group_claims"]
+)
+def test_skipped_claim_fails_the_job(spark, forgetful, tmp_path, job):
+    rows = [submission(n, patientname="Lost" if n == 4 else None) for n in range(40)]
+    with pytest.raises(Exception, match=r"answered \d+ of \d+ claims"):
+        JOBS[job](spark, write_data_folder(tmp_path, submitted_claims=rows), program=forgetful)
+
+
+def test_skipped_claims_and_garbled_account_numbers_are_reported(spark, forgetful, tmp_path):
+    rows = [submission(n, patientname="Lost" if n in (4, 9) else None) for n in range(40)]
+    rows[1] |= {"accountnumber": "7 中", "sex": "中"}
+    rows[2] |= {"accountnumber": " 7 "}
+    data_dir = write_data_folder(tmp_path, submitted_claims=rows)
+    outcomes = JOBS["isolate_failing_claims"](spark, data_dir, program=forgetful)
+    statuses = [(n, "failed" if n in (4, 9) else "answered") for n in range(40)]
+    assert values(outcomes, "submission_id", "status") == statuses
+    assert values(JOBS["check_echoed_fields"](spark, data_dir, program=forgetful)) == [
+        (1, "accountnumber", "7 中", "7 ?"),
+        (1, "sex", "中", "?"),
+        (4, None, None, None),
+        (9, None, None, None),
+    ]
+
+
+def test_the_24th_diagnosis_passes_validation_corrections_and_regrouping(spark, watched, tmp_path):
+    data_dir = write_data_folder(
+        tmp_path,
+        claim_lines=[line(1), line(2), line(3, claimid="C2")],
+        members=[member()],
+        line_changes=[change(1, "U", 2)],
+    )
+    path = tmp_path / "claim_lines.parquet"
+    pq.write_table(pq.read_table(path).append_column("icddiag24", [["Z24", "Z24", "a;b"]]), path)
+
+    problems = JOBS["validate_claim_lines"](spark, data_dir)
+    assert values(problems, "sequencenumber", "problem") == [(3, "delimiter")]
+    corrected = JOBS["apply_line_changes"](spark, data_dir)
+    assert values(corrected, "sequencenumber", "icddiag24") == [(1, "Z24"), (2, None), (3, "a;b")]
+    JOBS["regroup_changed_claims"](spark, data_dir, program=watched)
+    sent = "".join(copy.read_text() for copy in Path(watched.exchange_dir).glob("*/input.txt"))
+    assert sent.count(",Z24,") == 2
+
+
+def test_prepared_claims_come_with_their_base_table(spark, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    JOBS["prepare_claims"](spark, write_data_folder(tmp_path, claim_lines=[line(1), line(2)]))
+    (folder,) = set(shared.iterdir()) - before
+    assert values(spark.read.parquet(f"{folder}/base_table.parquet")) == [(1,), (2,)]
+
+
 def test_program_with_layout_files_of_its_own(spark, grouper, tmp_path):
     data_dir = write_data_folder(tmp_path, claim_lines=[line(1)], members=[member()])
     layouts = {"input_template": request_schema(), "upload_template": full_answer_schema()}

@@ -34,7 +34,6 @@ def operators(plan):
         ("aligned_diagnoses", 1),
         ("unpack_visits", 1),
         ("diff_grouper_runs", 1),
-        ("prepare_claims", 2),
     ],
 )
 def test_job_stays_in_the_jvm_and_shuffles_little(spark, sample_dir, plan_of, job, shuffles):
@@ -43,6 +42,13 @@ def test_job_stays_in_the_jvm_and_shuffles_little(spark, sample_dir, plan_of, jo
     assert not [name for name in found if re.search("Python|Arrow|Cartesian|NestedLoop", name)]
 
 
+def test_requests_take_one_shuffle_of_the_lines_and_one_of_the_members(spark, sample_dir, plan_of):
+    tables = (read_table(spark, sample_dir, name) for name in ("claim_lines", "members"))
+    found = operators(plan_of(prepare_requests(*tables).claims))
+    assert found.count("Exchange") == 2
+    assert not [name for name in found if re.search("Python|Arrow|Cartesian|NestedLoop", name)]
+
+
 def test_claims_are_not_shuffled_again_to_meet_many_members(large_spark, plan_of):
     lines = table(large_spark, "claim_lines", [line(1), line(2, member_id="M2")])
     claims = prepare_requests(lines, table(large_spark, "members", [member()])).claims

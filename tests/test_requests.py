@@ -95,12 +95,11 @@ def test_lines_may_hold_money_as_floats(spark, members):
     assert values(claims, "itemcharges", "itemnoncoveredcharges") == [("12.5", "112.5")]
 
 
-@pytest.mark.parametrize(("fit_layout", "listed"), [(False, 1200), (True, 999)])
-def test_huge_claim_keeps_its_order_and_total(any_spark, fit_layout, listed):
+def test_huge_claim_keeps_its_order_and_total(any_spark):
     lines = table(any_spark, "claim_lines", map(line, reversed(range(1200))))
     members = table(any_spark, "members", [member()])
-    claims = prepare_requests(lines, members, fit_layout=fit_layout).claims
-    keys = ";".join(map(str, range(listed)))
+    claims = prepare_requests(lines, members).claims
+    keys = ";".join(map(str, range(1200)))
     assert values(claims, "medicalrecordnumber", "totalcharges") == [(keys, 1200 * 80)]
 
 
