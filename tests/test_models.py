@@ -168,22 +168,34 @@ def test_peer_groups_are_tighter_than_one_group(spark, large_sample_dir):
     assert (peers.distance**2).sum() <= 0.75 * np.linalg.norm(profiles - profiles.mean()) ** 2
 
 
-def test_provider_that_inflates_units_is_chosen_for_audit(spark):
+@pytest.mark.parametrize(
+    ("reason", "on_line", "on_answer"),
+    [
+        ("units", {"units": Decimal(3)}, {}),
+        ("modifiers", {"modifier": "59"}, {}),
+        ("case_mix", {}, {"itemadjustedgroupweight": "3"}),
+        ("unbundling", {}, {"itempackagingflag": "1"}),
+    ],
+)
+def test_provider_with_a_planted_habit_is_chosen_for_audit(spark, reason, on_line, on_answer):
     random = Random(0)
-    rows = [
-        line(key, providerid=f"V{key % 30}", units=Decimal(random.choice([1, 1, 1, 2])))
-        for key in range(1200)
-    ]
-    for row in rows[7::30]:
-        row["units"] *= 3
-    answers = [answer(key, str(key), "10", itemadjustedgroupweight="1") for key in range(1200)]
+    rows = [line(key, providerid=f"V{key % 30}") for key in range(1200)]
+    answers = [answer(key, str(key), "10") for key in range(1200)]
+    for row, answered in zip(rows, answers):
+        row["units"] = Decimal(random.choice("1112"))
+        row["modifier"] = random.choice([None, None, None, "25"])
+        answered["itemadjustedgroupweight"] = random.choice("1112")
+        answered["itempackagingflag"] = random.choice("0001")
+        if row["providerid"] == "V7":
+            row |= on_line
+            answered |= on_answer
     scores = anomaly_scores(
         table(spark, "claim_lines", rows),
         table(spark, "grouped_claims", answers),
         table(spark, "group_codes", FIXED_TABLES["group_codes"]),
     )
     assert scores.count() == 30
-    assert values(scores.where("audit"), "providerid", "main_reason") == [("V7", "units")]
+    assert values(scores.where("audit"), "providerid", "main_reason") == [("V7", reason)]
 
 
 @pytest.mark.parametrize(
