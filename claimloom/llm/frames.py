@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.operators.sizing import is_small, shuffle_partitions
+from claimloom.operators.sizing import shuffle_partitions
 from claimloom.operators.skew import hot_keys, salted_join
 from claimloom.session import with_settings
 from claimloom.sources.storage import materialize_as_table
@@ -43,14 +43,13 @@ def lookup(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> Da
     return salted_join(rows, side, [key], hot_keys(rows, [key]), how)
 
 
-def attach(texts: DataFrame, notes: DataFrame, how: str, items: int | None = None) -> DataFrame:
+def attach(texts: DataFrame, notes: DataFrame, how: str) -> DataFrame:
     """Join rows with texts to stored notes by `row_key`.
 
-    The texts stay where they are if the notes, counted in rows or in short `items`, are few enough
-    to be broadcast. Otherwise they are shuffled, and Spark splits the tasks of hot keys.
+    Notes grow with the corpus, so they are never broadcast. They are short, so a task holds its
+    share of them in a hash table and streams the texts past it, which spares sorting those.
     """
-    few = is_small(notes, notes.count() if items is None else items)
-    return texts.join(F.broadcast(notes) if few else notes.hint("merge"), "row_key", how)
+    return texts.join(notes.hint("shuffle_hash"), "row_key", how)
 
 
 def slice_count(rows: DataFrame) -> int:

@@ -68,8 +68,7 @@ class SubstringDedup:
     def _cut(self, docs: DataFrame) -> DataFrame:
         with scratch_space(docs.sparkSession) as keep:
             spans = keep(_merge(self._repeats(docs.select(row_key(), "text"))))
-        count = spans.agg(F.sum(F.size("start"))).first()[0] or 0
-        rows = attach(docs.select(row_key(), F.struct("*").alias("row")), spans, "left", count)
+        rows = attach(docs.select(row_key(), F.struct("*").alias("row")), spans, "left")
         without_spans = F.arrow_udf(_without_spans, "binary")
         return rows.withColumn("remaining", without_spans("row.text", "start", "stop"))
 
@@ -145,7 +144,6 @@ def _with_data(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the bytes of each segment, reading every text once."""
     wanted = F.collect_list(F.struct(*segments.columns)).alias("wanted")
     lists = store(segments.groupBy("row_key").agg(wanted))
-    count = lists.agg(F.sum(F.size("wanted"))).first()[0] or 0
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in row_blocks(batches):
@@ -156,7 +154,7 @@ def _with_data(segments: DataFrame, texts: DataFrame) -> DataFrame:
             yield found.append_column("data", pa.array(data, pa.binary()))
 
     schema = f"{declare(segments)}, data binary"
-    fetched = attach(texts, lists, "inner", count).mapInArrow(fetch, schema)
+    fetched = attach(texts, lists, "inner").mapInArrow(fetch, schema)
     return fetched.dropDuplicates(["row_key", "start"])
 
 
