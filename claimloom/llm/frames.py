@@ -10,12 +10,16 @@ from claimloom.operators.skew import hot_keys, salted_join
 from claimloom.session import with_settings
 from claimloom.sources.storage import materialize_as_table
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, outside the heap and in Python, and neither shrinks again.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that were needed to make them."""
-    with with_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with with_settings(rows.sparkSession, _WHILE_STORING):
         return materialize_as_table(rows)
 
 
