@@ -6,20 +6,18 @@ picks and weighs a few of these (Friedman and Popescu, "Predictive Learning via
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import store
+from claimloom.llm.rule_fitting import Rule, forest_rules, lasso_logistic
 from claimloom.llm.statistics import COUNTS_SCHEMA, as_struct, text_counts
-from claimloom.llm.texts import text_function
+from claimloom.llm.texts import text_blocks, text_function
 from claimloom.llm.training import labelled_sample
-from claimloom.sources.storage import scratch_space
 
 # Each statistic is one of the counts of a text, divided by another.
 STATISTICS = {
@@ -74,42 +72,31 @@ def train_rule_ensemble(
     A higher `penalty` leaves fewer rules. Unless both classes occur there are none, and every
     text gets the smoothed share of good labels.
     """
-    spark = docs.sparkSession
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
-    good = sum(sample["label"].to_pylist())
-    if good in (0, len(sample)):
-        return RuleEnsemble(math.log((good + 1) / (len(sample) - good + 1)), [])
-    with scratch_space(spark):
-        # The bounded sample is one ordered partition, so that the seed alone decides the trees.
-        texts = spark.createDataFrame(sample).coalesce(1)
-        rows = store(with_statistics(texts, "label", "weight"))
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=0)
-        grown = forest.fit(_with_features(rows, list(STATISTICS))).trees
-        rules = sorted({rule for tree in grown for rule in _paths(tree._java_obj.rootNode(), {})})
-        lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, weightCol="weight")
-        fitted = lasso.fit(_with_features(rows, rules or ["false"]))
-    weighted = [rule for rule in zip(rules, fitted.coefficients.toArray().tolist()) if rule[1]]
-    return RuleEnsemble(fitted.intercept, sorted(weighted, key=lambda rule: -abs(rule[1])))
+    good = sample["label"].to_numpy() == 1
+    if good.all() or not good.any():
+        return RuleEnsemble(math.log((good.sum() + 1) / ((~good).sum() + 1)), [])
+    counts = [pa.table(text_counts(block)) for _, block in text_blocks(sample["text"])]
+    counted = docs.sparkSession.createDataFrame(pa.concat_tables(counts).combine_chunks())
+    statistics = np.column_stack(_ratios(counted).toArrow().columns)
+    rules, columns = forest_rules(statistics, good, trees, depth)
+    intercept, weights = lasso_logistic(columns, good, sample["weight"].to_numpy(), penalty)
+    chosen = [(_as_sql(rule), weight) for rule, weight in zip(rules, weights.tolist()) if weight]
+    return RuleEnsemble(intercept, sorted(chosen, key=lambda rule: -abs(rule[1])))
 
 
 def with_statistics(docs: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each row, and the `STATISTICS` of its text."""
     counts = text_function(lambda texts: as_struct(text_counts(texts)), COUNTS_SCHEMA)("text")
-    counted = docs.select(*columns, counts.alias("counts")).select(*columns, "counts.*")
-    ratios = (f"{part} / greatest({of}, 1) AS {name}" for name, (part, of) in STATISTICS.items())
-    return counted.selectExpr(*columns, *ratios)
+    counted = docs.select(*columns, counts.alias("counts"))
+    return _ratios(counted.select(*columns, "counts.*"), *columns)
 
 
-def _with_features(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    values = ", ".join(f"double({expression})" for expression in expressions)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+def _ratios(counted: DataFrame, *columns: str) -> DataFrame:
+    ratios = (f"{part} / greatest({of}, 1) AS {name}" for name, (part, of) in STATISTICS.items())
+    return counted.selectExpr(*columns, *ratios)
 
 
-def _paths(node: JavaObject, limits: dict[tuple[str, str], float]) -> Iterator[str]:
-    """The condition that leads to each node below this one. A later limit is the tighter."""
-    if limits:
-        yield " AND ".join(f"{name} {side} {at!r}D" for (name, side), at in sorted(limits.items()))
-    if node.numDescendants():
-        name, at = list(STATISTICS)[node.split().featureIndex()], node.split().threshold()
-        yield from _paths(node.leftChild(), limits | {(name, "<="): at})
-        yield from _paths(node.rightChild(), limits | {(name, ">"): at})
+def _as_sql(rule: Rule) -> str:
+    names = list(STATISTICS)
+    return " AND ".join(f"{names[n]} {side} {at!r}D" for (n, side), at in sorted(rule.items()))
