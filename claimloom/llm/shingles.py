@@ -9,13 +9,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import declare, lookup, row_key, store
+from claimloom.llm.frames import declare, row_key
 from claimloom.llm.ragged import Ragged, run_ends, run_starts
-from claimloom.llm.texts import lower_ascii, ngram_hashes, text_blocks, text_function, word_hashes
+from claimloom.llm.texts import (
+    lower_ascii,
+    ngram_hashes,
+    scramble,
+    text_blocks,
+    text_function,
+    word_hashes,
+)
 from claimloom.operators.sizing import shuffle_partitions
 
 # The text whose shingles a task holds at once, on either side of the shuffle.
-_LOT_BYTES = 8 * 2**20
+_LOT_BYTES = 4 * 2**20
+# What a row counts for besides its text.
+_ROW_BYTES = 32
 
 
 def shingle_sets(texts: Ragged, words: int) -> Ragged:
@@ -46,26 +55,29 @@ def count_shared_shingles(docs: DataFrame, words: int) -> DataFrame:
     n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     census = _Census(
         words=words,
-        buckets=max(shuffle_partitions(docs), (n_bytes or 0) // _LOT_BYTES),
+        buckets=max(shuffle_partitions(docs), ((n_bytes or 0) + n_docs * _ROW_BYTES) // _LOT_BYTES),
         tag_bits=min(40, n_docs.bit_length() + 4),
     )
-    # Sorted, so that a task which is run again divides its rows into the same lots.
-    tagged = docs.select(row_key(), "text").sortWithinPartitions("row_key.content", "row_key")
-    tagged = tagged.withColumn("tag", F.pmod(F.xxhash64("row_key"), 2**census.tag_bits - 1) + 1)
-    schema = f"{declare(tagged, 'row_key', 'tag')}, n_shingles long, digest binary, shared long"
-    counts = store(
-        tagged.mapInArrow(census.post, f"{schema}, bucket long, postings binary")
+    # Sorted, so that a task which is run again gives its rows the same numbers and lots.
+    rows = docs.select(row_key(), "text").sortWithinPartitions("row_key.content", "row_key")
+    rows = rows.withColumn("row_no", F.monotonically_increasing_id())
+    schema = f"{declare(rows, 'row_key', 'row_no')}, n_shingles long, digest binary, shared long"
+    with_postings = f"{schema}, bucket long, postings binary"
+    return (
+        rows.mapInArrow(census.post, with_postings)
         .groupBy("bucket")
-        .applyInArrow(lambda bucket: census.tally(bucket), schema)
-        .withColumn("row_no", F.monotonically_increasing_id())
+        .applyInArrow(lambda bucket: census.answer(bucket), with_postings)
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: census.add_up(bucket), schema)
     )
-    totals = store(counts.groupBy("tag").agg(F.sum("shared").alias("shared")))
-    return lookup(counts.where("digest IS NOT NULL").drop("shared"), totals, "tag").drop("tag")
 
 
 @dataclass(frozen=True)
 class _Census:
-    """A posting is one number: the code of a shingle in its bucket, then its document's tag."""
+    """The three steps of the count. Documents' rows pass through them beside the postings.
+
+    A posting is one number: the code of a shingle in its bucket, then a tag of its document.
+    """
 
     words: int
     buckets: int
@@ -74,55 +86,66 @@ class _Census:
     def post(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document, and for each lot of documents, a row of postings per bucket."""
         for batch in batches:
-            for rows, _ in text_blocks(batch["text"], _LOT_BYTES):
+            for rows, _ in text_blocks(batch["text"], 2 * _LOT_BYTES):
                 yield from self._post_lot(batch[rows]).to_batches()
 
-    def tally(self, bucket: pa.Table) -> pa.Table:
-        """Hand the documents' rows on, and count by tag the postings whose code comes twice."""
-        packed = [_unpack(part) for part in bucket["postings"].drop_null().to_pylist()]
-        postings = np.sort(np.concatenate([np.empty(0, np.uint64), *packed]))
+    def answer(self, bucket: pa.Table) -> pa.Table:
+        """For each posting whose code comes twice, send its tag to the bucket of its document."""
+        documents, postings = _open(bucket)
         heads = run_starts(postings >> self.tag_bits)
-        tags = postings[~(heads & run_ends(heads))] % 2**self.tag_bits
-        tags, shared = np.unique(tags[tags > 0].astype(np.int64), return_counts=True)
-        documents = bucket.filter(bucket["postings"].is_null()).drop_columns(["bucket", "postings"])
-        return _stack(documents, pa.table({"tag": tags, "shared": shared}))
+        tags = np.sort(postings[~(heads & run_ends(heads))] % 2**self.tag_bits)
+        tags, width = tags[tags > 0], 2**self.tag_bits // self.buckets + 1
+        homes = (self._tags(documents) // width).astype(np.int64)
+        return _stack(documents.append_column("bucket", [homes]), _packed(tags, tags // width))
+
+    def add_up(self, bucket: pa.Table) -> pa.Table:
+        """Add the answers to the counts of their documents."""
+        documents, answers = _open(bucket)
+        tags = self._tags(documents)
+        answered = np.searchsorted(answers, tags, "right") - np.searchsorted(answers, tags)
+        shared = documents["shared"].to_numpy() + answered
+        return documents.drop_columns("shared").append_column("shared", [shared])
+
+    def _tags(self, documents: pa.Table | pa.RecordBatch) -> np.ndarray:
+        numbers = documents["row_no"].to_numpy().astype(np.uint64)
+        return scramble(numbers) % (2**self.tag_bits - 1) + 1
 
     def _post_lot(self, lot: pa.RecordBatch) -> pa.Table:
         """A shingle that repeats within the lot is counted here, and posted once with tag 0."""
         sets = Ragged.concat(shingle_sets(part, self.words) for _, part in text_blocks(lot["text"]))
         order = np.argsort(sets.values)
-        shingles, owners, tags = sets.values[order], sets.owners()[order], lot["tag"].to_numpy()
+        shingles, owners = sets.values[order], sets.owners()[order]
         heads = run_starts(shingles)
-        alone = heads & run_ends(heads)
+        alone, tags = heads & run_ends(heads), self._tags(lot)
         digests = [xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))]
         documents = {
             "row_key": lot["row_key"],
-            "tag": tags,
+            "row_no": lot["row_no"],
             "n_shingles": sets.sizes,
             "digest": pa.array(digests, pa.binary()),
             "shared": np.bincount(owners[~alone], minlength=len(sets)),
-            "bucket": (tags + np.arange(len(sets))) % self.buckets,
+            "bucket": (tags % self.buckets).astype(np.int64),
         }
-        postings = self._by_bucket(shingles[heads], (tags[owners] * alone)[heads])
-        return _stack(pa.table(documents), postings)
-
-    def _by_bucket(self, shingles: np.ndarray, tags: np.ndarray) -> pa.Table:
         code_bits = min(28, 64 - self.tag_bits)
-        scaled = shingles // (2**64 // (self.buckets << code_bits) + 1)
-        postings = (scaled % 2**code_bits) << self.tag_bits | tags.astype(np.uint64)
-        firsts = np.flatnonzero(run_starts(scaled >> code_bits))
-        packed = [_pack(part) for part in np.split(postings, firsts)[1:]]
-        buckets = (scaled[firsts] >> code_bits).astype(np.int64)
-        return pa.table({"bucket": buckets, "postings": pa.array(packed, pa.binary())})
+        scaled = shingles[heads] // (2**64 // (self.buckets << code_bits) + 1)
+        postings = (scaled % 2**code_bits) << self.tag_bits | (tags[owners] * alone)[heads]
+        return _stack(pa.table(documents), _packed(postings, scaled >> code_bits))
 
 
-def _pack(postings: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which the shuffle compresses well."""
-    return postings.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(numbers: np.ndarray, buckets: np.ndarray) -> pa.Table:
+    """A row for each run of a bucket: all first bytes, then all second ones, to compress well."""
+    firsts = np.flatnonzero(run_starts(buckets))
+    runs = np.split(numbers.view(np.uint8).reshape(-1, 8), firsts)[1:]
+    packed = pa.array([run.T.tobytes() for run in runs], pa.binary())
+    return pa.table({"bucket": buckets[firsts].astype(np.int64), "postings": packed})
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+def _open(bucket: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents' rows in a bucket, and all its packed numbers in order."""
+    runs = [b"", *bucket["postings"].drop_null().to_pylist()]
+    planes = np.hstack([np.frombuffer(run, np.uint8).reshape(8, -1) for run in runs])
+    documents = bucket.filter(bucket["postings"].is_null()).drop_columns(["bucket", "postings"])
+    return documents, np.sort(planes.T.copy().view(np.uint64).ravel())
 
 
 def _stack(*tables: pa.Table) -> pa.Table:
