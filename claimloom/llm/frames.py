@@ -88,23 +88,21 @@ def running_total(
 def repeat_rows(docs: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
     """Each row of `docs` as often as `counts`, with a `row_key` and `copies` for each, says.
 
-    If rows share their `key` and do not all stay once, one of them stands for all their copies.
+    Rows that share their `key` cannot be told apart, so they share their copies evenly.
     """
     changes = store(
         counts.groupBy("row_key")
-        .agg(
-            F.sum("copies").cast("int").alias("copies"),
-            (F.count("*") > 1).alias("shared"),
-            F.bool_or(F.col("copies") != 1).alias("changed"),
-        )
-        .where("changed")
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+        .where("copies != rows")
     )
     rows = attach(docs.select(key, F.struct("*").alias("row")), changes, "left")
-    if not changes.where("shared").isEmpty():
-        place = F.row_number().over(Window.partitionBy("row_key").orderBy(F.to_json("row")))
-        standing_in = rows.where("shared").withColumn("place", place).where("place = 1")
-        rows = rows.where("shared IS NOT TRUE").unionByName(standing_in.drop("place"))
-    turns = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))
+    if not changes.where("rows > 1").isEmpty():
+        place = F.struct(F.xxhash64(F.to_json("row")), F.spark_partition_id())
+        alike = store(rows.where("rows > 1").withColumn("place", place))
+        ranked = running_total(alike, F.lit(1), ["row_key"], F.col("place"), ["place"])
+        shares = ranked.withColumn("copies", F.expr("(copies + rows - 1 - before) div rows"))
+        rows = rows.where("coalesce(rows, 1) = 1").union(shares.select(*rows.columns))
+    turns = F.array_repeat(F.lit(0), F.coalesce(F.col("copies").cast("int"), F.lit(1)))
     return rows.select("row", F.explode(turns)).select("row.*")
 
 
