@@ -11,6 +11,7 @@ with one Spark aggregation for the gradient and the Hessian of each step.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,7 @@ def _describe_sources(histogram: DataFrame, tilt: Column) -> pa.Table:
     tilt = F.when(F.col("size") > 0, tilt)
     sources = histogram.groupBy("source").agg(
         F.sum("tokens").alias("source_size"),
+        F.try_divide(F.sum("tokens"), F.sum(F.try_divide("tokens", "size"))).alias("mean_size"),
         F.min(tilt).alias("least_tilt"),
         F.try_divide(F.sum(tilt * F.col("tokens")), F.sum("tokens")).alias("mean_tilt"),
         F.max(tilt).alias("most_tilt"),
@@ -159,17 +161,22 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     """Round rates down, then give one more copy in a random order until the target is reached.
 
     The order is that of Pareto sampling (Rosén, 1997), in which a document's chance to be reached
-    is close to the fraction that was rounded off.
+    is close to the fraction that was rounded off. Long, middling and short documents are rounded in
+    turn, and each class makes up for what the ones before it took too much or too little.
     """
-    whole, draw = F.floor("rate"), uniform(seed, "row_key")
-    fraction = F.col("rate") - whole
+    draw, fraction = uniform(seed, "row_key"), F.col("rate") - F.floor("rate")
     odds = F.when(fraction > 0, fraction / (1 - fraction)).otherwise(1.0)
-    queued = rated.withColumn("turn", F.log(draw / (1 - draw)) - F.log(odds))
-    offered = F.when(fraction > 0, F.col("size")).otherwise(0)
+    turn = F.log(draw / (1 - draw)) - F.log(odds)
+    rows = rated.withColumns({"turn": turn, "copies": F.floor("rate").cast("int")})
     # The logistic distribution of the turns has a density of at most a quarter.
     by_turn = F.floor(F.col("turn") * slice_count(rated) / 4)
-    queued = running_total(queued, offered, ["source"], by_turn, ["turn", "row_key", "size"])
-    certain = rated.groupBy("source_no").agg(F.sum(whole * F.col("size")).alias("certain"))
-    reached = F.col("certain") + F.col("before") + F.col("size") / 2 <= F.col("target")
-    copies = whole + ((fraction > 0) & reached).cast("int")
-    return queued.join(F.broadcast(certain), "source_no").withColumn("copies", copies.cast("int"))
+    size, copies, rate = F.col("size"), F.col("copies"), F.col("rate")
+    for longest, shortest in pairwise([size, 2 * F.col("mean_size"), F.col("mean_size") / 2, 0]):
+        counted = F.sum(size * F.when(size > shortest, copies).otherwise(rate))
+        gaps = rows.groupBy("source_no").agg((F.max("target") - counted).alias("gap"))
+        offered = F.when((size > shortest) & (size <= longest) & (copies < rate), size).otherwise(0)
+        queued = rows.join(F.broadcast(gaps), "source_no")
+        queued = running_total(queued, offered, ["source_no"], by_turn, ["turn", "size"])
+        reached = ((offered > 0) & (F.col("before") + size / 2 <= F.col("gap"))).cast("int")
+        rows = store(queued.withColumn("copies", copies + reached).select(*rows.columns))
+    return rows

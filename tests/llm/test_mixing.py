@@ -52,6 +52,12 @@ def test_rates_are_exponential_and_meet_the_targets(spark, length_tilt):
     assert set(plan[plan.source == "unwanted"].copies) == {0}
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_would_leave(spark):
+    documents = [(n, "w " * (1000 if n < 9 else 5), "a") for n in range(409)]
+    plan = plan_mixture(frame(spark, documents), {"a": 1}, budget_share=0.5)
+    assert plan.agg(F.sum("taken"), F.max("target")).first() == (5500, 5500)
+
+
 def test_only_the_seed_changes_the_choice(spark, large_spark):
     documents = uneven_documents()
     first = rows_of(plan_mixture(frame(spark, documents), WEIGHTS), "doc_id", "copies")
