@@ -20,6 +20,7 @@ from claimloom.llm.frames import attach, keep_rows, lookup, row_key, store
 from claimloom.llm.prefix_filters import LINK_SCHEMA, links_in_tile, reaches
 from claimloom.llm.shingles import count_shared_shingles, shingle_set
 from claimloom.operators.graphs import connected_components
+from claimloom.operators.skew import hot_keys, pair_join, salted_join
 from claimloom.sources.storage import scratch_space
 
 
@@ -176,9 +177,11 @@ def _probes_across_groups(prefixes: DataFrame) -> DataFrame:
     """
     present = store(prefixes.groupBy("token", "group").agg(_bounds().alias("ours")))
     smaller = F.struct("ours.sets", "group") < F.struct("theirs.sets", F.col("to").alias("group"))
-    meetings = present.join(present.toDF("token", "to", "theirs"), "token")
+    meetings = pair_join(present, present.toDF("token", "to", "theirs"), ["token"])
     meetings = meetings.where(smaller & _within_reach(F.col("ours"), "theirs"))
-    sent = prefixes.join(meetings, ["token", "group"]).where(_within_reach(_own(), "theirs"))
+    keys = ["token", "group"]
+    met = salted_join(prefixes, meetings, keys, hot_keys(prefixes, keys))
+    sent = met.where(_within_reach(_own(), "theirs"))
     return sent.select("node", "size", F.col("to").alias("group")).distinct()
 
 
