@@ -7,11 +7,12 @@ from collections.abc import Hashable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.frames import declare, running_total, store
 from claimloom.llm.texts import word_count
+from claimloom.operators.ordered import row_count, with_preceding
 
 # A cluster is large if it has more pieces than this, and needs one in this many of the bins.
 _FEW_COPIES = 8
@@ -46,11 +47,12 @@ def pack_documents(
         raise ValueError("capacity, max_sources and lot_pieces must be positive")
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     cluster = F.xxhash64("text") if cluster is None else cluster
-    copy = F.row_number().over(Window.partitionBy(*_IDENTITY).orderBy("size")) - 1
+    rows = docs.select("doc_id", "source", size.alias("size"), cluster.alias("cluster"))
+    rows = store(rows.withColumn("row_no", F.monotonically_increasing_id()))
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(capacity))
     pieces = store(
-        docs.select("doc_id", "source", size.alias("size"), cluster.alias("cluster"))
-        .withColumn("copy", copy)
+        with_preceding(rows, _IDENTITY, ["row_no"], {"copy": row_count()})
+        .drop("row_no")
         .withColumn("start", F.explode(starts))
         .withColumn("length", F.least(F.lit(capacity), F.col("size") - F.col("start")))
     )

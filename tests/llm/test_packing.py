@@ -70,5 +70,10 @@ def test_odd_rows(spark):
     assert sorted(repeated["copy"]) == [0, 1] and repeated.bin.is_unique
 
 
+def test_one_row_repeated_many_times(large_spark):
+    packed = pack_documents(frame(large_spark, [(7, "a b c", None)] * 100), lot_pieces=30)
+    assert rows_of(packed, "copy") == rows_of(packed, "bin") == [(n,) for n in range(100)]
+
+
 def test_empty_table(spark):
     assert pack_documents(frame(spark, [])).count() == 0
