@@ -106,7 +106,7 @@ def _identifiers_are_unique(docs: DataFrame, chunk_bytes: int, id_bytes: int) ->
                 yield pa.record_batch({"id": ids, "chunk": chunks})
 
     chunks = docs.select("text").mapInArrow(identified, "id binary, chunk binary").distinct()
-    return chunks.groupBy("id").count().where("count > 1").count() == 0
+    return store(chunks.groupBy("id").count().where("count > 1")).isEmpty()
 
 
 def _recipe(text: str, chunk_bytes: int, id_bytes: int) -> Column:
