@@ -124,6 +124,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, data_dir))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        quality_verdicts,
+        quality_scores,
+        url_verdicts,
+        exact_copies,
+        near_duplicate_groups,
+        repeated_passages,
+        source_mixture,
+        packed_sequences,
+        shard_assignment,
+    )
+}
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 

@@ -4,10 +4,15 @@ import zlib
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from claimloom.llm import queries
+from claimloom.llm.__main__ import main
+from claimloom.llm.exact_dedup import find_copies
 from claimloom.llm.frames import store
+from claimloom.llm.jaccard_join import JaccardJoin
+from claimloom.llm.substring_dedup import SubstringDedup
 from claimloom.plain_sql import statement
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import (
@@ -47,6 +52,24 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
     assert rows_of(flipped) == rows_of(queries.toxicity_scores(spark, sample_dir))
 
 
+def test_command_line_writes_the_sizes_and_checksums_of_shards(spark, tmp_path):
+    frame(spark, [(1, "é", "a"), (2, None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["shard_assignment", str(tmp_path), f"{tmp_path}/out"])
+    written = rows_of(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "size", "text_crc32", "law")
+    assert written == [(1, 3, zlib.crc32("é".encode()), "rows"), (2, 1, 0, "rows")]
+
+
+@pytest.mark.parametrize("operator", [JaccardJoin().groups, SubstringDedup().report, find_copies])
+def test_tasks_that_fail_halfway_change_no_result(spark, sample_dir, operator):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    docs = queries.read_corpus_table(spark, sample_dir)
+    assert rows_of(operator(docs.mapInArrow(failing_once, docs.schema))) == rows_of(operator(docs))
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     docs = queries.read_corpus_table(spark, sample_dir)
     tables = [docs.toPandas()]
