@@ -5,13 +5,15 @@ overlap. A pair is verified only if it passes that filter under each of several
 al., "Efficient and Scalable Processing of String Similarity Join", 2013). The first order, rarest
 first, finds candidates by a join; the others, by seeded hashes, sift them inside a task.
 
-A group of near copies is never expanded into its pairs. Each set first meets one central set per
-prefix shingle, which already connects most groups. All candidates that still lie in different
-groups are compared afterwards, so no link that could change a group is missed.
+Candidates are never listed as pairs; sets are sent to *meetings*, which are cut into tiles. Each
+set first meets one central set per prefix shingle, which already connects most groups of near
+copies. All candidates that still lie in different groups meet afterwards, so no link that could
+change a group is missed.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,6 @@ from claimloom.llm.frames import attach, keep_rows, lookup, row_key, store
 from claimloom.llm.prefix_filters import LINK_SCHEMA, links_in_tile, reaches
 from claimloom.llm.shingles import count_shared_shingles, shingle_set
 from claimloom.operators.graphs import connected_components
-from claimloom.operators.skew import hot_keys, pair_join, salted_join
 from claimloom.sources.storage import scratch_space
 
 
@@ -82,7 +83,7 @@ class JaccardJoin:
         with scratch_space(docs.sparkSession) as keep:
             classes = self._linkable_classes(count_shared_shingles(docs, self.words))
             sets = self._sets(docs, classes)
-            members = store(self._connect(sets).join(sets.select("node", "size"), "node"))
+            members = store(_at_home(sets.join(self._connect(sets), "node")))
             links = self._verify(members, members, sets, every_link=True)
             for end, name in (("node", "left_id"), ("other", "right_id")):
                 ids = classes.select("node", "leader.row_key.doc_id").toDF(end, name)
@@ -126,28 +127,30 @@ class JaccardJoin:
         )
         hub = F.min(F.struct(F.col("size") - F.col("rest"), "node", "size", "reach")).alias("hub")
         buckets = prefixes.groupBy("token").agg(_bounds().alias("all"), hub).where("all.sets > 1")
-        usable = lookup(prefixes, store(buckets), "token").where(_within_reach(_own(), "all"))
+        usable = lookup(prefixes, store(buckets), "token").where(_within_reach("all"))
         return store(usable.select("token", "node", "size", "reach", "hub"))
 
     def _connect(self, sets: DataFrame) -> DataFrame:
         """The `group` of each `node` that has a link."""
-        prefixes, nodes = self._prefixes(sets), sets.select("node", "size")
-        to_hubs = prefixes.where("node != hub.node").where(_within_reach(_own(), "hub"))
-        probes = to_hubs.select("node", "size", F.col("hub.node").alias("group")).distinct()
-        links = self._verify(store(probes), nodes.withColumn("group", F.col("node")), sets)
-        groups = _components(links.select("node", "other"))
-
-        probes = store(_probes_across_groups(store(_with_groups(prefixes.drop("hub"), groups))))
-        if probes.isEmpty():
+        prefixes = self._prefixes(sets)
+        alone = {"group": F.col("node")}
+        to_hubs = prefixes.where("node != hub.node").where(_within_reach("hub"))
+        probes = _sent(to_hubs.withColumns(alone), "hub.node")
+        groups = _components(self._verify(probes, _at_home(sets.withColumns(alone)), sets))
+
+        probes, pools = _meetings_across_groups(store(_with_groups(prefixes.drop("hub"), groups)))
+        if probes.isEmpty() and pools.isEmpty():
             return groups
-        members = store(_with_groups(nodes, groups))
-        links = self._verify(probes, members, sets).select("node", "other")
-        return groups if links.isEmpty() else _components(groups.union(links))
+        links = self._verify(probes, store(_at_home(_with_groups(sets, groups))), sets)
+        if not pools.isEmpty():
+            links = links.union(self._verify(pools, pools, sets))
+        all_links = links.select("node", "other").union(groups)
+        return groups if links.isEmpty() else _components(all_links)
 
     def _verify(
         self, probes: DataFrame, members: DataFrame, sets: DataFrame, every_link: bool = False
     ) -> DataFrame:
-        """Compare each probe with the members of the `group` that it names, in bounded tiles."""
+        """Compare each probe with the members of its `meeting`, in tiles of bounded size."""
         sides = probes.withColumn("probing", F.lit(True))
         sides = sides.unionByName(members.withColumn("probing", F.lit(False)))
         axes = {"row": F.col("probing"), "column": ~F.col("probing")}
@@ -155,38 +158,55 @@ class JaccardJoin:
             F.ceil(F.sum(F.when(side, F.col("size"))) / self.tile_shingles).alias(f"{axis}_count")
             for axis, side in axes.items()
         ]
-        grids = store(sides.groupBy("group").agg(*counts).dropna())
-        tiles = lookup(sides, grids, "group").join(sets.drop("size"), "node")
+        grids = store(sides.groupBy("meeting").agg(*counts).dropna())
+        tiles = lookup(sides, grids, "meeting").join(sets.drop("size"), "node")
         for axis, side in axes.items():
             count = F.col(f"{axis}_count")
             own = F.array(F.pmod(F.xxhash64("node"), count))
             cells = F.when(side, own).otherwise(F.sequence(F.lit(0), count - 1))
             tiles = tiles.withColumn(axis, F.explode(cells))
-        threshold, orders = self._ratio, self.orders - 1
-        return store(
-            tiles.groupBy("group", *axes).applyInArrow(
-                lambda tile: links_in_tile(tile, threshold, orders, every_link), LINK_SCHEMA
-            )
+        compare = partial(
+            links_in_tile,
+            threshold=self._ratio,
+            orders=self.orders - 1,
+            mirrored=probes is members,
+            every_link=every_link,
         )
+        by_tile = tiles.groupBy("meeting", *axes)
+        return store(by_tile.applyInArrow(lambda tile: compare(tile), LINK_SCHEMA))
 
 
-def _probes_across_groups(prefixes: DataFrame) -> DataFrame:
-    """Send each set to the other groups that have one of its prefix tokens within reach.
+def _meetings_across_groups(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Probes for the largest group of each token, and pools in which its other sets meet.
 
-    Of two groups that meet in a token, the one with fewer sets there is sent to the other.
+    A pool is named by its least node, so the many tokens of one crowd make only a few pools.
     """
-    present = store(prefixes.groupBy("token", "group").agg(_bounds().alias("ours")))
-    smaller = F.struct("ours.sets", "group") < F.struct("theirs.sets", F.col("to").alias("group"))
-    meetings = pair_join(present, present.toDF("token", "to", "theirs"), ["token"])
-    meetings = meetings.where(smaller & _within_reach(F.col("ours"), "theirs"))
-    keys = ["token", "group"]
-    met = salted_join(prefixes, meetings, keys, hot_keys(prefixes, keys))
-    sent = met.where(_within_reach(_own(), "theirs"))
-    return sent.select("node", "size", F.col("to").alias("group")).distinct()
+    contested = store(
+        prefixes.groupBy("token", "group")
+        .agg(_bounds().alias("of"))
+        .groupBy("token")
+        .agg(F.count("*").alias("groups"), F.max(F.struct("of.*", "group")).alias("largest"))
+        .where("groups > 1")
+    )
+    outside = store(lookup(prefixes, contested, "token").where("group != largest.group"))
+    rivals = outside.where("groups > 2")
+    pools = rivals.groupBy("token").agg(F.min("node").alias("pool"), _bounds().alias("all"))
+    return (
+        _sent(outside.where(_within_reach("largest")), "largest.group"),
+        _sent(lookup(rivals, pools, "token").where(_within_reach("all")), "pool"),
+    )
+
+
+def _sent(prefixes: DataFrame, meeting: str) -> DataFrame:
+    return store(prefixes.selectExpr("node", "size", "group", f"{meeting} AS meeting").distinct())
+
+
+def _at_home(sets: DataFrame) -> DataFrame:
+    return sets.select("node", "size", "group", F.col("group").alias("meeting"))
 
 
 def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links).withColumnRenamed("component", "group")
+    return connected_components(links.select("node", "other")).toDF("node", "group")
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -197,10 +217,6 @@ def _precedence() -> Column:
     return F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key", "row_no")
 
 
-def _own() -> Column:
-    return F.struct("size", "reach")
-
-
 def _bounds() -> Column:
     """The most favourable size and reach of several sets."""
     return F.struct(
@@ -208,5 +224,5 @@ def _bounds() -> Column:
     )
 
 
-def _within_reach(one: Column, other: str) -> Column:
-    return (one["size"] <= F.col(other)["reach"]) & (F.col(other)["size"] <= one["reach"])
+def _within_reach(other: str) -> Column:
+    return F.expr(f"size <= {other}.reach AND {other}.size <= reach")

@@ -20,13 +20,16 @@ def reaches(part: _Counts, whole: _Counts, threshold: Fraction) -> _Counts:
     return part * threshold.denominator >= whole * threshold.numerator
 
 
-def links_in_tile(tile: pa.Table, threshold: Fraction, orders: int, every_link: bool) -> pa.Table:
+def links_in_tile(
+    tile: pa.Table, *, threshold: Fraction, orders: int, mirrored: bool, every_link: bool
+) -> pa.Table:
     """Link the `probing` rows of a tile to the others, which must share a prefix in all `orders`.
 
-    The others are connected among themselves, so one link per probe will do, unless `every_link`
-    is asked for; then each pair comes once, from its smaller `node`.
+    Unless `every_link` is asked for, only sets that are not yet in one `group` are compared, and a
+    single link joins two groups. If both sides are `mirrored`, a pair comes from its smaller node.
     """
     nodes, probing = tile["node"].to_numpy(), tile["probing"].to_numpy()
+    groups = tile["node" if every_link else "group"].to_numpy().copy()
     hashed = Ragged.from_lists(tile["shingles"])
     tokens, numbers = np.unique(hashed.values.view(np.uint64), return_inverse=True)
     sets, sizes = hashed.with_values(numbers.astype(np.int32)), hashed.sizes
@@ -37,13 +40,19 @@ def links_in_tile(tile: pa.Table, threshold: Fraction, orders: int, every_link:
     ]
     marks, members, links = np.zeros(len(tokens), bool), np.flatnonzero(~probing), []
     for probe in np.flatnonzero(probing):
-        others = members[nodes[members] > nodes[probe]] if every_link else members
+        others = members[nodes[members] > nodes[probe]] if mirrored else members
+        others = others[groups[others] != groups[probe]]
         for prefixes in filters:
             others = others[_overlaps(prefixes, probe, others, marks) > 0]
         common = _overlaps(sets, probe, others, marks)
         total = sizes[probe] + sizes[others] - common
+        linked = np.flatnonzero(reaches(common, total, threshold))
+        if len(linked) and not every_link:
+            joined, firsts = np.unique(groups[others[linked]], return_index=True)
+            groups[np.isin(groups, joined)] = groups[probe]
+            linked = linked[firsts]
         found = np.stack([np.full(len(others), nodes[probe]), nodes[others], common, total])
-        links.append(found[:, reaches(common, total, threshold)][:, : None if every_link else 1])
+        links.append(found[:, linked])
     return pa.table(list(np.hstack([np.empty((4, 0), np.int64), *links])), _LINK_COLUMNS)
 
 

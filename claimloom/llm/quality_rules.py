@@ -133,8 +133,8 @@ def _frequencies(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 def _regress(texts: pa.Array, good: np.ndarray) -> np.ndarray:
     """Ridge logistic regression with classes of equal weight, by accelerated gradient descent.
 
-    Each weight has its own step size, from a diagonal bound on the Hessian. The frequencies of a
-    kind add up to 1, so they make an intercept needless.
+    A diagonal bound on the Hessian scales each weight's step and penalty, as standardizing the
+    features would. The frequencies of a kind add up to 1, so they make an intercept needless.
     """
     features, values = _frequencies(texts)
     shares = np.where(good, 0.5 / good.sum(), 0.5 / (~good).sum())

@@ -1,9 +1,11 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
+from claimloom.llm import jaccard_join
 from claimloom.llm.jaccard_join import JaccardJoin
 from claimloom.llm.shingles import count_shared_shingles
 from tests.llm.corpora import (
@@ -91,6 +93,23 @@ def test_other_settings_match_brute_force(spark, threshold, words, orders):
     assert rows_of(groups, *COLUMNS) == brute_force(documents, threshold, words)
 
 
+def test_a_crowd_just_below_the_threshold_is_compared_without_storing_its_pairs(spark):
+    rng = random.Random(5)
+    centre = prose(rng, 120)
+    documents = numbered(edited(rng, centre, 3) for _ in range(600))
+    stored, store = [], jaccard_join.store
+
+    def counting(rows):
+        table = store(rows)
+        stored.append(table.count())
+        return table
+
+    with mock.patch.object(jaccard_join, "store", counting):
+        groups = JaccardJoin(tile_shingles=30_000).groups(frame(spark, documents))
+    assert rows_of(groups, *COLUMNS) == brute_force(documents)
+    assert max(stored) < 30 * len(documents)
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     texts = tangled_texts(3)
     sets = [shingles(text) for text in texts]
