@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import declare, running_total, store
-from claimloom.llm.texts import word_count
+from claimloom.llm.frames import declare, lookup, running_total, store
+from claimloom.llm.texts import word_count, word_list
 from claimloom.operators.ordered import row_count, with_preceding
+from claimloom.sources.storage import scratch_space
 
 # A cluster is large if it has more pieces than this, and needs one in this many of the bins.
 _FEW_COPIES = 8
@@ -49,11 +50,10 @@ def pack_documents(
     cluster = F.xxhash64("text") if cluster is None else cluster
     rows = docs.select("doc_id", "source", size.alias("size"), cluster.alias("cluster"))
     rows = store(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(capacity))
     pieces = store(
         with_preceding(rows, _IDENTITY, ["row_no"], {"copy": row_count()})
         .drop("row_no")
-        .withColumn("start", F.explode(starts))
+        .withColumn("start", _piece_starts(capacity))
         .withColumn("length", F.least(F.lit(capacity), F.col("size") - F.col("start")))
     )
     filled = pieces.where("length > 0")
@@ -69,6 +69,43 @@ def pack_documents(
     )
 
 
+def build_sequences(
+    docs: DataFrame,
+    capacity: int = 2048,
+    *,
+    tokens: Column | None = None,
+    cluster: Column | None = None,
+    **options,
+) -> DataFrame:
+    """The sequences themselves: a row for each `bin` of `pack_documents`, with its `tokens`.
+
+    `tokens` is an array for each document, such as a tokenizer's ids; by default its words. The
+    `pieces` of a sequence give the `doc_id`, `source`, `start`, `length` and `bin_offset` of each
+    stretch in turn, for masking attention between documents. Sequences are not padded.
+
+    A document with null or no tokens is in no sequence, and every repeated row is packed.
+    Documents are cut before their tokens move, so no shuffled row is longer than a sequence.
+    """
+    tokens = word_list("text") if tokens is None else tokens
+    cluster = F.xxhash64("text") if cluster is None else cluster
+    rows = docs.select("doc_id", "source", cluster.alias("cluster"), tokens.alias("tokens"))
+    # Rows that share an id but not their tokens must get their own pieces back.
+    name = F.struct("doc_id", F.xxhash64("tokens").alias("content"))
+    rows = rows.withColumns({"doc_id": name, "size": F.array_size("tokens").cast("long")})
+    piece = F.struct("doc_id", "start").alias("piece")
+    with scratch_space(docs.sparkSession) as keep:
+        cut = rows.withColumn("start", _piece_starts(capacity))
+        cut = store(cut.withColumn("tokens", F.slice("tokens", F.col("start") + 1, capacity)))
+        settings = {"size": F.col("size"), "cluster": F.col("cluster"), **options}
+        placed = pack_documents(cut.where("start = 0"), capacity, **settings).where("length > 0")
+        contents = cut.select(piece, "tokens").dropDuplicates(["piece"])
+        filled = lookup(store(placed.select("*", piece)), contents, "piece")
+        origin = F.struct("doc_id.doc_id", "source", "start", "length", "bin_offset")
+        parts = F.collect_list(F.struct("bin_offset", origin.alias("origin"), "tokens"))
+        bins = filled.groupBy("bin").agg(F.sort_array(parts).alias("parts"))
+        return keep(bins.selectExpr("bin", "flatten(parts.tokens) tokens", "parts.origin pieces"))
+
+
 @dataclass
 class _Bin:
     """Bitmaps of the sources and of the duplicate clusters in a bin."""
@@ -108,6 +145,13 @@ def best_fit(
         yield number, capacity - room
 
 
+def _piece_starts(capacity: int) -> Column:
+    """A row for the start of each piece of a document of `size` tokens; an empty one has one."""
+    if capacity < 1:
+        raise ValueError("capacity must be positive")
+    return F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(capacity)))
+
+
 def _pack(lot: pa.Table, capacity: int, max_sources: int) -> pa.Table:
     """A large cluster needs many bins. Placed last, it would open bins that nothing fills."""
     clusters = lot["cluster"].to_pylist()

@@ -46,6 +46,11 @@ def word_count(text: Column | str) -> Column:
     return text_function(lambda texts: pa.array(texts.sums(word_starts(texts))), "long")(text)
 
 
+def word_list(text: Column | str) -> Column:
+    """The words of a text as an array; null for null."""
+    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
 def in_range(data: np.ndarray, first: str, last: str) -> np.ndarray:
     """Flag the bytes from one ASCII character to another."""
     return (data >= ord(first)) & (data <= ord(last))

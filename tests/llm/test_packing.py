@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from claimloom.llm.packing import best_fit, pack_documents
+from claimloom.llm.packing import best_fit, build_sequences, pack_documents
 from tests.llm.corpora import frame, odd_documents, ordered, prose, rows_of, words_of
 
 ITEMS = st.tuples(
@@ -75,5 +75,31 @@ def test_one_row_repeated_many_times(large_spark):
     assert rows_of(packed, "copy") == rows_of(packed, "bin") == [(n,) for n in range(100)]
 
 
+def test_sequences_are_built_from_the_callers_token_ids(spark):
+    rows = [(1, "a", [1, 2, 3, 4, 5, 6, 7]), (2, "a", [8, 9, 10]), (3, "b", []), (4, "b", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, ids array<int>")
+    assert rows_of(build_sequences(docs, 5, tokens=F.col("ids"), cluster=F.col("doc_id"))) == [
+        (0, [1, 2, 3, 4, 5], [(1, "a", 0, 5, 0)]),
+        (1, [8, 9, 10, 6, 7], [(2, "a", 0, 3, 0), (1, "a", 5, 2, 3)]),
+    ]
+
+
+def test_odd_rows_can_be_read_back_from_their_sequences(any_spark):
+    documents = odd_documents() + [(20, "once more", "a")] * 40
+    found = []
+    for sequence in build_sequences(frame(any_spark, documents), lot_pieces=50).collect():
+        assert len(sequence.tokens) == sum(piece.length for piece in sequence.pieces) <= 2048
+        assert sequence.tokens.count("once") <= 1
+        for doc_id, source, start, length, offset in sequence.pieces:
+            found.append((doc_id, source, start, sequence.tokens[offset : offset + length]))
+    texts = [(doc_id, source, words_of(text)) for doc_id, text, source in documents]
+    assert ordered(found) == ordered(
+        (doc_id, source, start, words[start : start + 2048])
+        for doc_id, source, words in texts
+        for start in range(0, len(words), 2048)
+    )
+
+
 def test_empty_table(spark):
     assert pack_documents(frame(spark, [])).count() == 0
+    assert build_sequences(frame(spark, [])).count() == 0
