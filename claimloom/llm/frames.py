@@ -23,7 +23,7 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize_as_table(rows)
 
 
-def row_key(*columns: str) -> Column:
+def row_key(*columns: Column | str) -> Column:
     """What a row is found by in a later scan: its id and a hash of its text and other `columns`.
 
     Rows that share an id, even a null one, thus stay apart unless they are copies.

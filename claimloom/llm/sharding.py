@@ -1,9 +1,20 @@
 """Shuffled shards of equal row count that each have the corpus's mixture of sources."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import running_total, slice_count, store, uniform
+from claimloom.llm.frames import lookup, row_key, running_total, slice_count, store, uniform
+from claimloom.operators.sizing import shuffle_partitions
+from claimloom.sources.storage import scratch_space
+
+# By default, JSON would not tell apart two times within one millisecond.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -13,29 +24,16 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     a fraction of their source spreads every source evenly over the sequence, so that any stretch
     of it has the mixture of the whole. The sequence is cut into counts at most one apart.
 
-    Only `doc_id` and `source` are needed; pass few columns if the assignment is all you want. All
+    Only `doc_id` and `source` are needed, and rows with texts move less with `write_shards`. All
     columns are kept, but ones named `shard` or `slot` are replaced. A null source is a source,
     texts play no part, and repeated rows get a slot each. With fewer rows than shards, some shards
     are empty. The result does not depend on the order or the partitions of the input.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    slices = slice_count(docs)
-    rows = store(
-        docs.drop("shard", "slot").select(
-            F.struct("*").alias("row"),
-            "source",
-            F.xxhash64(F.to_json(F.struct("*"))).alias("content"),
-        )
-    ).withColumn("draw", uniform(seed, F.coalesce("row.doc_id", "content")))
-
-    by_draw = F.floor(F.col("draw") * slices)
-    ranked = running_total(rows, F.lit(1), ["source"], by_draw, ["draw", "content"])
-    # A phase per source keeps the rows of many small sources from meeting at one fraction.
-    fraction = (F.col("before") + uniform(seed, "source")) / F.col("total")
-    ranked = store(ranked.select("row", "source", fraction.alias("fraction")))
-
-    by_fraction = F.floor(F.col("fraction") * slices)
+    with scratch_space(docs.sparkSession) as keep:
+        ranked = keep(_rank_in_sources(docs.drop("shard", "slot"), seed))
+    by_fraction = F.floor(F.col("fraction") * slice_count(docs))
     placed = running_total(ranked, F.lit(1), [], by_fraction, ["fraction", "source"])
     return placed.withColumn("shard", F.expr(f"before * {shards} div total")).select(
         "row.*",
@@ -45,6 +43,30 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> None:
-    """Write a Parquet folder `shard=N` for each shard; its files, by name, are in slot order."""
-    placed = assign_shards(docs, shards, seed).repartitionByRange("shard", "slot")
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write a Parquet folder `shard=N` for each shard; its files, by name, are in slot order.
+
+    Only keys are ranked. Whole rows are shuffled to meet their slots, repeated ones as one, and
+    then straight to their files, each of which holds an equal stretch of a shard.
+    """
+    rows = docs.drop("shard", "slot").select("doc_id", "text", F.struct("*").alias("row"))
+    rows = rows.select(row_key(F.to_json(F.col("row").dropFields("text"), _EXACT_TIMES)), "row")
+    with scratch_space(docs.sparkSession):
+        keys = rows.select("row_key", "row.doc_id", "row.source")
+        places = store(assign_shards(keys, shards, seed).select("row_key", "shard", "slot"))
+        files, slots = math.ceil(shuffle_partitions(docs) / shards), places.count() // shards + 1
+        file_no = F.expr(f"shard * {files} + slot * {files} div {slots}").cast("int")
+        placed = lookup(places, rows.dropDuplicates(["row_key"]), "row_key")
+        in_files = placed.select("row.*", "shard", "slot").repartitionById(shards * files, file_no)
+        in_files.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _rank_in_sources(docs: DataFrame, seed: int) -> DataFrame:
+    """Each `row` with its `source` and its shuffled rank there, as a `fraction` of the source."""
+    content = F.xxhash64(F.to_json(F.struct("*"), _EXACT_TIMES)).alias("content")
+    rows = store(docs.select(F.struct("*").alias("row"), "source", content))
+    rows = rows.withColumn("draw", uniform(seed, F.coalesce("row.doc_id", "content")))
+    by_draw = F.floor(F.col("draw") * slice_count(docs))
+    ranked = running_total(rows, F.lit(1), ["source"], by_draw, ["draw", "content"])
+    # A phase per source keeps the rows of many small sources from meeting at one fraction.
+    fraction = (F.col("before") + uniform(seed, "source")) / F.col("total")
+    return ranked.select("row", "source", fraction.alias("fraction"))

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from claimloom.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import (
@@ -57,5 +58,31 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     assert sorted(ids) == list(range(len(DOCUMENTS)))
 
 
-def test_empty_table(spark):
+def test_written_shards_follow_the_assignment(any_spark, tmp_path):
+    docs, columns = frame(any_spark, DOCUMENTS), ("doc_id", "shard", "slot")
+    write_shards(docs, f"{tmp_path}/shards", 3, seed=4)
+    written = any_spark.read.parquet(f"{tmp_path}/shards")
+    assert rows_of(written, *columns) == rows_of(assign_shards(docs, 3, seed=4), *columns)
+
+
+def test_odd_rows_and_a_much_repeated_one_are_all_written(large_spark, tmp_path):
+    documents = odd_documents() + [(20, "again", "a")] * 60
+    write_shards(frame(large_spark, documents), f"{tmp_path}/shards", 4)
+    written = large_spark.read.parquet(f"{tmp_path}/shards")
+    assert_even_and_gapless(written, 4)
+    assert rows_of(written, "doc_id", "text", "source") == ordered(documents)
+    assert_columns_handed_through(written.drop("shard", "slot"))
+
+
+def test_rows_a_microsecond_apart_are_not_written_as_copies(spark, tmp_path):
+    alike = {"doc_id": F.lit(1), "text": F.lit("text"), "source": F.lit("a")}
+    docs = spark.range(3).select(F.timestamp_micros("id").alias("seen")).withColumns(alike)
+    write_shards(docs, f"{tmp_path}/shards", 2)
+    seen = spark.read.parquet(f"{tmp_path}/shards").select(F.unix_micros("seen").alias("seen"))
+    assert rows_of(seen) == [(0,), (1,), (2,)]
+
+
+def test_empty_table(spark, tmp_path):
     assert assign_shards(frame(spark, []), 8).count() == 0
+    write_shards(frame(spark, []), f"{tmp_path}/shards", 8)
+    assert not list(tmp_path.rglob("*.parquet"))
