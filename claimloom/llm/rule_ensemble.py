@@ -56,6 +56,11 @@ class RuleEnsemble:
         score = self.probability().alias("score")
         return with_statistics(docs, "doc_id").select("doc_id", score, *STATISTICS)
 
+    def filter(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """The rows of `docs` whose score reaches the threshold."""
+        rows = with_statistics(docs.select("text", F.struct("*").alias("row")), "row")
+        return rows.where(self.probability() >= threshold).select("row.*")
+
 
 def train_rule_ensemble(
     docs: DataFrame,

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.llm.ragged import Ragged
 from claimloom.llm.shingles import shingle_sets
@@ -62,6 +63,10 @@ class ToxicityModel:
         judged = docs.select("doc_id", self.verdict("text").alias("verdict"))
         return judged.select("doc_id", "verdict.*")
 
+    def filter(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
+        """The rows of `docs` that score below the threshold."""
+        return docs.where(self.verdict(F.col("text"))["score"] < threshold)
+
     def _judge(self, texts: Ragged) -> pa.Array:
         savings = window_savings(texts, self.toxic, self.ordinary)
         return as_struct(

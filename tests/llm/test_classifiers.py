@@ -150,6 +150,14 @@ def test_the_ensemble_is_sparse_and_right_on_unseen_texts(spark, ensemble):
     assert rows_of(good, "doc_id") == [(n,) for n in range(400) if n % 5]
 
 
+def test_the_scorers_filter_whole_rows(spark, toxicity, ensemble):
+    harmless = toxicity.filter(half_labelled(spark, insulting, 1)[0])
+    good = ensemble.filter(half_labelled(spark, spoiled, 0)[0])
+    for kept in (harmless, good):
+        assert rows_of(kept, "doc_id") == [(n,) for n in range(400) if n % 5]
+        assert_columns_handed_through(kept)
+
+
 def test_rules_are_compiled_to_their_weighted_sum(spark):
     model = RuleEnsemble(0.5, [("words > 2 AND symbol_share <= 0.1", 2.0), ("words <= 3", -1.0)])
     scored = model.score(frame(spark, numbered(["a b c", "a b #", "a b c d", None])))
