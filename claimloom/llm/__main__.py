@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from claimloom.llm.queries import JOBS
 from claimloom.session import build_session
+from claimloom.sources.storage import scratch_space
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -15,7 +16,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder with a <table>.parquet for each input table")
     parser.add_argument("result_dir", help="new folder for the result")
     given = parser.parse_args(arguments)
-    JOBS[given.job](build_session(given.master), given.data_dir).write.parquet(given.result_dir)
+    spark = build_session(given.master)
+    with scratch_space(spark):
+        JOBS[given.job](spark, given.data_dir).write.parquet(given.result_dir)
 
 
 if __name__ == "__main__":

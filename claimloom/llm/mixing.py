@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from claimloom.llm.frames import repeat_rows, row_key, running_total, slice_count, store, uniform
 from claimloom.llm.texts import word_count
 from claimloom.operators.skew import null_safe_join
+from claimloom.sources.storage import scratch_space
 
 type Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
@@ -53,20 +54,22 @@ def plan_mixture(
     a seeded hash, so reruns agree.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
-    rows = store(docs.select(row_key("source"), "source", size.alias("size")))
-    histogram = store(rows.groupBy("source", "size").agg(F.sum("size").alias("tokens")))
     tilt = F.pow("size", length_tilt)
     tilted = F.least(F.exp(F.col("multiplier") * tilt), F.lit(float(max_copies)))
     rate = F.when((F.col("size") > 0) & (F.col("target") > 0), tilted).otherwise(0.0)
 
-    sources = _describe_sources(histogram, tilt)
-    names, sizes = sources["source"].to_pylist(), sources["source_size"].to_numpy()
-    shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = capped_targets(sizes * max_copies, shares, budget_share * sizes.sum())
-    sources = sources.append_column("target", pa.array(targets))
-    multipliers = _solve_dual(histogram, sources, rate, tilt, max_copies)
-    rated = _with_sources(rows, sources, multipliers).withColumn("rate", rate)
-    return _round_to_copies(rated, seed).select(
+    with scratch_space(docs.sparkSession) as keep:
+        rows = store(docs.select(row_key("source"), "source", size.alias("size")))
+        histogram = store(rows.groupBy("source", "size").agg(F.sum("size").alias("tokens")))
+        sources = _describe_sources(histogram, tilt)
+        names, sizes = sources["source"].to_pylist(), sources["source_size"].to_numpy()
+        shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
+        targets = capped_targets(sizes * max_copies, shares, budget_share * sizes.sum())
+        sources = sources.append_column("target", pa.array(targets))
+        multipliers = _solve_dual(histogram, sources, rate, tilt, max_copies)
+        rated = _with_sources(rows, sources, multipliers).withColumn("rate", rate)
+        plan = keep(_round_to_copies(rated, seed))
+    return plan.select(
         "row_key.doc_id",
         "source",
         "size",
@@ -171,12 +174,14 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     # The logistic distribution of the turns has a density of at most a quarter.
     by_turn = F.floor(F.col("turn") * slice_count(rated) / 4)
     size, copies, rate = F.col("size"), F.col("copies"), F.col("rate")
-    for longest, shortest in pairwise([size, 2 * F.col("mean_size"), F.col("mean_size") / 2, 0]):
+    classes = pairwise([size, 2 * F.col("mean_size"), F.col("mean_size") / 2, 0])
+    for done, (longest, shortest) in enumerate(classes):
+        rows = store(rows) if done else rows
         counted = F.sum(size * F.when(size > shortest, copies).otherwise(rate))
         gaps = rows.groupBy("source_no").agg((F.max("target") - counted).alias("gap"))
         offered = F.when((size > shortest) & (size <= longest) & (copies < rate), size).otherwise(0)
         queued = rows.join(F.broadcast(gaps), "source_no")
         queued = running_total(queued, offered, ["source_no"], by_turn, ["turn", "size"])
         reached = ((offered > 0) & (F.col("before") + size / 2 <= F.col("gap"))).cast("int")
-        rows = store(queued.withColumn("copies", copies + reached).select(*rows.columns))
+        rows = queued.withColumn("copies", copies + reached).select(*rows.columns)
     return rows

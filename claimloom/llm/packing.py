@@ -49,13 +49,14 @@ def pack_documents(
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     cluster = F.xxhash64("text") if cluster is None else cluster
     rows = docs.select("doc_id", "source", size.alias("size"), cluster.alias("cluster"))
-    rows = store(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    pieces = store(
-        with_preceding(rows, _IDENTITY, ["row_no"], {"copy": row_count()})
-        .drop("row_no")
-        .withColumn("start", _piece_starts(capacity))
-        .withColumn("length", F.least(F.lit(capacity), F.col("size") - F.col("start")))
-    )
+    with scratch_space(docs.sparkSession) as keep:
+        rows = store(rows.withColumn("row_no", F.monotonically_increasing_id()))
+        pieces = keep(
+            with_preceding(rows, _IDENTITY, ["row_no"], {"copy": row_count()})
+            .drop("row_no")
+            .withColumn("start", _piece_starts(capacity))
+            .withColumn("length", F.least(F.lit(capacity), F.col("size") - F.col("start")))
+        )
     filled = pieces.where("length > 0")
     lots = max(1, math.ceil(filled.count() / lot_pieces))
     dealt = filled.withColumn("lot", F.pmod(F.xxhash64(*_PIECE_ORDER), F.lit(lots)))

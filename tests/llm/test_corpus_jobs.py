@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline on the sample tables."""
 
 import zlib
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -14,6 +15,7 @@ from claimloom.llm.frames import store
 from claimloom.llm.jaccard_join import JaccardJoin
 from claimloom.llm.substring_dedup import SubstringDedup
 from claimloom.plain_sql import statement
+from claimloom.sources.storage import shared_folder
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import (
     assert_columns_handed_through,
@@ -25,6 +27,10 @@ from tests.llm.corpora import (
 )
 
 
+def stored_tables(spark):
+    return {file.parent.name for file in Path(shared_folder(spark)).rglob("part-*")}
+
+
 @pytest.mark.parametrize("job", [queries.exact_copies, queries.near_duplicate_groups])
 def test_job_matches_its_sql(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), statement(job.__name__), sample_dir)
@@ -54,11 +60,22 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
 
 def test_command_line_writes_the_sizes_and_checksums_of_shards(spark, tmp_path):
     frame(spark, [(1, "é", "a"), (2, None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    before = stored_tables(spark)
     main(["shard_assignment", str(tmp_path), f"{tmp_path}/out"])
+    assert stored_tables(spark) <= before
     written = rows_of(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "size", "text_crc32", "law")
     assert written == [(1, 3, zlib.crc32("é".encode()), "rows"), (2, 1, 0, "rows")]
 
 
+@pytest.mark.parametrize(
+    "job", ["exact_copies", "source_mixture", "packed_sequences", "shard_assignment"]
+)
+def test_a_job_leaves_only_the_tables_that_its_result_reads(spark, sample_dir, job):
+    before = stored_tables(spark)
+    read = {Path(file).parent.name for file in queries.JOBS[job](spark, sample_dir).inputFiles()}
+    assert stored_tables(spark) - before == read
+
+
 @pytest.mark.parametrize("operator", [JaccardJoin().groups, SubstringDedup().report, find_copies])
 def test_tasks_that_fail_halfway_change_no_result(spark, sample_dir, operator):
     def failing_once(batches):
