@@ -9,6 +9,7 @@ from claimloom.plans.grouping.run import group_claims
 from claimloom.session import build_session
 from claimloom.sources.lookups import load_lookup_files
 from claimloom.sources.schema_files import read_schema
+from claimloom.sources.storage import scratch_space
 
 __all__ = [
     "GrouperProgram",
@@ -19,5 +20,6 @@ __all__ = [
     "load_lookup_files",
     "prepare_requests",
     "read_schema",
+    "scratch_space",
     "stand_in_grouper",
 ]

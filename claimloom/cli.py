@@ -12,6 +12,7 @@ from claimloom.grouper.program import GrouperProgram
 from claimloom.session import build_session
 from claimloom.sources.csv_files import load_csv_files
 from claimloom.sources.schema_files import read_schema
+from claimloom.sources.storage import scratch_space
 from claimloom.sources.tables import TABLES, table_schema
 
 
@@ -50,11 +51,13 @@ def _run_job(given: argparse.Namespace) -> None:
     except TypeError as mismatch:
         raise SystemExit(f"{given.job}: {mismatch}") from None
 
-    result = job(build_session(given.master), given.data_dir, **settings)
-    if given.result:
-        result.write.parquet(given.result)
-    else:
-        result.show()
+    spark = build_session(given.master)
+    with scratch_space(spark):
+        result = job(spark, given.data_dir, **settings)
+        if given.result:
+            result.write.parquet(given.result)
+        else:
+            result.show()
 
 
 def _program(given: argparse.Namespace) -> GrouperProgram | None:

@@ -9,6 +9,9 @@ import pytest
 from claimloom import cli
 from claimloom.catalog import JOBS, purpose
 from claimloom.grouper import stand_in_program
+from claimloom.plain_sql import statement
+from claimloom.sources.storage import shared_folder
+from tests.comparison import assert_matches_sql
 from tests.rows import line, member, submission, values, write_data_folder
 
 
@@ -46,6 +49,15 @@ def test_run_with_another_schema_stores_claims_and_base_table(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/base_table.parquet")) == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("job", ["resolve_replacement_chains", "stream_line_changes"])
+def test_a_run_leaves_no_intermediate_copies_of_claims(spark, sample_dir, tmp_path, job):
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    cli.main(["run", job, sample_dir, "--result", f"{tmp_path}/result"])
+    assert set(shared.rglob("part-*")) - before <= set(shared.glob(f"{job}-*/**/part-*"))
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), statement(job), sample_dir)
+
+
 def test_descriptions_can_be_switched_off(spark, tmp_path):
     data_dir = write_data_folder(tmp_path / "data", submitted_claims=[submission(1)])
     options = ["--no-descriptions", "--result", f"{tmp_path}/result"]
