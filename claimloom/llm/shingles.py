@@ -135,17 +135,31 @@ class _Census:
 def _packed(numbers: np.ndarray, buckets: np.ndarray) -> pa.Table:
     """A row for each run of a bucket: all first bytes, then all second ones, to compress well."""
     firsts = np.flatnonzero(run_starts(buckets))
-    runs = np.split(numbers.view(np.uint8).reshape(-1, 8), firsts)[1:]
-    packed = pa.array([run.T.tobytes() for run in runs], pa.binary())
+    runs = Ragged(numbers, np.append(firsts, len(numbers)))
+    data = np.empty(numbers.nbytes, np.uint8)
+    for byte, places in enumerate(_byte_places(runs)):
+        data[places] = numbers.view(np.uint8)[byte::8]
+    packed = Ragged(data, 8 * runs.offsets).to_binary().cast(pa.binary())
     return pa.table({"bucket": buckets[firsts].astype(np.int64), "postings": packed})
 
 
 def _open(bucket: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The documents' rows in a bucket, and all its packed numbers in order."""
-    runs = [b"", *bucket["postings"].drop_null().to_pylist()]
-    planes = np.hstack([np.frombuffer(run, np.uint8).reshape(8, -1) for run in runs])
+    packed = Ragged.from_strings(bucket["postings"])
+    runs = Ragged(np.empty(len(packed.values) // 8, np.uint64), packed.offsets // 8)
+    for byte, places in enumerate(_byte_places(runs)):
+        runs.values.view(np.uint8)[byte::8] = packed.values[places]
     documents = bucket.filter(bucket["postings"].is_null()).drop_columns(["bucket", "postings"])
-    return documents, np.sort(planes.T.copy().view(np.uint64).ravel())
+    return documents, np.sort(runs.values)
+
+
+def _byte_places(runs: Ragged) -> Iterator[np.ndarray]:
+    """Where the first byte of each number lies once packed, then the second, and so on.
+
+    The larger the corpus, the more and the shorter are the runs, so no step is taken per run.
+    """
+    first, stride = runs.spread(8 * runs.offsets[:-1]) + runs.positions(), runs.spread(runs.sizes)
+    return (first + byte * stride for byte in range(8))
 
 
 def _stack(*tables: pa.Table) -> pa.Table:

@@ -126,6 +126,17 @@ def test_shared_shingles_are_never_undercounted(spark):
         assert shared >= len(sets[doc_id] & set().union(*sets[:doc_id], *sets[doc_id + 1 :]))
 
 
+def test_shared_shingles_are_counted_alike_with_more_buckets_than_shingles(spark, monkeypatch):
+    rng = random.Random(7)
+    base = prose(rng, 40)
+    docs = frame(spark, numbered([base, edited(rng, base, 2), prose(rng, 30), None]))
+    columns = ("row_key.doc_id", "n_shingles", "shared")
+    in_few = rows_of(count_shared_shingles(docs, 5), *columns)
+    monkeypatch.setattr("claimloom.llm.shingles._LOT_BYTES", 4)
+    assert rows_of(count_shared_shingles(docs, 5), *columns) == in_few
+    assert in_few[0][2] >= 26
+
+
 def test_odd_rows(spark):
     docs = frame(spark, odd_documents())
     assert rows_of(JaccardJoin().groups(docs), *COLUMNS) == brute_force(odd_documents())
