@@ -49,7 +49,9 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> None
     then straight to their files, each of which holds an equal stretch of a shard.
     """
     rows = docs.drop("shard", "slot").select("doc_id", "text", F.struct("*").alias("row"))
-    rows = rows.select(row_key(F.to_json(F.col("row").dropFields("text"), _EXACT_TIMES)), "row")
+    key = row_key(F.to_json(F.col("row").dropFields("text"), _EXACT_TIMES))
+    # A struct would be cast to match its stored form, and the join would then shuffle rows anew.
+    rows = rows.select(key.cast("string").alias("row_key"), "row")
     with scratch_space(docs.sparkSession):
         keys = rows.select("row_key", "row.doc_id", "row.source")
         places = store(assign_shards(keys, shards, seed).select("row_key", "shard", "slot"))
