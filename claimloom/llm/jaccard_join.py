@@ -56,7 +56,8 @@ class JaccardJoin:
         with scratch_space(docs.sparkSession) as keep:
             rows = store(count_shared_shingles(docs, self.words))
             classes = self._linkable_classes(rows)
-            grouped = store(_with_groups(classes, self._connect(self._sets(docs, classes))))
+            sets = self._sets(docs, classes)
+            grouped = store(_with_groups(classes, self._connect(sets, self._prefixes(sets))))
             heads = store(grouped.groupBy("group").agg(F.min("leader").alias("head")))
             found = store(lookup(grouped, heads, "group").select("digest", "leader", "head"))
             head = F.coalesce("head", _precedence())
@@ -83,8 +84,9 @@ class JaccardJoin:
         with scratch_space(docs.sparkSession) as keep:
             classes = self._linkable_classes(count_shared_shingles(docs, self.words))
             sets = self._sets(docs, classes)
-            members = store(_at_home(sets.join(self._connect(sets), "node")))
-            links = self._verify(members, members, sets, every_link=True)
+            prefixes = self._prefixes(sets)
+            members = _meetings_within_groups(_in_groups(prefixes, self._connect(sets, prefixes)))
+            links = store(self._verify(members, members, sets, every_link=True).distinct())
             for end, name in (("node", "left_id"), ("other", "right_id")):
                 ids = classes.select("node", "leader.row_key.doc_id").toDF(end, name)
                 links = lookup(links, ids, end)
@@ -130,18 +132,17 @@ class JaccardJoin:
         usable = lookup(prefixes, store(buckets), "token").where(_within_reach("all"))
         return store(usable.select("token", "node", "size", "reach", "hub"))
 
-    def _connect(self, sets: DataFrame) -> DataFrame:
+    def _connect(self, sets: DataFrame, prefixes: DataFrame) -> DataFrame:
         """The `group` of each `node` that has a link."""
-        prefixes = self._prefixes(sets)
-        alone = {"group": F.col("node")}
         to_hubs = prefixes.where("node != hub.node").where(_within_reach("hub"))
-        probes = _sent(to_hubs.withColumns(alone), "hub.node")
-        groups = _components(self._verify(probes, _at_home(sets.withColumns(alone)), sets))
+        probes = _sent(to_hubs.withColumn("group", F.col("node")), "hub.node")
+        hubs = sets.selectExpr("node", "size", "node AS group", "node AS meeting")
+        groups = _components(self._verify(probes, hubs, sets))
 
-        probes, pools = _meetings_across_groups(store(_with_groups(prefixes.drop("hub"), groups)))
+        probes, members, pools = _meetings_across_groups(_in_groups(prefixes, groups))
         if probes.isEmpty() and pools.isEmpty():
             return groups
-        links = self._verify(probes, store(_at_home(_with_groups(sets, groups))), sets)
+        links = self._verify(probes, members, sets)
         if not pools.isEmpty():
             links = links.union(self._verify(pools, pools, sets))
         all_links = links.select("node", "other").union(groups)
@@ -176,33 +177,54 @@ class JaccardJoin:
         return store(by_tile.applyInArrow(lambda tile: compare(tile), LINK_SCHEMA))
 
 
-def _meetings_across_groups(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Probes for the largest group of each token, and pools in which its other sets meet.
+def _meetings_across_groups(prefixes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Probes for each token's largest group, the members that they meet, and pools for the rest.
 
     A pool is named by its least node, so the many tokens of one crowd make only a few pools.
     """
+    largest = F.max(F.struct("of.*", "group", "venue")).alias("largest")
     contested = store(
         prefixes.groupBy("token", "group")
-        .agg(_bounds().alias("of"))
+        .agg(_bounds().alias("of"), _venue())
         .groupBy("token")
-        .agg(F.count("*").alias("groups"), F.max(F.struct("of.*", "group")).alias("largest"))
+        .agg(F.count("*").alias("groups"), largest)
         .where("groups > 1")
     )
-    outside = store(lookup(prefixes, contested, "token").where("group != largest.group"))
+    holders = store(lookup(prefixes, contested, "token"))
+    outside = holders.where("group != largest.group")
     rivals = outside.where("groups > 2")
     pools = rivals.groupBy("token").agg(F.min("node").alias("pool"), _bounds().alias("all"))
     return (
-        _sent(outside.where(_within_reach("largest")), "largest.group"),
+        _sent(outside.where(_within_reach("largest")), "largest.venue"),
+        _sent(holders.where("group = largest.group"), "largest.venue"),
         _sent(lookup(rivals, pools, "token").where(_within_reach("all")), "pool"),
     )
 
 
+def _meetings_within_groups(prefixes: DataFrame) -> DataFrame:
+    """Meetings that bring together any two sets of one group that share a prefix token."""
+    holders = prefixes.withColumn("token", F.xxhash64("token", "group"))
+    return _sent(lookup(holders, holders.groupBy("token").agg(_venue()), "token"), "venue")
+
+
+def _venue() -> Column:
+    """The meeting for those sets of a group that have one token, as an aggregate over them.
+
+    The common tokens of a group share a meeting, so that a pair is not compared once for each.
+    A rare token is met at its least node, or one shared phrase would cost a pass over the group.
+    """
+    rare = F.sum("size") < F.max("members")
+    return F.when(rare, F.min("node")).otherwise(F.min("group")).alias("venue")
+
+
 def _sent(prefixes: DataFrame, meeting: str) -> DataFrame:
     return store(prefixes.selectExpr("node", "size", "group", f"{meeting} AS meeting").distinct())
 
 
-def _at_home(sets: DataFrame) -> DataFrame:
-    return sets.select("node", "size", "group", F.col("group").alias("meeting"))
+def _in_groups(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each set's `group` and its number of `members`, which is null for a set without links."""
+    members = groups.groupBy("group").agg(F.count("*").alias("members"))
+    return store(_with_groups(prefixes.drop("hub"), lookup(groups, members, "group")))
 
 
 def _components(links: DataFrame) -> DataFrame:

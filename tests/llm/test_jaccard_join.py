@@ -110,6 +110,55 @@ def test_a_crowd_just_below_the_threshold_is_compared_without_storing_its_pairs(
     assert max(stored) < 30 * len(documents)
 
 
+@pytest.fixture
+def comparisons(monkeypatch):
+    """For each pass of the join, how many pairs of sets its meetings bring together."""
+    counts, verify = [], JaccardJoin._verify
+
+    def counting(join, probes, members, *others, **options):
+        counts.append(probes.join(members, "meeting").count())
+        return verify(join, probes, members, *others, **options)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return counts
+
+
+def test_a_phrase_shared_with_one_member_does_not_cost_a_pass_over_its_group(spark, comparisons):
+    rng = random.Random(6)
+    templates, headlines = [prose(rng, 60), prose(rng, 60)], [prose(rng, 8) for _ in range(300)]
+    documents = numbered(f"{template} {line}" for template in templates for line in headlines)
+    groups = JaccardJoin().groups(frame(spark, documents))
+    assert rows_of(groups, "doc_id", "component_id") == [(n, n // 300 * 300) for n in range(600)]
+    assert len(comparisons) > 1 and sum(comparisons) < 5 * len(documents)
+
+
+def test_large_groups_are_joined_by_a_single_link_that_the_hubs_miss(spark):
+    def run(name, count):
+        return " ".join(f"{name}{n}" for n in range(count))
+
+    texts = []
+    for side in ("left", "right"):
+        core = f"{run('both', 30)} {run(side, 5)}"
+        texts += [f"{core} {side}-own{n}" for n in range(100)] + [f"{core} rare"]
+    # These two have no rarer word, so one of them is the hub of the word that the link starts with.
+    texts += [f"{run('decoy', count)} rare" for count in (34, 35)]
+    texts += [f"{run('decoy', 35)} decoy-own{n}" for n in range(5)]
+    texts[100] += " private extra0 extra1 extra2 extra3 extra4"
+    texts[201] += " secret extra0 extra1 extra2 extra3 extra4"
+    texts += [f"{run('extra', 5)} extra-own{n}" for n in range(250)]
+    documents = numbered(texts)
+    groups = rows_of(JaccardJoin(words=1).groups(frame(spark, documents)), *COLUMNS)
+    assert groups == brute_force(documents, n=1)
+    assert {component for _, _, component in groups[:202]} == {0}
+
+
+def test_the_pairs_of_a_long_chain_are_sought_among_neighbours(spark, comparisons):
+    texts = [" ".join(f"w{n}" for n in range(start, start + 12)) for start in range(150)]
+    pairs = JaccardJoin().pairs(frame(spark, numbered(texts)))
+    assert rows_of(pairs) == [(n, n + 1, 7 / 9) for n in range(149)]
+    assert comparisons[-1] < len(texts) ** 2 / 4
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     texts = tangled_texts(3)
     sets = [shingles(text) for text in texts]
