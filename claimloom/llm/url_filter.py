@@ -66,9 +66,10 @@ def judge_urls(
                 _lower_ascii(_url_part(1)).alias("host"),
                 _url_part(2).alias("path"),
                 F.array_distinct(F.transform(linked, _lower_ascii)).alias("linked"),
+                F.monotonically_increasing_id().alias("row_no"),
             )
         )
-        ruled = keep(_apply_rules(parsed.drop("linked"), rules))
+        ruled = keep(_apply_rules(parsed.drop("linked"), rules).drop("row_no"))
         seeds = (
             ruled.where("host != ''")
             .groupBy("host")
@@ -120,26 +121,42 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float, steps: int) ->
 
 
 def _apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the winning `rule` and its `verdict`. Rules are matched per host, by joining suffixes."""
+    """Add the winning `rule` and its `verdict` to pages that have a unique `row_no`.
+
+    A URL is cut to each length that a rule for its host has, and the cuts are looked up by a join.
+    So a page costs no more when its host has a million rules than when it has one of each length.
+    """
     rules = rules.select(_lower_ascii(F.col("host")).alias("suffix"), "path", "verdict").dropna()
-    most_labels = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
-    suffixes = F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)))
-    rule = F.concat("suffix", "path")
-    ranked = F.struct(F.length(rule), F.length("suffix"), "verdict", "path", rule.alias("rule"))
-    per_host = store(
-        pages.select("host")
-        .distinct()
-        .withColumn("suffix", F.explode(F.array_distinct(suffixes)))
-        .join(rules, "suffix")
-        .groupBy("host")
-        .agg(F.collect_set(ranked).alias("rules"))
+    # The greater of two verdicts on one rule is `block`.
+    verdicts = rules.groupBy(F.concat("suffix", "path").alias("rule")).agg(
+        F.max("verdict").alias("verdict")
+    )
+    cuts = store(
+        lookup(pages, _rule_shapes(pages, rules), "host", "left")
+        .select(*pages.columns, F.inline_outer("shapes"))
+        .withColumn("rule", F.concat("suffix", F.left("path", "length")))
     )
-    best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
-    return lookup(pages, per_host, "host", "left").select(
-        *pages.columns, best["rule"].alias("rule"), best["verdict"].alias("verdict")
+    ranked = F.struct(F.length("rule"), F.length("suffix"), "rule", "verdict")
+    return (
+        lookup(cuts, verdicts, "rule", "left")
+        .groupBy(*pages.columns)
+        .agg(F.max(F.when(F.isnotnull("verdict"), ranked)).alias("best"))
+        .select(*pages.columns, "best.rule", "best.verdict")
     )
 
 
+def _rule_shapes(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each `host` under any rule, the `shapes` of these: a `suffix` and a path `length`."""
+    most_labels = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
+    suffixes = F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)))
+    hosts = pages.select("host").distinct()
+    hosts = store(hosts.withColumn("suffix", F.explode(F.array_distinct(suffixes))))
+    shape = F.struct("suffix", F.length("path").alias("length"))
+    shapes = rules.groupBy("suffix").agg(F.collect_set(shape).alias("shapes"))
+    by_host = lookup(hosts, shapes, "suffix").groupBy("host")
+    return store(by_host.agg(F.flatten(F.collect_list("shapes")).alias("shapes")))
+
+
 def _host_edges(pages: DataFrame, domain_weight: float) -> DataFrame:
     pages = pages.where("host != ''")
     links = pages.select("host", F.explode("linked"), F.lit(1.0))

@@ -38,6 +38,31 @@ def test_the_longest_fitting_rule_decides_also_for_odd_rows(any_spark):
     assert rows_of(judged, "page_id", "host", "path", "rule", "verdict") == ordered(expected)
 
 
+def test_a_long_list_of_rules_for_few_hosts_matches_brute_force(large_spark):
+    rng = random.Random(2)
+    hosts = ["test", "big.test", "a.big.test", "abig.test"]
+
+    def address(longest):
+        return rng.choice(hosts), "/" + "".join(rng.choices("abé/", k=rng.randint(3, longest)))
+
+    def winner(host, path):
+        fitting = [
+            (len(suffix + start), len(suffix), verdict, suffix + start)
+            for suffix, start, verdict in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(start)
+        ]
+        return max(fitting)[2:] if fitting else None
+
+    rules = [(*address(12), rng.choice(["allow", "block"])) for _ in range(2000)]
+    urls = [address(14) for _ in range(300)]
+    pages = page_frame(large_spark, [(n, "x://" + "".join(url), "") for n, url in enumerate(urls)])
+    listed = large_spark.createDataFrame(rules, "host string, path string, verdict string")
+    judged = judge_urls(pages, listed, steps=1)
+    expected = [(n, *won) for n, url in enumerate(urls) if (won := winner(*url))]
+    assert rows_of(judged.dropna(subset="rule"), "page_id", "verdict", "rule") == expected
+    assert len(expected) < judged.count() == len(urls)
+
+
 def test_distrust_runs_against_links_and_trust_along_them(spark):
     linking = {
         "spam": ["victim"],
