@@ -22,6 +22,7 @@ from tests.llm.corpora import (
     frame,
     label_frame,
     odd_documents,
+    ordered,
     rows_of,
     words_of,
 )
@@ -107,12 +108,42 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     assert rows_of(corpus_pipeline.run(spark, sample_dir)) == rows_of(docs)
 
 
-@pytest.mark.parametrize("documents", [odd_documents, list])
-def test_the_stages_take_odd_rows_and_empty_tables(spark, tmp_path, documents):
+@pytest.fixture
+def unlabelled_dir(spark, tmp_path):
     labels = label_frame(spark, [(None, None)]).toDF("doc_id", "quality")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("documents", [odd_documents, list])
+def test_the_stages_take_odd_rows_and_empty_tables(spark, unlabelled_dir, documents):
     docs = frame(spark, documents())
     for _, stage in corpus_pipeline.STAGES:
         assert_columns_handed_through(docs)
-        docs = store(stage(spark, docs, str(tmp_path)))
+        docs = store(stage(spark, docs, unlabelled_dir))
     assert docs.isEmpty() != bool(documents())
+
+
+@pytest.mark.parametrize(
+    ("stage", "staying"),
+    [
+        (corpus_pipeline.filter_quality, [6, 7, 8, 9, 10, 11, 12, 14]),
+        (corpus_pipeline.drop_exact_copies, [2, 3, 4, 5, 6, 7, 10, 12, 14]),
+        (corpus_pipeline.drop_near_copies, [0, 1, 2, 3, 5, 6, 7, 10, 12, 13, 14]),
+    ],
+)
+def test_which_odd_rows_a_stage_keeps_on_its_own(spark, unlabelled_dir, stage, staying):
+    documents = odd_documents()
+    kept = store(stage(spark, frame(spark, documents), unlabelled_dir))
+    assert rows_of(kept, "doc_id", "text", "source") == ordered(documents[row] for row in staying)
+    assert_columns_handed_through(kept)
+
+
+def test_texts_without_words_are_left_out_of_the_mixture_and_get_no_bin(spark, unlabelled_dir):
+    docs = frame(spark, odd_documents())
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, unlabelled_dir)
+    assert {bool(words_of(text)) for (text,) in rows_of(mixed, "text")} == {True}
+    packed = corpus_pipeline.pack_sequences(spark, docs, unlabelled_dir)
+    assert rows_of(packed.where("bin IS NULL"), "doc_id") == [(1,), (2,), (3,), (None,)]
+    placed = sum(length for (length,) in rows_of(packed, "length"))
+    assert placed == sum(len(words_of(text)) for _, text, _ in odd_documents())
