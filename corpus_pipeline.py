@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
-folder. All but the last return the columns of the documents.
+folder. All but the last return the columns of the documents, with any extra ones unchanged
+whatever their names. Every stage reads texts whole, however long, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,48 @@ from claimloom.sources.storage import scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules, trained on the folder's labels, reject."""
+    """Drop the documents that the quality rules, trained on the folder's labels, reject.
+
+    Null and empty texts are too short and go; a text exactly at a limit stays. Only the text is
+    judged, so a null id or source changes nothing, and repeated rows stay or go together.
+    """
     return train_quality_rules(docs, read_labels(spark, sf_dir, "quality")).filter(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one of the documents that are equal but for white space.
+
+    The longest stays, and in a tie the smallest id, null last. Null, empty and blank texts are all
+    equal. Of repeated rows, one stays. Sources play no part.
+    """
     return drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A null id comes last, and of tied or repeated rows one stays. Null, empty and blank texts
+    resemble nothing, so all of them stay. Sources play no part.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share of the words."""
+    """Drop or repeat documents until each source has its share of the words.
+
+    A null source is a source, and a null id is an id. Null, empty and blank texts add no words and
+    go. Repeated rows count each, and ties fall by a seeded hash, so reruns agree.
+    """
     return mix_sources(docs, cycled_weights)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every copy of every document in a sequence, never beside another copy of it."""
+    """Place every copy of every document in a sequence, never beside another copy of it.
+
+    A text longer than a sequence is cut into pieces; a null, empty or blank one has a row with no
+    bin. Repeated rows are numbered in `copy`, and pieces of one length are placed by id. A null
+    source is a source, a null id is an id, and extra columns are left out.
+    """
     return pack_documents(docs)
 
 
