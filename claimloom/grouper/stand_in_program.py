@@ -8,6 +8,7 @@ Besides the usual options it takes `-rules`, a CSV file of a procedure and its t
 """
 
 import csv
+import os
 import sys
 from operator import itemgetter
 
@@ -83,8 +84,11 @@ def main(arguments):
     with open(options["rules"], encoding="utf-8", newline="") as table:
         rules = {procedure: codes for procedure, *codes in csv.reader(table)}
 
-    answers, log = [], []
-    with open(options["input"], encoding=ENCODING, newline="") as requests:
+    log = []
+    with (
+        open(options["input"], encoding=ENCODING, newline="") as requests,
+        open(options.get("upload", os.devnull), "w", encoding=ENCODING, newline="") as answers,
+    ):
         records = csv.reader(requests)
         if options["input_header"] == "on":
             next(records, None)
@@ -96,13 +100,12 @@ def main(arguments):
                 if overflows_layout(keys, record[place["itemcharges"]]):
                     return 1
             findings, problems = group(rules, keys, *facts)
-            answers.append(answer.format(*quoted([*record, options["grouper"], *findings])))
+            answers.write(answer.format(*quoted([*record, options["grouper"], *findings])) + "\r\n")
             log += [",".join(quoted(problem)) for problem in problems]
 
-    for option, lines in (("upload", answers), ("error_log", log)):
-        if option in options:
-            with open(options[option], "w", encoding=ENCODING, newline="") as output:
-                output.write("\r\n".join([*lines, ""]))
+    if "error_log" in options:
+        with open(options["error_log"], "w", encoding=ENCODING, newline="") as output:
+            output.writelines(f"{entry}\r\n" for entry in log)
     return 0
 
 
