@@ -1,6 +1,6 @@
 """How long lines wait for the grouper's answer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,8 @@ from claimloom.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, replay, start_up
 from claimloom.streaming.live_table import DeliveryLog
 
 _DEADLINE_MICROS = 7 * MICROS_PER_DAY
+# State is divided by time, so that a key which is listed again and again does not pile up.
+_PERIOD_MICROS = 10 * _DEADLINE_MICROS
 _LINE = (LINE_KEY, "providerid", "received_at")
 _ANSWER = (*ANSWER_ORDER, KEY_LIST)
 
@@ -33,20 +35,21 @@ def start_answer_latency(
 ) -> StreamingQuery:
     """Keep every line with its first answer within the deadline, whichever of them arrives first.
 
-    An outer join of two streams needs watermarks, drops late rows and holds the last lines back.
-    An inner join needs none. So each line is stored once as it arrives and again with each timely
-    answer, and readers take the first answer that it has.
+    An outer join of two streams needs watermarks, drops late rows and holds the last lines back,
+    and an inner join reads and writes its state several times for every row. So lines and answers
+    are gathered by line key, in one row of state that a delivery reads and writes at most once.
+    A line is stored whenever that row changes, and readers take the first answer that it has.
     """
-    wait = F.unix_micros("grouped_at") - F.unix_micros("received_at")
-    lines = lines.select(*_LINE)
-    timely = (
-        lines.join(line_listings(distinct_answers(answers.select(*_ANSWER)), {}), LINE_KEY)
-        .where(wait.between(0, _DEADLINE_MICROS))
-        .select(*_LINE, F.struct(wait.alias("wait"), "result_id").alias("answer"))
+    arrivals = _line_arrivals(lines).unionByName(
+        _answer_arrivals(answers), allowMissingColumns=True
     )
-    both = timely.unionByName(lines, allowMissingColumns=True)
+    gathered = arrivals.groupBy(LINE_KEY, "period").agg(
+        F.collect_set("line").alias("lines"), F.collect_set("answer").alias("answers")
+    )
+    met = gathered.select(LINE_KEY, F.inline("lines"), "answers")
+    answered = met.select(*_LINE, _first_timely(F.col("answers")).alias("answer"))
     matches = _matches(lines.sparkSession, output_dir)
-    return start_updates(both, matches.write, output_dir, trigger, "append")
+    return start_updates(answered, matches.write, output_dir, trigger)
 
 
 def read_answer_latency(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -60,6 +63,32 @@ def read_answer_latency(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def _line_arrivals(lines: DataFrame) -> DataFrame:
+    period = whole_quotient(F.unix_micros("received_at"), _PERIOD_MICROS)
+    line = F.struct("providerid", "received_at")
+    return lines.select(LINE_KEY, period.alias("period"), line.alias("line"))
+
+
+def _answer_arrivals(answers: DataFrame) -> DataFrame:
+    """Each listing, for the one or two periods whose lines it may be in time for."""
+    listed = line_listings(distinct_answers(answers.select(*_ANSWER)), {})
+    latest = F.unix_micros("grouped_at")
+    ends = (whole_quotient(at, _PERIOD_MICROS) for at in (latest - _DEADLINE_MICROS, latest))
+    period = F.explode(F.sequence(*ends))
+    return listed.select(LINE_KEY, period.alias("period"), F.struct(*ANSWER_ORDER).alias("answer"))
+
+
+def _first_timely(answers: Column) -> Column:
+    """The `wait` and `result_id` of the first of `answers` that is in time for the row's line."""
+
+    def with_wait(answer: Column) -> Column:
+        wait = F.unix_micros(answer["grouped_at"]) - F.unix_micros("received_at")
+        return F.struct(wait.alias("wait"), answer["result_id"].alias("result_id"))
+
+    waits = F.transform(answers, with_wait)
+    return F.array_min(F.filter(waits, lambda answer: answer["wait"].between(0, _DEADLINE_MICROS)))
+
+
 def _matches(spark: SparkSession, output_dir: str) -> DeliveryLog:
     return DeliveryLog(spark, f"{output_dir}/matches", _first_answers)
 

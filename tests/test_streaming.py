@@ -188,3 +188,35 @@ def test_merging_parts_and_repeating_deliveries_keep_the_rows(spark, tmp_path):
     assert values(live.read()) == [(None, 2), ("a", 4), ("b", 3)]
     assert values(log.read()) == [(None, 0), (None, 2), ("a", 1), ("a", 4), ("b", 3)]
     assert set(StoredTable(spark, f"{tmp_path}/log").parts) == {"3", "4"}
+
+
+def test_a_line_and_its_answers_are_read_once_into_one_row_of_state(spark, tmp_path):
+    at = NOON + timedelta(days=7)
+    arrived = {
+        "claim_lines": [line(1), line(2)],
+        "grouped_claims": [answer(number, "1;2", "10;20", grouped_at=at) for number in range(5)],
+    }
+    for name, rows in arrived.items():
+        write_rows(tmp_path / name / "0.parquet", name, rows)
+    streams = [arriving_files(spark, f"{tmp_path}/{name}", name) for name in arrived]
+    query = latency.start_answer_latency(*streams, f"{tmp_path}/out")
+    query.awaitTermination()
+    progress = query.recentProgress[0]
+    assert progress.numInputRows == 7
+    assert sorted(state.numRowsUpdated for state in progress.stateOperators) == [2, 5]
+    found = latency.read_answer_latency(spark, f"{tmp_path}/out")
+    assert values(found, "sequencenumber", "result_id") == [(1, 0), (2, 0)]
+
+
+def test_an_answer_at_the_deadline_is_found_on_whatever_day_the_line_came(spark, tmp_path):
+    week = timedelta(days=7)
+    received = [NOON.replace(year=1969, month=10) + timedelta(days=day) for day in range(170)]
+    data_dir = write_data_folder(
+        tmp_path,
+        claim_lines=[line(key, received_at=at) for key, at in enumerate(received)],
+        grouped_claims=[
+            answer(key, str(key), "10", grouped_at=at + week) for key, at in enumerate(received)
+        ],
+    )
+    found = latency.stream_answer_latency(spark, data_dir)
+    assert values(found, "wait_seconds") == [(week.total_seconds(),)] * len(received)
