@@ -9,10 +9,14 @@ from claimloom.functions.lines import is_processed
 from claimloom.functions.parsing import PAYMENT, readable
 from claimloom.operators.describe import with_group_facts
 from claimloom.operators.listings import read_grouped_lines, with_newest_listing
+from claimloom.operators.sizing import is_small, partitions_by_size
+from claimloom.operators.skew import hot_keys
 from claimloom.sources.tables import read_table, read_tables
 
 _HIERARCHY = ("finalgrouptype", "finalgroupcategory", "finalgroup")
 _GRAINS = ["total", "type", "category", "group"]
+# Summed by claim at four grains, a line takes some fifty times its stored size in memory.
+_STORED_BYTES_PER_TASK = 8 * 2**20
 
 
 def spend_by_group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,24 +30,27 @@ def spend_rollup(grouped_lines: DataFrame, group_codes: DataFrame) -> DataFrame:
 
     Rows are merged into claims and then into members, which counts both exactly. Two distinct
     counts in one rollup would copy every line twelve times instead.
-    """
-
-    def totals(*counts: str) -> list[Column]:
-        sums = [F.sum(name).alias(name) for name in counts]
-        return [*sums, *(money_sum(name).alias(name) for name in ("paid", "allowed"))]
 
+    Claims are nearly as many as lines, so they are dealt out to a number of tasks that grows with
+    the input before they are summed. Only hot claims shrink enough to be summed where they lie.
+    """
     lines = with_group_facts(grouped_lines, group_codes, "finalgrouptype", "finalgroupcategory")
-    levels = [[*CLAIM_KEY, *_HIERARCHY[:depth]] for depth in range(len(_GRAINS))]
+    hot = hot_keys(grouped_lines, CLAIM_KEY)
+    ordinary = lines if hot is None else lines.where(~hot)
+    if not is_small(grouped_lines):
+        tasks = partitions_by_size(grouped_lines, _STORED_BYTES_PER_TASK)
+        ordinary = ordinary.repartition(tasks, *CLAIM_KEY)
+    claims = _claims_at_each_grain(ordinary)
+    if hot is not None:
+        claims = claims.unionByName(_claims_at_each_grain(lines.where(hot)))
     # This row adds nothing, but gives the report its total even if there are no lines.
     nothing = lines.sparkSession.sql("SELECT 0L AS line_count, 0L AS claim_count")
     report = (
-        lines.groupingSets(levels, *CLAIM_KEY, *_HIERARCHY)
-        .agg(F.count("*").alias("line_count"), *totals())
-        .groupBy("member_id", *_HIERARCHY)
-        .agg(F.count("*").alias("claim_count"), *totals("line_count"))
+        claims.groupBy("member_id", *_HIERARCHY)
+        .agg(F.count("*").alias("claim_count"), *_totals("line_count"))
         .unionByName(nothing, allowMissingColumns=True)
         .groupBy(*_HIERARCHY)
-        .agg(F.count("member_id").alias("member_count"), *totals("line_count", "claim_count"))
+        .agg(F.count("member_id").alias("member_count"), *_totals("line_count", "claim_count"))
     )
     depth = F.array_size(F.array_compact(F.array(*_HIERARCHY)))
     grain = F.get(F.lit(_GRAINS), depth).alias("grain")
@@ -80,3 +87,19 @@ def repriced_claims(lines: DataFrame, answers: DataFrame) -> DataFrame:
         money_sum(F.when(F.col("packaged") == "1", allowed)).alias("packaged_allowed"),
         money_sum(F.when(F.col("discounted") == "1", allowed)).alias("discounted_allowed"),
     )
+
+
+def _claims_at_each_grain(lines: DataFrame) -> DataFrame:
+    """Totals by claim and codes. Grouping sets would shuffle lines again that lie by claim."""
+    copies = lines.withColumn("_depth", F.explode(F.lit(list(range(len(_GRAINS))))))
+    codes = {name: F.when(F.col("_depth") > at, F.col(name)) for at, name in enumerate(_HIERARCHY)}
+    return (
+        copies.withColumns(codes)
+        .groupBy(*CLAIM_KEY, "_depth", *_HIERARCHY)
+        .agg(F.count("*").alias("line_count"), *_totals())
+    )
+
+
+def _totals(*counts: str) -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in counts]
+    return [*sums, *(money_sum(name).alias(name) for name in ("paid", "allowed"))]

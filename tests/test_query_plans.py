@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimloom import prepare_requests
 from claimloom.catalog import JOBS
 from claimloom.operators.describe import describe
+from claimloom.operators.sizing import partitions_by_size, shuffle_partitions, source_bytes
+from claimloom.plans.spend import groups
 from claimloom.sources.lookups import read_lookup_tables
 from claimloom.sources.tables import read_table
-from tests.rows import line, member, table, values
+from tests.rows import line, member, table, values, write_data_folder
 
 
 @pytest.fixture
@@ -76,3 +79,22 @@ def test_lookups_are_broadcast_only_if_small(spark, large_spark, sample_dir, pla
         codes = read_table(session, sample_dir, "procedure_groups")
         plan = plan_of(describe(codes, read_lookup_tables(session, sample_dir)))
         assert operators(plan).count("BroadcastHashJoin") == broadcasts
+
+
+@pytest.mark.parametrize("tasks", [11, 22])
+def test_claims_are_summed_in_tasks_that_grow_with_the_lines(
+    large_spark, tmp_path, monkeypatch, plan_of, tasks
+):
+    rows = [line(key, claimid=f"C{key // 2}") for key in range(40)]
+    data_dir = write_data_folder(tmp_path, claim_lines=rows)
+    lines = read_table(large_spark, data_dir, "claim_lines").withColumn("finalgroup", F.lit("10"))
+    monkeypatch.setattr(groups, "_STORED_BYTES_PER_TASK", source_bytes(lines) // tasks + 1)
+    report = groups.spend_rollup(lines, read_table(large_spark, data_dir, "group_codes"))
+    by_claim = re.findall(r"hashpartitioning\(member_id#\d+, claimid#\d+, (.*?)\)", plan_of(report))
+    assert by_claim == [str(tasks)]
+    assert values(report, "line_count", "claim_count", "member_count") == [(40, 20, 1)] * 4
+
+
+def test_rows_of_unknown_size_get_the_partitions_of_the_session(spark):
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "key int")
+    assert partitions_by_size(rows, 1) == shuffle_partitions(rows)
