@@ -35,9 +35,12 @@ class LoadedFiles(NamedTuple):
     quarantine: DataFrame | None
 
 
-def write_csv_files(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that `read_csv_files` reads back."""
-    rows.write.options(**_WRITING, lineSep="\n").csv(path)
+def write_csv_files(rows: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write a new folder of CSV files that `read_csv_files` reads back.
+
+    A file cannot be divided among the tasks that read it, so more rows make more files.
+    """
+    rows.write.options(**_WRITING, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv_files(

@@ -141,3 +141,12 @@ def test_second_writer_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.replace(spark.range(2))
     assert StoredTable(spark, tmp_path).read().count() == 1
+
+
+def test_one_large_partition_is_written_as_files_of_bounded_size(spark, tmp_path):
+    rows = spark.range(250_000, numPartitions=1)
+    write_csv_files(rows, f"{tmp_path}/in")
+    sizes = [len(file.read_text().splitlines()) - 1 for file in tmp_path.glob("in/*.csv")]
+    assert sorted(sizes) == [50_000, 100_000, 100_000]
+    loaded = load_csv_files(spark, f"{tmp_path}/in", rows.schema, str(tmp_path))
+    assert loaded.table.count() == loaded.table.distinct().count() == 250_000
