stream_group_totals: cut pandas set-up per state entry

Symptom: The job took 2421 CPU seconds per input GB, 1924 of them in Python workers.
Evidence: In a worker profile, 105 of the stateful step's 178 s went into building a seven-column pandas frame for each of 20,110 calls; the counting itself was a small part.
Fix: Each listing reaches the state function as one text column, and movements go back as one untyped block. The state's layout and the reduction of hot keys before the shuffle are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1111 -> 830 s, shuffle 0.46 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3364 -> 2517 s, shuffle 2.64 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 1009 -> 730 s, shuffle 0.46 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,6 +10,7 @@ from claimloom.domain import KEY_LIST, LINE_KEY, NOT_PROCESSED
 from claimloom.functions.columns import money_sum, or_else, ratio
 from claimloom.functions.dates import utc_date
 from claimloom.functions.lines import is_processed
+from claimloom.functions.lists import join_items
 from claimloom.functions.parsing import PAYMENT, readable
 from claimloom.operators.describe import with_group_facts
 from claimloom.operators.listings import ANSWER_ORDER, GROUP_LIST, listings
@@ -58,9 +59,11 @@ def start_group_totals(
         or_else("finalgroup", NOT_PROCESSED).alias("finalgroup"),
         (or_else(readable("payment", PAYMENT), 0) * 100).cast("long").alias("cents"),
     )
+    entry = F.regexp_replace("key", r"[0-9]{1,2}\z", "")
+    listing = join_items(F.array(*(F.col(name).cast("string") for name in arriving.columns)))
     movements = (
         arriving.mapInPandas(counted_listings.newest_of_batches, arriving.schema)
-        .withColumn("entry", F.regexp_replace("key", r"[0-9]{1,2}\z", ""))
+        .select(entry.alias("entry"), listing.alias("listing"))
         .groupBy("entry")
         .applyInPandasWithState(
             counted_listings.move_totals,

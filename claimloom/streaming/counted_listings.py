@@ -3,7 +3,7 @@
 This module is sent to the executors with each task, so it imports nothing else from the package.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -20,6 +20,7 @@ _LISTING = {
 }
 STATE_SCHEMA = ", ".join(f"{name} array<{kind}>" for name, kind in _LISTING.items())
 MOVEMENT_SCHEMA = "finalgroup string, line_count long, cents long"
+_MOVEMENT_COLUMNS = pd.Index(["finalgroup", "line_count", "cents"])
 
 
 def newest_of_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -32,9 +33,14 @@ def newest_of_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]
 def move_totals(
     _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Let newer listings replace those in the state, and give what that changes for each group."""
+    """Let newer listings replace those in the state, and give what that changes for each group.
+
+    This is called for every entry of the state, and setting up typed pandas columns costs far more
+    than counting an entry's few keys. So each `listing` comes as one `;` list of its columns, and
+    the movements go back as plain objects, which Spark converts for many entries at once.
+    """
     held = {key: tuple(listing) for key, *listing in zip(*(state.getOption or ()))}
-    lines, cents = Counter(), Counter()
+    lines, cents = defaultdict(int), defaultdict(int)
 
     def count(listing: tuple, sign: int) -> None:
         *_, group, amount = listing
@@ -42,8 +48,8 @@ def move_totals(
         cents[group] += sign * amount
 
     for batch in batches:
-        for key, *arrived in zip(*(batch[name].tolist() for name in _LISTING)):
-            if (listing := tuple(arrived)) > held.get(key, ()):
+        for key, listing in map(_read_listing, batch["listing"].tolist()):
+            if listing > held.get(key, ()):
                 if key in held:
                     count(held[key], -1)
                 count(listing, 1)
@@ -51,4 +57,11 @@ def move_totals(
     if lines:
         state.update((list(held), *map(list, zip(*held.values()))))
         moved = [(group, lines[group], cents[group]) for group in lines]
-        yield pd.DataFrame(moved, columns=["finalgroup", "line_count", "cents"])
+        yield pd.DataFrame(moved, columns=_MOVEMENT_COLUMNS, dtype=object)
+
+
+def _read_listing(text: str) -> tuple[str, tuple]:
+    """The key and the other columns of a listing. An answer without a time or id still counts."""
+    # Keys and groups were items of `;` lists before, so they hold no `;`.
+    key, micros, result_id, item_no, group, cents = text.split(";")
+    return key, (int(micros or 0), int(result_id or 0), int(item_no), group, int(cents))

@@ -1,7 +1,9 @@
 """Stream jobs that are stopped and restarted lose and repeat nothing."""
 
+import re
 from dataclasses import replace
 from datetime import timedelta
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -138,6 +140,58 @@ def test_totals_follow_each_delivery_and_take_replaced_lines_back(spark, tmp_pat
         assert values(read_totals(spark, f"{tmp_path}/out").drop("group_description")) == expected
 
 
+def count_deliveries(spark, folder, *deliveries):
+    """Let each list of answers arrive in turn, with a restart between, and give the last query."""
+    name = "grouped_claims"
+    for number, arriving in enumerate(deliveries):
+        write_rows(folder / name / f"{number}.parquet", name, arriving)
+        stream = arriving_files(spark, f"{folder}/{name}", name)
+        query = answers.start_group_totals(stream, f"{folder}/out")
+        query.awaitTermination()
+    return query
+
+
+def test_listings_reach_the_state_function_in_one_column(spark, tmp_path, capsys):
+    count_deliveries(spark, tmp_path, [answer(1, "1;2", "10;20")]).explain()
+    (arguments,) = set(re.findall(r"move_totals\((.*?)\)", capsys.readouterr().out))
+    assert re.findall(r"(\w+)#", arguments) == ["entry", "listing"]
+
+
+def test_totals_of_odd_keys_and_repeated_answers(spark, tmp_path):
+    # Made up for the test, and damaged on purpose.
+    rows = [
+        answer(1, None, "10"),
+        answer(2, ";", "10;10"),
+        answer(3, '7;07; 7;7\n;"中,😀"', "10;10;;1\n0", itemtotalpayment="-1.5;1e3;.5;0.005"),
+        answer(4, "a;a", "20;30", itemtotalpayment="1;9999999999.99"),
+        answer(5, "b", None, grouped_at=None),
+        answer(6, "c", None) | {"result_id": None},
+    ]
+    count_deliveries(spark, tmp_path, rows * 2, [], rows[:4])
+    assert values(read_totals(spark, f"{tmp_path}/out").drop("group_description")) == [
+        ("", 1, 0),
+        ("0", 3, 0),
+        ("1\n0", 1, Decimal("0.01")),
+        ("10", 2, Decimal("-1.50")),
+        ("30", 1, Decimal("9999999999.99")),
+    ]
+
+
+def test_listings_of_different_deliveries_are_ordered_as_whole_numbers(spark, tmp_path):
+    def listed(key, group, year, result_id):
+        order = {"grouped_at": NOON.replace(year=year), "result_id": result_id}
+        return answer(0, key, group) | order
+
+    older = {"a": (2016, 9), "b": (2016, 2**62), "c": (1999, 2), "d": (1960, 2), "e": (2016, -2)}
+    newer = {"a": (2016, 10), "b": (2016, 2**62 + 1), "c": (2016, 1), "d": (1965, 1)}
+    late = {"e": (2016, -3)}
+    first = [listed(key, "10", *order) for key, order in older.items()]
+    second = [listed(key, "20", *order) for key, order in (newer | late).items()]
+    count_deliveries(spark, tmp_path, first, second)
+    totals = read_totals(spark, f"{tmp_path}/out")
+    assert values(totals, "finalgroup", "line_count") == [("10", 1), ("20", 4)]
+
+
 def test_late_line_joins_two_sessions_at_exactly_thirty_minutes(spark, tmp_path):
     name = "claim_lines"
     for number, (seconds, sizes) in enumerate([((0, 3600, 5401), [1, 1, 1]), ((1800,), [1, 3])]):
