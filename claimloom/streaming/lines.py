@@ -1,6 +1,6 @@
 """Stream jobs on arriving claim lines and their corrections."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +10,8 @@ from claimloom.functions.dates import MICROS_PER_SECOND, utc_date
 from claimloom.functions.lists import join_items
 from claimloom.operators.changes import CHANGE_ORDER, is_deletion
 from claimloom.operators.rollup import Rollup, roll_up
+from claimloom.operators.sizing import partitions_by_size
+from claimloom.operators.skew import hot_keys
 from claimloom.sources.storage import output_folder
 from claimloom.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, replay, start_updates
 from claimloom.streaming.live_table import LiveTable
@@ -28,6 +30,8 @@ _TRACKED_VALUES = (*CLAIM_KEY, "hcpcs", "paid")
 
 # A segment of a claim covers 2**16 line keys.
 _SEGMENT_BITS = 16
+# Segments take many times their stored size while a task sorts and joins them.
+_STORED_BYTES_PER_TASK = 4 * 2**20
 _SESSION_GAP_MICROS = 30 * 60 * MICROS_PER_SECOND
 _LATE_AFTER_DAYS = 90
 
@@ -69,7 +73,11 @@ def start_claim_assembly(
 
 
 def read_assembled_claims(spark: SparkSession, output_dir: str) -> DataFrame:
-    """One row per claim as of the last delivery."""
+    """One row per claim as of the last delivery.
+
+    One shuffle by claim serves both to pick the newest version of each segment and to join the
+    segments. Hot claims are shuffled by segment first, so that only their newest text meets.
+    """
     totals = {
         "admitdate": F.min,
         "dischargedate": F.max,
@@ -78,8 +86,27 @@ def read_assembled_claims(spark: SparkSession, output_dir: str) -> DataFrame:
     }
     lists, firsts = [KEY_LIST, "procedurehcpcs"], ["principaldiagnosis"]
     rollup = Rollup(lists, firsts, {"line_count": F.sum, **totals})
-    claims = roll_up(_claim_segments(spark, output_dir).read(), CLAIM_KEY, rollup)
-    return claims.select(*CLAIM_KEY, "line_count", *lists, *firsts, *totals)
+    table = _claim_segments(spark, output_dir)
+
+    def assemble(segments: DataFrame) -> DataFrame:
+        claims = roll_up(segments, CLAIM_KEY, rollup)
+        return claims.select(*CLAIM_KEY, "line_count", *lists, *firsts, *totals)
+
+    hot = _hot_claims(table.stored_rows())
+    if hot is None:
+        return assemble(table.read(_by_claim))
+    ordinary = table.read(lambda rows: _by_claim(rows.where(~hot)))
+    return assemble(ordinary).unionByName(assemble(table.read(lambda rows: rows.where(hot))))
+
+
+def _by_claim(segments: DataFrame) -> DataFrame:
+    return segments.repartition(partitions_by_size(segments, _STORED_BYTES_PER_TASK), *CLAIM_KEY)
+
+
+def _hot_claims(segments: DataFrame) -> Column | None:
+    """The `hot_keys` among claims by their stored lines, since even a huge one has few segments."""
+    lines = segments.select(*CLAIM_KEY, F.explode(F.sequence(F.lit(1), "line_count")))
+    return hot_keys(lines, CLAIM_KEY)
 
 
 def _claim_segments(spark: SparkSession, output_dir: str) -> LiveTable:

@@ -32,9 +32,16 @@ class DeliveryLog:
         self._combine = combine
         self._fan_in = fan_in
 
-    def read(self) -> DataFrame:
-        """The combined rows. Later deliveries of another writer show once the log is reopened."""
-        return self._combine(self._table.read())
+    def read(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The combined rows. Later deliveries of another writer show once the log is reopened.
+
+        `arrange` may filter or repartition the stored rows before they are combined.
+        """
+        return self._combine(arrange(self.stored_rows()))
+
+    def stored_rows(self) -> DataFrame:
+        """The rows of all parts, before they are combined."""
+        return self._table.read()
 
     def write(self, rows: DataFrame, delivery: int) -> None:
         """Store a delivery's rows."""
@@ -62,9 +69,17 @@ class LiveTable:
         self._keys = list(keys)
         self._log = DeliveryLog(spark, folder, self._newest, fan_in)
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
-        return self._log.read().drop(_DELIVERY)
+    def read(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The newest row of every key.
+
+        `arrange` may first filter or repartition the stored rows by key columns. A reader that goes
+        on to group by a part of the key can so let one shuffle serve both steps.
+        """
+        return self._log.read(arrange).drop(_DELIVERY)
+
+    def stored_rows(self) -> DataFrame:
+        """All rows that a read goes through, with those that newer ones have replaced."""
+        return self._log.stored_rows().drop(_DELIVERY)
 
     def write(self, rows: DataFrame, delivery: int) -> None:
         """Store a delivery's new and changed rows."""

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimloom.operators.sizing import source_bytes
 from claimloom.plain_sql import statement
 from claimloom.plans.grouping.failures import read_error_logs
 from claimloom.sources.stored_table import StoredTable
@@ -192,6 +193,52 @@ def test_listings_of_different_deliveries_are_ordered_as_whole_numbers(spark, tm
     assert values(totals, "finalgroup", "line_count") == [("10", 1), ("20", 4)]
 
 
+def assemble_deliveries(spark, folder, rows):
+    """The claims of lines that arrive in three deliveries."""
+    deliver(folder, "claim_lines", rows, range(3))
+    stream = arriving_files(spark, f"{folder}/claim_lines.parquet", "claim_lines", 1)
+    lines.start_claim_assembly(stream, f"{folder}/out").awaitTermination()
+    return lines.read_assembled_claims(spark, f"{folder}/out")
+
+
+def shuffle_keys(rows, capsys):
+    """The columns of each shuffle in the plan."""
+    rows.explain()
+    shuffles = re.findall(r"Exchange (.*)", capsys.readouterr().out)
+    return sorted(re.findall(r"(\w+)#", shuffle) for shuffle in shuffles)
+
+
+def odd_claims():
+    """Claims with null and empty keys, each with lines in two segments and one line twice."""
+    keys = [(None, None), (None, "C1"), ("M1", None), ("", ""), ("M1", "C1")]
+    return [
+        line(first + offset, member_id=member, claimid=claim, hcpcs=code, icddiag1=code)
+        for first, (member, claim) in enumerate(keys)
+        for offset, code in [(0, None), (10, ""), (20, "P1"), (20, "P1"), (2**20, "P2")]
+    ]
+
+
+def test_stored_claims_are_shuffled_once(any_spark, tmp_path, capsys):
+    claims = assemble_deliveries(any_spark, tmp_path, odd_claims())
+    shuffles = shuffle_keys(claims, capsys)
+    assert_matches_sql(claims, statement("stream_claim_assembly"), tmp_path)
+    assert shuffles == [["member_id", "claimid"]]
+
+
+def test_claims_are_joined_in_tasks_that_grow_with_the_table(spark, tmp_path, monkeypatch):
+    assemble_deliveries(spark, tmp_path, odd_claims())
+    stored = source_bytes(StoredTable(spark, f"{tmp_path}/out/claims").read())
+    monkeypatch.setattr(lines, "_STORED_BYTES_PER_TASK", stored // 20 + 1)
+    assert lines.read_assembled_claims(spark, f"{tmp_path}/out").rdd.getNumPartitions() == 20
+
+
+def test_hot_claim_sheds_replaced_segments_before_they_meet(large_spark, tmp_path, capsys):
+    hot = [line(100 + n + 2**20 * (n % 2), member_id=None, claimid=None) for n in range(60)]
+    claims = assemble_deliveries(large_spark, tmp_path, odd_claims() + hot)
+    assert ["member_id", "claimid", "segment"] in shuffle_keys(claims, capsys)
+    assert_matches_sql(claims, statement("stream_claim_assembly"), tmp_path)
+
+
 def test_late_line_joins_two_sessions_at_exactly_thirty_minutes(spark, tmp_path):
     name = "claim_lines"
     for number, (seconds, sizes) in enumerate([((0, 3600, 5401), [1, 1, 1]), ((1800,), [1, 3])]):
